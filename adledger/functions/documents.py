@@ -1,0 +1,57 @@
+"""Decoding of JSON bodies that may be broken or of an unexpected shape."""
+
+from collections.abc import Collection
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from adledger.schemas import struct
+
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "mismatch",
+}
+
+
+def decode_json(body: Column, schema: T.StructType) -> Column:
+    """A generator of two columns, `well_formed` and `document`, with one row per body.
+
+    `well_formed` says whether the body is exactly one standard JSON value. In `document`, a
+    member of another type than `schema` declares is null and its neighbours are unharmed.
+
+    `from_json` does the work for bodies that fit the schema. It cannot tell a broken body from a
+    misshapen one, so the few that it refuses are read again as VARIANT. Both parsers ignore text
+    after the first value; to notice such text the body is framed as `[body, null]`.
+
+    Being a generator keeps the optimizer from copying the parse into each filter on its result.
+    """
+    framed = F.concat(F.lit('{"frame":['), body, F.lit(",null]}"))
+    frame_type = T.ArrayType(schema)
+
+    def frame_of(attempt: Column) -> Column:
+        tolerant = F.try_variant_get(F.try_parse_json(framed), "$.frame", frame_type.simpleString())
+        return F.when(attempt["mismatch"].isNull(), attempt["frame"]).otherwise(tolerant)
+
+    def outcome_of(frame: Column) -> Column:
+        intact = F.array_size(frame).eqNullSafe(2) & F.get(frame, 1).isNull()
+        document = F.when(intact, F.get(frame, 0))
+        return F.struct(intact.alias("well_formed"), document.alias("document"))
+
+    attempt_type = struct(frame=frame_type, mismatch=T.StringType())
+    attempts = F.array(F.from_json(framed, attempt_type, _STANDARD_JSON))
+    return F.inline(F.transform(F.transform(attempts, frame_of), outcome_of))
+
+
+def keep_paths(schema: T.StructType, paths: Collection[str]) -> T.StructType:
+    """The part of a schema that dotted paths lead to. The parser skips what is not declared."""
+    kept = {}
+    for field in schema:
+        prefix = f"{field.name}."
+        below = [path.removeprefix(prefix) for path in paths if path.startswith(prefix)]
+        if field.name in paths:
+            kept[field.name] = field.dataType
+        elif below:
+            kept[field.name] = keep_paths(field.dataType, below)
+    return struct(**kept)
