@@ -1,4 +1,4 @@
-"""Conversion of metrics that arrive as text, and display of totals.
+"""Conversion of metrics that arrive as text, and small numeric helpers.
 
 Spark's own casts are both too lax (`5d` and `NaN` become numbers) and too strict (`12.0` is no
 BIGINT), so a pattern decides what is a number before anything is cast.
@@ -11,38 +11,43 @@ _DECIMAL_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9
 _SHORT_INTEGER = r"\A[0-9]{1,18}+\z"
 
 
-def _decimal_value(text: Column) -> Column:
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+def to_amount(text: Column | str) -> Column:
+    """A column of decimal numbers as finite DOUBLE values; null for any other text."""
+    text = F.col(text) if isinstance(text, str) else text
+    value = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(value) < float("inf")), value)
 
 
-def to_amount(text: Column) -> Column:
-    """A decimal number as a finite DOUBLE; null for any other text."""
-    finite = F.abs(_decimal_value(text)) < float("inf")
-    return F.when(finite, _decimal_value(text))
+def to_counter(text: str) -> Column:
+    """A column of decimal numbers as BIGINT, halves away from zero; else null, as on overflow.
 
-
-def to_counter(text: Column) -> Column:
-    """A decimal number as a BIGINT, halves away from zero; null for other text and on overflow.
-
-    Digits go through DECIMAL and so stay exact beyond 2**53. The magnitude is tested first,
-    which keeps an exponent such as `1e-999999999` from being expanded.
+    Digits go through DECIMAL and so stay exact beyond 2**53. The magnitude is tested before that,
+    because even `try_cast` fails on an exponent such as `1e-999999999`. Binding it with a lambda
+    also makes Spark split the projection into small methods. Nine counters in a single method
+    are more than the JVM compiles to machine code, and take half as long again.
     """
-    magnitude = F.abs(_decimal_value(text))
-    return (
-        F.when(text.rlike(_SHORT_INTEGER), text.try_cast("bigint"))
-        .when(magnitude < 0.25, 0)
-        .when(magnitude < 1e19, text.try_cast("decimal(38,0)").try_cast("bigint"))
-    )
-
-
-def has_fraction(number_text: Column) -> Column:
-    """Whether text that holds a decimal number is not whole, judged exactly from its digits."""
-    mantissa = F.regexp_extract(number_text, r"[0-9.]+", 0)
-    exponent = F.regexp_extract(number_text, r"[eE]([+-]?[0-9]+)", 1)
+    return F.expr(f"""
+        CASE WHEN `{text}` RLIKE r'{_SHORT_INTEGER}' THEN try_cast(`{text}` AS BIGINT)
+             WHEN `{text}` RLIKE r'{_DECIMAL_NUMBER}' THEN transform(
+                 array(abs(try_cast(`{text}` AS DOUBLE))),
+                 magnitude -> CASE
+                     WHEN magnitude < 0.25 THEN 0
+                     WHEN magnitude < 1e19
+                         THEN try_cast(try_cast(`{text}` AS DECIMAL(19, 0)) AS BIGINT)
+                 END
+             )[0]
+        END
+    """)
+
+
+def has_fraction(text: str) -> Column:
+    """Whether a column's decimal number is not whole, judged exactly from its digits."""
+    mantissa = F.regexp_extract(text, r"[0-9.]+", 0)
+    exponent = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)", 1)
     point = F.length(F.substring_index(mantissa, ".", 1))
     shifted_point = point + F.when(exponent == "", 0).otherwise(exponent.try_cast("double"))
     last_nonzero = F.length(F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0")))
-    return ~number_text.rlike(_SHORT_INTEGER) & (last_nonzero > 0) & (last_nonzero > shifted_point)
+    return ~F.col(text).rlike(_SHORT_INTEGER) & (last_nonzero > F.greatest(shifted_point, F.lit(0)))
 
 
 def or_zero(number: Column | str) -> Column:
@@ -50,7 +55,12 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
-def median_of_sorted(values: Column) -> Column:
+def bit_at(position: Column) -> Column:
+    """The BIGINT in which only the bit at `position`, from 0 to 63, is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+
+
+def median_of_sorted(values: Column | str) -> Column:
     """The middle of a sorted array, or the mean of its middle two; null for an empty one."""
     size = F.array_size(values)
     return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2

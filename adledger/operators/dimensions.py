@@ -4,10 +4,10 @@ Windows and collected sets here hold at most one entry per calendar day of an ad
 however many rows it has.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adledger.operators.keyed import has_all, has_key, last_per_key, look_up
+from adledger.operators.keyed import days_with_neighbours, has_all, has_key, last_per_key, look_up
 from adledger.schemas import AD_ATTRIBUTES
 
 _NAMES = ("campaign_group_name", "campaign_name")
@@ -34,21 +34,15 @@ def current_ads(history: DataFrame) -> DataFrame:
 
 def delivery_gaps(history: DataFrame) -> DataFrame:
     """Per ad, every stretch of days without a row between two days that have one."""
-
-    def gap_after(day: Column, index: Column) -> Column:
-        next_day = F.get("days", index + 1)
-        return F.struct(
-            F.date_add(day, 1).alias("gap_start"),
-            F.date_sub(next_day, 1).alias("gap_end"),
-            (F.datediff(next_day, day) - 1).alias("gap_days"),
-        )
-
-    gaps = F.filter(F.transform("days", gap_after), lambda gap: gap["gap_days"] > 0)
     return (
-        history.where(has_key())
-        .groupBy("ad_id")
-        .agg(F.sort_array(F.collect_set("date")).alias("days"))
-        .select("ad_id", F.inline(gaps))
+        days_with_neighbours(history.where(has_key()), ["ad_id"])
+        .select(
+            "ad_id",
+            F.date_add("date", 1).alias("gap_start"),
+            F.date_sub("next_date", 1).alias("gap_end"),
+            (F.datediff("next_date", "date") - 1).alias("gap_days"),
+        )
+        .where(F.col("gap_days") > 0)
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,12 +11,17 @@ from adledger.schemas import struct
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "mismatch",
+    "columnNameOfCorruptRecord": "refused",
 }
 
 
-def decode_json(body: Column, schema: T.StructType) -> Column:
-    """A generator of two columns, `well_formed` and `document`, with one row per body.
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column by way of a generator, which the optimizer does not copy into later filters."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def decode_bodies(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Replace the column `body` with `well_formed` and `document`.
 
     `well_formed` says whether the body is exactly one standard JSON value. In `document`, a
     member of another type than `schema` declares is null and its neighbours are unharmed.
@@ -24,24 +29,19 @@ def decode_json(body: Column, schema: T.StructType) -> Column:
     `from_json` does the work for bodies that fit the schema. It cannot tell a broken body from a
     misshapen one, so the few that it refuses are read again as VARIANT. Both parsers ignore text
     after the first value; to notice such text the body is framed as `[body, null]`.
-
-    Being a generator keeps the optimizer from copying the parse into each filter on its result.
     """
-    framed = F.concat(F.lit('{"frame":['), body, F.lit(",null]}"))
+    framed = F.concat(F.lit('{"frame":['), "body", F.lit(",null]}"))
     frame_type = T.ArrayType(schema)
-
-    def frame_of(attempt: Column) -> Column:
-        tolerant = F.try_variant_get(F.try_parse_json(framed), "$.frame", frame_type.simpleString())
-        return F.when(attempt["mismatch"].isNull(), attempt["frame"]).otherwise(tolerant)
-
-    def outcome_of(frame: Column) -> Column:
-        intact = F.array_size(frame).eqNullSafe(2) & F.get(frame, 1).isNull()
-        document = F.when(intact, F.get(frame, 0))
-        return F.struct(intact.alias("well_formed"), document.alias("document"))
-
-    attempt_type = struct(frame=frame_type, mismatch=T.StringType())
-    attempts = F.array(F.from_json(framed, attempt_type, _STANDARD_JSON))
-    return F.inline(F.transform(F.transform(attempts, frame_of), outcome_of))
+    attempt = F.from_json(framed, struct(frame=frame_type, refused=T.StringType()), _STANDARD_JSON)
+    tolerant = F.try_variant_get(F.try_parse_json(framed), "$.frame", frame_type.simpleString())
+    frame = F.when(F.isnull("attempt.refused"), F.col("attempt.frame")).otherwise(tolerant)
+    intact = F.array_size("frame").eqNullSafe(2) & F.isnull(F.get("frame", 1))
+    return (
+        rows.transform(with_computed_once, "attempt", attempt)
+        .transform(with_computed_once, "frame", frame)
+        .withColumns({"well_formed": intact, "document": F.when(intact, F.get("frame", 0))})
+        .drop("body", "attempt", "frame")
+    )
 
 
 def keep_paths(schema: T.StructType, paths: Collection[str]) -> T.StructType:

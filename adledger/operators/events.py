@@ -1,6 +1,6 @@
 """From single delivery events to ad-day facts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adledger.functions.dates import utc_day
@@ -57,12 +57,28 @@ def roll_up(events: DataFrame) -> DataFrame:
     return once.groupBy(*KEY).agg(*additive_metrics(), frequency).select(*KEY, *METRICS)
 
 
-def describe_ads(ad_days: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add each ad's name, campaign and group, and a `reason` where the catalog cannot.
+def arrival_delays(events: DataFrame) -> DataFrame:
+    """Per event type and days from an event's day to its arrival: events, cost and share so far.
 
-    The reason is `unknown_ad` or `missing_campaign`.
+    `share_arrived` is what a lookback of `delay_days` would count of that type. The window holds
+    one row per day of delay.
     """
-    ads = catalog.select(
+    delay = F.datediff(utc_day("received_at"), utc_day("event_ts")).alias("delay_days")
+    of_type = Window.partitionBy("event_type")
+    share = F.sum("events").over(of_type.orderBy("delay_days")) / F.sum("events").over(of_type)
+    return (
+        events.where(has_all("event_ts"))
+        .select("event_id", "event_type", delay, "cost")
+        .distinct()
+        .groupBy("event_type", "delay_days")
+        .agg(F.count("*").alias("events"), or_zero(F.sum("cost")).alias("cost_cents"))
+        .withColumn("share_arrived", share)
+    )
+
+
+def catalog_attributes(catalog: DataFrame) -> DataFrame:
+    """Each ad of the catalog with the fact table's attribute columns, and `has_campaign`."""
+    return catalog.select(
         "ad_id",
         "ad_name",
         F.col("campaign.id").alias("campaign_id"),
@@ -72,6 +88,14 @@ def describe_ads(ad_days: DataFrame, catalog: DataFrame) -> DataFrame:
         "campaign.goalType",
         F.col("campaign").isNotNull().alias("has_campaign"),
     )
+
+
+def describe_ads(ad_days: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add each ad's name, campaign and group, and a `reason` where the catalog cannot.
+
+    The reason is `unknown_ad` or `missing_campaign`.
+    """
+    ads = catalog_attributes(catalog)
     has_campaign = F.col("has_campaign")
     reason = F.when(has_campaign.isNull(), "unknown_ad").when(~has_campaign, "missing_campaign")
     return ad_days.join(ads, "ad_id", "left").withColumn("reason", reason).drop("has_campaign")

@@ -6,9 +6,9 @@ from pyspark.sql import types as T
 
 from adledger import schemas
 from adledger.functions.dates import utc_hour
-from adledger.functions.documents import keep_paths
 from adledger.functions.numbers import or_zero, to_amount
-from adledger.operators.keyed import last_per_key
+from adledger.operators.documents import keep_paths
+from adledger.operators.keyed import last_per_key, look_up
 from adledger.operators.listings import listed_advertisers
 from adledger.operators.records import (
     FETCH_ORDER,
@@ -24,7 +24,7 @@ from adledger.operators.responses import (
     is_answered,
     status_counts,
 )
-from adledger.operators.runs import flag_listed, in_window, with_defaults
+from adledger.operators.runs import RUN_ORDER, flag_listed, in_window, with_defaults
 
 
 def run_counts(requests: DataFrame, listings: DataFrame, responses: DataFrame) -> DataFrame:
@@ -137,6 +137,35 @@ def fetch_gaps(requests: DataFrame, listings: DataFrame, responses: DataFrame) -
     )
 
 
+def listing_changes(requests: DataFrame, listings: DataFrame) -> DataFrame:
+    """The advertisers that a run `added` or `dropped` against the run before it.
+
+    A dropped advertiser stops being synced without any error. Runs that list nobody are passed
+    over. The unpartitioned window holds one row per run, and the other at most that many.
+    """
+    listed = listed_advertisers(listings)
+    in_run_order = Window.orderBy(*RUN_ORDER)
+    runs = requests.join(listed.select("run_id").distinct(), "run_id").select(
+        *RUN_ORDER,
+        F.lag("run_id").over(in_run_order).alias("run_before"),
+        F.lead("run_id").over(in_run_order).alias("run_after"),
+    )
+    own_runs = Window.partitionBy("advertiser_id").orderBy(*RUN_ORDER)
+    return (
+        look_up(listed, runs, ["run_id"], "inner")
+        .withColumn("listed_before", F.lag("run_id").over(own_runs))
+        .withColumn("listed_after", F.lead("run_id").over(own_runs))
+        .selectExpr(
+            "advertiser_id",
+            """stack(2, run_id, run_before, 'added', listed_before <=> run_before,
+                        run_after, run_id, 'dropped', listed_after <=> run_after)
+               AS (run_id, previous_run_id, change, unchanged)""",
+        )
+        .where(~F.col("unchanged"))
+        .select("run_id", "previous_run_id", "advertiser_id", "change")
+    )
+
+
 def error_digest(responses: DataFrame) -> DataFrame:
     """Per run and message: how often the service reported it, even beside accepted data."""
     # JSON can spell the member's name only outright or with escapes, so most bodies need no parse.

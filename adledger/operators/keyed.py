@@ -31,6 +31,24 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*keys).agg(last).select(*keys, "last.*").select(*rows.columns)
 
 
+def days_with_neighbours(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key and distinct `date`, with the key's `previous_date` and `next_date`.
+
+    A key's days are shuffled as one set, whose size the calendar bounds however many rows it has.
+    """
+    return (
+        rows.groupBy(*keys)
+        .agg(F.sort_array(F.collect_set("date")).alias("days"))
+        .select("*", F.posexplode("days").alias("index", "date"))
+        .select(
+            *keys,
+            "date",
+            F.get("days", F.col("index") - 1).alias("previous_date"),
+            F.get("days", F.col("index") + 1).alias("next_date"),
+        )
+    )
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table with one row per key, null being a key like any other.
 

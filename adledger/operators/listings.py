@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adledger import schemas
-from adledger.functions.documents import decode_json
+from adledger.operators.documents import decode_bodies
 from adledger.operators.responses import http_succeeded
 
 # How many advertisers the service is asked for in one listing.
@@ -14,7 +14,7 @@ LISTING_LIMIT = 100
 def _entries(listings: DataFrame) -> DataFrame:
     """One row per entry, and one with a null `position` per listing without entries."""
     edges = F.when(http_succeeded(), F.col("document.data.advertisers.edges"))
-    return listings.select("*", decode_json(F.col("body"), schemas.LISTING_DOCUMENT)).select(
+    return decode_bodies(listings, schemas.LISTING_DOCUMENT).select(
         "listing_id",
         "run_id",
         "fetched_at",

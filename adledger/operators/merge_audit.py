@@ -47,53 +47,51 @@ def _within_staged_range(history: DataFrame, staging: DataFrame) -> DataFrame:
     return history.where(has_key() & F.col("date").between(first, last))
 
 
+def _value_ranges(history: DataFrame) -> DataFrame:
+    """Per key: its rows, their cost, and each column's least and greatest value, null least."""
+    least = ", ".join(f"if(count({c}) = count(*), min({c}), NULL) AS {c}" for c in _COMPARED)
+    greatest = ", ".join(f"max({c}) AS {c}" for c in _COMPARED)
+    return history.groupBy(*KEY).agg(
+        F.count("*").alias("stored_rows"),
+        F.sum("cost").alias("stored_cost"),
+        F.expr(f"struct({least}) AS least"),
+        F.expr(f"struct({greatest}) AS greatest"),
+    )
+
+
 def _differs(name: str) -> Column:
-    staged = F.struct(name)
-    return (F.col(f"least_{name}") != staged) | (F.col(f"greatest_{name}") != staged)
+    return F.expr(f"NOT (least.{name} <=> {name} AND greatest.{name} <=> {name})")
 
 
 def preview_merge(history: DataFrame, staging: DataFrame) -> DataFrame:
     """Per staged key: the merge's `action`, the columns it would change and the change in cost.
 
-    History is first reduced to the least and greatest value of each column per key; some row
-    differs from the staged one exactly if one of these does. In a struct, null counts as a value.
+    Some history row differs from the staged one exactly if a column's least or greatest value
+    does. So both sides are reduced to one row per key before they meet, however often it repeats.
     """
     staged = collapse_keys(type_metrics(staging.where(has_key())))
-    stored = (
-        _within_staged_range(history, staging)
-        .groupBy(*KEY)
-        .agg(
-            F.count("*").alias("stored_rows"),
-            F.sum("cost").alias("stored_cost"),
-            *(F.min(F.struct(name)).alias(f"least_{name}") for name in _COMPARED),
-            *(F.max(F.struct(name)).alias(f"greatest_{name}") for name in _COMPARED),
-        )
-    )
+    stored = _value_ranges(_within_staged_range(history, staging))
+    differing = F.concat_ws(",", *(F.when(_differs(name), name) for name in _COMPARED))
     action = (
-        F.when(F.col("reason").isNotNull(), "reject")
-        .when(F.col("stored_rows").isNull(), "insert")
+        F.when(F.isnotnull("reason"), "reject")
+        .when(F.isnull("stored_rows"), "insert")
         .when(F.col("differing") != "", "update")
         .otherwise("unchanged")
     )
-    cost_change = (
-        F.when(F.col("action") == "insert", or_zero("cost"))
-        .when(
-            (F.col("action") == "update") & _differs("cost"),
-            or_zero("cost") * F.col("stored_rows") - or_zero("stored_cost"),
-        )
-        .otherwise(0.0)
-    )
-    changed_columns = F.when(F.col("action") == "update", F.col("differing")).otherwise("")
+    is_update = F.col("action") == "update"
+    moves_cost = (F.col("action") == "insert") | (is_update & _differs("cost"))
+    cost_after = or_zero("cost") * F.coalesce("stored_rows", F.lit(1))
+    cost_change = F.when(moves_cost, cost_after - or_zero("stored_cost"))
     return (
         staged.join(stored, list(KEY), "left")
-        .withColumn("differing", F.concat_ws(",", *(F.when(_differs(n), n) for n in _COMPARED)))
+        .withColumn("differing", differing)
         .withColumn("action", action)
         .select(
             *KEY,
             "action",
             or_zero("stored_rows").alias("history_rows"),
-            changed_columns.alias("changed_columns"),
-            cost_change.alias("cost_change_cents"),
+            F.when(is_update, F.col("differing")).otherwise("").alias("changed_columns"),
+            or_zero(cost_change).alias("cost_change_cents"),
         )
     )
 

@@ -8,9 +8,9 @@ from adledger.functions.numbers import has_fraction, or_zero, to_amount, to_coun
 from adledger.schemas import COUNTERS, METRICS
 
 
-def typed_metric(name: str, text: Column) -> Column:
-    """The text of the metric `name` as that metric's type, or null if it is no number."""
-    return to_counter(text) if name in COUNTERS else to_amount(text)
+def typed_metric(name: str) -> Column:
+    """The text column of a metric as that metric's type, or null where it is no number."""
+    return to_counter(name) if name in COUNTERS else to_amount(name)
 
 
 def text_metrics(facts: DataFrame) -> list[str]:
@@ -24,22 +24,18 @@ def text_metrics(facts: DataFrame) -> list[str]:
 
 def type_metrics(facts: DataFrame) -> DataFrame:
     """Convert the metrics that are text. What is no number becomes null, never 0."""
-    return facts.withColumns(
-        {name: typed_metric(name, F.col(name)) for name in text_metrics(facts)}
-    )
+    return facts.withColumns({name: typed_metric(name) for name in text_metrics(facts)})
 
 
 def conversion_report(facts: DataFrame) -> DataFrame:
     """One row per metric: how many of its values are null, numeric, rejected or rounded."""
     texts = facts.select(*(F.col(name).cast("string") for name in METRICS))
     text, is_counter = F.col("text"), F.col("metric").isin(*COUNTERS)
-    numeric = F.when(is_counter, to_counter(text).isNotNull()).otherwise(
-        to_amount(text).isNotNull()
-    )
+    number = F.when(is_counter, to_counter("text")).otherwise(to_amount("text"))
     fate = (
         F.when(text.isNull(), "null")
-        .when(~numeric, "rejected")
-        .when(is_counter & has_fraction(text), "rounded")
+        .when(number.isNull(), "rejected")
+        .when(is_counter & has_fraction("text"), "rounded")
         .otherwise("exact")
     )
     # Counting first keeps the large aggregate hashed; a minimum of text would make Spark sort.

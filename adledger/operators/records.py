@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from adledger import schemas
 from adledger.functions.dates import written_day
-from adledger.functions.documents import keep_paths
-from adledger.operators.metrics import typed_metric
+from adledger.operators.documents import keep_paths, with_computed_once
+from adledger.operators.metrics import type_metrics
 from adledger.operators.responses import decode_responses
 
 # Which of two records of one key was fetched later.
@@ -48,28 +48,17 @@ _PATHS = {
 _ALWAYS_PARSED = ("ad_id", "date", "campaign_group_id", "cost")
 
 
-def _received(name: str) -> Column:
-    return F.col(f"edge.node.{_PATHS[name]}")
-
-
-def _flat(name: str) -> Column:
-    value = _received(name)
-    if name in schemas.METRICS:
-        value = typed_metric(name, value)
-    elif name == "date":
-        value = written_day(value)
-    elif name == "first_goal_type":
-        value = F.get(value, 0)["node"]["goalType"]
-    return value.alias(name)
+def _leaf(name: str) -> str:
+    path = f"edge.node.{_PATHS[name]}"
+    return f"get({path}, 0).node.goalType" if name == "first_goal_type" else path
 
 
 def _reason() -> Column:
-    orphaned = F.col(f"edge.node.{_GROUP}").isNull() | F.col("edge.node.metrics").isNull()
     return (
-        F.when(F.col("position").isNull(), None)
-        .when(orphaned, "missing_parent")
-        .when(F.col("ad_id").isNull() | _received("date").isNull(), "null_key")
-        .when(F.col("date").isNull(), "bad_date")
+        F.when(F.isnull("position"), None)
+        .when(F.isnull(f"edge.node.{_GROUP}") | F.isnull("edge.node.metrics"), "missing_parent")
+        .when(F.isnull(_leaf("ad_id")) | F.isnull(_leaf("date")), "null_key")
+        .when(F.isnull("day"), "bad_date")
     )
 
 
@@ -84,21 +73,22 @@ def unnest_records(
     """
     node = keep_paths(schemas.INSIGHT, {_PATHS[name] for name in (*_ALWAYS_PARSED, *columns)})
     carried = [name for name in responses.columns if name != "body"]
-    flat = dict.fromkeys((*columns, *schemas.KEY))
+    flat = {name: _leaf(name) for name in (*columns, *schemas.KEY)} | {"date": "day"}
     return (
         decode_responses(responses, node)
-        .select(*carried, "status", F.posexplode_outer("edges").alias("position", "edge"))
-        .select("*", *map(_flat, flat))
+        .selectExpr("*", "posexplode_outer(edges) AS (position, edge)")
+        .transform(with_computed_once, "day", written_day(F.col(_leaf("date"))))
         .withColumn("reason", _reason())
-        .select(
+        .selectExpr(
             *carried,
             "status",
             "position",
-            *flat,
+            *(f"{value} AS {name}" for name, value in flat.items()),
             "reason",
-            F.when(is_unsound(), _received("date")).alias("date_text"),
-            F.when(is_unsound(), F.coalesce(F.to_json("edge"), F.lit("null"))).alias("content"),
+            f"nvl2(reason, {_leaf('date')}, NULL) AS date_text",
+            "nvl2(reason, coalesce(to_json(edge), 'null'), NULL) AS content",
         )
+        .transform(type_metrics)
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from adledger.functions import kpis
 from adledger.functions.dates import DEFAULT_DAYS_BACK, lookback
-from adledger.functions.numbers import or_zero, with_thousands
+from adledger.functions.numbers import bit_at, or_zero, with_thousands
 from adledger.operators.metrics import text_metrics, type_metrics, typed_metric
 
 SUMMARY_KEYS = ("date", "campaign_group_name", "campaign_name")
@@ -40,15 +40,30 @@ def campaign_summary(facts: DataFrame) -> DataFrame:
     return campaign_totals(facts).select("*", in_dollars, *kpis.delivery_ratios())
 
 
+def _newest_day_with(groups: int, facts: DataFrame) -> Column:
+    """The newest day that is sure to have this many summary groups, or null if none is.
+
+    Each group sets one of 64 bits, so a day has at least as many groups as bits.
+    """
+    position = F.pmod(F.hash("campaign_group_name", "campaign_name"), 64)
+    days = facts.groupBy("date").agg(F.bit_count(F.bit_or(bit_at(position))).alias("at_least"))
+    return days.where(F.col("at_least") >= groups).select(F.max("date")).scalar()
+
+
 def top_campaign_days(facts: DataFrame, limit: int = TOP_CAMPAIGN_DAYS) -> DataFrame:
-    """The first rows of `campaign_summary`: newest day, then highest cost, then by name."""
+    """The first rows of `campaign_summary`: newest day, then highest cost, then by name.
+
+    No day before one that fills the report alone can appear in it, so those are not summarised.
+    """
+    cutoff = _newest_day_with(limit, facts)
+    contenders = facts.where(F.coalesce(F.col("date") >= cutoff, F.lit(True)))
     order = [
         F.desc_nulls_last("date"),
         F.desc_nulls_last("total_cost_cents"),
         F.asc_nulls_last("campaign_group_name"),
         F.asc_nulls_last("campaign_name"),
     ]
-    return campaign_summary(facts).orderBy(*order).limit(limit)
+    return campaign_summary(contenders).orderBy(*order).limit(limit)
 
 
 def load_total_aggregates() -> list[Column]:
@@ -66,7 +81,7 @@ def load_totals(facts: DataFrame) -> DataFrame:
     """
     metrics = facts.select(*_LOAD_TOTALS.values())
     unrounded = {
-        name: F.when(typed_metric(name, F.col(name)).isNotNull(), F.col(name).try_cast("double"))
+        name: F.when(typed_metric(name).isNotNull(), F.col(name).try_cast("double"))
         for name in text_metrics(metrics)
     }
     in_dollars = kpis.dollars(F.col("total_cost_cents"))

@@ -10,7 +10,7 @@ from adledger.operators.responses import EMPTY, FAILED, OK, STATUSES, status_cou
 DEFAULT_BATCH_SIZE = 100
 
 # A run's advertisers are numbered in shards of about this many, so no task sorts a whole run.
-_SHARD_SIZE = 100_000
+SHARD_SIZE = 100_000
 
 
 def plan_requests(
@@ -23,7 +23,7 @@ def plan_requests(
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
-    shards = listed.groupBy("run_id").agg(F.ceil(F.count("*") / _SHARD_SIZE).alias("shards"))
+    shards = listed.groupBy("run_id").agg(F.ceil(F.count("*") / SHARD_SIZE).alias("shards"))
     options = runs.select("run_id", "use_bulk", "date_from", "date_to").join(shards, "run_id")
     in_shard = Window.partitionBy("run_id", "shard").orderBy("advertiser_id")
     per_request = F.when(F.col("use_bulk"), batch_size).otherwise(1)

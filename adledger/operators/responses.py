@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adledger import schemas
-from adledger.functions.documents import decode_json
+from adledger.operators.documents import decode_bodies
 
 OK, EMPTY, INVALID, FAILED = STATUSES = ("ok", "empty", "invalid", "failed")
 
@@ -39,14 +39,14 @@ def decode_responses(responses: DataFrame, node: T.StructType = _NO_FIELDS) -> D
         .when(F.array_size(edges) == 0, EMPTY)
         .otherwise(OK)
     )
-    decoded = responses.select("*", decode_json(F.col("body"), schemas.insights_document(node)))
-    return decoded.select(
-        *(name for name in responses.columns if name != "body"),
-        status.alias("status"),
-        F.coalesce(F.array_size(edges), F.lit(0)).cast("bigint").alias("record_count"),
-        edges.alias("edges"),
-        "document.errors",
-    )
+    outcome = {
+        "status": status,
+        "record_count": F.coalesce(F.array_size(edges), F.lit(0)).cast("bigint"),
+        "edges": edges,
+        "errors": F.col("document.errors"),
+    }
+    decoded = decode_bodies(responses, schemas.insights_document(node))
+    return decoded.withColumns(outcome).drop("well_formed", "document")
 
 
 def classify(responses: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from adledger.functions import kpis
 from adledger.functions.dates import month_start
-from adledger.functions.numbers import or_zero
+from adledger.functions.numbers import bit_at, or_zero
 from adledger.operators.events import EVENT_TYPES
 from adledger.operators.performance import with_month
 
@@ -34,11 +34,10 @@ def approx_coverage(history: DataFrame) -> DataFrame:
     History is read once. The overall row is merged from the monthly sketches, and a month's
     days are the bits of one integer.
     """
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth("date"))
     months = history.groupBy(month_start("date").alias("month")).agg(
         F.min("date").alias("earliest_date"),
         F.max("date").alias("latest_date"),
-        F.bit_count(F.bit_or(day_bit)).alias("days_of_data"),
+        F.bit_count(F.bit_or(bit_at(F.dayofmonth("date")))).alias("days_of_data"),
         F.count("*").alias("total_rows"),
         *(_id_sketch(name).alias(count) for count, name in _COUNTED_IDS.items()),
     )

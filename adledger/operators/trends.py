@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adledger.functions import kpis
 from adledger.functions.dates import DEFAULT_DAYS_BACK
 from adledger.functions.numbers import median_of_sorted, or_zero
-from adledger.operators.keyed import has_all
+from adledger.operators.keyed import days_with_neighbours, has_all
 
 _CAMPAIGN_DAY = ("campaign_id", "date")
 _SUMMED = tuple(kpis.TOTALS.values())
@@ -28,22 +28,16 @@ def daily_costs(history: DataFrame) -> DataFrame:
 def _ad_steps(rows: DataFrame, days_back: int) -> DataFrame:
     """`ads_gained` is +1 on the day an ad enters its campaign's lookback and -1 when it leaves."""
 
-    def no_day_within_reach(direction: int) -> Column:
-        def is_alone(day: Column, index: Column) -> Column:
-            distance = F.abs(F.datediff(F.get("days", index + direction), day))
-            return distance.isNull() | (distance > days_back)
+    def out_of_reach(neighbour: str) -> Column:
+        return F.isnull(neighbour) | (F.abs(F.datediff(neighbour, "date")) > days_back)
 
-        return F.filter("days", is_alone)
-
-    entries = no_day_within_reach(-1)
-    exits = F.transform(no_day_within_reach(+1), lambda day: F.date_add(day, days_back + 1))
-    steps = F.stack(F.lit(2), entries, F.lit(1), exits, F.lit(-1)).alias("days", "ads_gained")
+    enters = F.when(out_of_reach("previous_date"), F.col("date"))
+    leaves = F.when(out_of_reach("next_date"), F.date_add("date", days_back + 1))
+    steps = F.stack(F.lit(2), enters, F.lit(1), leaves, F.lit(-1)).alias("date", "ads_gained")
     return (
-        rows.where(F.col("ad_id").isNotNull())
-        .groupBy("campaign_id", "ad_id")
-        .agg(F.sort_array(F.collect_set("date")).alias("days"))
+        days_with_neighbours(rows.where(has_all("ad_id")), ["campaign_id", "ad_id"])
         .select("campaign_id", steps)
-        .select("campaign_id", F.explode("days").alias("date"), "ads_gained")
+        .where(has_all("date"))
     )
 
 

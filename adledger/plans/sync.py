@@ -2,12 +2,14 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adledger.operators.reports import coverage, top_campaign_days
 from adledger.plans.fetch import fetch_runs
@@ -27,7 +29,7 @@ RESULTS_TABLE = "sync_runs"
 
 
 class SyncFailedError(RuntimeError):
-    """A run could not stage or merge. No history is lost, and the run can be repeated."""
+    """A run could not fetch, stage or merge. No history is lost, and the run can be repeated."""
 
     def __init__(self, result: RunResult):
         super().__init__(result.message)
@@ -51,11 +53,12 @@ def sync(
     With a `service`, the run is first fetched into `landing`; without, it has landed already.
     Of several records with one key the last fetched counts. Repeating a run changes nothing.
     """
-    started_at = datetime.now(UTC)
-    if service is not None:
-        fetch_runs(service, [request], landing)
-    with triage([request], landing) as run:
-        return _run(request, run, run.counts()[request.run_id], warehouse, started_at)
+    dataset = _dataset_of(request, warehouse)
+    with _recording_failure(request, dataset) as started_at:
+        if service is not None:
+            fetch_runs(service, [request], landing)
+        with triage([request], landing) as run:
+            return _load(request, run, run.counts()[request.run_id], dataset, started_at)
 
 
 def serve(
@@ -65,27 +68,39 @@ def serve(
 
     The runs of one dataset take turns in the order given; different datasets go side by side.
     """
-    queues = defaultdict(list)
-    for request in requests:
-        queues[str(warehouse.dataset(request.dataset_id, request.project_id).root)].append(request)
-
     with triage(requests, landing) as runs:
         counts = runs.counts()
         results = {}
 
         def work_off(queue: list[SyncRequest]) -> None:
+            dataset = _dataset_of(queue[0], warehouse)
             for request in queue:
-                run_id = request.run_id
+                run, landed = runs.of_run(request.run_id), counts[request.run_id]
                 try:
-                    results[run_id] = _run(
-                        request, runs.of_run(run_id), counts[run_id], warehouse, datetime.now(UTC)
-                    )
+                    with _recording_failure(request, dataset) as started_at:
+                        results[request] = _load(request, run, landed, dataset, started_at)
                 except SyncFailedError as failure:
-                    log.exception("run %d failed", run_id)
-                    results[run_id] = failure.result
+                    log.exception("run %d failed", request.run_id)
+                    results[request] = failure.result
 
-        together(warehouse.spark, *(partial(work_off, queue) for queue in queues.values()))
-    return [results[request.run_id] for request in requests]
+        queues = _queues(requests, warehouse)
+        together(warehouse.spark, *(partial(work_off, queue) for queue in queues))
+    return [results[request] for request in requests]
+
+
+def unserved(requests: Sequence[SyncRequest], warehouse: Warehouse) -> list[SyncRequest]:
+    """Of requests in run order, those after the last one that their dataset has worked off.
+
+    An earlier run that failed is not among them, because it would now undo later restatements.
+    """
+    due = set()
+    for queue in _queues(requests, warehouse):
+        done = _worked_off(queue, _dataset_of(queue[0], warehouse))
+        for request in reversed(queue):
+            if request.run_id in done:
+                break
+            due.add(request)
+    return [request for request in requests if request in due]
 
 
 def catch_up(requests: Sequence[SyncRequest], landing: DataFolder, dataset: Dataset) -> None:
@@ -105,26 +120,32 @@ def load_reports(dataset: Dataset) -> LoadReports:
     return LoadReports(statistics, coverage(staged), top_campaign_days(staged))
 
 
-def _run(
-    request: SyncRequest, run: Triage, counts: RunCounts, warehouse: Warehouse, started_at: datetime
-) -> RunResult:
-    dataset = warehouse.dataset(request.dataset_id, request.project_id)
+def _dataset_of(request: SyncRequest, warehouse: Warehouse) -> Dataset:
+    return warehouse.dataset(request.dataset_id, request.project_id)
+
+
+def _queues(requests: Sequence[SyncRequest], warehouse: Warehouse) -> list[list[SyncRequest]]:
+    by_folder = defaultdict(list)
+    for request in requests:
+        by_folder[str(_dataset_of(request, warehouse).root)].append(request)
+    return list(by_folder.values())
+
+
+def _worked_off(requests: Sequence[SyncRequest], dataset: Dataset) -> set[int]:
+    results = dataset.table(RESULTS_TABLE)
+    if not results.exists():
+        return set()
+    asked = F.col("run_id").isin([request.run_id for request in requests])
+    ended = results.read().where(asked & F.isnotnull("history_rows"))
+    return {row.run_id for row in ended.select("run_id").distinct().collect()}
+
+
+@contextmanager
+def _recording_failure(request: SyncRequest, dataset: Dataset) -> Iterator[datetime]:
+    """Yield the start time, and turn any failure into a recorded result and `SyncFailedError`."""
+    started_at = datetime.now(UTC)
     try:
-        with dataset.exclusive():
-            staged = stage_triaged(run, counts, dataset).rows
-            if staged:
-                merge_latest(dataset.history, dataset.staging.read())
-            result = RunResult.of(
-                request,
-                started_at,
-                status=counts.status,
-                message=_describe(counts),
-                records_synced=staged,
-                merged=staged > 0,
-                staging_rows=staged or _size(dataset.staging),
-                history_rows=_size(dataset.history),
-            )
-            _record(result, dataset)
+        yield started_at
     except Exception as error:
         result = RunResult.of(request, started_at, status="error", message=f"Sync failed: {error}")
         try:
@@ -132,6 +153,26 @@ def _run(
         except Exception:
             log.exception("the failure of run %d could not be recorded", request.run_id)
         raise SyncFailedError(result) from error
+
+
+def _load(
+    request: SyncRequest, run: Triage, counts: RunCounts, dataset: Dataset, started_at: datetime
+) -> RunResult:
+    with dataset.exclusive():
+        staged = stage_triaged(run, counts, dataset).rows
+        if staged:
+            merge_latest(dataset.history, dataset.staging.read())
+        result = RunResult.of(
+            request,
+            started_at,
+            status=counts.status,
+            message=_describe(counts),
+            records_synced=staged,
+            merged=staged > 0,
+            staging_rows=staged or _size(dataset.staging),
+            history_rows=_size(dataset.history),
+        )
+        _record(result, dataset)
     return result
 
 

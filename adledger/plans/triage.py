@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adledger.functions.numbers import or_zero
 from adledger.operators.listings import tally_listings
 from adledger.operators.records import (
     FETCH_ORDER,
@@ -84,16 +85,15 @@ class Triage:
 
     def counts(self) -> Mapping[int, RunCounts]:
         """The counts of each run by `run_id`; all are 0 for a run that landed nothing."""
-        landed = self.records.groupBy("run_id").agg(
+        figures = F.struct(
+            or_zero(F.sum("usable_listings")).alias("usable_listings"),
+            or_zero(F.sum("unusable_listings")).alias("unusable_listings"),
             *status_counts(opens_response()),
             F.count_if("in_scope").alias("staged_records"),
             F.count_if(is_unsound()).alias("unsound_records"),
         )
-        listed = self.listings.groupBy("run_id").agg(
-            *(F.sum(name).alias(name) for name in ("usable_listings", "unusable_listings"))
-        )
-        figures = landed.join(listed, "run_id", "full").fillna(0)
-        per_run = figures.select("run_id", F.struct(*figures.columns[1:])).collect()
+        both = self.records.unionByName(self.listings, allowMissingColumns=True)
+        per_run = both.groupBy("run_id").agg(figures).collect()
         return defaultdict(RunCounts, {run: RunCounts(**row.asDict()) for run, row in per_run})
 
 

@@ -4,3 +4,20 @@ The folder is only read. A query that loads tables does so in a warehouse of its
 `spark.checkpoint.dir`; to load real tables, call the jobs in `adledger.plans` directly.
 Where SQL can state a query's result, a `.sql` file of the same name lies beside it.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from adledger.queries import analytics, estimates, ingest, reports, streams, syncs, tables
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query in this package, by name."""
+    return {
+        name: function
+        for area in (syncs, ingest, reports, tables, analytics, streams, estimates)
+        for name, function in inspect.getmembers(area, inspect.isfunction)
+        if function.__module__ == area.__name__ and not name.startswith("_")
+    }

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from adledger.models.lineage import campaign_families
-from adledger.operators import dimensions, performance, restatements, trends
+from adledger.operators import dimensions, events, performance, quality, restatements, trends
 from adledger.sources.inputs import DataFolder
 
 
@@ -85,3 +85,19 @@ def rolling_campaign_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign days whose spend jumps or collapses against the campaign's recent median."""
     return trends.spend_anomalies(DataFolder(spark, data_dir).history())
+
+
+def implausible_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the history rows whose figures plain delivery does not produce, by rule."""
+    return quality.implausible_rows(DataFolder(spark, data_dir).history())
+
+
+def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ads that were renamed, moved or deleted since their last load, or were never loaded."""
+    data = DataFolder(spark, data_dir)
+    return quality.catalog_drift(data.history(), data.catalog())
+
+
+def event_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late events of each type arrive, to choose how long a day must stay open."""
+    return events.arrival_delays(DataFolder(spark, data_dir).events())

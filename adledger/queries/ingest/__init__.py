@@ -85,3 +85,9 @@ def metric_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_goal_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's latest advertiser, and whether its goal type is also its first goal."""
     return ingest_audit.goal_check(DataFolder(spark, data_dir).responses())
+
+
+def advertiser_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The advertisers that each run gained or silently lost against the run before it."""
+    data = DataFolder(spark, data_dir)
+    return ingest_audit.listing_changes(data.requests(), data.listings())

@@ -6,13 +6,12 @@ from pyspark.sql import types as T
 
 from adledger import schemas
 from adledger.operators.responses import OK, classify
-from adledger.sources.layout import Layout
+from adledger.sources.layout import EXACT_TIMES, Layout
 from adledger.sources.tables import Table
 
 JSON_LINES = Layout(format="text")
 
 _ENVELOPE = [field for field in schemas.RESPONSES if field.name != "body"]
-_TO_THE_MICROSECOND = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def export_accepted(responses: DataFrame, export: Table) -> int:
@@ -22,7 +21,7 @@ def export_accepted(responses: DataFrame, export: Table) -> int:
     break can only be spacing, so the body is copied as text and no number or member is altered.
     """
     accepted = classify(responses.withColumn("raw", F.col("body"))).where(F.col("status") == OK)
-    envelope = F.to_json(F.struct(*(field.name for field in _ENVELOPE)), _TO_THE_MICROSECOND)
+    envelope = F.to_json(F.struct(*(field.name for field in _ENVELOPE)), EXACT_TIMES)
     line = F.concat(
         F.left(envelope, F.length(envelope) - 1),
         F.lit(',"document":'),
@@ -35,5 +34,5 @@ def export_accepted(responses: DataFrame, export: Table) -> int:
 def read_export(export: Table) -> DataFrame:
     """The exported responses in the shape of landed ones, so that any job can read them."""
     schema = T.StructType([*_ENVELOPE, T.StructField("document", T.StringType())])
-    reader = export.spark.read.schema(schema).options(mode="FAILFAST", **_TO_THE_MICROSECOND)
+    reader = export.spark.read.schema(schema).options(mode="FAILFAST", **EXACT_TIMES)
     return reader.json(str(export.data)).withColumnRenamed("document", "body")

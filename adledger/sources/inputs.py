@@ -1,5 +1,6 @@
 """A folder of input tables: what syncs have landed, and extracts of the tables they feed."""
 
+import math
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,9 @@ INPUT_SCHEMAS = {
     "delivery_events": schemas.EVENTS,
 }
 
-_SPREAD_BELOW_BYTES_PER_CORE = 16 * 1024 * 1024
+# Compressed text worth a task of its own, and the size per core from which splits suffice.
+_BYTES_PER_TASK = 64 * 2**10
+_AMPLE_BYTES_PER_CORE = 8 * 2**20
 
 
 class DataFolder:
@@ -36,6 +39,21 @@ class DataFolder:
         """The table of this name, under its declared schema."""
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(str(self.location(name)))
 
+    def read_spread(self, name: str) -> DataFrame:
+        """Like `read`, for a table whose text is about to be parsed.
+
+        Such text shrinks up to twentyfold on disk, so a table too small to give every core a
+        split can still hold much work. Only then are its rows dealt out over the cores first.
+        """
+        rows = self.read(name)
+        cores = self.spark.sparkContext.defaultParallelism
+        if len(rows.inputFiles()) >= cores:
+            return rows
+        size = self.location(name).size()
+        if not _BYTES_PER_TASK < size < cores * _AMPLE_BYTES_PER_CORE:
+            return rows
+        return rows.repartition(min(cores, math.ceil(size / _BYTES_PER_TASK)), rows.columns[0])
+
     def read_stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The table of this name as a stream of the files that appear in its folder."""
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
@@ -54,21 +72,11 @@ class DataFolder:
 
     def listings(self) -> DataFrame:
         """Raw answers to the request for advertisers."""
-        return self.read("advertiser_listings")
+        return self.read_spread("advertiser_listings")
 
     def responses(self) -> DataFrame:
-        """Raw answers to metrics requests.
-
-        JSON shrinks about twentyfold on disk, so a table too small to give every core a split
-        still holds much to parse. Only such a table is dealt out over the cores first.
-        """
-        rows = self.read("insight_responses")
-        cores = self.spark.sparkContext.defaultParallelism
-        few_splits = (
-            len(rows.inputFiles()) < cores
-            and self.location("insight_responses").size() < cores * _SPREAD_BELOW_BYTES_PER_CORE
-        )
-        return rows.repartition(cores, "response_id") if few_splits else rows
+        """Raw answers to metrics requests."""
+        return self.read_spread("insight_responses")
 
     def history(self) -> DataFrame:
         """Typed ad-day facts."""

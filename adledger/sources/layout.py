@@ -17,6 +17,20 @@ PART = "stored_part"
 
 WriteMode = Literal["append", "overwrite", "overwrite_parts"]
 
+# What text formats need in order to give back microseconds, outer spaces and line breaks.
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_LOSSLESS_OPTIONS = {
+    "json": EXACT_TIMES,
+    "csv": {
+        **EXACT_TIMES,
+        "multiLine": "true",
+        "escape": '"',
+        "nullValue": "\\N",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
+}
+
 
 class Written(NamedTuple):
     """What one write produced: a number of rows, and the labels of the parts they fell into."""
@@ -42,6 +56,10 @@ class Layout:
         if self.grain not in ("value", "month"):
             raise ValueError(f"grain must be 'value' or 'month', not {self.grain!r}")
 
+    def file_options(self) -> dict[str, str]:
+        """The caller's options on top of those that make the format lossless."""
+        return {**_LOSSLESS_OPTIONS.get(self.format, {}), **self.options}
+
     def part(self, value: Column | None = None) -> Column:
         """The label of the part that a row, or a given value of `split_by`, belongs to."""
         if self.split_by is None:
@@ -50,6 +68,18 @@ class Layout:
         label = month_start(value) if self.grain == "month" else value
         return F.coalesce(label.cast("string"), F.lit("none"))
 
+    def regroup(self, labelled: DataFrame) -> DataFrame:
+        """Gather rows by part, so that not every task writes a small file to every part.
+
+        Adaptive execution spreads a large part over many tasks. A month is also gathered in four
+        spans of days, which lets a date filter skip files and even a small month use four cores.
+        """
+        if self.grain != "month":
+            return labelled.hint("rebalance", PART)
+        span = f"{PART}_span"
+        spans = labelled.withColumn(span, F.floor(F.dayofmonth(self.split_by) / 8))
+        return spans.hint("rebalance", PART, span).drop(span)
+
 
 WHOLE = Layout()
 BY_MONTH = Layout("date", "month")
@@ -87,7 +117,7 @@ class Definition:
 
     def read(self, folder: Location) -> DataFrame:
         """The rows in a folder, with their part label."""
-        reader = folder.spark.read.format(self.layout.format).options(**self.layout.options)
+        reader = folder.spark.read.format(self.layout.format).options(**self.layout.file_options())
         if self.layout.split_by is None:
             return reader.schema(self.schema).load(str(folder)).withColumn(PART, self.layout.part())
         labelled = T.StructType([*self.schema, T.StructField(PART, T.StringType())])
@@ -96,17 +126,13 @@ class Definition:
     def write(
         self, rows: DataFrame, folder: Location, mode: WriteMode, regroup: bool = True
     ) -> Written:
-        """Write rows to a folder and count them on the way.
-
-        With `regroup`, rows are first gathered by part so that not every task writes a small
-        file to every part. Adaptive execution spreads a large part over many tasks.
-        """
+        """Write rows to a folder and count them on the way. See `Layout.regroup`."""
         split_by = self.layout.split_by
         rows = rows.to(self.schema)
         figures = [F.count("*").alias("rows")]
         if split_by:
             rows = rows.withColumn(PART, self.layout.part())
-            rows = rows.hint("rebalance", PART) if regroup else rows
+            rows = self.layout.regroup(rows) if regroup else rows
             rows = rows.sortWithinPartitions(PART, split_by)
             figures.append(F.collect_set(PART).alias("parts"))
 
@@ -114,7 +140,7 @@ class Definition:
         (
             rows.observe(observation, *figures)
             .write.format(self.layout.format)
-            .options(**self.layout.options)
+            .options(**self.layout.file_options())
             .option("partitionOverwriteMode", "dynamic" if mode == "overwrite_parts" else "static")
             .mode("append" if mode == "append" else "overwrite")
             .partitionBy([PART] if split_by else [])

@@ -1,44 +1,65 @@
 """Mutual exclusion between jobs that share nothing but a file system."""
 
+import logging
+import random
 import threading
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from adledger.sources.files import Location
+from adledger.sources.files import Location, OwnLocation
 
+log = logging.getLogger(__name__)
+
+# A claim that has not been renewed for this long belongs to a job that was killed.
 LEASE_SECONDS = 120
 
+# How long a job waits for its turn.
+PATIENCE_SECONDS = 900
+
 
 class BusyError(RuntimeError):
-    """Another job is writing to the same table or dataset."""
+    """Another job kept writing to the same table or dataset for too long."""
 
 
 @contextmanager
-def exclusive(claims: Location, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]:
-    """Be the only holder of the `claims` folder, or raise `BusyError`.
-
-    Each job first leaves a claim file and then looks for others, so of two that start together
-    at least one sees the other. The holder keeps renewing its claim; that of a killed job goes
-    stale after `lease_seconds` by the file system's clock and is then ignored.
-    """
-    claim = claims.fresh("claim")
+def exclusive(claims: Location) -> Iterator[None]:
+    """Wait until no other job holds the `claims` folder, and hold it until the block ends."""
+    claim = _acquire(claims)
     released = threading.Event()
 
-    def renew() -> None:
-        while not released.wait(lease_seconds / 4):
-            claim.write_text("")
+    def keep_renewing() -> None:
+        while not released.wait(LEASE_SECONDS / 4):
+            try:
+                claim.write_text("")
+            except Exception:
+                log.exception("could not renew %s; trying again", claim)
 
-    renewal = threading.Thread(target=renew, daemon=True)
-    claim.write_text("")
+    renewal = threading.Thread(target=keep_renewing, daemon=True)
     renewal.start()
     try:
-        renewed_at = claims.entries()
-        stale_before = renewed_at.pop(claim.name) - lease_seconds * 1000
-        rivals = sorted(name for name, at in renewed_at.items() if at >= stale_before)
-        if rivals:
-            raise BusyError(f"another job holds {claims / rivals[0]}")
         yield
     finally:
         released.set()
         renewal.join()
         claim.remove()
+
+
+def _acquire(claims: Location) -> OwnLocation:
+    """Leave a claim and then look for others, so of two jobs at least one sees the other.
+
+    Ages are measured against the new claim, so only the file system's clock matters.
+    """
+    give_up_at = time.monotonic() + PATIENCE_SECONDS
+    while True:
+        claim = claims.fresh("claim")
+        claim.write_text("")
+        renewed_at = claims.entries()
+        stale_before = renewed_at.pop(claim.name) - LEASE_SECONDS * 1000
+        rivals = sorted(name for name, at in renewed_at.items() if at >= stale_before)
+        if not rivals:
+            return claim
+        claim.remove()
+        if time.monotonic() >= give_up_at:
+            raise BusyError(f"another job holds {claims / rivals[0]}")
+        time.sleep(random.uniform(0.5, 3))

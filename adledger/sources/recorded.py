@@ -22,8 +22,11 @@ class RecordedService:
     def insights(self, requests: DataFrame) -> DataFrame:
         """Once each, the responses of a request's run that name any of its advertisers."""
         advertiser = F.explode("advertiser_ids").alias("advertiser_id")
-        recorded = self.recording.responses()
-        wanted = recorded.select("response_id", "run_id", advertiser).join(
-            requests.select("run_id", advertiser), ["run_id", "advertiser_id"], "left_semi"
+        wanted = (
+            self.recording.read("insight_responses")
+            .select("response_id", "run_id", advertiser)
+            .join(requests.select("run_id", advertiser), ["run_id", "advertiser_id"], "left_semi")
+            .select("response_id")
+            .distinct()
         )
-        return recorded.join(wanted.select("response_id").distinct(), "response_id", "left_semi")
+        return self.recording.responses().join(wanted, "response_id", "left_semi")

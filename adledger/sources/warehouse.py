@@ -146,8 +146,9 @@ class Dataset:
         `:name` markers are bound to `parameters` as values and never become SQL text. The names
         are views only while the statement is resolved, so none lingers for another dataset.
         """
+        mentioned = [name for name in self.table_names() if name.lower() in statement.lower()]
         with _VIEWS, ExitStack() as views:
-            for name in filter(str.isidentifier, self.table_names()):
+            for name in filter(str.isidentifier, mentioned):
                 self.table(name).read().createTempView(f"`{name}`")
                 views.callback(self.spark.catalog.dropTempView, name)
             return self.spark.sql(statement, args=dict(parameters or {}))
