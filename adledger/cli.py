@@ -4,9 +4,11 @@ import json
 from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adledger.operators import reports
 from adledger.operators.listings import LISTING_LIMIT
 from adledger.plans.backfill import backfill
 from adledger.plans.event_load import load_events
@@ -128,6 +130,14 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     start(stream, _dataset(spark, args), args.interval).awaitTermination()
 
 
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Show the totals, coverage and top campaign days of a fact table."""
+    table = _dataset(spark, args).table(args.table)
+    facts = table.read_days(*args.days) if args.days else table.read()
+    for report in (reports.load_totals, reports.coverage, reports.top_campaign_days):
+        report(facts).show(truncate=False)
+
+
 def _tables(spark: SparkSession, args: Namespace) -> None:
     """Show the times, rows and bytes of a dataset's tables."""
     _deliver(_dataset(spark, args).statistics(), args)
@@ -201,6 +211,10 @@ def _parser() -> ArgumentParser:
     option("--interval", help="keep running at this pace, such as '10 minutes'")
     option("--max-batch-bytes", type=int)
 
+    option = command("report", _report, store).add_argument
+    option("--table", default=STAGING_TABLE)
+    option("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
+
     command("tables", _tables, store, result)
 
     option = command("sql", _sql, store, result).add_argument

@@ -67,5 +67,15 @@ def median_of_sorted(values: Column | str) -> Column:
 
 
 def with_thousands(number: Column | str, decimals: int = 0) -> Column:
-    """The number as display text: commas between thousands, halves to even."""
-    return F.format_number(number, decimals)
+    """A DOUBLE as display text: commas between thousands, its exact value rounded half to even.
+
+    The JVM would pad a whole number of over 17 digits with zeros, so up to 10**37 such a number
+    is rebuilt as a DECIMAL from two exact halves.
+    """
+    number = F.col(number) if isinstance(number, str) else number
+    high, low = (half.try_cast("bigint") for half in (number / 2**62, number % 2**62))
+    exact = high.cast("decimal(19,0)") * 2**62 + low
+    is_long = F.abs(number).between(2**53, 1e37)
+    return F.when(is_long, F.format_number(exact, decimals)).otherwise(
+        F.format_number(number, decimals)
+    )

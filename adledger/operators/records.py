@@ -67,12 +67,11 @@ def unnest_records(
 ) -> DataFrame:
     """One row per record, and one with a null `position` per response that is not ok.
 
-    Rows carry the response's columns and `status`, the key and the flat `columns`, and for
+    Rows carry `run_id`, `status`, the fetch order, the key and the flat `columns`, and for
     unsound records `reason`, `date_text` and `content`. One parse thus serves loading,
     quarantine and counting. Fields that `columns` does not ask for are skipped by the parser.
     """
     node = keep_paths(schemas.INSIGHT, {_PATHS[name] for name in (*_ALWAYS_PARSED, *columns)})
-    carried = [name for name in responses.columns if name != "body"]
     flat = {name: _leaf(name) for name in (*columns, *schemas.KEY)} | {"date": "day"}
     return (
         decode_responses(responses, node)
@@ -80,9 +79,9 @@ def unnest_records(
         .transform(with_computed_once, "day", written_day(F.col(_leaf("date"))))
         .withColumn("reason", _reason())
         .selectExpr(
-            *carried,
+            "run_id",
             "status",
-            "position",
+            *FETCH_ORDER,
             *(f"{value} AS {name}" for name, value in flat.items()),
             "reason",
             f"nvl2(reason, {_leaf('date')}, NULL) AS date_text",

@@ -28,6 +28,15 @@ def _id_sketch(name: str) -> Column:
     return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), HLL_LOG_REGISTERS)
 
 
+def _merged_estimate(sketches: str) -> Column:
+    """The distinct count of a group of sketches, whatever the order in which values came.
+
+    A sketch that was never merged estimates from that order, so each is also merged with itself.
+    """
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
+
 def approx_coverage(history: DataFrame) -> DataFrame:
     """Per month and for `all`: exact rows and days, and estimated groups, campaigns and ads.
 
@@ -55,7 +64,7 @@ def approx_coverage(history: DataFrame) -> DataFrame:
             F.max("latest_date").alias("latest_date"),
             or_zero(F.sum("days_of_data")).alias("days_of_data"),
             or_zero(F.sum("total_rows")).alias("total_rows"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _COUNTED_IDS),
+            *(_merged_estimate(name).alias(name) for name in _COUNTED_IDS),
         )
     )
 
@@ -67,7 +76,6 @@ def approx_reach(events: DataFrame, catalog: DataFrame) -> DataFrame:
     as one row. Ads that the catalog cannot place form the null campaign.
     """
     seen = (F.col("event_type") == EVENT_TYPES["impressions"]) & F.col("viewer_id").isNotNull()
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("viewers"))
     return (
         events.where(seen)
         .select("event_id", "ad_id", "viewer_id")
@@ -81,7 +89,7 @@ def approx_reach(events: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy("campaign_id")
         .agg(
             F.sum("impressions").alias("impressions"),
-            F.least(estimate, F.sum("impressions")).alias("reach"),
+            F.least(_merged_estimate("viewers"), F.sum("impressions")).alias("reach"),
         )
         .withColumn("frequency", F.col("impressions") / F.col("reach"))
     )

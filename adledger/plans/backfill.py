@@ -1,6 +1,7 @@
 """Rebuilding a history from the archive, batch by batch, in a way that can be resumed."""
 
 import logging
+from bisect import bisect_left
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,21 +18,35 @@ from adledger.sources.warehouse import Dataset
 log = logging.getLogger(__name__)
 
 
-def _progress(dataset: Dataset, history: Table) -> Location:
-    return dataset.job_folder(f"backfill {history.table_id}")
+def _journal(dataset: Dataset) -> Location:
+    """One empty file per finished merge, named `<its number>_<its batch>`."""
+    return dataset.job_folder("backfill")
 
 
-def completed_batches(dataset: Dataset, history: Table | None = None) -> list[int]:
-    """The batches that a backfill has merged, as their `_loaded_at` in epoch microseconds."""
-    return sorted(map(int, _progress(dataset, history or dataset.history).entries()))
+def _record_complete(dataset: Dataset, batch: int) -> None:
+    journal = _journal(dataset)
+    (journal / f"{len(journal.entries()):09}_{batch}").write_text("")
+
+
+def completed_batches(dataset: Dataset) -> list[int]:
+    """The batches that a backfill has merged, as their `_loaded_at` in epoch microseconds.
+
+    Merging a batch overwrites what newer ones wrote before it, so these no longer count.
+    """
+    complete = []
+    for entry in sorted(_journal(dataset).entries()):
+        batch = int(entry.partition("_")[2])
+        complete[bisect_left(complete, batch) :] = [batch]
+    return complete
 
 
 def backfill(archive: DataFrame, dataset: Dataset, history: Table | None = None) -> list[int]:
-    """Merge archived batches into a history, oldest first, and return those merged this time.
+    """Merge archived batches into the history, oldest first, and return those merged this time.
 
     A batch is recorded once its merge is complete. After a stop, complete batches are skipped
     and the interrupted merge is repeated. Should a batch turn up that is older than complete
     ones, these are merged again after it. Rows with a null key go to `quarantine_archive`.
+    A drill may pass its own handle of the dataset's `history`.
     """
     history = history or dataset.history
     batch_id = F.unix_micros("_loaded_at")
@@ -42,7 +57,7 @@ def backfill(archive: DataFrame, dataset: Dataset, history: Table | None = None)
             .agg(F.collect_set(F.when(has_key(), history.layout().part())))
             .collect()
         )
-        missing = parts_of.keys() - completed_batches(dataset, history)
+        missing = parts_of.keys() - completed_batches(dataset)
         if not missing:
             return []
         resume_at = min(missing)
@@ -59,6 +74,6 @@ def backfill(archive: DataFrame, dataset: Dataset, history: Table | None = None)
         for batch in batches:
             rows = stored.where(F.col("batch") == batch).select(*FACT_COLUMNS)
             merge_batch(history, Batch(rows, parts_of[batch]))
-            (_progress(dataset, history) / str(batch)).write_text("")
+            _record_complete(dataset, batch)
             log.info("%s: batch %d is complete", history.table_id, batch)
     return batches

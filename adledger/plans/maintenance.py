@@ -35,6 +35,7 @@ def repair_history(dataset: Dataset) -> int:
     """
     history = dataset.history
     with dataset.exclusive(), temporary_folder(dataset.spark, "repair") as folder:
+        history.recover()
         keys, found = stash_measured(
             problem_keys(history.read()),
             folder / "keys",

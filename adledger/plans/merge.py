@@ -74,8 +74,8 @@ def require_numeric_metrics(staged: DataFrame) -> None:
     """Raise `UnparsableMetricsError` unless every metric value is null or a number."""
     failing = conversion_report(staged).where(~F.col("passes")).orderBy("metric").collect()
     if failing:
-        details = (f"{r.metric}: {r.rejected_values}, such as {r.least_rejected!r}" for r in failing)
-        raise UnparsableMetricsError(f"values that are no numbers in {'; '.join(details)}")
+        found = (f"{r.metric}: {r.rejected_values}, such as {r.least_rejected!r}" for r in failing)
+        raise UnparsableMetricsError(f"values that are no numbers in {'; '.join(found)}")
 
 
 def merge_staging(

@@ -4,9 +4,9 @@ import logging
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +36,7 @@ class SyncFailedError(RuntimeError):
         self.result = result
 
 
-@dataclass(frozen=True)
-class LoadReports:
+class LoadReports(NamedTuple):
     """Statistics of history and staging, and the coverage and top campaign days of staging."""
 
     statistics: DataFrame

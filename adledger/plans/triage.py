@@ -103,7 +103,7 @@ def triage(requests: Sequence[SyncRequest], landing: DataFolder) -> Iterator[Tri
     spark = landing.spark
     of_these_runs = F.col("run_id").isin([request.run_id for request in requests])
     runs = with_defaults(request_rows(spark, requests)).select(*RUN_ORDER, "date_from", "date_to")
-    responses = landing.responses().where(of_these_runs).drop("advertiser_ids", "date_from", "date_to")
+    responses = landing.responses().where(of_these_runs)
     with temporary_folder(spark, "triage") as folder:
         listings = tally_listings(landing.listings().where(of_these_runs))
         listings = stash(listings, folder / "listings")

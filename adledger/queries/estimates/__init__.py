@@ -30,7 +30,9 @@ def smoothed_ad_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     return smoothing.smoothed_rates(DataFolder(spark, data_dir).history())
 
 
-def predict_ad_ctr(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 5, 18)) -> DataFrame:
+def predict_ad_ctr(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 5, 18)
+) -> DataFrame:
     """Click-through rates of the ad-days from `cutoff` on, predicted from the days before."""
     return click_rates.predict_from(DataFolder(spark, data_dir).history(), cutoff)
 

@@ -59,7 +59,8 @@ class DataFolder:
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
         if max_bytes_per_batch is not None:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        return reader.parquet(str(self.location(name)))
+        # A plain path would have to be a folder, while a pattern may also match a single file.
+        return reader.parquet(str(self.location("{" + name + "}")))
 
     def land(self, name: str, rows: DataFrame) -> None:
         """Add rows to the table of this name."""

@@ -116,8 +116,8 @@ class LiveService:
 
     def listings(self, runs: DataFrame) -> DataFrame:
         """One listing of up to `listing_limit` advertisers per run."""
-        variables = {"limit": self.listing_limit}
-        return self._ask(runs.select("run_id"), LISTING_QUERY, lambda _: variables, schemas.LISTINGS)
+        limit = {"limit": self.listing_limit}
+        return self._ask(runs.select("run_id"), LISTING_QUERY, lambda _: limit, schemas.LISTINGS)
 
     def insights(self, requests: DataFrame) -> DataFrame:
         """One response per request."""

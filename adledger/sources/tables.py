@@ -176,6 +176,11 @@ class Table:
             return self.rewrite(self.parts_of(rows), change)
         return self.create(change(rows.limit(0)))
 
+    def recover(self) -> None:
+        """Finish a rewrite that was stopped, if there is one. Every write does this first."""
+        with self._writing():
+            pass
+
     def publish(self, rewrite: Rewrite) -> None:
         """Copy a pending rewrite into the data folder. Doing so twice equals doing it once."""
         definition, rows = rewrite.definition, rewrite.rows()

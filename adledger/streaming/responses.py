@@ -37,7 +37,7 @@ def apply_responses(responses: DataFrame, batch_id: int, dataset: Dataset) -> No
     applied = dataset.table(APPLIED_TABLE, layout)
     with dataset.exclusive(), temporary_folder(dataset.spark, "responses") as folder:
         records, seen = stash_measured(
-            unnest_records(responses.drop("advertiser_ids")),
+            unnest_records(responses),
             folder / "records",
             parts=F.collect_set(F.when(is_sound(), layout.part())),
         )
@@ -83,7 +83,7 @@ def _record_log(dataset: Dataset) -> Location:
 
 def _logged(responses: DataFrame) -> DataFrame:
     kind = F.when(is_sound(), "sound").when(is_unsound(), "unsound").otherwise("bad_response")
-    records = unnest_records(responses.drop("advertiser_ids", "date_from", "date_to"))
+    records = unnest_records(responses)
     return records.where(F.col("status") != EMPTY).withColumn("kind", kind)
 
 
