@@ -22,7 +22,7 @@ from adledger.session import build_session
 from adledger.sources.export import JSON_LINES, export_accepted
 from adledger.sources.inputs import DataFolder
 from adledger.sources.layout import BY_DAY, BY_MONTH
-from adledger.sources.service import HttpTransport, LiveService
+from adledger.sources.service import DEFAULT_CONNECTIONS, HttpTransport, LiveService
 from adledger.sources.warehouse import HISTORY_TABLE, STAGING_TABLE, Dataset, Warehouse
 from adledger.streaming import events, responses, summary
 
@@ -190,7 +190,7 @@ def _parser() -> ArgumentParser:
     option("--bulk", dest="use_bulk", action=BooleanOptionalAction, help="default: --bulk")
     option("--landed", action="store_true", help="sync the last landed run and fetch nothing")
     option("--pause", type=float, default=1.0, help="seconds between requests")
-    option("--connections", type=int, default=1, help="tasks that send requests at once")
+    option("--connections", type=int, default=DEFAULT_CONNECTIONS, help="tasks that send requests")
     option("--listing-limit", type=int, default=LISTING_LIMIT, help="advertisers to ask for")
 
     command("serve", _serve, data, store)

@@ -83,13 +83,14 @@ def predict_from(history: DataFrame, cutoff: date) -> DataFrame:
     """Train on the days before `cutoff`, and predict every ad-day from then on beside its facts."""
     model = ClickRateModel.fit(history.where(F.col("date") < cutoff))
     held_out = (
-        history.where(is_plausible() & (F.col("date") >= cutoff))
+        history.where(F.col("date") >= cutoff)
         .groupBy(*KEY)
         .agg(
-            F.sum("impressions").alias("impressions"),
-            F.sum("clicks").alias("clicks"),
+            F.sum(F.when(is_plausible(), F.col("impressions"))).alias("impressions"),
+            F.sum(F.when(is_plausible(), F.col("clicks"))).alias("clicks"),
             F.max(F.struct(*_CAMPAIGN)).alias("campaign"),
         )
+        .where(F.isnotnull("impressions"))
         .select(*KEY, "impressions", "clicks", "campaign.*")
     )
     return model.predict(held_out).drop(*_CAMPAIGN)

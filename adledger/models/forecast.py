@@ -5,7 +5,7 @@ Both are medians, because single days spike and collapse.
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adledger.operators.trends import daily_costs
@@ -24,12 +24,14 @@ def _costs_between(history: DataFrame, as_of: date, after: int, through: int) ->
 def weekday_factors(history: DataFrame, as_of: date) -> list[float]:
     """From Monday to Sunday, the usual ratio of a campaign's cost on that day to its mean cost."""
     campaign = Window.partitionBy("campaign_id")
+    # The median keeps a count per distinct value, and these ratios have at most 7,001 of them.
+    ratio = F.round(F.least(F.greatest(F.try_divide("cost_cents", "mean"), F.lit(0)), F.lit(7)), 3)
     usual = (
         _costs_between(history, as_of, -PATTERN_DAYS, 0)
         .withColumns({"mean": F.avg("cost_cents").over(campaign), "n": F.count("*").over(campaign)})
         .where((F.col("mean") > 0) & (F.col("n") >= RUNNING_DAYS))
         .groupBy(F.weekday("date"))
-        .agg(F.percentile_approx(F.col("cost_cents") / F.col("mean"), 0.5).alias("factor"))
+        .agg(F.median(ratio).alias("factor"))
         .where(F.col("factor") > 0)
     )
     found = dict(usual.collect())
@@ -41,7 +43,7 @@ def forecast_spend(history: DataFrame, as_of: date, horizon_days: int = 7) -> Da
 
     No row dated after `as_of` has any bearing on the forecast.
     """
-    factor: Column = F.get(F.lit(weekday_factors(history, as_of)), F.weekday("date"))
+    factor = F.get(F.lit(weekday_factors(history, as_of)), F.weekday("date"))
     days_ahead = F.lit([as_of + timedelta(day) for day in range(1, horizon_days + 1)])
     actuals = _costs_between(history, as_of, 0, horizon_days)
     return (

@@ -221,14 +221,10 @@ def goal_check(responses: DataFrame) -> DataFrame:
     return latest.select(*shown, verdict.alias("verdict"))
 
 
-def hourly_health(responses: DataFrame) -> DataFrame:
-    """Per UTC hour of fetching: responses by status, records, and the share of bad responses."""
+def hourly_counts(responses: DataFrame) -> DataFrame:
+    """Per UTC hour of fetching: responses by status, and their records."""
     return (
         classify(responses)
         .groupBy(utc_hour("fetched_at").alias("hour_start"))
-        .agg(
-            *status_counts(),
-            F.sum("record_count").alias("records"),
-            (F.count_if(~is_answered()) / F.count("*")).alias("bad_share"),
-        )
+        .agg(*status_counts(), F.sum("record_count").alias("records"))
     )

@@ -11,8 +11,8 @@ from adledger.operators.responses import http_succeeded
 LISTING_LIMIT = 100
 
 
-def _entries(listings: DataFrame) -> DataFrame:
-    """One row per entry, and one with a null `position` per listing without entries."""
+def unnest_listings(listings: DataFrame) -> DataFrame:
+    """One row per entry; a listing that is empty or not `usable` has one with a null `position`."""
     edges = F.when(http_succeeded(), F.col("document.data.advertisers.edges"))
     return decode_bodies(listings, schemas.LISTING_DOCUMENT).select(
         "listing_id",
@@ -25,12 +25,7 @@ def _entries(listings: DataFrame) -> DataFrame:
 
 def scan_advertisers(listings: DataFrame) -> DataFrame:
     """Every entry of every usable listing with its `position`; repeats and null ids stay."""
-    return _entries(listings).where(F.col("position").isNotNull()).drop("usable")
-
-
-def unusable_listings(listings: DataFrame) -> DataFrame:
-    """The listings whose request failed or whose body has no array of advertisers."""
-    return _entries(listings).where(~F.col("usable")).select("listing_id", "run_id")
+    return unnest_listings(listings).where(F.col("position").isNotNull()).drop("usable")
 
 
 def tally_listings(listings: DataFrame) -> DataFrame:
@@ -41,7 +36,7 @@ def tally_listings(listings: DataFrame) -> DataFrame:
     """
     opens_listing = F.coalesce("position", F.lit(0)) == 0
     return (
-        _entries(listings)
+        unnest_listings(listings)
         .groupBy("run_id", "advertiser_id")
         .agg(
             F.count_if(opens_listing & F.col("usable")).alias("usable_listings"),
@@ -52,7 +47,7 @@ def tally_listings(listings: DataFrame) -> DataFrame:
 
 def listed_advertisers(listings: DataFrame) -> DataFrame:
     """The distinct pairs of `run_id` and non-null `advertiser_id`."""
-    return _entries(listings).select("run_id", "advertiser_id").dropna().distinct()
+    return unnest_listings(listings).select("run_id", "advertiser_id").dropna().distinct()
 
 
 def cap_advertisers(listings: DataFrame, limit: int = LISTING_LIMIT) -> DataFrame:

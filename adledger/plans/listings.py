@@ -5,23 +5,22 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adledger.operators.listings import (
-    LISTING_LIMIT,
-    cap_advertisers,
-    scan_advertisers,
-    unusable_listings,
-)
+from adledger.operators.listings import LISTING_LIMIT, cap_advertisers, unnest_listings
 from adledger.sources.scratch import stash_measured, work_folder
 
 log = logging.getLogger(__name__)
 
 
 def scan_with_warning(listings: DataFrame) -> DataFrame:
-    """`scan_advertisers`, after logging how many listings are not usable."""
-    unusable = unusable_listings(listings).count()
-    if unusable:
-        log.warning("%d advertiser listings are not usable", unusable)
-    return scan_advertisers(listings)
+    """Every entry of every usable listing, after logging how many listings are not usable."""
+    entries, seen = stash_measured(
+        unnest_listings(listings),
+        work_folder(listings.sparkSession, "advertisers"),
+        unusable=F.count_if(~F.col("usable")),
+    )
+    if seen["unusable"]:
+        log.warning("%d advertiser listings are not usable", seen["unusable"])
+    return entries.where(F.isnotnull("position")).drop("usable")
 
 
 def cap_with_warning(listings: DataFrame, limit: int = LISTING_LIMIT) -> DataFrame:

@@ -36,28 +36,30 @@ def repair_history(dataset: Dataset) -> int:
     history = dataset.history
     with dataset.exclusive(), temporary_folder(dataset.spark, "repair") as folder:
         history.recover()
-        keys, found = stash_measured(
+        keys, faulty = stash_measured(
             problem_keys(history.read()),
             folder / "keys",
             parts=F.collect_set(history.layout().part()),
+            surplus_rows=F.sum("num_rows") - F.count_if(has_key()),
         )
-        if not found["parts"]:
+        if not faulty["parts"]:
             return 0
-        affected = history.read(found["parts"])
+        affected = history.read(faulty["parts"])
         # A repair that is repeated after a stop meets the same rows, and so replaces its own entry.
         variants, damage = stash_measured(
             problem_variants(affected, keys),
             folder / "variants",
             fingerprint=F.bit_xor(F.xxhash64(*affected.columns, "copies")),
         )
-        keyed = variants.where(has_key()).drop("copies")
-        winners = stash(last_per_key(keyed, KEY, ["_loaded_at"]), folder / "winners")
-        removed = dataset.quarantine("history", _surplus(variants, winners), damage["fingerprint"])
+        winners = last_per_key(variants.where(has_key()).drop("copies"), KEY, ["_loaded_at"])
+        winners = stash(winners, folder / "winners")
+        dataset.quarantine("history", _surplus(variants, winners), damage["fingerprint"])
         history.rewrite(
-            found["parts"],
+            faulty["parts"],
             lambda stored: look_up(stored, keys, KEY, "left_anti").unionByName(winners),
         )
-    return removed
+    log.info("%s: the repair removed %d rows", history.table_id, faulty["surplus_rows"])
+    return faulty["surplus_rows"]
 
 
 def _surplus(variants: DataFrame, winners: DataFrame) -> DataFrame:

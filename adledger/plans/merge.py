@@ -92,12 +92,12 @@ def merge_staging(
         require_numeric_metrics(staged)
     if PRECEDENCE in staged.columns:
         staged = last_per_key(staged, KEY, [PRECEDENCE])
-    typed = type_metrics(staged.select(*FACT_COLUMNS))
+    staged = staged.select(*FACT_COLUMNS)
     target = dataset.table(target_name, dataset.layout)
     if target.exists():
-        report = _upsert_checked(typed, target, dataset, f"{target_name}_staged")
+        report = _upsert_checked(staged, target, dataset, f"{target_name}_staged")
     else:
-        report = _create_as_copy(typed, target)
+        report = _create_as_copy(staged, target)
     log.info("%s: %s", target.table_id, report)
     return report
 
@@ -110,21 +110,21 @@ def _key_figures(rows_per_key: str) -> dict:
     }
 
 
-def _create_as_copy(typed: DataFrame, target: Table) -> MergeReport:
-    figures = problem_keys(typed).agg(*_key_figures("num_rows").values())
+def _create_as_copy(staged: DataFrame, target: Table) -> MergeReport:
+    figures = problem_keys(staged).agg(*_key_figures("num_rows").values())
     written, (null_key_rows, repeated_keys) = together(
-        target.spark, lambda: target.create(typed), figures.first
+        target.spark, lambda: target.create(type_metrics(staged)), figures.first
     )
     return MergeReport(True, written.rows, 0, null_key_rows, repeated_keys, written.parts)
 
 
 def _upsert_checked(
-    typed: DataFrame, target: Table, dataset: Dataset, quarantine_name: str
+    staged: DataFrame, target: Table, dataset: Dataset, quarantine_name: str
 ) -> MergeReport:
     accepted = F.col("reason").isNull()
     with temporary_folder(target.spark, "merge") as folder:
         keys, seen = stash_measured(
-            collapse_keys(typed),
+            collapse_keys(type_metrics(staged)),
             folder,
             parts=F.collect_set(F.when(accepted, target.layout().part())),
             load_id=F.max(F.unix_micros("_loaded_at")),
@@ -135,7 +135,7 @@ def _upsert_checked(
         load_id, parts = seen.pop("load_id"), sorted(seen.pop("parts"))
         steps = [lambda: merge_batch(target, Batch(accepted_rows(keys), parts))]
         if seen["rejected_rows"]:
-            rejected = rejected_rows(typed, keys)
+            rejected = type_metrics(rejected_rows(staged, keys))
             steps.append(lambda: dataset.quarantine(quarantine_name, rejected, load_id))
         together(target.spark, *steps)
     return MergeReport(created=False, parts=parts, **seen)

@@ -7,20 +7,20 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime, timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from adledger import schemas
 from adledger.functions.dates import DEFAULT_DAYS_BACK
 from adledger.operators.runs import RUN_ORDER, with_defaults
+from adledger.sources.inputs import local_rows
 
 # Requests steer jobs from Python, so more than this many at once are refused.
 MAX_REQUESTS = 100_000
 
 _EPOCH = datetime.fromtimestamp(0, UTC)
+_MICROSECOND = timedelta(microseconds=1)
 
 _RESULTS = """
     run_id BIGINT, project_id STRING, dataset_id STRING, days_back INT, use_bulk BOOLEAN,
@@ -53,7 +53,8 @@ class SyncRequest:
     @property
     def date_from(self) -> date:
         """The first day of the run's window; after the last if `days_back` is negative."""
-        return self.date_to - timedelta(days=self.days_back)
+        ordinal = self.date_to.toordinal() - self.days_back
+        return date.fromordinal(min(max(ordinal, 1), date.max.toordinal()))
 
 
 @dataclass(frozen=True)
@@ -94,26 +95,21 @@ class RunResult:
         )
 
 
-def _as_rows(spark: SparkSession, values: Sequence, schema: T.StructType) -> DataFrame:
-    table = pa.Table.from_pylist([asdict(value) for value in values], to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema)
-
-
 def request_rows(spark: SparkSession, requests: Sequence[SyncRequest]) -> DataFrame:
     """Requests in the shape of `schemas.REQUESTS`."""
-    return _as_rows(spark, requests, schemas.REQUESTS)
+    return local_rows(spark, [*map(asdict, requests)], schemas.REQUESTS)
 
 
 def result_rows(spark: SparkSession, results: Sequence[RunResult]) -> DataFrame:
     """Results as rows of the `sync_runs` table."""
-    return _as_rows(spark, results, T.StructType.fromDDL(_RESULTS))
+    return local_rows(spark, [*map(asdict, results)], T.StructType.fromDDL(_RESULTS))
 
 
 def _to_requests(rows: DataFrame) -> list[SyncRequest]:
     """Instants travel as microseconds, because `collect` would turn them into local time."""
     plain = with_defaults(rows).withColumn("requested_at", F.unix_micros("requested_at"))
     return [
-        SyncRequest(**row.asDict() | {"requested_at": _EPOCH + timedelta(0, 0, row.requested_at)})
+        SyncRequest(**row.asDict() | {"requested_at": _EPOCH + row.requested_at * _MICROSECOND})
         for row in plain.select(*schemas.REQUESTS.names).collect()
     ]
 

@@ -58,7 +58,7 @@ def history_lookback(
 
 def strict_metric_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per metric: whether the staged text would pass strict conversion, and what would not."""
-    return conversion_report(DataFolder(spark, data_dir).read_spread("ad_staging"))
+    return conversion_report(DataFolder(spark, data_dir).staging(spread=True))
 
 
 def ad_day_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def stream_response_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour: responses by status and the share of bad ones, which a sync takes for no data."""
     dataset = trial_warehouse(spark).dataset()
     replay(DataFolder(spark, data_dir), "insight_responses", responses.start_health_watch, dataset)
-    return dataset.table(responses.HEALTH_TABLE).read()
+    return responses.read_health(dataset)
 
 
 def stream_campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from adledger.plans.requests import latest_request, read_requests, result_rows
 from adledger.plans.stage import stage_run
 from adledger.plans.sync import catch_up, load_reports, serve, sync
 from adledger.queries.shared import dataset_with_history, trial_warehouse
-from adledger.sources.inputs import DataFolder
+from adledger.sources.inputs import DataFolder, local_rows
 from adledger.sources.recorded import RecordedService
 from adledger.sources.scratch import stash, work_folder
 from adledger.sources.service import ENDPOINT_VARIABLE, HttpTransport, LiveService
@@ -32,7 +32,7 @@ def stage_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = trial_warehouse(spark).dataset()
     request = latest_request(data.requests())
     if request is None or not stage_run(request, data, dataset).rows:
-        return spark.createDataFrame([], schemas.FACTS)
+        return local_rows(spark, [], schemas.FACTS)
     return dataset.staging.read().select(*schemas.FACT_COLUMNS)
 
 
@@ -56,7 +56,7 @@ def sync_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync the latest run, log statistics and coverage, and return its top campaign days."""
     dataset = _sync_latest_run(DataFolder(spark, data_dir))
     if not dataset.staging.exists():
-        return reports.top_campaign_days(spark.createDataFrame([], schemas.FACTS))
+        return reports.top_campaign_days(local_rows(spark, [], schemas.FACTS))
     report = load_reports(dataset)
     log.info("tables: %s; staged: %s", report.statistics.collect(), report.coverage.first())
     return report.top_campaign_days

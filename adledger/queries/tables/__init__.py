@@ -16,7 +16,7 @@ from adledger.plans.merge import merge_staging
 from adledger.plans.parallel import together
 from adledger.queries.shared import dataset_with_history, trial_warehouse
 from adledger.schemas import API_SOURCE, FACTS
-from adledger.sources.inputs import DataFolder
+from adledger.sources.inputs import DataFolder, local_rows
 from adledger.sources.warehouse import HISTORY_TABLE, STAGING_TABLE, Dataset
 
 # An example of a caller's own statement: history and staging side by side, per day.
@@ -43,14 +43,14 @@ def merge_staging_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history after the staged batch is checked and upserted into it."""
     data = DataFolder(spark, data_dir)
     dataset = dataset_with_history(data)
-    merge_staging(data.staging(), dataset)
+    merge_staging(data.staging(spread=True), dataset)
     return dataset.history.read()
 
 
 def create_history_from_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that a first load creates: a typed copy of the whole staged batch."""
     dataset = trial_warehouse(spark).dataset()
-    merge_staging(DataFolder(spark, data_dir).staging(), dataset)
+    merge_staging(DataFolder(spark, data_dir).staging(spread=True), dataset)
     return dataset.history.read()
 
 
@@ -61,7 +61,7 @@ def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     with suppress(PlannedStop):
         backfill(archive, dataset, StoppingTable(dataset.history))
     backfill(archive, dataset)
-    return dataset.history.read() if dataset.history.exists() else spark.createDataFrame([], FACTS)
+    return dataset.history.read() if dataset.history.exists() else local_rows(spark, [], FACTS)
 
 
 def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def refresh_summary_after_merge(spark: SparkSession, data_dir: str) -> DataFrame
     data = DataFolder(spark, data_dir)
     dataset = dataset_with_history(data)
     maintenance.refresh_summary(dataset.history, dataset)
-    maintenance.merge_and_refresh(data.staging(), dataset)
+    maintenance.merge_and_refresh(data.staging(spread=True), dataset)
     return dataset.table(maintenance.SUMMARY_TABLE).read().select(*SUMMARY_KEYS, "num_ads", *TOTALS)
 
 
@@ -138,7 +138,7 @@ def merge_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the merge: per staged key, the action, changed columns and change in cost."""
     data = DataFolder(spark, data_dir)
-    return merge_audit.preview_merge(data.history(), data.staging())
+    return merge_audit.preview_merge(data.history(), data.staging(spread=True))
 
 
 def orphaned_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,10 @@
 import math
 from os import PathLike
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from adledger import schemas
 from adledger.sources.files import Location
@@ -24,6 +27,11 @@ _BYTES_PER_TASK = 64 * 2**10
 _AMPLE_BYTES_PER_CORE = 8 * 2**20
 
 
+def local_rows(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFrame:
+    """A few rows, or none, as a DataFrame of known size that needs no Python worker."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
 class DataFolder:
     """Input tables stored as `<name>.parquet`, each one file or a folder of files."""
 
@@ -83,9 +91,9 @@ class DataFolder:
         """Typed ad-day facts."""
         return self.read("ad_history")
 
-    def staging(self) -> DataFrame:
-        """One batch of facts that awaits its merge, with metrics as received."""
-        return self.read("ad_staging")
+    def staging(self, spread: bool = False) -> DataFrame:
+        """One batch of facts with metrics as received; `spread` it if all are about to be typed."""
+        return self.read_spread("ad_staging") if spread else self.read("ad_staging")
 
     def archive(self) -> DataFrame:
         """Earlier batches of facts, kept whole."""

@@ -13,7 +13,9 @@ from pyspark.sql import types as T
 from adledger.functions.dates import month_start
 from adledger.sources.files import Location
 
+# The hidden partition column, and its value in a table that is not split.
 PART = "stored_part"
+ONLY_PART = "all"
 
 WriteMode = Literal["append", "overwrite", "overwrite_parts"]
 
@@ -63,7 +65,7 @@ class Layout:
     def part(self, value: Column | None = None) -> Column:
         """The label of the part that a row, or a given value of `split_by`, belongs to."""
         if self.split_by is None:
-            return F.lit("all")
+            return F.lit(ONLY_PART)
         value = F.col(self.split_by) if value is None else value
         label = month_start(value) if self.grain == "month" else value
         return F.coalesce(label.cast("string"), F.lit("none"))
@@ -147,4 +149,4 @@ class Definition:
             .save(str(folder))
         )
         seen = observation.get
-        return Written(seen["rows"], sorted(seen.get("parts", ["all"])))
+        return Written(seen["rows"], sorted(seen.get("parts", [ONLY_PART])))

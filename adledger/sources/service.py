@@ -12,9 +12,11 @@ import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from itertools import chain, repeat
 from typing import Any, NamedTuple, Protocol
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,6 +27,8 @@ from adledger.operators.listings import LISTING_LIMIT
 ENDPOINT_VARIABLE = "ADLEDGER_ENDPOINT"
 API_KEY_VARIABLE = "ADLEDGER_API_KEY"
 
+DEFAULT_CONNECTIONS = 8
+
 # Arguments of nested fields in a request. Only a campaign's first goal is asked for.
 _FIELD_ARGUMENTS = {"goalsConnection": "(first: 1)"}
 
@@ -104,14 +108,14 @@ class HttpTransport:
 class LiveService:
     """Sends requests through a transport from `connections` tasks at once.
 
-    Together the tasks start at most one request per `pause_seconds` on average. A request that
-    gets no answer becomes a row without status and costs no other request its answer. If a task
-    is lost its requests are sent again, which is harmless because they only read.
+    The tasks take turns, so together they start one request per `pause_seconds` at most, on
+    average. A request that gets no answer becomes a row without status and costs no other request
+    its answer. If a task is lost its requests are sent again, which is harmless as they only read.
     """
 
     transport: Callable[[str, Mapping[str, Any]], Answer]
     pause_seconds: float = 1.0
-    connections: int = 1
+    connections: int = DEFAULT_CONNECTIONS
     listing_limit: int = LISTING_LIMIT
 
     def listings(self, runs: DataFrame) -> DataFrame:
@@ -148,8 +152,9 @@ class LiveService:
 
         def converse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             queue = (request for batch in batches for request in batch.to_pylist())
-            for sent, request in enumerate(queue):
-                time.sleep(self.pause_seconds * self.connections if sent else 0)
+            turns_to_wait = chain([TaskContext.get().partitionId()], repeat(self.connections))
+            for request, turns in zip(queue, turns_to_wait, strict=False):
+                time.sleep(self.pause_seconds * turns)
                 answer = self._send(query, variables(request))
                 receipt = {id_column: secrets.randbits(63), "fetched_at": datetime.now(UTC)}
                 row = request | answer._asdict() | receipt

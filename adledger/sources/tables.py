@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from adledger.functions.numbers import or_zero
 from adledger.sources.files import Location
-from adledger.sources.layout import PART, WHOLE, Definition, Layout, WriteMode, Written
+from adledger.sources.layout import ONLY_PART, PART, WHOLE, Definition, Layout, WriteMode, Written
 from adledger.sources.leases import exclusive
 
 log = logging.getLogger(__name__)
@@ -94,7 +94,10 @@ class Table:
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The labels of the parts that rows would fall into."""
-        return sorted(label for [label] in rows.select(self.layout().part()).distinct().collect())
+        layout = self.layout()
+        if layout.split_by is None:
+            return [ONLY_PART]
+        return sorted(label for [label] in rows.select(layout.part()).distinct().collect())
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some parts; the files of other parts are not opened."""

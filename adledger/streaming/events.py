@@ -8,15 +8,18 @@ from adledger.functions.dates import DEFAULT_DAYS_BACK, utc_day
 from adledger.operators.events import additive_metrics, with_day
 from adledger.operators.keyed import has_key
 from adledger.plans.parallel import together
-from adledger.schemas import COUNTERS, KEY
+from adledger.schemas import KEY
 from adledger.sources.layout import Layout
 from adledger.sources.tables import Table
 from adledger.sources.warehouse import Dataset
 from adledger.streaming.launch import job_writer
+from adledger.streaming.totals import add_to_totals
 
 LEDGER_TABLE = "counted_events"
 AD_DAYS_TABLE = "event_ad_days"
 
+_LEDGER_COLUMNS = ("event_id", *KEY, "event_type", "cost", "received_on", "arrival")
+
 
 def apply_events(
     events: DataFrame, batch_id: int, dataset: Dataset, days_back: int = DEFAULT_DAYS_BACK
@@ -37,7 +40,8 @@ def apply_events(
     def count() -> None:
         ledger = dataset.table(LEDGER_TABLE, Layout("received_on", dataset.layout.grain))
         new_events = _enter(judged.where(counts), batch_id, ledger)
-        _add(new_events, batch_id, dataset.table(AD_DAYS_TABLE, dataset.layout))
+        gains = new_events.groupBy(*KEY).agg(*additive_metrics())
+        add_to_totals(dataset.table(AD_DAYS_TABLE, dataset.layout), gains, KEY, batch_id)
 
     together(
         dataset.spark,
@@ -49,31 +53,22 @@ def apply_events(
 def _enter(events: DataFrame, batch_id: int, ledger: Table) -> DataFrame:
     """Enter unseen events in the ledger, and return all that it has under this batch.
 
-    An event's copies share their `received_at`, so only the parts of those days are searched,
+    An event's copies share their `received_at`, so only that span of the ledger is searched,
     however far back the events themselves reach.
     """
-    parts = ledger.parts_of(events)
-    unseen = events.select("event_id", *KEY, "event_type", "cost", "received_on").distinct()
-    if ledger.exists():
-        unseen = unseen.join(ledger.read(parts), "event_id", "left_anti")
-    ledger.append(unseen.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-    return ledger.read(parts).where(F.col("batch_id") == batch_id)
-
+    events = events.withColumn("arrival", F.unix_micros("received_at"))
+    parts, first, last = events.select(
+        F.collect_set(ledger.layout().part()), F.min("arrival"), F.max("arrival")
+    ).first()
 
-def _add(events: DataFrame, batch_id: int, ad_days: Table) -> None:
-    """Each ad-day notes the last batch that it includes, so a repeated batch adds nothing."""
-    last_batch = F.max("batch_id").alias("batch_id")
-    gains = events.groupBy(*KEY).agg(*additive_metrics(), last_batch)
+    def same_span() -> DataFrame:
+        return ledger.read(parts).where(F.col("arrival").between(first, last))
 
-    def added(stored: DataFrame) -> DataFrame:
-        up_to_date = stored.where(F.col("batch_id") >= batch_id)
-        return (
-            stored.unionByName(gains.join(up_to_date, list(KEY), "left_anti"))
-            .groupBy(*KEY)
-            .agg(*(F.sum(name).alias(name) for name in (*COUNTERS, "cost")), last_batch)
-        )
-
-    ad_days.absorb(gains, added)
+    unseen = events.select(*_LEDGER_COLUMNS).distinct()
+    if ledger.exists():
+        unseen = unseen.join(same_span(), "event_id", "left_anti")
+    ledger.append(unseen.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    return same_span().where(F.col("batch_id") == batch_id)
 
 
 def start_ad_day_rollup(

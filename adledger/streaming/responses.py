@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adledger import schemas
-from adledger.operators.ingest_audit import hourly_health
+from adledger.operators.ingest_audit import hourly_counts
 from adledger.operators.keyed import last_per_key
 from adledger.operators.records import (
     FETCH_ORDER,
@@ -19,12 +18,14 @@ from adledger.operators.responses import EMPTY
 from adledger.plans.merge import Batch, merge_batch, prepare_batch
 from adledger.plans.parallel import together
 from adledger.schemas import DATA_COLUMNS, FACT_COLUMNS, KEY
-from adledger.sources.files import Location
+from adledger.sources.inputs import local_rows
 from adledger.sources.scratch import stash_measured, temporary_folder
 from adledger.sources.warehouse import Dataset
 from adledger.streaming.launch import job_writer
+from adledger.streaming.totals import add_to_totals
 
 APPLIED_TABLE = "ads_applied_fetches"
+RECORD_LOG_TABLE = "record_log"
 HEALTH_TABLE = "response_health"
 
 
@@ -77,47 +78,41 @@ def start_history_sync(
     return writer.foreachBatch(lambda rows, batch: apply_responses(rows, batch, dataset)).start()
 
 
-def _record_log(dataset: Dataset) -> Location:
-    return dataset.job_folder("record_log_rows")
-
-
-def _logged(responses: DataFrame) -> DataFrame:
-    kind = F.when(is_sound(), "sound").when(is_unsound(), "unsound").otherwise("bad_response")
-    records = unnest_records(responses)
-    return records.where(F.col("status") != EMPTY).withColumn("kind", kind)
-
-
 def start_record_log(
     responses: DataFrame, dataset: Dataset, interval: str | None = None
 ) -> StreamingQuery:
-    """Append every record to a log exactly once; see `read_record_log`.
+    """Append every record to the table `record_log` exactly once; see `read_record_log`.
 
     The quarantine is two more partitions of the same file sink, so bodies are parsed once and a
     batch's records and rejects become visible in one commit.
     """
-    writer = job_writer(_logged(responses), dataset, "record_log", interval)
-    return writer.format("parquet").partitionBy("kind").start(str(_record_log(dataset)))
+    kind = F.when(is_sound(), "sound").when(is_unsound(), "unsound").otherwise("bad_response")
+    rows = unnest_records(responses).where(F.col("status") != EMPTY).withColumn("kind", kind)
+    table = dataset.table(RECORD_LOG_TABLE)
+    if not table.exists():
+        table.create(local_rows(dataset.spark, [], rows.schema))
+    writer = job_writer(rows, dataset, "record_log", interval)
+    return writer.format("parquet").partitionBy("kind").start(str(table.data))
 
 
 def read_record_log(dataset: Dataset, kind: str = "sound") -> DataFrame:
     """The logged rows of one kind: `sound` or `unsound` records, or `bad_response`."""
-    spark = dataset.spark
-    schema = _logged(spark.createDataFrame([], schemas.RESPONSES)).schema
-    rows = spark.read.schema(schema).parquet(str(_record_log(dataset)))
-    return rows.where(F.col("kind") == kind).drop("kind")
+    return dataset.table(RECORD_LOG_TABLE).read().where(F.col("kind") == kind).drop("kind")
 
 
 def start_health_watch(
     responses: DataFrame, dataset: Dataset, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `response_health` at the counts of each hour.
+    """Keep `response_health` at the counts of each hour, however late a response arrives."""
 
-    State and table hold one row per hour whatever the traffic, so no late response is cut off.
-    """
-    table = dataset.table(HEALTH_TABLE)
+    def count(rows: DataFrame, batch_id: int) -> None:
+        add_to_totals(dataset.table(HEALTH_TABLE), hourly_counts(rows), ["hour_start"], batch_id)
+
+    return job_writer(responses, dataset, "health_watch", interval).foreachBatch(count).start()
 
-    def store(hours: DataFrame, _batch_id: int) -> None:
-        table.replace(hours.hint("rebalance"), in_place=True)
 
-    writer = job_writer(hourly_health(responses), dataset, "health_watch", interval)
-    return writer.outputMode("complete").foreachBatch(store).start()
+def read_health(dataset: Dataset) -> DataFrame:
+    """The stored counts of each hour, with the share of invalid and failed responses."""
+    bad = F.col("invalid_responses") + F.col("failed_responses")
+    share = bad / (F.col("ok_responses") + F.col("empty_responses") + bad)
+    return dataset.table(HEALTH_TABLE).read().drop("batch_id").withColumn("bad_share", share)

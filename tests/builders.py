@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from adledger import schemas
-from adledger.sources.inputs import INPUT_SCHEMAS, DataFolder
+from adledger.sources.inputs import INPUT_SCHEMAS, DataFolder, local_rows
 from adledger.sources.service import Answer
 
 
@@ -119,7 +119,7 @@ def fake_transport(*advertisers):
 
 
 def frame(spark, rows, schema=schemas.FACTS):
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+    return local_rows(spark, list(rows), schema)
 
 
 def write_folder(spark, path: Path, **tables) -> DataFolder:

@@ -39,7 +39,8 @@ def test_a_sync_takes_its_options_and_prints_its_reports(run, tmp_path, monkeypa
 
 def test_a_run_in_error_sets_the_exit_status(run, tmp_path, monkeypatch):
     monkeypatch.setattr(HttpTransport, "from_environment", lambda: fake_transport("timeout"))
-    assert json.loads(run("sync", "--data", tmp_path / "data", status=1))["status"] == "error"
+    printed = run("sync", "--data", tmp_path / "data", "--pause", 0, status=1)
+    assert json.loads(printed)["status"] == "error"
 
 
 def test_the_other_jobs_run(spark, run, tmp_path, dataset):

@@ -53,7 +53,8 @@ def test_no_advertisers_means_no_request(landing):
 
 
 def test_requests_are_paced_and_a_full_listing_is_reported(landing, caplog):
-    live = LiveService(fake_transport("v1", "v2", "v3", "v4"), pause_seconds=0.3, listing_limit=3)
+    transport = fake_transport("v1", "v2", "v3", "v4")
+    live = LiveService(transport, pause_seconds=0.3, connections=1, listing_limit=3)
     with caplog.at_level(logging.WARNING, "adledger"):
         fetch_runs(live, [replace(REQUEST, use_bulk=False)], landing)
     times = sorted(fetched for [fetched] in bag(landing.responses(), "fetched_at"))
@@ -61,6 +62,13 @@ def test_requests_are_paced_and_a_full_listing_is_reported(landing, caplog):
     assert "full at 3 advertisers" in caplog.text
 
 
+def test_more_connections_do_not_raise_the_overall_rate(landing):
+    live = LiveService(fake_transport(*(f"v{n}" for n in range(12))), 0.1, connections=3)
+    fetch_runs(live, [replace(REQUEST, use_bulk=False)], landing)
+    times = sorted(fetched for [fetched] in bag(landing.responses(), "fetched_at"))
+    assert (times[-1] - times[0]).total_seconds() >= (12 - 3) * 0.1
+
+
 def test_sharded_planning_asks_for_everyone_once_within_the_batch_size(spark, monkeypatch):
     monkeypatch.setattr(requests, "SHARD_SIZE", 100)
     listed = spark.range(1000).selectExpr("1L AS run_id", "string(id) AS advertiser_id")

@@ -174,6 +174,11 @@ def test_a_repair_survives_a_stop_and_accounts_for_every_row(spark, dataset, mon
     assert data_files(dataset.history, "2024-02") == february
 
 
+def test_a_repair_counts_each_removed_copy_and_a_second_one_finds_nothing(spark, dataset):
+    dataset.history.create(frame(spark, [fact()] * 4 + [fact(None)] * 2))
+    assert [maintenance.repair_history(dataset) for _ in range(2)] == [5, 0]
+
+
 def test_a_refresh_replaces_only_the_summary_parts_that_the_merge_touched(spark, dataset):
     dataset.history.create(frame(spark, [fact(cost=1), fact(on=day(40), cost=2)]))
     maintenance.refresh_summary(dataset.history, dataset)

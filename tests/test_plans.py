@@ -106,10 +106,11 @@ def executed_plan(rows) -> str:
     return plan_of(rows)
 
 
-def test_the_upsert_splits_a_hot_key(hot_rows):
+def test_the_upsert_splits_a_hot_key_and_shuffles_the_batch_once(hot_rows):
     batch = hot_rows.where("ad_id <> 'hot'")
     plan = executed_plan(upsert(hot_rows, batch))
     assert re.search(r"Join\(skew=true\).*LeftOuter", plan)
+    assert "ReusedExchange" in plan
 
 
 def test_a_look_up_splits_a_hot_key_even_against_an_aggregate(hot_rows):

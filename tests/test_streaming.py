@@ -74,11 +74,10 @@ def test_health_counts_a_response_however_late_and_only_once(dataset):
     feed = Feed(dataset, "insight_responses", responses.start_health_watch)
     shown = ("hour_start", "records", "bad_share")
     feed.deliver(response(1, None, fetched_at=at(1, 6.9)), response(2, fetched_at=at(300)))
-    health = dataset.table(responses.HEALTH_TABLE)
-    assert bag(health.read(), *shown) == {(at(1), 1, 0): 1, (at(300), 0, 0): 1}
+    assert bag(responses.read_health(dataset), *shown) == {(at(1), 1, 0): 1, (at(300), 0, 0): 1}
     feed.deliver(response(3, body="", fetched_at=at(1, 6.1)))
     feed.repeat_last_batch()
-    assert bag(health.read(), *shown) == {(at(1), 1, 0.5): 1, (at(300), 0, 0): 1}
+    assert bag(responses.read_health(dataset), *shown) == {(at(1), 1, 0.5): 1, (at(300), 0, 0): 1}
 
 
 def test_the_summary_follows_the_latest_version_and_drops_emptied_groups(dataset):
