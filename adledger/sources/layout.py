@@ -33,6 +33,9 @@ _LOSSLESS_OPTIONS = {
     },
 }
 
+# A rewrite that skipped a file, as a session may be set to do, would lose that file's rows.
+_SKIP_NO_FILE = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+
 
 class Written(NamedTuple):
     """What one write produced: a number of rows, and the labels of the parts they fell into."""
@@ -119,7 +122,8 @@ class Definition:
 
     def read(self, folder: Location) -> DataFrame:
         """The rows in a folder, with their part label."""
-        reader = folder.spark.read.format(self.layout.format).options(**self.layout.file_options())
+        options = self.layout.file_options() | _SKIP_NO_FILE
+        reader = folder.spark.read.format(self.layout.format).options(**options)
         if self.layout.split_by is None:
             return reader.schema(self.schema).load(str(folder)).withColumn(PART, self.layout.part())
         labelled = T.StructType([*self.schema, T.StructField(PART, T.StringType())])

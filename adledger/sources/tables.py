@@ -1,6 +1,6 @@
 """Stored tables: folders of partitioned files that can be rewritten without risking their rows.
 
-    <table>/table.json   the definition; written last, so only a complete table has one
+    <table>/table.json   the definition; called creating.json until the first rows are complete
     <table>/data/        the rows, as Spark writes them
     <table>/pending/     rewritten parts on their way into data/
     <table>/writers/     the claim of the one job that is writing
@@ -43,7 +43,7 @@ class TableExistsError(RuntimeError):
 
 
 class ForeignFolderError(RuntimeError):
-    """The table's path holds something that this library did not write."""
+    """The table's path holds files that are no table of this library, and so are left alone."""
 
 
 class SchemaMismatchError(ValueError):
@@ -76,12 +76,10 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table is complete. Anything but its plain absence raises."""
-        if self._definition_file.exists():
-            return True
-        found = self.root.entries()
-        if found and "writers" not in found:
-            raise ForeignFolderError(f"{self.root} exists but is not a table")
-        return False
+        found = self.root.entries().keys() - {"writers"}
+        if found and found.isdisjoint({"table.json", "creating.json"}):
+            raise ForeignFolderError(f"{self.root} holds files but no table definition")
+        return "table.json" in found
 
     def definition(self) -> Definition:
         """The table's columns, layout and creation time."""
@@ -198,6 +196,7 @@ class Table:
     @contextmanager
     def _writing(self) -> Iterator[Definition | None]:
         """Hold the table, finish what an earlier writer left, and yield its definition if any."""
+        # Raises for a foreign folder before a claim is left in it.
         self.exists()
         with exclusive(self.root / "writers"):
             unfinished = self._unfinished_rewrite()
@@ -209,8 +208,10 @@ class Table:
     def _create(self, rows: DataFrame) -> Written:
         now_ms = time.time_ns() // 1_000_000
         definition = Definition(rows.schema.toNullable(), self._new_layout, now_ms)
+        announcement = self.root / "creating.json"
+        announcement.write_text(json.dumps(definition.to_dict()))
         written = definition.write(rows, self.data, "overwrite")
-        self._definition_file.create_text(json.dumps(definition.to_dict()))
+        announcement.rename(self._definition_file)
         return written
 
     def _write_in_place(self, rows: DataFrame, mode: WriteMode) -> Written:

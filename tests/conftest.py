@@ -10,10 +10,10 @@ from adledger.sources.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session far from UTC, so that any dependence on the time zone shows."""
+    """A session that retries a task once, and whose time zone is far from UTC on purpose."""
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.executorEnv.PYTHONPATH": str(Path(adledger.__file__).parents[1]),
             "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -40,3 +40,18 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def dataset(warehouse):
     return warehouse.dataset()
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes Spark settings until the test ends."""
+    before = {}
+
+    def change(values):
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -14,6 +14,7 @@ from adledger import schemas
 from adledger.operators import ingest_audit, records
 from adledger.operators.responses import classify
 from adledger.plans.listings import cap_with_warning, scan_with_warning
+from adledger.sources.body_files import read_body_files
 from adledger.sources.export import JSON_LINES, export_accepted, read_export
 from tests.builders import at, bag, day, dicts, frame, insights_body, listing, record, response
 
@@ -153,6 +154,18 @@ def test_an_export_keeps_each_document_and_replays_like_the_original(spark, data
     assert bag(replayed) == bag(records.sound_records(landed, ALL_COLUMNS))
 
 
+def test_bodies_saved_as_files_read_like_landed_responses(spark, tmp_path):
+    (tmp_path / "lines.jsonl").write_text(f"{GOOD}\n\n{GOOD}\n{GOOD[:50]}\n")
+    (tmp_path / "whole.json").write_text(json.dumps(json.loads(GOOD), indent=2))
+    lines = read_body_files(spark, str(tmp_path / "*.jsonl"), run_id=1)
+    whole = read_body_files(spark, str(tmp_path / "*.json"), run_id=2, one_per_line=False)
+
+    assert lines.dtypes == responses(spark).dtypes
+    found = bag(classify(lines.unionByName(whole)), "run_id", "status")
+    assert found == {(1, "ok"): 2, (1, "failed"): 1, (2, "ok"): 1}
+    assert len(bag(records.sound_records(lines), *records.FETCH_ORDER)) == 2
+
+
 def test_unusable_listings_and_cut_advertisers_are_reported(spark, caplog):
     rows = [listing(2, "v1", None, "v1"), listing(1, "v2"), listing(3, "v3", http_status=500)]
     listings = frame(spark, rows, schemas.LISTINGS)

@@ -15,24 +15,10 @@ def plan_of(rows) -> str:
 
 
 @pytest.fixture
-def settings(spark):
-    """Changes Spark settings until the test ends."""
-    before = {}
-
-    def change(values):
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
-@pytest.fixture
-def planned(spark, sample_data, settings):
+def planned(spark, sample_data, configure):
     """A query's plan for tables that are too large to broadcast."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999})
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({"spark.sql.maxMetadataStringLength": 1000})
     return lambda query: plan_of(query(spark, str(sample_data / "sf0.001")))
 
 
@@ -84,9 +70,9 @@ def test_top_lists_are_cut_before_they_are_gathered(planned):
 
 
 @pytest.fixture
-def hot_rows(spark, settings):
+def hot_rows(spark, configure):
     """Rows of which a third share one key, with Spark's skew thresholds scaled down to them."""
-    settings(
+    configure(
         {
             "spark.sql.shuffle.partitions": 64,
             "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -79,6 +80,13 @@ def test_only_a_missing_table_counts_as_missing(dataset, rows):
     assert data_files(dataset.history) == before
 
 
+def test_a_table_that_lost_its_definition_is_not_created_anew(dataset, rows):
+    dataset.history.create(rows)
+    Path(str(dataset.history.root), "table.json").unlink()
+    with pytest.raises(ForeignFolderError):
+        dataset.history.create(rows)
+
+
 def test_an_interrupted_creation_leaves_no_table(dataset, rows):
     with pytest.raises(Exception, match="stopped"):
         dataset.history.create(failing(rows))
@@ -138,6 +146,30 @@ def test_reading_days_opens_no_other_part(dataset, rows):
     assert bag(dataset.history.read_days(day(2), day(31)), "date") == {(day(2),): 1}
 
 
+def test_a_rewrite_never_passes_over_a_broken_file(dataset, rows, configure):
+    configure({"spark.sql.files.ignoreCorruptFiles": "true"})
+    parts = dataset.history.create(rows).parts
+    for path in data_files(dataset.history, "2024-02"):
+        path.write_text("corrupted on purpose for this test")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        dataset.history.rewrite(parts, doubled)
+
+
+def test_tasks_that_die_half_way_leave_no_extra_rows_or_counts(spark, dataset):
+    def dying(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("this task is lost on purpose")
+
+    def unreliable(numbers):
+        return numbers.mapInArrow(dying, numbers.schema)
+
+    table = dataset.table("numbers")
+    created = table.create(unreliable(spark.range(1000, numPartitions=2)))
+    assert created.rows == table.rewrite(created.parts, unreliable).rows == 1000
+    assert bag(table.read()) == bag(spark.range(1000))
+
+
 def test_odd_names_stay_inside_the_warehouse_and_apart(warehouse, rows):
     names = ["..", "a/b", "a%2Fb", "*", "", "café: [1]"]
     for count, name in enumerate(names):
