@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from adledger.operators import reports
-from adledger.operators.listings import LISTING_LIMIT
+from adledger.operators.requests import RequestLimits
 from adledger.plans.backfill import backfill
 from adledger.plans.event_load import load_events
 from adledger.plans.maintenance import refresh_summary, repair_history
@@ -27,6 +27,7 @@ from adledger.sources.warehouse import HISTORY_TABLE, STAGING_TABLE, Dataset, Wa
 from adledger.streaming import events, responses, summary
 
 _LAYOUTS = {"month": BY_MONTH, "day": BY_DAY}
+_REQUEST_OPTIONS = ("days_back", "use_bulk", "dataset_id", "project_id")
 
 # Each streaming job, and the input table that it follows.
 _STREAMS = {
@@ -46,6 +47,11 @@ def _dataset(spark: SparkSession, args: Namespace) -> Dataset:
     return _warehouse(spark, args).dataset(args.dataset_id or DEFAULT_DATASET, args.project_id)
 
 
+def _service(args: Namespace) -> LiveService:
+    limits = RequestLimits(args.batch_size, args.days_per_request, args.listing_limit)
+    return LiveService(HttpTransport.from_environment(), args.pause, args.connections, limits)
+
+
 def _announce(results: Sequence[RunResult]) -> int:
     for result in results:
         print(json.dumps(asdict(result), default=str))
@@ -67,10 +73,8 @@ def _sync(spark: SparkSession, args: Namespace) -> int:
         if request is None:
             raise SystemExit(f"no run has landed in {args.data}")
     else:
-        transport = HttpTransport.from_environment()
-        request = SyncRequest()
-        service = LiveService(transport, args.pause, args.connections, args.listing_limit)
-    options = {name: vars(args)[name] for name in asdict(request).keys() & vars(args).keys()}
+        request, service = SyncRequest(), _service(args)
+    options = {name: getattr(args, name) for name in _REQUEST_OPTIONS}
     request = replace(request, **{name: v for name, v in options.items() if v is not None})
 
     result = sync(request, landing, warehouse, service)
@@ -191,7 +195,9 @@ def _parser() -> ArgumentParser:
     option("--landed", action="store_true", help="sync the last landed run and fetch nothing")
     option("--pause", type=float, default=1.0, help="seconds between requests")
     option("--connections", type=int, default=DEFAULT_CONNECTIONS, help="tasks that send requests")
-    option("--listing-limit", type=int, default=LISTING_LIMIT, help="advertisers to ask for")
+    option("--listing-limit", type=int, default=RequestLimits.listing, help="advertisers to list")
+    option("--batch-size", type=int, default=RequestLimits.advertisers, help="per bulk request")
+    option("--days-per-request", type=int, help="split the window into requests this long")
 
     command("serve", _serve, data, store)
 

@@ -5,31 +5,33 @@ Both are medians, because single days spike and collapse.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adledger.operators.trends import daily_costs
+from adledger.sources.scratch import stash, work_folder
 
 # A campaign is running if it has costs on RUNNING_DAYS of the last LEVEL_DAYS days.
 LEVEL_DAYS = 14
 RUNNING_DAYS = 7
+
+# Weekday factors are learned from this many days.
 PATTERN_DAYS = 28
 
 
-def _costs_between(history: DataFrame, as_of: date, after: int, through: int) -> DataFrame:
-    first, last = as_of + timedelta(after + 1), as_of + timedelta(through)
-    return daily_costs(history.where(F.col("date").between(first, last)))
+def _days_ending(last: date, days: int) -> Column:
+    return F.col("date").between(last - timedelta(days - 1), last)
 
 
-def weekday_factors(history: DataFrame, as_of: date) -> list[float]:
-    """From Monday to Sunday, the usual ratio of a campaign's cost on that day to its mean cost."""
+def weekday_factors(costs: DataFrame) -> list[float]:
+    """From Monday to Sunday, the usual ratio of a campaign's daily cost to its mean one."""
     campaign = Window.partitionBy("campaign_id")
     # The median keeps a count per distinct value, and these ratios have at most 7,001 of them.
     ratio = F.round(F.least(F.greatest(F.try_divide("cost_cents", "mean"), F.lit(0)), F.lit(7)), 3)
     usual = (
-        _costs_between(history, as_of, -PATTERN_DAYS, 0)
-        .withColumns({"mean": F.avg("cost_cents").over(campaign), "n": F.count("*").over(campaign)})
-        .where((F.col("mean") > 0) & (F.col("n") >= RUNNING_DAYS))
+        costs.withColumn("mean", F.avg("cost_cents").over(campaign))
+        .withColumn("days", F.count("*").over(campaign))
+        .where((F.col("mean") > 0) & (F.col("days") >= RUNNING_DAYS))
         .groupBy(F.weekday("date"))
         .agg(F.median(ratio).alias("factor"))
         .where(F.col("factor") > 0)
@@ -43,20 +45,22 @@ def forecast_spend(history: DataFrame, as_of: date, horizon_days: int = 7) -> Da
 
     No row dated after `as_of` has any bearing on the forecast.
     """
-    factor = F.get(F.lit(weekday_factors(history, as_of)), F.weekday("date"))
-    days_ahead = F.lit([as_of + timedelta(day) for day in range(1, horizon_days + 1)])
-    actuals = _costs_between(history, as_of, 0, horizon_days)
+    days_ahead = [as_of + timedelta(day) for day in range(1, horizon_days + 1)]
+    relevant = history.where(_days_ending(days_ahead[-1], PATTERN_DAYS + horizon_days))
+    costs = stash(daily_costs(relevant), work_folder(history.sparkSession, "daily-costs"))
+    factors = weekday_factors(costs.where(_days_ending(as_of, PATTERN_DAYS)))
+    factor = F.get(F.lit(factors), F.weekday("date"))
     return (
-        _costs_between(history, as_of, -LEVEL_DAYS, 0)
+        costs.where(_days_ending(as_of, LEVEL_DAYS))
         .groupBy("campaign_id")
         .agg(F.median(F.col("cost_cents") / factor).alias("level"), F.count("*").alias("days"))
         .where(F.col("days") >= RUNNING_DAYS)
-        .withColumn("date", F.explode(days_ahead))
+        .withColumn("date", F.explode(F.lit(days_ahead)))
         .select(
             "campaign_id",
             "date",
             F.greatest(F.col("level") * factor, F.lit(0.0)).alias("forecast_cents"),
         )
-        .join(actuals, ["campaign_id", "date"], "left")
+        .join(costs.where(F.col("date") > as_of), ["campaign_id", "date"], "left")
         .withColumnRenamed("cost_cents", "actual_cents")
     )

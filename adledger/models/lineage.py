@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from adledger.operators.keyed import has_all, look_up
 from adledger.sources.files import Location
-from adledger.sources.scratch import stash_measured, work_folder
+from adledger.sources.scratch import stash, stash_measured, work_folder
 
 
 def _least_parent(edges: DataFrame, of: str) -> DataFrame:
@@ -57,9 +57,9 @@ def component_roots(edges: DataFrame, folder: Location) -> DataFrame:
         )
 
 
-def campaign_links(history: DataFrame) -> DataFrame:
+def _links(ad_campaigns: DataFrame) -> DataFrame:
     """An edge from each campaign of an ad to that ad's least campaign, and not between all."""
-    homes = history.where(has_all("ad_id", "campaign_id")).select("ad_id", "campaign_id").distinct()
+    homes = ad_campaigns.where(has_all("ad_id"))
     moved_ads = (
         homes.groupBy("ad_id")
         .agg(F.min("campaign_id").alias("parent"), F.count("*").alias("campaigns"))
@@ -75,10 +75,16 @@ def campaign_links(history: DataFrame) -> DataFrame:
 
 def campaign_families(history: DataFrame) -> DataFrame:
     """Per campaign: its family's least campaign id, number of campaigns and total cost."""
-    roots = component_roots(campaign_links(history), work_folder(history.sparkSession, "lineage"))
-    members = (
+    folder = work_folder(history.sparkSession, "lineage")
+    ad_campaigns = stash(
         history.where(has_all("campaign_id"))
-        .groupBy("campaign_id")
+        .groupBy("ad_id", "campaign_id")
+        .agg(F.sum("cost").alias("cost")),
+        folder / "ads",
+    )
+    roots = component_roots(_links(ad_campaigns), folder)
+    members = (
+        ad_campaigns.groupBy("campaign_id")
         .agg(F.sum("cost").alias("cost"))
         .join(roots.withColumnRenamed("child", "campaign_id"), "campaign_id", "left")
         .withColumn("family_id", F.coalesce("parent", "campaign_id"))

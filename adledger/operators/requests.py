@@ -1,33 +1,47 @@
 """Planning the metrics requests of runs, and accounting for what came back."""
 
+from dataclasses import astuple, dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adledger.functions.numbers import or_zero
 from adledger.operators.keyed import look_up
+from adledger.operators.listings import LISTING_LIMIT
 from adledger.operators.responses import EMPTY, FAILED, OK, STATUSES, status_counts
 
-DEFAULT_BATCH_SIZE = 100
-
 # A run's advertisers are numbered in shards of about this many, so no task sorts a whole run.
 SHARD_SIZE = 100_000
 
 
-def plan_requests(
-    runs: DataFrame, listed: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE
-) -> DataFrame:
+@dataclass(frozen=True)
+class RequestLimits:
+    """The most that one request asks for. An answer is one row, so it must fit into a task.
+
+    `advertisers` applies to bulk runs, `days` splits a run's window unless it is None, and
+    `listing` is the number of advertisers that a listing is asked for.
+    """
+
+    advertisers: int = 100
+    days: int | None = None
+    listing: int = LISTING_LIMIT
+
+    def __post_init__(self):
+        if any(limit is not None and limit < 1 for limit in astuple(self)):
+            raise ValueError(f"limits must be at least 1: {self}")
+
+
+def plan_requests(runs: DataFrame, listed: DataFrame, limits: RequestLimits) -> DataFrame:
     """One row per request: `run_id`, `advertiser_ids`, `date_from` and `date_to`.
 
     `runs` have their defaults filled in, and `listed` holds distinct pairs of run and advertiser.
-    A bulk run asks for up to `batch_size` advertisers at once and any other run for one.
+    A bulk run asks for several advertisers at once and any other run for one.
     """
-    if batch_size < 1:
-        raise ValueError("batch_size must be at least 1")
     shards = listed.groupBy("run_id").agg(F.ceil(F.count("*") / SHARD_SIZE).alias("shards"))
     options = runs.select("run_id", "use_bulk", "date_from", "date_to").join(shards, "run_id")
     in_shard = Window.partitionBy("run_id", "shard").orderBy("advertiser_id")
-    per_request = F.when(F.col("use_bulk"), batch_size).otherwise(1)
-    return (
+    per_request = F.when(F.col("use_bulk"), limits.advertisers).otherwise(1)
+    requests = (
         look_up(listed, options, ["run_id"], "inner")
         .withColumn("shard", F.pmod(F.xxhash64("advertiser_id"), "shards"))
         .withColumn("request_no", F.ceil(F.row_number().over(in_shard) / per_request))
@@ -35,6 +49,18 @@ def plan_requests(
         .agg(F.sort_array(F.collect_list("advertiser_id")).alias("advertiser_ids"))
         .select("run_id", "advertiser_ids", "date_from", "date_to")
     )
+    return requests if limits.days is None else _in_spans(requests, limits.days)
+
+
+def _in_spans(requests: DataFrame, days: int) -> DataFrame:
+    last_offset = F.greatest(F.datediff("date_to", "date_from"), F.lit(0))
+    first = F.date_add("date_from", "offset")
+    return (
+        requests.withColumn("offset", F.explode(F.sequence(F.lit(0), last_offset, F.lit(days))))
+        .withColumn("date_to", F.least("date_to", F.date_add(first, days - 1)))
+        .withColumn("date_from", first)
+        .drop("offset")
+    )
 
 
 def advertiser_outcomes(asked: DataFrame, classified: DataFrame) -> DataFrame:

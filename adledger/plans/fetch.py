@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adledger.operators.listings import listed_advertisers, scan_advertisers
-from adledger.operators.requests import DEFAULT_BATCH_SIZE, plan_requests
+from adledger.operators.requests import plan_requests
 from adledger.operators.runs import with_defaults
 from adledger.plans.requests import SyncRequest, request_rows
 from adledger.sources.inputs import DataFolder
@@ -17,22 +17,13 @@ log = logging.getLogger(__name__)
 
 
 def fetch_insights(
-    service: Service,
-    runs: DataFrame,
-    listed: DataFrame,
-    landing: DataFolder,
-    batch_size: int = DEFAULT_BATCH_SIZE,
+    service: Service, runs: DataFrame, listed: DataFrame, landing: DataFolder
 ) -> None:
     """Ask for the `listed` advertisers of each run over its window, and land the responses."""
-    landing.land("insight_responses", service.insights(plan_requests(runs, listed, batch_size)))
+    landing.land("insight_responses", service.insights(plan_requests(runs, listed, service.limits)))
 
 
-def fetch_runs(
-    service: Service,
-    requests: Sequence[SyncRequest],
-    landing: DataFolder,
-    batch_size: int = DEFAULT_BATCH_SIZE,
-) -> None:
+def fetch_runs(service: Service, requests: Sequence[SyncRequest], landing: DataFolder) -> None:
     """List the advertisers of each run, then fetch their insights.
 
     The requests themselves land last, so a run that is found in `landing` is there in full.
@@ -40,9 +31,8 @@ def fetch_runs(
     runs = with_defaults(request_rows(landing.spark, requests))
     landing.land("advertiser_listings", service.listings(runs))
     listings = landing.listings().where(F.col("run_id").isin([run.run_id for run in requests]))
-    if service.listing_limit is not None:
-        _warn_if_full(listings, service.listing_limit)
-    fetch_insights(service, runs, listed_advertisers(listings), landing, batch_size)
+    _warn_if_full(listings, service.limits.listing)
+    fetch_insights(service, runs, listed_advertisers(listings), landing)
     landing.land("sync_requests", runs)
 
 

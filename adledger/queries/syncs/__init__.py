@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from adledger import schemas
 from adledger.operators import reports
 from adledger.operators.listings import listed_advertisers
-from adledger.operators.requests import DEFAULT_BATCH_SIZE, advertiser_outcomes, run_outcomes
+from adledger.operators.requests import advertiser_outcomes, run_outcomes
 from adledger.operators.responses import classify
 from adledger.operators.runs import with_defaults
 from adledger.plans.fetch import fetch_insights, fetch_runs
@@ -86,29 +86,27 @@ def _classified(landing: DataFolder) -> DataFrame:
     return stash(classify(landing.responses()), landing.root / "classified")
 
 
-def _rehearse_fetch(data: DataFolder, runs: DataFrame, batch_size: int) -> tuple[DataFrame, ...]:
+def _rehearse_fetch(data: DataFolder, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Fetch from the recording; return the advertisers asked for and the classified answers."""
     landing = DataFolder(data.spark, work_folder(data.spark, "landing"))
     listings = data.listings().join(runs, "run_id", "left_semi")
     asked = stash(listed_advertisers(listings), landing.root / "asked")
-    fetch_insights(RecordedService(data), runs, asked, landing, batch_size)
+    fetch_insights(RecordedService(data), runs, asked, landing)
     return asked, _classified(landing)
 
 
-def fetch_bulk_insights(
-    spark: SparkSession, data_dir: str, batch_size: int = DEFAULT_BATCH_SIZE
-) -> DataFrame:
+def fetch_bulk_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the bulk runs from the recorded answers, and account per run for what came back."""
     data = DataFolder(spark, data_dir)
     runs = with_defaults(data.requests()).where("use_bulk")
-    return run_outcomes(runs, *_rehearse_fetch(data, runs, batch_size))
+    return run_outcomes(runs, *_rehearse_fetch(data, runs))
 
 
 def fetch_per_advertiser_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the other runs from the recorded answers, and give each advertiser's outcome."""
     data = DataFolder(spark, data_dir)
     runs = with_defaults(data.requests()).where(~F.col("use_bulk"))
-    return advertiser_outcomes(*_rehearse_fetch(data, runs, batch_size=1))
+    return advertiser_outcomes(*_rehearse_fetch(data, runs))
 
 
 def fetch_live_insights(spark: SparkSession, data_dir: str) -> DataFrame:

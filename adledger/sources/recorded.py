@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adledger.operators.requests import RequestLimits
 from adledger.sources.inputs import DataFolder
 
 
@@ -13,7 +14,7 @@ class RecordedService:
     """Answers requests by joining them to a recording, to rehearse a fetch without the service."""
 
     recording: DataFolder
-    listing_limit: int | None = None
+    limits: RequestLimits = RequestLimits()
 
     def listings(self, runs: DataFrame) -> DataFrame:
         """The recorded listings of these runs."""

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from adledger import schemas
-from adledger.operators.listings import LISTING_LIMIT
+from adledger.operators.requests import RequestLimits
 
 ENDPOINT_VARIABLE = "ADLEDGER_ENDPOINT"
 API_KEY_VARIABLE = "ADLEDGER_API_KEY"
@@ -36,7 +36,7 @@ _FIELD_ARGUMENTS = {"goalsConnection": "(first: 1)"}
 class Service(Protocol):
     """Whatever answers a sync's requests. Both methods are lazy; land their result once."""
 
-    listing_limit: int | None
+    limits: RequestLimits
 
     def listings(self, runs: DataFrame) -> DataFrame:
         """The advertiser listings of each `run_id`, in the shape of `schemas.LISTINGS`."""
@@ -116,11 +116,11 @@ class LiveService:
     transport: Callable[[str, Mapping[str, Any]], Answer]
     pause_seconds: float = 1.0
     connections: int = DEFAULT_CONNECTIONS
-    listing_limit: int = LISTING_LIMIT
+    limits: RequestLimits = RequestLimits()
 
     def listings(self, runs: DataFrame) -> DataFrame:
-        """One listing of up to `listing_limit` advertisers per run."""
-        limit = {"limit": self.listing_limit}
+        """One listing per run."""
+        limit = {"limit": self.limits.listing}
         return self._ask(runs.select("run_id"), LISTING_QUERY, lambda _: limit, schemas.LISTINGS)
 
     def insights(self, requests: DataFrame) -> DataFrame:

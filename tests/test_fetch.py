@@ -11,14 +11,26 @@ from itertools import pairwise
 import pytest
 
 from adledger.operators import requests
+from adledger.operators.requests import RequestLimits
 from adledger.operators.runs import with_defaults
 from adledger.plans.fetch import fetch_runs
 from adledger.plans.requests import SyncRequest, read_requests, request_rows
 from adledger.plans.sync import sync
 from adledger.sources import service
 from adledger.sources.inputs import DataFolder
+from adledger.sources.recorded import RecordedService
 from adledger.sources.service import Answer, HttpTransport, LiveService
-from tests.builders import at, bag, costs, day, dicts, fake_transport
+from tests.builders import (
+    at,
+    bag,
+    costs,
+    day,
+    dicts,
+    fake_transport,
+    listing,
+    response,
+    write_folder,
+)
 
 REQUEST = SyncRequest(days_back=3, requested_at=at(10), run_id=1)
 
@@ -42,7 +54,7 @@ def test_both_modes_sync_the_same_history(landing, warehouse, dataset, use_bulk,
 
 def test_failures_are_landed_and_cost_no_other_batch_its_answer(landing):
     transport = fake_transport("refused", "s1", "timeout", "u1", "v1")
-    fetch_runs(LiveService(transport, 0), [REQUEST], landing, batch_size=2)
+    fetch_runs(LiveService(transport, 0, limits=RequestLimits(advertisers=2)), [REQUEST], landing)
     landed = {tuple(r["advertiser_ids"]): r["http_status"] for r in dicts(landing.responses())}
     assert landed == {("refused", "s1"): 429, ("timeout", "u1"): None, ("v1",): 200}
 
@@ -54,7 +66,7 @@ def test_no_advertisers_means_no_request(landing):
 
 def test_requests_are_paced_and_a_full_listing_is_reported(landing, caplog):
     transport = fake_transport("v1", "v2", "v3", "v4")
-    live = LiveService(transport, pause_seconds=0.3, connections=1, listing_limit=3)
+    live = LiveService(transport, pause_seconds=0.3, connections=1, limits=RequestLimits(listing=3))
     with caplog.at_level(logging.WARNING, "adledger"):
         fetch_runs(live, [replace(REQUEST, use_bulk=False)], landing)
     times = sorted(fetched for [fetched] in bag(landing.responses(), "fetched_at"))
@@ -73,11 +85,38 @@ def test_sharded_planning_asks_for_everyone_once_within_the_batch_size(spark, mo
     monkeypatch.setattr(requests, "SHARD_SIZE", 100)
     listed = spark.range(1000).selectExpr("1L AS run_id", "string(id) AS advertiser_id")
     runs = with_defaults(request_rows(spark, [REQUEST]))
-    batches = [row.advertiser_ids for row in requests.plan_requests(runs, listed, 7).collect()]
+    planned = requests.plan_requests(runs, listed, RequestLimits(advertisers=7))
+    batches = [row.advertiser_ids for row in planned.collect()]
     assert sorted(int(advertiser) for batch in batches for advertiser in batch) == list(range(1000))
     assert max(map(len, batches)) == 7 and len(batches) <= 1000 // 7 + 10
 
 
+@pytest.mark.parametrize(
+    ("days_back", "spans"),
+    [(6, [(4, 6), (7, 9), (10, 10)]), (2, [(8, 10)]), (0, [(10, 10)]), (-1, [(11, 10)])],
+)
+def test_a_window_is_split_without_gap_or_overlap(spark, days_back, spans):
+    listed = spark.range(1).selectExpr("1L AS run_id", "'v1' AS advertiser_id")
+    runs = with_defaults(request_rows(spark, [replace(REQUEST, days_back=days_back)]))
+    planned = requests.plan_requests(runs, listed, RequestLimits(days=3))
+    assert bag(planned, "date_from", "date_to") == {(day(a), day(b)): 1 for a, b in spans}
+
+
+def test_a_recorded_answer_lands_once_however_the_requests_are_cut(spark, tmp_path, landing):
+    recording = write_folder(
+        spark,
+        tmp_path / "recording",
+        advertiser_listings=[listing(1, "v1", "v2")],
+        insight_responses=[
+            response(1, advertiser_ids=["v1", "v2"]),
+            response(2, advertiser_ids=["unlisted"]),
+            response(3, run_id=2),
+        ],
+    )
+    fetch_runs(RecordedService(recording, RequestLimits(advertisers=1, days=1)), [REQUEST], landing)
+    assert bag(landing.responses(), "response_id") == {(1,): 1}
+
+
 def test_the_request_selects_what_the_schema_declares():
     assert service.INSIGHTS_QUERY.count("{") == service.INSIGHTS_QUERY.count("}")
     assert "goalsConnection(first: 1) { edges { node { goalType } } }" in service.INSIGHTS_QUERY
