@@ -38,7 +38,7 @@ def decode_bodies(rows: DataFrame, schema: T.StructType) -> DataFrame:
     intact = F.array_size("frame").eqNullSafe(2) & F.isnull(F.get("frame", 1))
     return (
         rows.transform(with_computed_once, "attempt", attempt)
-        .transform(with_computed_once, "frame", frame)
+        .withColumn("frame", frame)
         .withColumns({"well_formed": intact, "document": F.when(intact, F.get("frame", 0))})
         .drop("body", "attempt", "frame")
     )

@@ -95,6 +95,37 @@ def scope_audit(requests: DataFrame, listings: DataFrame, responses: DataFrame)
     )
 
 
+def run_changes(requests: DataFrame, listings: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per run that staged anything: its keys that were new, restated or the same as last synced.
+
+    Runs are compared within their project and dataset. A key's window holds one row per run.
+    """
+    target = ["project_id", "dataset_id"]
+    staged = (
+        sound_records(responses, [*schemas.DATA_COLUMNS, "advertiser_id"])
+        .join(with_defaults(requests), "run_id")
+        .transform(flag_listed, listed_advertisers(listings))
+        .where(F.col("listed") & in_window())
+        .select(*target, *RUN_ORDER, *FETCH_ORDER, *schemas.DATA_COLUMNS)
+    )
+    values = F.struct(*schemas.AD_ATTRIBUTES, *schemas.METRICS)
+    earlier = F.lag(values).over(Window.partitionBy(*target, *schemas.KEY).orderBy(*RUN_ORDER))
+    is_new = F.isnull("earlier")
+    cost_change = or_zero("cost") - or_zero("earlier.cost")
+    return (
+        last_per_key(staged, [*target, *RUN_ORDER, *schemas.KEY], FETCH_ORDER)
+        .withColumn("earlier", earlier)
+        .groupBy("run_id")
+        .agg(
+            F.count_if(is_new).alias("new_keys"),
+            F.count_if(values != F.col("earlier")).alias("restated_keys"),
+            F.count_if(values == F.col("earlier")).alias("unchanged_keys"),
+            or_zero(F.sum(F.when(is_new, cost_change))).alias("new_cost_cents"),
+            or_zero(F.sum(F.when(~is_new, cost_change))).alias("restated_cost_cents"),
+        )
+    )
+
+
 def _range_steps(ranges: DataFrame, name: str) -> DataFrame:
     """Each non-empty range as +1 on its first day and -1 on the day after its last."""
     steps = F.stack(F.lit(2), "date_from", F.lit(1), F.date_add("date_to", 1), F.lit(-1))

@@ -53,7 +53,7 @@ def listed_advertisers(listings: DataFrame) -> DataFrame:
 def cap_advertisers(listings: DataFrame, limit: int = LISTING_LIMIT) -> DataFrame:
     """Each run's first `limit` entries with an id, and in `left_out` how many come after them.
 
-    Spark applies the limit in every task before the shuffle, so no task sees a whole run.
+    Spark applies a limit of up to 1,000 before the shuffle, so no task sees a whole run.
     """
     entries = scan_advertisers(listings).where(F.col("advertiser_id").isNotNull())
     arrival = Window.partitionBy("run_id").orderBy("fetched_at", "listing_id", "position")

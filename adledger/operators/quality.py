@@ -5,10 +5,13 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adledger.functions.dates import month_start
+from adledger.functions import kpis
+from adledger.functions.dates import month_start, utc_day
+from adledger.functions.numbers import or_zero
 from adledger.operators.dimensions import current_ads
-from adledger.operators.events import catalog_attributes
-from adledger.schemas import AD_ATTRIBUTES, COUNTERS
+from adledger.operators.events import catalog_attributes, roll_up
+from adledger.operators.keyed import has_key
+from adledger.schemas import AD_ATTRIBUTES, COUNTERS, KEY
 
 _VIDEO_COUNTERS = [name for name in COUNTERS if name.startswith("video")]
 
@@ -41,6 +44,39 @@ def implausible_rows(facts: DataFrame) -> DataFrame:
     )
 
 
+def event_discrepancy(history: DataFrame, events: DataFrame) -> DataFrame:
+    """Per day that both cover: the history's reported delivery next to what the events add up to.
+
+    `impression_gap` is the share by which the counted impressions exceed the reported ones.
+    """
+    metrics = list(kpis.TOTALS.values())
+    first, last = (events.select(utc_day(bound("event_ts"))).scalar() for bound in (F.min, F.max))
+    reported = (
+        history.where(has_key() & F.col("date").between(first, last))
+        .groupBy(*KEY)
+        .agg(F.struct(*(F.sum(name).alias(name) for name in metrics)).alias("reported"))
+    )
+    counted = roll_up(events).select(*KEY, F.struct(*metrics).alias("counted"))
+    sums = (
+        or_zero(F.sum(f"{side}.{name}")).alias(f"{side}_{name}")
+        for name in metrics
+        for side in ("reported", "counted")
+    )
+    surplus = F.col("counted_impressions") - F.col("reported_impressions")
+    return (
+        reported.join(counted, list(KEY), "full")
+        .groupBy("date")
+        .agg(
+            F.count("reported").alias("reported_ads"),
+            F.count("counted").alias("counted_ads"),
+            F.count_if(F.isnotnull("reported") & F.isnotnull("counted")).alias("ads_in_both"),
+            *sums,
+        )
+        .where((F.col("reported_ads") > 0) & (F.col("counted_ads") > 0))
+        .withColumn("impression_gap", F.try_divide(surplus, "reported_impressions"))
+    )
+
+
 def catalog_drift(history: DataFrame, catalog: DataFrame) -> DataFrame:
     """The ads on which the history and the service's catalog disagree.
 

@@ -15,7 +15,7 @@ from adledger.operators.metrics import conversion_report, type_metrics
 from adledger.plans.parallel import together
 from adledger.schemas import FACT_COLUMNS, KEY
 from adledger.sources.files import Location
-from adledger.sources.layout import Layout
+from adledger.sources.layout import FEW_PARTS, Layout
 from adledger.sources.scratch import stash_measured, temporary_folder
 from adledger.sources.tables import Table
 from adledger.sources.warehouse import HISTORY_TABLE, Dataset
@@ -60,7 +60,7 @@ def merge_batch(target: Table, batch: Batch) -> None:
     if target.exists():
         target.rewrite(batch.parts, lambda stored: upsert(stored, batch.rows))
     elif batch.parts:
-        target.create(batch.rows)
+        target.create(batch.rows, regroup=len(batch.parts) > FEW_PARTS)
 
 
 def merge_latest(target: Table, rows: DataFrame) -> None:

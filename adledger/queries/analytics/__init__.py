@@ -101,3 +101,9 @@ def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days late events of each type arrive, to choose how long a day must stay open."""
     return events.arrival_delays(DataFolder(spark, data_dir).events())
+
+
+def event_discrepancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: reported delivery against the count of events, before either replaces the other."""
+    data = DataFolder(spark, data_dir)
+    return quality.event_discrepancy(data.history(), data.events())

@@ -91,3 +91,8 @@ def advertiser_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advertisers that each run gained or silently lost against the run before it."""
     data = DataFolder(spark, data_dir)
     return ingest_audit.listing_changes(data.requests(), data.listings())
+
+
+def sync_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: the keys and cost that it added or restated, and the keys it fetched for nothing."""
+    return ingest_audit.run_changes(*_landed(spark, data_dir))

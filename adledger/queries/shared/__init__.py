@@ -16,11 +16,15 @@ def trial_warehouse(spark: SparkSession, default_project: str = DEFAULT_PROJECT)
     return Warehouse(spark, work_folder(spark, "warehouse"), default_project)
 
 
+def copy_history(data: DataFolder, dataset: Dataset) -> Dataset:
+    """Give a dataset the folder's history. Large splits fill monthly files without a shuffle."""
+    dataset.history.create(data.history(), regroup=data.has_few_splits("ad_history"))
+    return dataset
+
+
 def dataset_with_history(data: DataFolder) -> Dataset:
     """A dataset of a `trial_warehouse` that holds a copy of the folder's history."""
-    dataset = trial_warehouse(data.spark).dataset()
-    dataset.history.create(data.history())
-    return dataset
+    return copy_history(data, trial_warehouse(data.spark).dataset())
 
 
 def _statement(package: str, name: str, used: dict[str, str]) -> str:

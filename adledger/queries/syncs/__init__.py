@@ -16,7 +16,7 @@ from adledger.plans.fetch import fetch_insights, fetch_runs
 from adledger.plans.requests import latest_request, read_requests, result_rows
 from adledger.plans.stage import stage_run
 from adledger.plans.sync import catch_up, load_reports, serve, sync
-from adledger.queries.shared import dataset_with_history, trial_warehouse
+from adledger.queries.shared import copy_history, dataset_with_history, trial_warehouse
 from adledger.sources.inputs import DataFolder, local_rows
 from adledger.sources.recorded import RecordedService
 from adledger.sources.scratch import stash, work_folder
@@ -41,8 +41,7 @@ def _sync_latest_run(data: DataFolder) -> Dataset:
     if request is None:
         return dataset_with_history(data)
     warehouse = trial_warehouse(data.spark)
-    dataset = warehouse.dataset(request.dataset_id, request.project_id)
-    dataset.history.create(data.history())
+    dataset = copy_history(data, warehouse.dataset(request.dataset_id, request.project_id))
     sync(request, data, warehouse)
     return dataset
 

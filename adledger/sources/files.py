@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from functools import cached_property
 from os import PathLike
@@ -41,9 +42,12 @@ class Location:
         listed = self._fs.listStatus(self._hadoop_path)
         return {entry.getPath().getName(): entry.getModificationTime() for entry in listed}
 
-    def size(self) -> int:
-        """The bytes stored here and below."""
-        return self._fs.getContentSummary(self._hadoop_path).getLength()
+    def size(self, up_to: float = math.inf) -> int:
+        """The bytes stored here and below. Listing stops as soon as they reach `up_to`."""
+        files, total = self._fs.listFiles(self._hadoop_path, True), 0
+        while total < up_to and files.hasNext():
+            total += files.next().getLen()
+        return total
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

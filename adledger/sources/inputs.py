@@ -47,6 +47,11 @@ class DataFolder:
         """The table of this name, under its declared schema."""
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(str(self.location(name)))
 
+    def has_few_splits(self, name: str) -> bool:
+        """Whether a table is too small for its scan to keep every core busy."""
+        ample = self.spark.sparkContext.defaultParallelism * _AMPLE_BYTES_PER_CORE
+        return self.location(name).size(up_to=ample) < ample
+
     def read_spread(self, name: str) -> DataFrame:
         """Like `read`, for a table whose text is about to be parsed.
 
@@ -54,13 +59,11 @@ class DataFolder:
         split can still hold much work. Only then are its rows dealt out over the cores first.
         """
         rows = self.read(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if len(rows.inputFiles()) >= cores:
-            return rows
-        size = self.location(name).size()
-        if not _BYTES_PER_TASK < size < cores * _AMPLE_BYTES_PER_CORE:
+        if not self.has_few_splits(name):
             return rows
-        return rows.repartition(min(cores, math.ceil(size / _BYTES_PER_TASK)), rows.columns[0])
+        worthwhile = math.ceil(self.location(name).size() / _BYTES_PER_TASK)
+        tasks = min(worthwhile, self.spark.sparkContext.defaultParallelism)
+        return rows.repartition(tasks, rows.columns[0]) if tasks > 1 else rows
 
     def read_stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The table of this name as a stream of the files that appear in its folder."""

@@ -17,6 +17,9 @@ from adledger.sources.files import Location
 PART = "stored_part"
 ONLY_PART = "all"
 
+# Rows that fall into no more parts than this are not worth the shuffle of `Layout.regroup`.
+FEW_PARTS = 3
+
 WriteMode = Literal["append", "overwrite", "overwrite_parts"]
 
 # What text formats need in order to give back microseconds, outer spaces and line breaks.

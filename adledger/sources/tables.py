@@ -25,14 +25,20 @@ from pyspark.sql import functions as F
 
 from adledger.functions.numbers import or_zero
 from adledger.sources.files import Location
-from adledger.sources.layout import ONLY_PART, PART, WHOLE, Definition, Layout, WriteMode, Written
+from adledger.sources.layout import (
+    FEW_PARTS,
+    ONLY_PART,
+    PART,
+    WHOLE,
+    Definition,
+    Layout,
+    WriteMode,
+    Written,
+)
 from adledger.sources.leases import exclusive
 
 log = logging.getLogger(__name__)
 
-# Up to this many parts, tasks write to all of them directly, which spares a shuffle.
-_FEW_PARTS = 3
-
 
 class MissingTableError(LookupError):
     """The table has never been created."""
@@ -128,16 +134,16 @@ class Table:
             )
         )
 
-    def create(self, rows: DataFrame) -> Written:
-        """Create the table from rows; an existing table is refused."""
+    def create(self, rows: DataFrame, regroup: bool = True) -> Written:
+        """Create the table from rows; an existing table is refused. See `Layout.regroup`."""
         with self._writing() as definition:
             if definition:
                 raise TableExistsError(self.table_id)
-            return self._create(rows)
+            return self._create(rows, regroup)
 
-    def append(self, rows: DataFrame) -> Written:
+    def append(self, rows: DataFrame, regroup: bool = True) -> Written:
         """Add rows, matching columns by name. A missing table is created."""
-        return self._write_in_place(rows, "append")
+        return self._write_in_place(rows, "append", regroup)
 
     def overwrite_parts(self, rows: DataFrame) -> Written:
         """Replace the parts that rows fall into, in place. A missing table is created.
@@ -205,26 +211,26 @@ class Table:
                 log.warning("finished an interrupted rewrite; %s can go", unfinished.folder)
             yield self._stored_definition() if self.exists() else None
 
-    def _create(self, rows: DataFrame) -> Written:
+    def _create(self, rows: DataFrame, regroup: bool = True) -> Written:
         now_ms = time.time_ns() // 1_000_000
         definition = Definition(rows.schema.toNullable(), self._new_layout, now_ms)
         announcement = self.root / "creating.json"
         announcement.write_text(json.dumps(definition.to_dict()))
-        written = definition.write(rows, self.data, "overwrite")
+        written = definition.write(rows, self.data, "overwrite", regroup)
         announcement.rename(self._definition_file)
         return written
 
-    def _write_in_place(self, rows: DataFrame, mode: WriteMode) -> Written:
+    def _write_in_place(self, rows: DataFrame, mode: WriteMode, regroup: bool = True) -> Written:
         with self._writing() as definition:
             if not definition:
-                return self._create(rows)
+                return self._create(rows, regroup)
             self._check_columns(rows, definition)
-            return definition.write(rows, self.data, mode)
+            return definition.write(rows, self.data, mode, regroup)
 
     def _swap_in(self, rows: DataFrame, definition: Definition, parts: list[str] | None) -> Written:
         folder = (self.root / "pending").fresh("rewrite")
         try:
-            regroup = parts is None or len(parts) > _FEW_PARTS
+            regroup = parts is None or len(parts) > FEW_PARTS
             written = definition.write(rows, folder / "rows", "append", regroup)
             if parts is not None and not set(written.parts) <= set(parts):
                 raise ValueError(f"a rewrite of {parts} produced rows in {written.parts}")
