@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adledger.operators.keyed import has_all, has_key, look_up
+from adledger.operators.keyed import has_key, look_up
 from adledger.schemas import KEY
 
 
@@ -16,15 +16,17 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = KEY) -> D
     the target lacks are added. Other rows stay, and so do repeats within the target.
 
     A full outer join would say the same, but Spark can neither broadcast a small batch into one
-    nor split its hot keys. It can do both for left joins, and these two share the source's shuffle.
+    nor split its hot keys. So new keys, found from the key columns alone, first join the target
+    as blank rows, and a single left join then fills in all values.
     """
-    keys = list(keys)
-    values = F.struct(*(name for name in target.columns if name not in keys))
-    incoming = source.where(has_all(*keys)).select(*keys, values.alias("row"))
-    known_keys = target.select(*keys).distinct().withColumn("known", F.lit(True))
-    updated = target.join(incoming, keys, "left").select(*keys, F.coalesce("row", values))
-    inserted = incoming.join(known_keys, keys, "left").where(F.isnull("known")).drop("known")
-    return inserted.union(updated).select(*keys, "row.*").select(*target.columns)
+    values = [f"`{name}`" for name in target.columns if name not in keys]
+    new_keys = source.select(*keys).exceptAll(target.select(*keys))
+    incoming = source.selectExpr(*keys, f"struct({', '.join(values)}) AS incoming")
+    return (
+        look_up(target.unionByName(new_keys, allowMissingColumns=True), incoming, keys)
+        .selectExpr(*keys, *(f"nvl2(incoming, incoming.{v}, {v}) AS {v}" for v in values))
+        .select(*target.columns)
+    )
 
 
 def collapse_keys(batch: DataFrame) -> DataFrame:

@@ -12,10 +12,19 @@ from adledger.schemas import DATA_COLUMNS, KEY
 _COMPARED = tuple(name for name in DATA_COLUMNS if name not in KEY)
 
 
+def key_sizes(facts: DataFrame) -> DataFrame:
+    """Every key, null keys included, with its `num_rows`."""
+    return facts.groupBy(*KEY).agg(F.count("*").alias("num_rows"))
+
+
+def is_problem() -> Column:
+    """Whether a key of `key_sizes` is partly null or has several rows."""
+    return ~has_key() | (F.col("num_rows") > 1)
+
+
 def problem_keys(facts: DataFrame) -> DataFrame:
     """The keys that are partly null or have several rows, with their `num_rows`."""
-    counted = facts.groupBy(*KEY).agg(F.count("*").alias("num_rows"))
-    return counted.where(~has_key() | (F.col("num_rows") > 1))
+    return key_sizes(facts).where(is_problem())
 
 
 def problem_variants(facts: DataFrame, keys: DataFrame) -> DataFrame:

@@ -3,15 +3,15 @@
 import logging
 from bisect import bisect_left
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adledger.operators.keyed import has_key, last_per_key
-from adledger.plans.merge import Batch, merge_batch
+from adledger.operators.restatements import VERSION_ORDER
+from adledger.plans.merge import merge_batch
 from adledger.plans.parallel import together
 from adledger.schemas import FACT_COLUMNS, KEY
 from adledger.sources.files import Location
-from adledger.sources.scratch import stash, temporary_folder
 from adledger.sources.tables import Table
 from adledger.sources.warehouse import Dataset
 
@@ -40,40 +40,61 @@ def completed_batches(dataset: Dataset) -> list[int]:
     return complete
 
 
-def backfill(archive: DataFrame, dataset: Dataset, history: Table | None = None) -> list[int]:
+def backfill(
+    archive: DataFrame, dataset: Dataset, history: Table | None = None, batches_per_merge: int = 1
+) -> list[int]:
     """Merge archived batches into the history, oldest first, and return those merged this time.
 
     A batch is recorded once its merge is complete. After a stop, complete batches are skipped
     and the interrupted merge is repeated. Should a batch turn up that is older than complete
     ones, these are merged again after it. Rows with a null key go to `quarantine_archive`.
+
+    Batches overlap, so upserting `batches_per_merge` of them at once gives the same history and
+    rewrites each day that much less often; a stop then costs that much more work.
     A drill may pass its own handle of the dataset's `history`.
     """
+    if batches_per_merge < 1:
+        raise ValueError("batches_per_merge must be at least 1")
     history = history or dataset.history
-    batch_id = F.unix_micros("_loaded_at")
-    with dataset.exclusive(), temporary_folder(dataset.spark, "backfill") as folder:
+    with dataset.exclusive():
         # One row per batch, with the labels of its parts.
         parts_of = dict(
-            archive.groupBy(batch_id)
-            .agg(F.collect_set(F.when(has_key(), history.layout().part())))
+            archive.select("_loaded_at", "date", has_key().alias("keyed"))
+            .distinct()
+            .groupBy(_batch_id())
+            .agg(F.collect_set(F.when(F.col("keyed"), history.layout().part())))
             .collect()
         )
         missing = parts_of.keys() - completed_batches(dataset)
         if not missing:
             return []
         resume_at = min(missing)
-        due = archive.where(F.col("_loaded_at") >= F.timestamp_micros(F.lit(resume_at)))
-        keyless = due.where(~has_key()).withColumn("reason", F.lit("null_key"))
-        versions = last_per_key(due.where(has_key()), [*KEY, "_loaded_at"], ["archive_id"])
-        stored, _ = together(
-            dataset.spark,
-            lambda: stash(versions.withColumn("batch", batch_id), folder, partition_by=["batch"]),
-            lambda: dataset.quarantine("archive", keyless, batch_id),
-        )
+        due = waiting = sorted(batch for batch in parts_of if batch >= resume_at)
+        while waiting:
+            size = batches_per_merge if history.exists() else 1
+            batches, waiting = waiting[:size], waiting[size:]
+            parts = {part for batch in batches for part in parts_of[batch]}
+            _merge(archive, batches, parts, dataset, history)
+    return due
+
+
+def _batch_id() -> Column:
+    return F.unix_micros("_loaded_at")
+
 
-        batches = sorted(batch for batch in parts_of if batch >= resume_at)
-        for batch in batches:
-            rows = stored.where(F.col("batch") == batch).select(*FACT_COLUMNS)
-            merge_batch(history, Batch(rows, parts_of[batch]))
-            _record_complete(dataset, batch)
-            log.info("%s: batch %d is complete", history.table_id, batch)
-    return batches
+def _merge(
+    archive: DataFrame, batches: list[int], parts: set[str], dataset: Dataset, history: Table
+) -> None:
+    """Merge consecutive batches. Their time range reaches the scan, which skips other batches."""
+    first, last = (F.timestamp_micros(F.lit(batch)) for batch in (batches[0], batches[-1]))
+    rows = archive.where(F.col("_loaded_at").between(first, last))
+    latest = last_per_key(rows.where(has_key()), KEY, VERSION_ORDER).select(*FACT_COLUMNS)
+    keyless = rows.where(~has_key()).withColumn("reason", F.lit("null_key"))
+    together(
+        dataset.spark,
+        lambda: merge_batch(history, latest, parts),
+        lambda: dataset.quarantine("archive", keyless, _batch_id()),
+    )
+    for batch in batches:
+        _record_complete(dataset, batch)
+    log.info("%s: batches %s are complete", history.table_id, batches)

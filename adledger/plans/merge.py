@@ -1,22 +1,22 @@
 """Merging batches into a stored history. Only the parts that a batch touches are rewritten."""
 
 import logging
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adledger.functions.numbers import or_zero
-from adledger.operators.keyed import has_key, last_per_key
+from adledger.operators.keyed import has_key, last_per_key, look_up
 from adledger.operators.merge import accepted_rows, collapse_keys, rejected_rows, upsert
-from adledger.operators.merge_audit import problem_keys
+from adledger.operators.merge_audit import is_problem, key_sizes
 from adledger.operators.metrics import conversion_report, type_metrics
 from adledger.plans.parallel import together
 from adledger.schemas import FACT_COLUMNS, KEY
 from adledger.sources.files import Location
-from adledger.sources.layout import FEW_PARTS, Layout
-from adledger.sources.scratch import stash_measured, temporary_folder
+from adledger.sources.layout import FEW_PARTS
+from adledger.sources.scratch import measured, stash, stash_measured, temporary_folder
 from adledger.sources.tables import Table
 from adledger.sources.warehouse import HISTORY_TABLE, Dataset
 
@@ -30,13 +30,6 @@ class UnparsableMetricsError(ValueError):
     """A strict load met metrics that are no numbers."""
 
 
-class Batch(NamedTuple):
-    """Stored rows with one row per key and no null keys, and the target parts they fall into."""
-
-    rows: DataFrame
-    parts: list[str]
-
-
 @dataclass(frozen=True)
 class MergeReport:
     """What merging a staged batch did. `repeated_keys` counts non-null keys with several rows."""
@@ -49,25 +42,22 @@ class MergeReport:
     parts: list[str]
 
 
-def prepare_batch(rows: DataFrame, layout: Layout, folder: Location) -> Batch:
-    """Store rows that have one row per key, and note their parts on the way."""
-    stored, seen = stash_measured(rows, folder, parts=F.collect_set(layout.part()))
-    return Batch(stored, sorted(seen["parts"]))
-
+def merge_batch(target: Table, batch: DataFrame, parts: Collection[str]) -> None:
+    """Upsert a batch, or create the target from it. An empty batch does neither.
 
-def merge_batch(target: Table, batch: Batch) -> None:
-    """Upsert a batch, or create the target from it. An empty batch does neither."""
+    The batch has one row per key and no null keys, and falls into these `parts` of the target.
+    """
+    regroup = len(parts) > FEW_PARTS
     if target.exists():
-        target.rewrite(batch.parts, lambda stored: upsert(stored, batch.rows))
-    elif batch.parts:
-        target.create(batch.rows, regroup=len(batch.parts) > FEW_PARTS)
+        target.rewrite(parts, lambda stored: upsert(stored, batch), regroup)
+    elif parts:
+        target.create(batch, regroup)
 
 
-def merge_latest(target: Table, rows: DataFrame) -> None:
-    """Upsert each key's row with the greatest `PRECEDENCE`. The rows have no null keys."""
+def merge_latest(target: Table, rows: DataFrame, parts: Collection[str]) -> None:
+    """`merge_batch` of each key's row with the greatest `PRECEDENCE`."""
     winners = last_per_key(rows.select(*FACT_COLUMNS, PRECEDENCE), KEY, [PRECEDENCE])
-    with temporary_folder(target.spark, "merge") as folder:
-        merge_batch(target, prepare_batch(winners.drop(PRECEDENCE), target.layout(), folder))
+    merge_batch(target, winners.drop(PRECEDENCE), parts)
 
 
 def require_numeric_metrics(staged: DataFrame) -> None:
@@ -95,47 +85,66 @@ def merge_staging(
     staged = staged.select(*FACT_COLUMNS)
     target = dataset.table(target_name, dataset.layout)
     if target.exists():
-        report = _upsert_checked(staged, target, dataset, f"{target_name}_staged")
+        with temporary_folder(dataset.spark, "merge") as folder:
+            report = _upsert_checked(staged, target, dataset, f"{target_name}_staged", folder)
     else:
         report = _create_as_copy(staged, target)
     log.info("%s: %s", target.table_id, report)
     return report
 
 
-def _key_figures(rows_per_key: str) -> dict:
-    size = F.col(rows_per_key)
+def _key_faults() -> dict[str, Column]:
+    size = F.col("num_rows")
     return {
         "null_key_rows": or_zero(F.sum(F.when(~has_key(), size))),
         "repeated_keys": F.count_if(has_key() & (size > 1)),
     }
 
 
+def _merged_figures(is_merged: Column, target: Table) -> dict[str, Column]:
+    parts = F.sort_array(F.collect_set(F.when(is_merged, target.layout().part())))
+    return {"merged_rows": F.count_if(is_merged), "parts": parts}
+
+
 def _create_as_copy(staged: DataFrame, target: Table) -> MergeReport:
-    figures = problem_keys(staged).agg(*_key_figures("num_rows").values())
+    faults = key_sizes(staged).agg(*_key_faults().values())
     written, (null_key_rows, repeated_keys) = together(
-        target.spark, lambda: target.create(type_metrics(staged)), figures.first
+        target.spark, lambda: target.create(type_metrics(staged)), faults.first
     )
     return MergeReport(True, written.rows, 0, null_key_rows, repeated_keys, written.parts)
 
 
 def _upsert_checked(
-    staged: DataFrame, target: Table, dataset: Dataset, quarantine_name: str
+    staged: DataFrame, target: Table, dataset: Dataset, quarantine_name: str, folder: Location
 ) -> MergeReport:
-    accepted = F.col("reason").isNull()
-    with temporary_folder(target.spark, "merge") as folder:
-        keys, seen = stash_measured(
-            collapse_keys(type_metrics(staged)),
-            folder,
-            parts=F.collect_set(F.when(accepted, target.layout().part())),
-            load_id=F.max(F.unix_micros("_loaded_at")),
-            merged_rows=F.count_if(accepted),
-            rejected_rows=or_zero(F.sum(F.when(~accepted, F.col("copies")))),
-            **_key_figures("copies"),
-        )
-        load_id, parts = seen.pop("load_id"), sorted(seen.pop("parts"))
-        steps = [lambda: merge_batch(target, Batch(accepted_rows(keys), parts))]
-        if seen["rejected_rows"]:
-            rejected = type_metrics(rejected_rows(staged, keys))
-            steps.append(lambda: dataset.quarantine(quarantine_name, rejected, load_id))
-        together(target.spark, *steps)
-    return MergeReport(created=False, parts=parts, **seen)
+    """Keys are counted alone first, so only null and repeated ones are compared at full width."""
+    keys, seen = measured(
+        key_sizes(staged), **_key_faults(), **_merged_figures(~is_problem(), target)
+    )
+    suspects = stash(keys.where(is_problem()).select(*KEY), folder / "suspects")
+    report = MergeReport(created=False, rejected_rows=0, **seen.get)
+    if not (report.null_key_rows or report.repeated_keys):
+        merge_batch(target, type_metrics(staged), report.parts)
+        return report
+
+    is_cleared = F.isnull("reason")
+    judged, cleared = stash_measured(
+        collapse_keys(type_metrics(look_up(staged, suspects, KEY, "left_semi"))),
+        folder / "judged",
+        load_id=F.max(F.unix_micros("_loaded_at")),
+        rejected_rows=or_zero(F.sum(F.when(~is_cleared, F.col("copies")))),
+        **_merged_figures(is_cleared, target),
+    )
+    report = replace(
+        report,
+        merged_rows=report.merged_rows + cleared["merged_rows"],
+        rejected_rows=cleared["rejected_rows"],
+        parts=sorted({*report.parts, *cleared["parts"]}),
+    )
+    unique = type_metrics(look_up(staged, suspects, KEY, "left_anti"))
+    steps = [lambda: merge_batch(target, unique.unionByName(accepted_rows(judged)), report.parts)]
+    if report.rejected_rows:
+        rejected = type_metrics(rejected_rows(staged, judged))
+        steps.append(lambda: dataset.quarantine(quarantine_name, rejected, cleared["load_id"]))
+    together(target.spark, *steps)
+    return report

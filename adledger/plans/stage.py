@@ -4,7 +4,8 @@ import logging
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adledger.operators.reports import first_row_aggregate, load_total_aggregates
 from adledger.plans.merge import PRECEDENCE
@@ -12,7 +13,7 @@ from adledger.plans.parallel import together
 from adledger.plans.requests import SyncRequest
 from adledger.plans.triage import RunCounts, Triage, triage
 from adledger.sources.inputs import DataFolder
-from adledger.sources.tables import Table
+from adledger.sources.scratch import measured
 from adledger.sources.warehouse import STAGING_TABLE, Dataset
 
 log = logging.getLogger(__name__)
@@ -20,11 +21,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class StageReport:
-    """The number of staged rows, their load totals, and the one that was fetched first."""
+    """The staged rows: their number, load totals, first fetched row, and parts of the history."""
 
     rows: int = 0
     totals: dict[str, float] = field(default_factory=dict)
     sample: dict[str, Any] | None = None
+    parts: list[str] = field(default_factory=list)
 
 
 def stage_run(
@@ -46,7 +48,7 @@ def stage_triaged(
     def replace() -> StageReport:
         if not counts.staged_records:
             return StageReport()
-        return _replace_and_measure(dataset.table(staging_name), run.staged())
+        return _replace_and_measure(dataset, staging_name, run.staged())
 
     def set_aside() -> None:
         if counts.unsound_records:
@@ -63,10 +65,15 @@ def quarantine_unsound(runs: Triage, dataset: Dataset) -> None:
     dataset.quarantine("records", unsound, unsound["run_id"])
 
 
-def _replace_and_measure(staging: Table, rows: DataFrame) -> StageReport:
-    observation = Observation()
-    figures = [*load_total_aggregates(), first_row_aggregate([PRECEDENCE])]
-    written = staging.replace(rows.observe(observation, *figures), in_place=True)
-    totals = observation.get
-    sample = totals.pop("sample")
-    return StageReport(written.rows, totals, sample.asDict())
+def _replace_and_measure(dataset: Dataset, staging_name: str, rows: DataFrame) -> StageReport:
+    rows, observation = measured(
+        rows,
+        totals=F.struct(*load_total_aggregates()),
+        sample=first_row_aggregate([PRECEDENCE]),
+        parts=F.sort_array(F.collect_set(dataset.history.layout().part())),
+    )
+    written = dataset.table(staging_name).replace(rows, in_place=True)
+    seen = observation.get
+    return StageReport(
+        written.rows, seen["totals"].asDict(), seen["sample"].asDict(), seen["parts"]
+    )

@@ -105,9 +105,10 @@ def unserved(requests: Sequence[SyncRequest], warehouse: Warehouse) -> list[Sync
 def catch_up(requests: Sequence[SyncRequest], landing: DataFolder, dataset: Dataset) -> None:
     """Bring one history to where syncing all these runs in run order would, in a single merge."""
     with triage(requests, landing) as runs, dataset.exclusive():
+        history, staged = dataset.history, runs.staged()
         together(
             dataset.spark,
-            lambda: merge_latest(dataset.history, runs.staged()),
+            lambda: merge_latest(history, staged, history.parts_of(staged)),
             lambda: quarantine_unsound(runs, dataset),
         )
 
@@ -158,17 +159,17 @@ def _load(
     request: SyncRequest, run: Triage, counts: RunCounts, dataset: Dataset, started_at: datetime
 ) -> RunResult:
     with dataset.exclusive():
-        staged = stage_triaged(run, counts, dataset).rows
-        if staged:
-            merge_latest(dataset.history, dataset.staging.read())
+        staged = stage_triaged(run, counts, dataset)
+        if staged.rows:
+            merge_latest(dataset.history, dataset.staging.read(), staged.parts)
         result = RunResult.of(
             request,
             started_at,
             status=counts.status,
             message=_describe(counts),
-            records_synced=staged,
-            merged=staged > 0,
-            staging_rows=staged or _size(dataset.staging),
+            records_synced=staged.rows,
+            merged=staged.rows > 0,
+            staging_rows=staged.rows or _size(dataset.staging),
             history_rows=_size(dataset.history),
         )
         _record(result, dataset)

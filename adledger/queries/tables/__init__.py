@@ -54,13 +54,13 @@ def create_history_from_staging(spark: SparkSession, data_dir: str) -> DataFrame
     return dataset.history.read()
 
 
-def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_backfill(spark: SparkSession, data_dir: str, batches_per_merge: int = 4) -> DataFrame:
     """The history rebuilt from the archive by a backfill that is stopped mid-merge and resumed."""
     archive = DataFolder(spark, data_dir).archive()
     dataset = trial_warehouse(spark).dataset()
     with suppress(PlannedStop):
         backfill(archive, dataset, StoppingTable(dataset.history))
-    backfill(archive, dataset)
+    backfill(archive, dataset, batches_per_merge=batches_per_merge)
     return dataset.history.read() if dataset.history.exists() else local_rows(spark, [], FACTS)
 
 

@@ -50,10 +50,19 @@ def stash(rows: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -
     return folder.spark.read.schema(rows.schema).parquet(str(folder))
 
 
+def measured(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, Observation]:
+    """The rows, and aggregates over them that the job which writes them evaluates on the way.
+
+    No shuffle may follow, or the figures would count twice what a lost executor had computed.
+    """
+    observation = Observation()
+    named = [figure.alias(name) for name, figure in figures.items()]
+    return rows.observe(observation, *named), observation
+
+
 def stash_measured(
     rows: DataFrame, folder: Location, /, **figures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like `stash`, and evaluate aggregates over the rows during the same pass."""
-    observation = Observation()
-    named = [figure.alias(name) for name, figure in figures.items()]
-    return stash(rows.observe(observation, *named), folder), observation.get
+    rows, observation = measured(rows, **figures)
+    return stash(rows, folder), observation.get

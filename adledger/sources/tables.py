@@ -166,8 +166,13 @@ class Table:
                 return new.write(rows, self.data, "overwrite")
             return self._swap_in(rows, new, None)
 
-    def rewrite(self, parts: Collection[str], change: Callable[[DataFrame], DataFrame]) -> Written:
-        """Replace some parts with `change` of their rows, and leave all other files untouched."""
+    def rewrite(
+        self, parts: Collection[str], change: Callable[[DataFrame], DataFrame], regroup: bool = True
+    ) -> Written:
+        """Replace some parts with `change` of their rows, and leave all other files untouched.
+
+        A change that shuffles nothing leaves rows grouped by part and needs no `regroup`.
+        """
         with self._writing() as definition:
             if not definition:
                 raise MissingTableError(self.table_id)
@@ -175,13 +180,14 @@ class Table:
                 return Written(0, [])
             rows = change(self.read(parts))
             self._check_columns(rows, definition)
-            return self._swap_in(rows, definition, sorted(parts))
+            return self._swap_in(rows, definition, sorted(parts), regroup)
 
     def absorb(self, rows: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Written:
         """`rewrite` the parts that `rows` fall into, taking a missing table for an empty one."""
-        if self.exists():
-            return self.rewrite(self.parts_of(rows), change)
-        return self.create(change(rows.limit(0)))
+        if not self.exists():
+            return self.create(change(rows.limit(0)))
+        parts = self.parts_of(rows)
+        return self.rewrite(parts, change, regroup=len(parts) > FEW_PARTS)
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped, if there is one. Every write does this first."""
@@ -227,10 +233,11 @@ class Table:
             self._check_columns(rows, definition)
             return definition.write(rows, self.data, mode, regroup)
 
-    def _swap_in(self, rows: DataFrame, definition: Definition, parts: list[str] | None) -> Written:
+    def _swap_in(
+        self, rows: DataFrame, definition: Definition, parts: list[str] | None, regroup: bool = True
+    ) -> Written:
         folder = (self.root / "pending").fresh("rewrite")
         try:
-            regroup = parts is None or len(parts) > FEW_PARTS
             written = definition.write(rows, folder / "rows", "append", regroup)
             if parts is not None and not set(written.parts) <= set(parts):
                 raise ValueError(f"a rewrite of {parts} produced rows in {written.parts}")

@@ -15,7 +15,7 @@ from adledger.operators.records import (
     unsound_records,
 )
 from adledger.operators.responses import EMPTY
-from adledger.plans.merge import Batch, merge_batch, prepare_batch
+from adledger.plans.merge import merge_batch
 from adledger.plans.parallel import together
 from adledger.schemas import DATA_COLUMNS, FACT_COLUMNS, KEY
 from adledger.sources.inputs import local_rows
@@ -48,11 +48,12 @@ def apply_responses(responses: DataFrame, batch_id: int, dataset: Dataset) -> No
             newest = last_per_key(sound, KEY, FETCH_ORDER)
             if applied.exists():
                 newest = _not_superseded(newest, applied.read(seen["parts"]))
-            rows, parts = prepare_batch(stamp(newest, F.col("fetched_at")), layout, folder / "new")
+            rows, new = stash_measured(newest, folder / "new", parts=F.collect_set(layout.part()))
+            facts = stamp(rows, F.col("fetched_at")).select(*FACT_COLUMNS)
             together(
                 dataset.spark,
-                lambda: merge_batch(dataset.history, Batch(rows.select(*FACT_COLUMNS), parts)),
-                lambda: merge_batch(applied, Batch(rows.select(*KEY, *FETCH_ORDER), parts)),
+                lambda: merge_batch(dataset.history, facts, new["parts"]),
+                lambda: merge_batch(applied, rows.select(*KEY, *FETCH_ORDER), new["parts"]),
             )
 
         together(

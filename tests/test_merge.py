@@ -94,6 +94,16 @@ def test_later_loads_quarantine_faulty_keys_once(spark, dataset, faulty_batch):
     assert bag(quarantine, "reason") == {("conflicting_key",): 3, ("null_key",): 2}
 
 
+def test_a_part_is_rewritten_for_identical_copies_but_not_for_rejected_keys(spark, dataset):
+    dataset.history.create(frame(spark, [fact(cost=1), fact(on=day(40), cost=1)]))
+    january = data_files(dataset.history, "2024-01")
+    conflicting, copies = [fact(cost="2"), fact(cost="3")], [fact(on=day(40), cost="4")] * 3
+    report = merge_staging(staged(spark, *conflicting, *copies), dataset)
+    assert report == MergeReport(False, 1, 2, 0, 2, ["2024-02-01"])
+    assert costs(dataset.history) == {("a1", day(1), 1): 1, ("a1", day(40), 4): 1}
+    assert january and data_files(dataset.history, "2024-01") == january
+
+
 def test_a_strict_load_refuses_bad_numbers_before_any_write(spark, dataset):
     with pytest.raises(UnparsableMetricsError, match="clicks: 1, such as '5d'"):
         merge_staging(staged(spark, fact(clicks="5d")), dataset, strict=True)
@@ -131,15 +141,29 @@ def test_a_stopped_backfill_resumes_after_its_complete_batches(dataset, archive,
     assert bag(dataset.table("quarantine_archive").read(), "archive_id") == {(6,): 1}
 
 
+@pytest.mark.parametrize("batches_per_merge", [2, 5])
+def test_merging_several_batches_at_once_gives_the_same_history(
+    dataset, archive, batches_per_merge
+):
+    with pytest.raises(PlannedStop):
+        backfill(archive, dataset, StoppingTable(dataset.history), batches_per_merge)
+    assert len(completed_batches(dataset)) == 1
+
+    assert len(backfill(archive, dataset, batches_per_merge=batches_per_merge)) == 2
+    assert len(completed_batches(dataset)) == 3
+    assert costs(dataset.history) == BACKFILLED
+    assert bag(dataset.table("quarantine_archive").read(), "archive_id") == {(6,): 1}
+
+
 def test_a_batch_that_is_archived_late_does_not_undo_newer_ones(dataset, archive):
     class StopsAtSecondMerge(Table):
         merges = 0
 
-        def rewrite(self, parts, change):
+        def rewrite(self, *arguments):
             self.merges += 1
             if self.merges == 2:
                 raise PlannedStop
-            return super().rewrite(parts, change)
+            return super().rewrite(*arguments)
 
     history = dataset.history
     backfill(archive.where(archive["_loaded_at"] != at(6)), dataset)

@@ -96,7 +96,13 @@ def test_the_upsert_splits_a_hot_key_and_shuffles_the_batch_once(hot_rows):
     batch = hot_rows.where("ad_id <> 'hot'")
     plan = executed_plan(upsert(hot_rows, batch))
     assert re.search(r"Join\(skew=true\).*LeftOuter", plan)
-    assert "ReusedExchange" in plan
+    # One shuffle for each side of the only join, and one of bare keys.
+    assert (plan.count("Join"), plan.count("Exchange ")) == (1, 3)
+
+
+def test_the_upsert_splits_a_hot_key_of_the_target_if_the_batch_is_an_aggregate(hot_rows):
+    batch = last_per_key(hot_rows, ["ad_id", "date"], ["clicks"])
+    assert "skew=true" in executed_plan(upsert(hot_rows, batch))
 
 
 def test_a_look_up_splits_a_hot_key_even_against_an_aggregate(hot_rows):
