@@ -1,31 +1,37 @@
 """The command line: one command per job, for a scheduler to call."""
 
 import json
+import logging
 from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adledger.operators import reports
 from adledger.operators.requests import RequestLimits
 from adledger.plans.backfill import backfill
 from adledger.plans.event_load import load_events
 from adledger.plans.maintenance import refresh_summary, repair_history
-from adledger.plans.merge import merge_staging
+from adledger.plans.merge import merge_staging, preview_staging
 from adledger.plans.requests import RunResult, SyncRequest, latest_request, read_requests
-from adledger.plans.sync import load_reports, serve, sync, unserved
+from adledger.plans.stage import stage_run
+from adledger.plans.sync import SyncFailedError, catch_up, load_reports, serve, sync, unserved
 from adledger.queries import ready_made_queries
 from adledger.schemas import DEFAULT_DATASET
 from adledger.session import build_session
 from adledger.sources.export import JSON_LINES, export_accepted
 from adledger.sources.inputs import DataFolder
-from adledger.sources.layout import BY_DAY, BY_MONTH
+from adledger.sources.layout import BY_DAY, BY_MONTH, WHOLE
 from adledger.sources.service import DEFAULT_CONNECTIONS, HttpTransport, LiveService
 from adledger.sources.warehouse import HISTORY_TABLE, STAGING_TABLE, Dataset, Warehouse
 from adledger.streaming import events, responses, summary
 
+log = logging.getLogger(__name__)
+
 _LAYOUTS = {"month": BY_MONTH, "day": BY_DAY}
 _REQUEST_OPTIONS = ("days_back", "use_bulk", "dataset_id", "project_id")
 
@@ -49,12 +55,32 @@ def _dataset(spark: SparkSession, args: Namespace) -> Dataset:
 
 def _service(args: Namespace) -> LiveService:
     limits = RequestLimits(args.batch_size, args.days_per_request, args.listing_limit)
-    return LiveService(HttpTransport.from_environment(), args.pause, args.connections, limits)
+    transport = HttpTransport.from_environment()
+    return LiveService(transport, args.pause, args.connections, limits, args.retries)
+
+
+def _with_options(request: SyncRequest, args: Namespace) -> SyncRequest:
+    options = {name: getattr(args, name, None) for name in _REQUEST_OPTIONS}
+    return replace(request, **{name: v for name, v in options.items() if v is not None})
+
+
+def _landed_request(landing: DataFolder, args: Namespace) -> SyncRequest:
+    runs = landing.requests()
+    if args.run_id is not None:
+        runs = runs.where(F.col("run_id") == args.run_id)
+    request = latest_request(runs)
+    if request is None:
+        raise SystemExit(f"no such run has landed in {args.data}")
+    return _with_options(request, args)
+
+
+def _print_json(outcome: dict[str, Any]) -> None:
+    print(json.dumps(outcome, default=str))
 
 
 def _announce(results: Sequence[RunResult]) -> int:
     for result in results:
-        print(json.dumps(asdict(result), default=str))
+        _print_json(asdict(result))
     return int(any(result.status == "error" for result in results))
 
 
@@ -68,16 +94,15 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 def _sync(spark: SparkSession, args: Namespace) -> int:
     """Fetch a lookback from the service, merge it into the history, and report on it."""
     landing, warehouse = DataFolder(spark, args.data), _warehouse(spark, args)
-    if args.landed:
-        request, service = latest_request(landing.requests()), None
-        if request is None:
-            raise SystemExit(f"no run has landed in {args.data}")
+    if args.landed or args.run_id is not None:
+        request, service = _landed_request(landing, args), None
     else:
-        request, service = SyncRequest(), _service(args)
-    options = {name: getattr(args, name) for name in _REQUEST_OPTIONS}
-    request = replace(request, **{name: v for name, v in options.items() if v is not None})
-
-    result = sync(request, landing, warehouse, service)
+        request, service = _with_options(SyncRequest(), args), _service(args)
+    try:
+        result = sync(request, landing, warehouse, service, args.gaps_only)
+    except SyncFailedError as failure:
+        log.exception("run %d failed", request.run_id)
+        result = failure.result
     if result.merged:
         for report in load_reports(warehouse.dataset(request.dataset_id, request.project_id)):
             report.show(truncate=False)
@@ -91,6 +116,28 @@ def _serve(spark: SparkSession, args: Namespace) -> int:
     return _announce(serve(due, landing, warehouse))
 
 
+def _catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Apply all landed runs to one dataset in a single merge, whichever dataset they name."""
+    landing = DataFolder(spark, args.data)
+    requests = read_requests(landing.requests())
+    catch_up(requests, landing, _dataset(spark, args))
+    _print_json({"runs": len(requests)})
+
+
+def _stage(spark: SparkSession, args: Namespace) -> None:
+    """Replace a staging table with the records of a landed run, and merge nothing."""
+    landing = DataFolder(spark, args.data)
+    request = _landed_request(landing, args)
+    dataset = _warehouse(spark, args).dataset(request.dataset_id, request.project_id)
+    _print_json(asdict(stage_run(request, landing, dataset, args.staging)))
+
+
+def _preview(spark: SparkSession, args: Namespace) -> None:
+    """Show what merging a staging table would do to each key, and write nothing."""
+    dataset = _dataset(spark, args)
+    _deliver(preview_staging(dataset.table(args.staging).read(), dataset.table(args.target)), args)
+
+
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge a staging table into a history table."""
     dataset = _dataset(spark, args)
@@ -99,32 +146,41 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
         report = merge_staging(staged, dataset, args.target, args.strict)
         if args.summary:
             refresh_summary(dataset.table(args.target), dataset, report.parts, args.summary)
-    print(json.dumps(asdict(report)))
+    _print_json(asdict(report))
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Load the rows of any files into a named table."""
+    rows = spark.read.load(args.path, args.read_format, args.schema, **dict(args.read_option))
+    split = _LAYOUTS[args.partition_by] if ("date", "date") in rows.dtypes else WHOLE
+    layout = replace(split, format=args.format, options=dict(args.option))
+    _print_json({"rows": _dataset(spark, args).load(rows, args.table, args.mode, layout)})
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the history from archived batches, or resume doing so."""
-    merged = backfill(DataFolder(spark, args.data).archive(), _dataset(spark, args))
-    print(json.dumps({"merged_batches": len(merged)}))
+    archive = DataFolder(spark, args.data).archive()
+    merged = backfill(archive, _dataset(spark, args), batches_per_merge=args.batches_per_merge)
+    _print_json({"merged_batches": len(merged)})
 
 
 def _load_events(spark: SparkSession, args: Namespace) -> None:
     """Build ad-day facts from delivery events and merge them into the history."""
     data = DataFolder(spark, args.data)
     merged = load_events(data.events(), data.catalog(), _dataset(spark, args))
-    print(json.dumps({"merged_rows": merged}))
+    _print_json({"merged_rows": merged})
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Move the history's repeated and null keys to a quarantine."""
-    print(json.dumps({"removed_rows": repair_history(_dataset(spark, args))}))
+    _print_json({"removed_rows": repair_history(_dataset(spark, args))})
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export the accepted responses as JSON Lines."""
     export = _dataset(spark, args).table(args.table, JSON_LINES)
     lines = export_accepted(DataFolder(spark, args.data).responses(), export)
-    print(json.dumps({"folder": str(export.data), "lines": lines}))
+    _print_json({"folder": str(export.data), "lines": lines})
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -176,12 +232,17 @@ def _parser() -> ArgumentParser:
     store.add_argument("--dataset", dest="dataset_id", help=f"default: {DEFAULT_DATASET}")
     store.add_argument("--partition-by", choices=_LAYOUTS, default="month", help="for new tables")
 
+    tables = ArgumentParser(add_help=False)
+    tables.add_argument("--staging", default=STAGING_TABLE, help="the table to merge from")
+    tables.add_argument("--target", default=HISTORY_TABLE, help="the table to merge into")
+
     result = ArgumentParser(add_help=False)
     result.add_argument("--output", help="write the whole result to this new Parquet folder")
     result.add_argument("--show", type=int, default=20, help="else print this many rows")
 
     parser = ArgumentParser(prog="adledger", description="Daily ad performance on Spark.")
     parser.add_argument("--conf", **assignments, help="a Spark setting")
+    parser.add_argument("--log-level", choices=("INFO", "WARNING", "ERROR"), default="INFO")
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, run: Callable, *parents: ArgumentParser) -> ArgumentParser:
@@ -189,10 +250,15 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    option = command("sync", _sync, data, store).add_argument
+    syncing = command("sync", _sync, data, store)
+    source = syncing.add_mutually_exclusive_group().add_argument
+    source("--landed", action="store_true", help="sync the last landed run and fetch nothing")
+    source("--run-id", type=int, help="sync this landed run and fetch nothing")
+    source("--gaps-only", action="store_true", help="fetch only days that no answer covers yet")
+    option = syncing.add_argument
     option("--days-back", type=int, help="default: 30")
     option("--bulk", dest="use_bulk", action=BooleanOptionalAction, help="default: --bulk")
-    option("--landed", action="store_true", help="sync the last landed run and fetch nothing")
+    option("--retries", type=int, default=0, help="after a timeout, rate limit or server fault")
     option("--pause", type=float, default=1.0, help="seconds between requests")
     option("--connections", type=int, default=DEFAULT_CONNECTIONS, help="tasks that send requests")
     option("--listing-limit", type=int, default=RequestLimits.listing, help="advertisers to list")
@@ -200,14 +266,32 @@ def _parser() -> ArgumentParser:
     option("--days-per-request", type=int, help="split the window into requests this long")
 
     command("serve", _serve, data, store)
+    command("catch-up", _catch_up, data, store)
+
+    option = command("stage", _stage, data, store).add_argument
+    option("--run-id", type=int, help="default: the last landed run")
+    option("--days-back", type=int, help="default: the run's own")
+    option("--staging", default=STAGING_TABLE, help="the table to replace")
+
+    command("preview", _preview, store, tables, result)
 
-    option = command("merge", _merge, store).add_argument
-    option("--staging", default=STAGING_TABLE)
-    option("--target", default=HISTORY_TABLE)
+    option = command("merge", _merge, store, tables).add_argument
     option("--strict", action="store_true", help="refuse metrics that are no numbers")
     option("--summary", metavar="TABLE", help="refresh the campaign summary in this table")
 
-    command("backfill", _backfill, data, store)
+    option = command("load", _load, store).add_argument
+    option("path", help="the files to read")
+    option("table", help="partitioned if it has a DATE column named date")
+    option("--mode", choices=("create", "append", "replace"), default="append")
+    option("--read-format", default="parquet")
+    option("--read-option", **assignments, help="an option of Spark's reader")
+    option("--schema", help="the files' columns, such as 'ad_id STRING, cost DOUBLE'")
+    option("--format", default="parquet", help="of a new or replaced table")
+    option("--option", **assignments, help="an option of that format")
+
+    option = command("backfill", _backfill, data, store).add_argument
+    option("--batches-per-merge", type=int, default=1, help="more rewrite each day less often")
+
     command("load-events", _load_events, data, store)
     command("repair", _repair, store)
     command("export", _export, data, store).add_argument("--table", default="accepted_responses")
@@ -235,4 +319,6 @@ def _parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status, which is 1 if a sync run ended in error."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("adledger").setLevel(args.log_level)
     return args.run(spark or build_session(dict(args.conf)), args) or 0

@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adledger.operators.keyed import look_up
-from adledger.operators.restatements import age_days, metric_versions
+from adledger.operators.restatements import SETTLED_AFTER_DAYS, age_days, metric_versions
 from adledger.schemas import KEY
 
-SETTLED_AFTER_DAYS = 14
-
 
 def expected_conversions(archive: DataFrame, settled_after: int = SETTLED_AFTER_DAYS) -> DataFrame:
     """Per ad-day that has not settled: its reported conversions times the growth still to come.

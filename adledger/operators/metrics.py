@@ -28,7 +28,10 @@ def type_metrics(facts: DataFrame) -> DataFrame:
 
 
 def conversion_report(facts: DataFrame) -> DataFrame:
-    """One row per metric: how many of its values are null, numeric, rejected or rounded."""
+    """One row per metric: how many of its values are null, numeric, rejected or rounded.
+
+    The same few texts recur all over a batch, so each is counted first and judged only once.
+    """
     texts = facts.select(*(F.col(name).cast("string") for name in METRICS))
     text, is_counter = F.col("text"), F.col("metric").isin(*COUNTERS)
     number = F.when(is_counter, to_counter("text")).otherwise(to_amount("text"))
@@ -38,12 +41,11 @@ def conversion_report(facts: DataFrame) -> DataFrame:
         .when(is_counter & has_fraction("text"), "rounded")
         .otherwise("exact")
     )
-    # Counting first keeps the large aggregate hashed; a minimum of text would make Spark sort.
     tallies = (
         texts.unpivot([], list(METRICS), "metric", "text")
-        .withColumn("fate", fate)
-        .groupBy("metric", "fate", F.when(F.col("fate") == "rejected", text).alias("rejected"))
+        .groupBy("metric", "text")
         .count()
+        .withColumn("fate", fate)
     )
     every_metric = facts.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(METRICS))).alias("metric")
@@ -60,7 +62,7 @@ def conversion_report(facts: DataFrame) -> DataFrame:
             values("exact", "rounded").alias("numeric_values"),
             values("rejected").alias("rejected_values"),
             values("rounded").alias("rounded_values"),
-            F.min("rejected").alias("least_rejected"),
+            F.min(F.when(F.col("fate") == "rejected", text)).alias("least_rejected"),
             (values("rejected") == 0).alias("passes"),
         )
     )

@@ -59,15 +59,13 @@ def advertiser_spend(history: DataFrame, catalog: DataFrame) -> DataFrame:
     owners = catalog.select(
         "ad_id", F.col("campaign.campaignGroup.advertiser.id").alias("advertiser_id")
     )
-    dated = with_month(history)
+    ad_months = with_month(history).groupBy("ad_id", "month_start").agg(F.sum("cost").alias("cost"))
     spend = (
-        dated.groupBy("ad_id", "month_start")
-        .agg(F.sum("cost").alias("cost"))
-        .join(owners, "ad_id", "left")
+        ad_months.join(owners, "ad_id", "left")
         .groupBy("advertiser_id", "month_start")
         .agg(F.count("ad_id").alias("num_ads"), or_zero(F.sum("cost")).alias("total_cost_cents"))
     )
-    months = dated.groupBy("month_start").agg(F.sum("cost").alias("month_cost"))
+    months = ad_months.groupBy("month_start").agg(F.sum("cost").alias("month_cost"))
     by_month = Window.partitionBy("advertiser_id").orderBy("month_start")
     follows_on = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
     change = F.col("total_cost_cents") - F.lag("total_cost_cents").over(by_month)

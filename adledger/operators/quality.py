@@ -1,8 +1,8 @@
-"""Faults of a history that no check of keys or types finds: odd figures and outdated names."""
+"""Faults of a history that no check of keys or types finds: odd or outdated values."""
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adledger.functions import kpis
@@ -11,6 +11,7 @@ from adledger.functions.numbers import or_zero
 from adledger.operators.dimensions import current_ads
 from adledger.operators.events import catalog_attributes, roll_up
 from adledger.operators.keyed import has_key
+from adledger.operators.restatements import SETTLED_AFTER_DAYS, age_days
 from adledger.schemas import AD_ATTRIBUTES, COUNTERS, KEY
 
 _VIDEO_COUNTERS = [name for name in COUNTERS if name.startswith("video")]
@@ -44,6 +45,34 @@ def implausible_rows(facts: DataFrame) -> DataFrame:
     )
 
 
+def freshness(history: DataFrame, settled_after: int = SETTLED_AFTER_DAYS) -> DataFrame:
+    """Per day: its last load, and the rows and cost that may no longer be what the service has.
+
+    A row is `unsettled` if it was loaded fewer than `settled_after` days after its date, and
+    `passed_over` if a later load of its day did not restate it. Only a sync that reaches back
+    to the day can correct either. A day's window holds one row per load.
+    """
+    loads = (
+        history.where(has_key())
+        .groupBy("date", "_loaded_at")
+        .agg(F.count("*").alias("rows"), F.sum("cost").alias("cost"))
+        .withColumn("last_loaded_at", F.max("_loaded_at").over(Window.partitionBy("date")))
+    )
+
+    def rows_and_cost(name: str, counts: Column) -> list[Column]:
+        return [
+            or_zero(F.sum(F.when(counts, F.col("rows")))).alias(f"{name}_rows"),
+            or_zero(F.sum(F.when(counts, F.col("cost")))).alias(f"{name}_cost_cents"),
+        ]
+
+    return loads.groupBy("date", "last_loaded_at").agg(
+        F.max(age_days()).alias("age_days"),
+        F.sum("rows").alias("num_rows"),
+        *rows_and_cost("unsettled", age_days() < settled_after),
+        *rows_and_cost("passed_over", F.col("_loaded_at") < F.col("last_loaded_at")),
+    )
+
+
 def event_discrepancy(history: DataFrame, events: DataFrame) -> DataFrame:
     """Per day that both cover: the history's reported delivery next to what the events add up to.
 

@@ -32,22 +32,32 @@ class RequestLimits:
 
 
 def plan_requests(runs: DataFrame, listed: DataFrame, limits: RequestLimits) -> DataFrame:
-    """One row per request: `run_id`, `advertiser_ids`, `date_from` and `date_to`.
+    """One row per request: `run_id`, `date_from`, `date_to` and `advertiser_ids`.
 
     `runs` have their defaults filled in, and `listed` holds distinct pairs of run and advertiser.
-    A bulk run asks for several advertisers at once and any other run for one.
     """
-    shards = listed.groupBy("run_id").agg(F.ceil(F.count("*") / SHARD_SIZE).alias("shards"))
-    options = runs.select("run_id", "use_bulk", "date_from", "date_to").join(shards, "run_id")
-    in_shard = Window.partitionBy("run_id", "shard").orderBy("advertiser_id")
+    options = runs.select("run_id", "use_bulk", "date_from", "date_to")
+    pairs = listed.select("run_id", "advertiser_id")
+    return batch_requests(look_up(pairs, options, ["run_id"], "inner"), limits)
+
+
+def batch_requests(wanted: DataFrame, limits: RequestLimits) -> DataFrame:
+    """Gather distinct rows that differ only in `advertiser_id` into requests for `advertiser_ids`.
+
+    The rows also hold `date_from`, `date_to` and `use_bulk`. Where that is false, every
+    advertiser gets a request of its own.
+    """
+    shared = [name for name in wanted.columns if name != "advertiser_id"]
+    shards = wanted.groupBy(*shared).agg(F.ceil(F.count("*") / SHARD_SIZE).alias("shards"))
+    in_shard = Window.partitionBy(*shared, "shard").orderBy("advertiser_id")
     per_request = F.when(F.col("use_bulk"), limits.advertisers).otherwise(1)
     requests = (
-        look_up(listed, options, ["run_id"], "inner")
+        look_up(wanted, shards, shared, "inner")
         .withColumn("shard", F.pmod(F.xxhash64("advertiser_id"), "shards"))
         .withColumn("request_no", F.ceil(F.row_number().over(in_shard) / per_request))
-        .groupBy("run_id", "shard", "request_no", "date_from", "date_to")
+        .groupBy(*shared, "shard", "request_no")
         .agg(F.sort_array(F.collect_list("advertiser_id")).alias("advertiser_ids"))
-        .select("run_id", "advertiser_ids", "date_from", "date_to")
+        .drop("use_bulk", "shard", "request_no")
     )
     return requests if limits.days is None else _in_spans(requests, limits.days)
 

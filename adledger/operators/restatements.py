@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from adledger.functions.dates import utc_day
 from adledger.functions.numbers import or_zero
-from adledger.operators.keyed import has_key
+from adledger.operators.keyed import has_key, look_up
 from adledger.schemas import KEY
 
 VERSION_ORDER = ("_loaded_at", "archive_id")
 
+# The service keeps crediting conversions to a day for about this long.
+SETTLED_AFTER_DAYS = 14
+
 _CHANGES = {
     "impressions": "impressions_change",
     "clicks": "clicks_change",
@@ -88,6 +91,38 @@ def revisions_by_age(archive: DataFrame) -> DataFrame:
     )
 
 
+def short_loads(archive: DataFrame) -> DataFrame:
+    """Per batch: the keys that the batch before had on its days, and how many of them it lacks.
+
+    An answer that was cut short raises no error, so a jump in `missing_share` is its only sign.
+    The unpartitioned window holds one row per batch.
+    """
+    batches = (
+        archive.where(has_key())
+        .groupBy("_loaded_at")
+        .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+        .withColumn("previous_loaded_at", F.lag("_loaded_at").over(Window.orderBy("_loaded_at")))
+    )
+    earlier = metric_versions(archive, ["cost"]).select(
+        "date",
+        "cost",
+        F.col("_loaded_at").alias("previous_loaded_at"),
+        F.lead("_loaded_at").over(Window.partitionBy(*KEY).orderBy("_loaded_at")).alias("seen_at"),
+    )
+    is_missing = ~F.equal_null("seen_at", "_loaded_at")
+    return (
+        look_up(earlier, batches, ["previous_loaded_at"], "inner")
+        .where(F.col("date").between(F.col("first_date"), F.col("last_date")))
+        .groupBy("_loaded_at", "previous_loaded_at")
+        .agg(
+            F.count("*").alias("expected_keys"),
+            F.count_if(is_missing).alias("missing_keys"),
+            or_zero(F.sum(F.when(is_missing, F.col("cost")))).alias("missing_cost_cents"),
+        )
+        .withColumn("missing_share", F.col("missing_keys") / F.col("expected_keys"))
+    )
+
+
 def campaigns_as_of(archive: DataFrame, as_of: datetime) -> DataFrame:
     """Per day and campaign, cost and conversions as known at `as_of` and as known now.
 

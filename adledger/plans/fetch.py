@@ -1,4 +1,7 @@
-"""Fetching from a service. Every answer is landed, failures too, before anything reads it."""
+"""Fetching from a service. Every answer is landed, failures too, before anything reads it.
+
+A run's request lands last, so a run that is found in the landing folder is there in full.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -6,11 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adledger import schemas
+from adledger.operators.gaps import find_gaps, gap_requests
 from adledger.operators.listings import listed_advertisers, scan_advertisers
 from adledger.operators.requests import plan_requests
 from adledger.operators.runs import with_defaults
 from adledger.plans.requests import SyncRequest, request_rows
-from adledger.sources.inputs import DataFolder
+from adledger.sources.inputs import DataFolder, local_rows
+from adledger.sources.scratch import stash, temporary_folder
 from adledger.sources.service import Service
 
 log = logging.getLogger(__name__)
@@ -24,18 +30,42 @@ def fetch_insights(
 
 
 def fetch_runs(service: Service, requests: Sequence[SyncRequest], landing: DataFolder) -> None:
-    """List the advertisers of each run, then fetch their insights.
+    """List the advertisers of each run, then fetch their insights."""
+    runs, listings = _list_advertisers(service, requests, landing)
+    fetch_insights(service, runs, listed_advertisers(listings), landing)
+    landing.land("sync_requests", runs)
+
 
-    The requests themselves land last, so a run that is found in `landing` is there in full.
+def fetch_gaps(service: Service, request: SyncRequest, landing: DataFolder) -> None:
+    """Fetch a run, but only the advertiser days of its window that no landed answer covers.
+
+    This makes up for an outage with few requests. It picks up no restatements of other days.
     """
+    run, listings = _list_advertisers(service, [request], landing)
+    with temporary_folder(landing.spark, "gaps") as folder:
+        gaps = stash(find_gaps(run, listings, _landed_for(request, landing)), folder)
+        planned = gap_requests(gaps, service.limits, request.use_bulk)
+        answers = service.insights(planned.withColumn("run_id", F.lit(request.run_id)))
+        landing.land("insight_responses", answers)
+    landing.land("sync_requests", run)
+
+
+def _list_advertisers(
+    service: Service, requests: Sequence[SyncRequest], landing: DataFolder
+) -> tuple[DataFrame, DataFrame]:
+    """Land the listings of these runs, and return the runs and their listings."""
     runs = with_defaults(request_rows(landing.spark, requests))
     landing.land("advertiser_listings", service.listings(runs))
     listings = landing.listings().where(F.col("run_id").isin([run.run_id for run in requests]))
-    _warn_if_full(listings, service.limits.listing)
-    fetch_insights(service, runs, listed_advertisers(listings), landing)
-    landing.land("sync_requests", runs)
-
-
-def _warn_if_full(listings: DataFrame, limit: int) -> None:
+    limit = service.limits.listing
     if not scan_advertisers(listings).where(F.col("position") >= limit - 1).isEmpty():
         log.warning("a listing is full at %d advertisers; raise the limit to see them all", limit)
+    return runs, listings
+
+
+def _landed_for(request: SyncRequest, landing: DataFolder) -> DataFrame:
+    """The responses of any run that were asked about days of this run's window."""
+    if not landing.location("insight_responses").exists():
+        return local_rows(landing.spark, [], schemas.RESPONSES)
+    overlaps = (F.col("date_from") <= request.date_to) & (F.col("date_to") >= request.date_from)
+    return landing.responses().where(overlaps)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adledger.functions.numbers import or_zero
 from adledger.operators.keyed import has_key, last_per_key, look_up
 from adledger.operators.merge import accepted_rows, collapse_keys, rejected_rows, upsert
-from adledger.operators.merge_audit import is_problem, key_sizes
+from adledger.operators.merge_audit import is_problem, key_sizes, preview_merge
 from adledger.operators.metrics import conversion_report, type_metrics
 from adledger.plans.parallel import together
 from adledger.schemas import FACT_COLUMNS, KEY
@@ -56,8 +56,7 @@ def merge_batch(target: Table, batch: DataFrame, parts: Collection[str]) -> None
 
 def merge_latest(target: Table, rows: DataFrame, parts: Collection[str]) -> None:
     """`merge_batch` of each key's row with the greatest `PRECEDENCE`."""
-    winners = last_per_key(rows.select(*FACT_COLUMNS, PRECEDENCE), KEY, [PRECEDENCE])
-    merge_batch(target, winners.drop(PRECEDENCE), parts)
+    merge_batch(target, _counting_rows(rows), parts)
 
 
 def require_numeric_metrics(staged: DataFrame) -> None:
@@ -80,9 +79,7 @@ def merge_staging(
     """
     if strict:
         require_numeric_metrics(staged)
-    if PRECEDENCE in staged.columns:
-        staged = last_per_key(staged, KEY, [PRECEDENCE])
-    staged = staged.select(*FACT_COLUMNS)
+    staged = _counting_rows(staged)
     target = dataset.table(target_name, dataset.layout)
     if target.exists():
         with temporary_folder(dataset.spark, "merge") as folder:
@@ -93,6 +90,19 @@ def merge_staging(
     return report
 
 
+def preview_staging(staged: DataFrame, target: Table) -> DataFrame:
+    """`preview_merge` against an existing table, of which only the batch's parts are read."""
+    return preview_merge(target.read(target.parts_of(staged)), _counting_rows(staged))
+
+
+def _counting_rows(staged: DataFrame) -> DataFrame:
+    """The fact columns of a batch; if it has a `PRECEDENCE`, only of each key's last row."""
+    if PRECEDENCE not in staged.columns:
+        return staged.select(*FACT_COLUMNS)
+    ranked = staged.select(*FACT_COLUMNS, PRECEDENCE)
+    return last_per_key(ranked, KEY, [PRECEDENCE]).drop(PRECEDENCE)
+
+
 def _key_faults() -> dict[str, Column]:
     size = F.col("num_rows")
     return {

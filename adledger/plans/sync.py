@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adledger.operators.reports import coverage, top_campaign_days
-from adledger.plans.fetch import fetch_runs
+from adledger.plans.fetch import fetch_gaps, fetch_runs
 from adledger.plans.merge import merge_latest
 from adledger.plans.parallel import together
 from adledger.plans.requests import RunResult, SyncRequest, result_rows
@@ -45,16 +45,23 @@ class LoadReports(NamedTuple):
 
 
 def sync(
-    request: SyncRequest, landing: DataFolder, warehouse: Warehouse, service: Service | None = None
+    request: SyncRequest,
+    landing: DataFolder,
+    warehouse: Warehouse,
+    service: Service | None = None,
+    gaps_only: bool = False,
 ) -> RunResult:
     """Sync one run into the dataset that it names.
 
-    With a `service`, the run is first fetched into `landing`; without, it has landed already.
-    Of several records with one key the last fetched counts. Repeating a run changes nothing.
+    With a `service`, the run is first fetched into `landing`, in full or `gaps_only`; without,
+    it has landed already. Of several records with one key the last fetched counts. Repeating a
+    run changes nothing.
     """
     dataset = _dataset_of(request, warehouse)
     with _recording_failure(request, dataset) as started_at:
-        if service is not None:
+        if service is not None and gaps_only:
+            fetch_gaps(service, request, landing)
+        elif service is not None:
             fetch_runs(service, [request], landing)
         with triage([request], landing) as run:
             return _load(request, run, run.counts()[request.run_id], dataset, started_at)

@@ -26,6 +26,16 @@ def report_as_of(
     return restatements.campaigns_as_of(DataFolder(spark, data_dir).archive(), as_of)
 
 
+def short_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per archived batch, the ad-days it lost against the one before, which show a cut answer."""
+    return restatements.short_loads(DataFolder(spark, data_dir).archive())
+
+
+def history_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the rows loaded too early to be final or passed over since, to plan a refetch."""
+    return quality.freshness(DataFolder(spark, data_dir).history())
+
+
 def current_ad_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per ad, although renames and moves reach only refetched days."""
     return dimensions.current_ads(DataFolder(spark, data_dir).history())

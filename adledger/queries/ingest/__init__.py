@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adledger.operators import ingest_audit, records
+from adledger.operators import gaps, ingest_audit, records
+from adledger.operators.requests import RequestLimits
 from adledger.operators.responses import classify
 from adledger.plans.listings import cap_with_warning, scan_with_warning
 from adledger.queries.shared import trial_warehouse
 from adledger.schemas import DATA_COLUMNS
 from adledger.sources.export import JSON_LINES, export_accepted, read_export
 from adledger.sources.inputs import DataFolder
+from adledger.sources.scratch import stash, work_folder
 
 
 def _landed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -69,7 +71,18 @@ def record_scope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of advertiser days that runs wanted and no answer covered."""
-    return ingest_audit.fetch_gaps(*_landed(spark, data_dir))
+    return gaps.find_gaps(*_landed(spark, data_dir))
+
+
+def gap_refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bulk requests that would fill every fetch gap, each with its advertisers as JSON."""
+    found = stash(fetch_gap_ranges(spark, data_dir), work_folder(spark, "gaps"))
+    return gaps.gap_requests(found, RequestLimits()).select(
+        "date_from",
+        "date_to",
+        F.array_size("advertiser_ids").alias("num_advertisers"),
+        F.to_json("advertiser_ids").alias("advertiser_ids"),
+    )
 
 
 def api_error_digest(spark: SparkSession, data_dir: str) -> DataFrame:

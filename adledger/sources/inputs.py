@@ -26,6 +26,9 @@ INPUT_SCHEMAS = {
 _BYTES_PER_TASK = 64 * 2**10
 _AMPLE_BYTES_PER_CORE = 8 * 2**20
 
+# A reader holds up to a whole row group of bodies in memory, at many times its stored size.
+_BODY_FILE_OPTIONS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
+
 
 def local_rows(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFrame:
     """A few rows, or none, as a DataFrame of known size that needs no Python worker."""
@@ -53,10 +56,10 @@ class DataFolder:
         return self.location(name).size(up_to=ample) < ample
 
     def read_spread(self, name: str) -> DataFrame:
-        """Like `read`, for a table whose text is about to be parsed.
+        """Like `read`, for a table that is about to be parsed or copied.
 
-        Such text shrinks up to twentyfold on disk, so a table too small to give every core a
-        split can still hold much work. Only then are its rows dealt out over the cores first.
+        Text shrinks up to twentyfold on disk, so a table too small to give every core a split
+        can still hold much work. Only then are its rows dealt out over the cores first.
         """
         rows = self.read(name)
         if not self.has_few_splits(name):
@@ -76,7 +79,8 @@ class DataFolder:
     def land(self, name: str, rows: DataFrame) -> None:
         """Add rows to the table of this name."""
         columns = INPUT_SCHEMAS[name].fieldNames()
-        rows.select(*columns).write.mode("append").parquet(str(self.location(name)))
+        options = _BODY_FILE_OPTIONS if "body" in columns else {}
+        rows.select(*columns).write.options(**options).parquet(str(self.location(name)), "append")
 
     def requests(self) -> DataFrame:
         """One row per sync run."""

@@ -12,6 +12,7 @@ import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from http import HTTPStatus
 from itertools import chain, repeat
 from typing import Any, NamedTuple, Protocol
 
@@ -51,6 +52,12 @@ class Answer(NamedTuple):
     http_status: int | None
     body: str | None
 
+    @property
+    def is_transient(self) -> bool:
+        """Whether asking again may help: no answer, a rate limit, or a fault of the server."""
+        status = self.http_status
+        return status is None or status == HTTPStatus.TOO_MANY_REQUESTS or status >= 500
+
 
 def selection(kind: T.DataType) -> str:
     """The GraphQL selection that returns a declared schema, so that the two cannot drift apart."""
@@ -111,20 +118,28 @@ class LiveService:
     The tasks take turns, so together they start one request per `pause_seconds` at most, on
     average. A request that gets no answer becomes a row without status and costs no other request
     its answer. If a task is lost its requests are sent again, which is harmless as they only read.
+
+    After a transient failure a request is repeated up to `retries` times, each time after twice
+    as long a pause. Every attempt becomes a row, so the audits still see the failures.
     """
 
     transport: Callable[[str, Mapping[str, Any]], Answer]
     pause_seconds: float = 1.0
     connections: int = DEFAULT_CONNECTIONS
     limits: RequestLimits = RequestLimits()
+    retries: int = 0
+
+    def __post_init__(self):
+        if self.connections < 1 or self.pause_seconds < 0 or self.retries < 0:
+            raise ValueError("connections must be at least 1, and pause and retries at least 0")
 
     def listings(self, runs: DataFrame) -> DataFrame:
-        """One listing per run."""
+        """One listing per run and attempt."""
         limit = {"limit": self.limits.listing}
         return self._ask(runs.select("run_id"), LISTING_QUERY, lambda _: limit, schemas.LISTINGS)
 
     def insights(self, requests: DataFrame) -> DataFrame:
-        """One response per request."""
+        """One response per request and attempt."""
 
         def variables(request: dict) -> dict:
             return {
@@ -141,6 +156,15 @@ class LiveService:
         except (OSError, http.client.HTTPException):
             return Answer(None, None)
 
+    def _attempts(self, query: str, variables: Mapping[str, Any]) -> Iterator[Answer]:
+        for attempt in range(self.retries + 1):
+            if attempt:
+                time.sleep(self.pause_seconds * self.connections * 2**attempt)
+            answer = self._send(query, variables)
+            yield answer
+            if not answer.is_transient:
+                return
+
     def _ask(
         self,
         requests: DataFrame,
@@ -155,9 +179,9 @@ class LiveService:
             turns_to_wait = chain([TaskContext.get().partitionId()], repeat(self.connections))
             for request, turns in zip(queue, turns_to_wait, strict=False):
                 time.sleep(self.pause_seconds * turns)
-                answer = self._send(query, variables(request))
-                receipt = {id_column: secrets.randbits(63), "fetched_at": datetime.now(UTC)}
-                row = request | answer._asdict() | receipt
-                yield pa.RecordBatch.from_pylist([row], arrow_schema)
+                for answer in self._attempts(query, variables(request)):
+                    receipt = {id_column: secrets.randbits(63), "fetched_at": datetime.now(UTC)}
+                    row = request | answer._asdict() | receipt
+                    yield pa.RecordBatch.from_pylist([row], arrow_schema)
 
         return requests.repartition(self.connections).mapInArrow(converse, schema)

@@ -15,11 +15,13 @@ from adledger.streaming.launch import job_writer
 VERSIONS_TABLE = "latest_versions"
 LIVE_SUMMARY_TABLE = "live_campaign_summary"
 
+_VERSION_COLUMNS = ("ad_id", *SUMMARY_KEYS, *TOTALS.values(), *VERSION_ORDER)
+
 
 def apply_loaded_rows(rows: DataFrame, dataset: Dataset) -> None:
     """Fold archive rows into `latest_versions`, then recompute the summary of their parts."""
     versions = dataset.table(VERSIONS_TABLE, dataset.layout)
-    arrived = rows.where(has_key()).select("ad_id", *SUMMARY_KEYS, *TOTALS.values(), *VERSION_ORDER)
+    arrived = rows.where(has_key()).select(*_VERSION_COLUMNS)
 
     def latest(stored: DataFrame) -> DataFrame:
         return last_per_key(stored.unionByName(arrived), KEY, VERSION_ORDER)
@@ -32,5 +34,6 @@ def start_campaign_summary(
     archive: DataFrame, dataset: Dataset, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `live_campaign_summary` at each key's latest version, whatever the order of arrival."""
-    writer = job_writer(archive, dataset, "campaign_summary", interval)
+    # Spark cannot prune the scan from inside a micro-batch, so the columns are chosen before it.
+    writer = job_writer(archive.select(*_VERSION_COLUMNS), dataset, "campaign_summary", interval)
     return writer.foreachBatch(lambda rows, _: apply_loaded_rows(rows, dataset)).start()

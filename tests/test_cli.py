@@ -6,7 +6,19 @@ import pytest
 
 from adledger.cli import main
 from adledger.sources.service import HttpTransport
-from tests.builders import bag, event, fact, fake_transport, record, response, write_folder
+from tests.builders import (
+    at,
+    bag,
+    costs,
+    day,
+    event,
+    fact,
+    fake_transport,
+    listing,
+    record,
+    response,
+    write_folder,
+)
 
 
 @pytest.fixture
@@ -43,6 +55,46 @@ def test_a_run_in_error_sets_the_exit_status(run, tmp_path, monkeypatch):
     assert json.loads(printed)["status"] == "error"
 
 
+def test_a_sync_that_breaks_still_prints_its_result(spark, run, tmp_path):
+    write_folder(spark, tmp_path / "data", sync_requests=[{"run_id": 1, "requested_at": at(1)}])
+    (tmp_path / "data" / "insight_responses.parquet").unlink()
+    result = json.loads(run("sync", "--data", tmp_path / "data", "--run-id", 1, status=1))
+    assert result["status"] == "error" and "PATH_NOT_FOUND" in result["message"]
+
+
+def test_runs_can_be_staged_previewed_and_caught_up_with(spark, run, tmp_path, dataset):
+    folder = write_folder(
+        spark,
+        tmp_path / "data",
+        sync_requests=[{"run_id": n, "requested_at": at(n)} for n in (1, 2)],
+        advertiser_listings=[listing(n, "v1", run_id=n) for n in (1, 2)],
+        insight_responses=[response(n, record(cost=0), record(cost=n), run_id=n) for n in (1, 2)],
+    )
+    data = ("--data", folder.root)
+    assert json.loads(run("catch-up", *data)) == {"runs": 2}
+    report = json.loads(run("stage", *data, "--run-id", 1, "--staging", "older"))
+    assert (report["rows"], report["totals"]["total_cost_cents"]) == (2, 1)
+
+    run("preview", "--staging", "older", "--output", tmp_path / "preview")
+    preview = spark.read.parquet(str(tmp_path / "preview"))
+    assert bag(preview, "action", "cost_change_cents") == {("update", -1): 1}
+    assert costs(dataset.history) == {("a1", day(1), 2): 1}
+    with pytest.raises(SystemExit, match="no such run"):
+        run("stage", *data, "--run-id", 3)
+
+
+def test_any_files_can_be_loaded_into_a_table(run, tmp_path, dataset):
+    (tmp_path / "costs.csv").write_text("ad_id,date,cost\na1,2024-01-01,5\n")
+    source = (tmp_path / "costs.csv", "costs", "--read-format", "csv")
+    options = ("--read-option", "header=true", "--schema", "ad_id STRING, date DATE, cost DOUBLE")
+    for mode in ("create", "append"):
+        printed = run("load", *source, *options, "--mode", mode, "--format", "orc")
+        assert json.loads(printed) == {"rows": 1}
+    table = dataset.table("costs")
+    assert costs(table) == {("a1", day(1), 5): 2}
+    assert (table.layout().split_by, table.layout().format) == ("date", "orc")
+
+
 def test_the_other_jobs_run(spark, run, tmp_path, dataset):
     folder = write_folder(
         spark,

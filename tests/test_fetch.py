@@ -59,6 +59,50 @@ def test_failures_are_landed_and_cost_no_other_batch_its_answer(landing):
     assert landed == {("refused", "s1"): 429, ("timeout", "u1"): None, ("v1",): 200}
 
 
+def test_transient_failures_are_retried_and_every_attempt_is_landed(landing):
+    healthy = fake_transport("flaky", "forbidden", "refused")
+    outages = [Answer(None, None), Answer(503, "later")]
+
+    def transport(query, variables):
+        asked = variables.get("advertisers")
+        if asked == ["flaky"] and outages:
+            return outages.pop()
+        return Answer(403, "no") if asked == ["forbidden"] else healthy(query, variables)
+
+    live = LiveService(transport, pause_seconds=0.05, connections=1, retries=3)
+    fetch_runs(live, [replace(REQUEST, use_bulk=False)], landing)
+    landed = dicts(landing.responses().orderBy("fetched_at"))
+
+    def attempts(advertiser, column="http_status"):
+        return [row[column] for row in landed if row["advertiser_ids"] == [advertiser]]
+
+    assert attempts("flaky") == [503, None, 200]
+    assert attempts("forbidden") == [403]
+    assert attempts("refused") == [429] * 4
+    waits = [(b - a).total_seconds() for a, b in pairwise(attempts("refused", "fetched_at"))]
+    assert all(wait >= least for wait, least in zip(waits, [0.1, 0.2, 0.4], strict=True))
+
+
+def test_a_gap_sync_asks_only_for_the_days_that_no_answer_covers(landing, warehouse, dataset):
+    def asked(run_id, days_back, *advertisers):
+        request = replace(REQUEST, run_id=run_id, days_back=days_back)
+        live = LiveService(fake_transport(*advertisers), 0, connections=1)
+        assert sync(request, landing, warehouse, live, gaps_only=True).status == "success"
+        landed = (row for row in dicts(landing.responses()) if row["run_id"] == run_id)
+        return sorted((row["advertiser_ids"], row["date_from"], row["date_to"]) for row in landed)
+
+    assert asked(1, 3, "v1") == [(["v1"], day(7), day(10))]
+    assert asked(2, 5, "v1", "v2", "idle") == [
+        (["idle", "v2"], day(5), day(10)),
+        (["v1"], day(5), day(6)),
+    ]
+    assert asked(3, 5, "v1", "v2", "idle") == []
+    days_of_ads = {"ad of v1": (5, 6, 7, 10), "ad of v2": (5, 10)}
+    assert costs(dataset.history) == {
+        (ad, day(n), 5): 1 for ad, days in days_of_ads.items() for n in days
+    }
+
+
 def test_no_advertisers_means_no_request(landing):
     fetch_runs(LiveService(fake_transport(), 0), [REQUEST], landing)
     assert landing.listings().count() == 1 and landing.responses().isEmpty()
