@@ -7,7 +7,7 @@ from adledger.functions.numbers import or_zero
 from adledger.operators.listings import listed_advertisers
 from adledger.operators.requests import RequestLimits, batch_requests
 from adledger.operators.responses import classify, is_answered
-from adledger.operators.runs import with_defaults
+from adledger.operators.runs import with_run
 
 
 def _range_steps(ranges: DataFrame, name: str) -> DataFrame:
@@ -23,7 +23,7 @@ def find_gaps(requests: DataFrame, listings: DataFrame, responses: DataFrame) ->
     Ranges are swept by their end points and never expanded into days. An advertiser's window
     holds at most one row per calendar day, however many requests named it.
     """
-    wanted = listed_advertisers(listings).join(with_defaults(requests), "run_id")
+    wanted = with_run(listed_advertisers(listings), requests)
     covered = (
         classify(responses)
         .where(is_answered())

@@ -18,7 +18,7 @@ from adledger.operators.records import (
     unnest_records,
 )
 from adledger.operators.responses import OK, classify, decode_responses, status_counts
-from adledger.operators.runs import RUN_ORDER, flag_listed, in_window, with_defaults
+from adledger.operators.runs import RUN_ORDER, flag_listed, in_window, with_run
 
 
 def run_counts(requests: DataFrame, listings: DataFrame, responses: DataFrame) -> DataFrame:
@@ -64,10 +64,9 @@ def response_totals(responses: DataFrame) -> DataFrame:
 
 def scope_audit(requests: DataFrame, listings: DataFrame, responses: DataFrame) -> DataFrame:
     """Per run and advertiser: the sound records that the listing and the window keep and drop."""
-    windows = with_defaults(requests).select("run_id", "date_from", "date_to")
     counted = (
         sound_records(responses, ["date", "cost", "advertiser_id"])
-        .join(windows, "run_id")
+        .transform(with_run, requests)
         .groupBy("run_id", "advertiser_id")
         .agg(
             F.count("*").alias("records"),
@@ -97,7 +96,7 @@ def run_changes(requests: DataFrame, listings: DataFrame, responses: DataFrame)
     target = ["project_id", "dataset_id"]
     staged = (
         sound_records(responses, [*schemas.DATA_COLUMNS, "advertiser_id"])
-        .join(with_defaults(requests), "run_id")
+        .transform(with_run, requests)
         .transform(flag_listed, listed_advertisers(listings))
         .where(F.col("listed") & in_window())
         .select(*target, *RUN_ORDER, *FETCH_ORDER, *schemas.DATA_COLUMNS)

@@ -52,9 +52,9 @@ def days_with_neighbours(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table with one row per key, null being a key like any other.
 
-    Adaptive execution splits a hot key only if both sides of a join come straight from a
-    shuffle, which an aggregate on the join keys does not. Null-safe keys are hashed differently,
-    so here the table is always shuffled anew, or broadcast if its measured size allows.
+    Adaptive execution does not split a hot key if an aggregate before or after the join shares
+    its shuffle. Null-safe keys are hashed differently, so this join always has a shuffle of its
+    own, or none if the table's size allows a broadcast.
     """
     renamed = {key: f"{key}_looked_up" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

@@ -23,6 +23,11 @@ def with_defaults(requests: DataFrame) -> DataFrame:
     return filled.withColumns({"date_from": first, "date_to": last})
 
 
+def with_run(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rows of requested runs, each with the columns that `with_defaults` gives its run."""
+    return look_up(rows, with_defaults(requests), ["run_id"], "inner")
+
+
 def in_window() -> Column:
     """Whether a record's `date` lies between its run's `date_from` and `date_to`."""
     return F.col("date").between(F.col("date_from"), F.col("date_to"))

@@ -56,7 +56,7 @@ def _list_advertisers(
     """Land the listings of these runs, and return the runs and their listings."""
     runs = with_defaults(request_rows(landing.spark, requests))
     landing.land("advertiser_listings", service.listings(runs))
-    listings = landing.listings().where(F.col("run_id").isin([run.run_id for run in requests]))
+    listings = landing.read_runs("advertiser_listings", [run.run_id for run in requests])
     limit = service.limits.listing
     if not scan_advertisers(listings).where(F.col("position") >= limit - 1).isEmpty():
         log.warning("a listing is full at %d advertisers; raise the limit to see them all", limit)

@@ -95,8 +95,14 @@ class RunResult:
         )
 
 
+def _check_number(requests: Sequence[SyncRequest]) -> None:
+    if len(requests) > MAX_REQUESTS:
+        raise ValueError(f"more than {MAX_REQUESTS} sync requests; serve them in portions")
+
+
 def request_rows(spark: SparkSession, requests: Sequence[SyncRequest]) -> DataFrame:
-    """Requests in the shape of `schemas.REQUESTS`."""
+    """Up to `MAX_REQUESTS` requests in the shape of `schemas.REQUESTS`."""
+    _check_number(requests)
     return local_rows(spark, [*map(asdict, requests)], schemas.REQUESTS)
 
 
@@ -117,8 +123,7 @@ def _to_requests(rows: DataFrame) -> list[SyncRequest]:
 def read_requests(requests: DataFrame) -> list[SyncRequest]:
     """The rows of a requests table in run order, with defaults filled in."""
     found = _to_requests(requests.orderBy(*RUN_ORDER).limit(MAX_REQUESTS + 1))
-    if len(found) > MAX_REQUESTS:
-        raise ValueError(f"more than {MAX_REQUESTS} sync requests; serve them in portions")
+    _check_number(found)
     return found
 
 

@@ -101,11 +101,13 @@ class Triage:
 def triage(requests: Sequence[SyncRequest], landing: DataFolder) -> Iterator[Triage]:
     """Parse what these runs landed. The outcome can be read until the block ends."""
     spark = landing.spark
-    of_these_runs = F.col("run_id").isin([request.run_id for request in requests])
-    runs = with_defaults(request_rows(spark, requests)).select(*RUN_ORDER, "date_from", "date_to")
-    responses = landing.responses().where(of_these_runs)
+    run_ids = [request.run_id for request in requests]
+    windows = with_defaults(request_rows(spark, requests))
+    # Four numbers for each of at most `MAX_REQUESTS` runs.
+    runs = F.broadcast(windows.select(*RUN_ORDER, "date_from", "date_to"))
+    responses = landing.read_runs("insight_responses", run_ids)
     with temporary_folder(spark, "triage") as folder:
-        listings = tally_listings(landing.listings().where(of_these_runs))
+        listings = tally_listings(landing.read_runs("advertiser_listings", run_ids))
         listings = stash(listings, folder / "listings")
         records = (
             unnest_records(responses, [*DATA_COLUMNS, "advertiser_id"])

@@ -88,9 +88,9 @@ def _classified(landing: DataFolder) -> DataFrame:
 def _rehearse_fetch(data: DataFolder, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Fetch from the recording; return the advertisers asked for and the classified answers."""
     landing = DataFolder(data.spark, work_folder(data.spark, "landing"))
-    listings = data.listings().join(runs, "run_id", "left_semi")
-    asked = stash(listed_advertisers(listings), landing.root / "asked")
-    fetch_insights(RecordedService(data), runs, asked, landing)
+    service = RecordedService(data)
+    asked = stash(listed_advertisers(service.listings(runs)), landing.root / "asked")
+    fetch_insights(service, runs, asked, landing)
     return asked, _classified(landing)
 
 

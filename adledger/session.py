@@ -8,6 +8,9 @@ DEFAULTS = {
     # Joins rely on adaptive execution to split hot keys and to broadcast by measured size.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Copies of one row shrink a lot in a shuffle, so a hot key looks far smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Spark's default, INT96, has no statistics, so filters on a timestamp could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Bodies reach megabytes, and the default batch of 4,096 rows is held in memory at once.

@@ -1,10 +1,12 @@
 """A folder of input tables: what syncs have landed, and extracts of the tables they feed."""
 
 import math
+from collections.abc import Collection
 from os import PathLike
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,6 +28,9 @@ INPUT_SCHEMAS = {
 _BYTES_PER_TASK = 64 * 2**10
 _AMPLE_BYTES_PER_CORE = 8 * 2**20
 
+# A run's rows lie side by side in a few of the splits, so there the table must be far larger.
+_AMPLE_BYTES_PER_CORE_FOR_RUNS = 256 * 2**20
+
 # A reader holds up to a whole row group of bodies in memory, at many times its stored size.
 _BODY_FILE_OPTIONS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
 
@@ -50,24 +55,29 @@ class DataFolder:
         """The table of this name, under its declared schema."""
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(str(self.location(name)))
 
-    def has_few_splits(self, name: str) -> bool:
+    def has_few_splits(self, name: str, ample_per_core: int = _AMPLE_BYTES_PER_CORE) -> bool:
         """Whether a table is too small for its scan to keep every core busy."""
-        ample = self.spark.sparkContext.defaultParallelism * _AMPLE_BYTES_PER_CORE
-        return self.location(name).size(up_to=ample) < ample
+        cores = self.spark.sparkContext.defaultParallelism
+        return self.location(name).size() < cores * ample_per_core
 
-    def read_spread(self, name: str) -> DataFrame:
-        """Like `read`, for a table that is about to be parsed or copied.
+    def read_spread(self, name: str, ample_per_core: int = _AMPLE_BYTES_PER_CORE) -> DataFrame:
+        """Like `read`, for a table whose text is about to be parsed.
 
-        Text shrinks up to twentyfold on disk, so a table too small to give every core a split
-        can still hold much work. Only then are its rows dealt out over the cores first.
+        Such text shrinks up to twentyfold on disk, so a table too small to give every core a
+        split can still hold much work. Only then are its rows dealt out over the cores first.
         """
         rows = self.read(name)
-        if not self.has_few_splits(name):
+        if not self.has_few_splits(name, ample_per_core):
             return rows
         worthwhile = math.ceil(self.location(name).size() / _BYTES_PER_TASK)
         tasks = min(worthwhile, self.spark.sparkContext.defaultParallelism)
         return rows.repartition(tasks, rows.columns[0]) if tasks > 1 else rows
 
+    def read_runs(self, name: str, run_ids: Collection[int]) -> DataFrame:
+        """`read_spread` of what some runs landed. The scan skips the rows of other runs."""
+        rows = self.read_spread(name, _AMPLE_BYTES_PER_CORE_FOR_RUNS)
+        return rows.where(F.col("run_id").isin(list(run_ids)))
+
     def read_stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The table of this name as a stream of the files that appear in its folder."""
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
@@ -98,9 +108,9 @@ class DataFolder:
         """Typed ad-day facts."""
         return self.read("ad_history")
 
-    def staging(self, spread: bool = False) -> DataFrame:
-        """One batch of facts with metrics as received; `spread` it if all are about to be typed."""
-        return self.read_spread("ad_staging") if spread else self.read("ad_staging")
+    def staging(self) -> DataFrame:
+        """One batch of facts with metrics as received."""
+        return self.read("ad_staging")
 
     def archive(self) -> DataFrame:
         """Earlier batches of facts, kept whole."""

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
+from datetime import date, timedelta
 from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -12,6 +13,7 @@ from pyspark.sql import types as T
 
 from adledger.functions.dates import month_start
 from adledger.sources.files import Location
+from adledger.sources.inputs import local_rows
 
 # The hidden partition column, and its value in a table that is not split.
 PART = "stored_part"
@@ -40,6 +42,11 @@ _LOSSLESS_OPTIONS = {
 _SKIP_NO_FILE = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
 
+def part_folder(folder: Location, part: str) -> Location:
+    """Where Spark keeps one part of the rows that are written to a folder."""
+    return folder / f"{PART}={part}"
+
+
 class Written(NamedTuple):
     """What one write produced: a number of rows, and the labels of the parts they fell into."""
 
@@ -76,6 +83,11 @@ class Layout:
         label = month_start(value) if self.grain == "month" else value
         return F.coalesce(label.cast("string"), F.lit("none"))
 
+    def parts_between(self, first: date, last: date) -> set[str]:
+        """The labels that `part` gives to the days of a range, both ends included."""
+        days = (first + timedelta(offset) for offset in range((last - first).days + 1))
+        return {str(day.replace(day=1) if self.grain == "month" else day) for day in days}
+
     def regroup(self, labelled: DataFrame) -> DataFrame:
         """Gather rows by part, so that not every task writes a small file to every part.
 
@@ -123,14 +135,21 @@ class Definition:
         schema = T.StructType.fromJson(stored["schema"])
         return cls(schema, Layout(**stored["layout"]), stored["created_ms"])
 
-    def read(self, folder: Location) -> DataFrame:
-        """The rows in a folder, with their part label."""
+    def read(self, folder: Location, parts: Collection[str] | None = None) -> DataFrame:
+        """A folder's rows, with their part label. Given `parts`, no others are even listed."""
         options = self.layout.file_options() | _SKIP_NO_FILE
         reader = folder.spark.read.format(self.layout.format).options(**options)
         if self.layout.split_by is None:
-            return reader.schema(self.schema).load(str(folder)).withColumn(PART, self.layout.part())
+            rows = reader.schema(self.schema).load(str(folder)).withColumn(PART, self.layout.part())
+            return rows if parts is None or ONLY_PART in parts else rows.limit(0)
         labelled = T.StructType([*self.schema, T.StructField(PART, T.StringType())])
-        return reader.schema(labelled).load(str(folder))
+        if parts is None:
+            return reader.schema(labelled).load(str(folder))
+        wanted = (part_folder(folder, part) for part in sorted(parts))
+        paths = [str(path) for path in wanted if path.exists()]
+        if not paths:
+            return local_rows(folder.spark, [], labelled)
+        return reader.schema(labelled).option("basePath", str(folder)).load(paths)
 
     def write(
         self, rows: DataFrame, folder: Location, mode: WriteMode, regroup: bool = True

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adledger.operators.keyed import look_up
 from adledger.operators.requests import RequestLimits
 from adledger.sources.inputs import DataFolder
 
@@ -18,7 +19,7 @@ class RecordedService:
 
     def listings(self, runs: DataFrame) -> DataFrame:
         """The recorded listings of these runs."""
-        return self.recording.listings().join(runs, "run_id", "left_semi")
+        return look_up(self.recording.listings(), runs, ["run_id"], "left_semi")
 
     def insights(self, requests: DataFrame) -> DataFrame:
         """Once each, the responses of a request's run that name any of its advertisers."""

@@ -34,6 +34,7 @@ from adledger.sources.layout import (
     Layout,
     WriteMode,
     Written,
+    part_folder,
 )
 from adledger.sources.leases import exclusive
 
@@ -64,9 +65,9 @@ class Rewrite(NamedTuple):
     replaced: list[str] | None
     filled: list[str]
 
-    def rows(self) -> DataFrame:
-        """The new rows, with their part label."""
-        return self.definition.read(self.folder / "rows")
+    def rows(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The new rows, or those of some parts, with their part label."""
+        return self.definition.read(self.folder / "rows", parts)
 
 
 class Table:
@@ -104,18 +105,14 @@ class Table:
         return sorted(label for [label] in rows.select(layout.part()).distinct().collect())
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some parts; the files of other parts are not opened."""
-        rows = self._labelled_rows()
-        return (rows if parts is None else rows.where(F.col(PART).isin(*parts))).drop(PART)
+        """All rows, or those of some parts, at a cost that does not depend on the other parts."""
+        return self._labelled_rows(parts).drop(PART)
 
     def read_days(self, first: date, last: date) -> DataFrame:
         """The rows whose `date` lies in a range, reading only the parts that can hold them."""
-        rows = self._labelled_rows().where(F.col("date").between(first, last))
         layout = self.definition().layout
-        if layout.split_by == "date":
-            bounds = layout.part(F.lit(first)), layout.part(F.lit(last))
-            rows = rows.where(F.col(PART).between(*bounds))
-        return rows.drop(PART)
+        parts = layout.parts_between(first, last) if layout.split_by == "date" else None
+        return self.read(parts).where(F.col("date").between(first, last))
 
     def statistics(self) -> DataFrame:
         """One row: `table_id`, `created`, `modified`, `num_rows` and `num_bytes`."""
@@ -203,7 +200,7 @@ class Table:
             return
         definition.write(rows, self.data, "overwrite_parts", regroup=False)
         for emptied in set(rewrite.replaced) - set(rewrite.filled):
-            definition.write(rows.limit(0), self.data / f"{PART}={emptied}", "overwrite", False)
+            definition.write(rows.limit(0), part_folder(self.data, emptied), "overwrite", False)
 
     @contextmanager
     def _writing(self) -> Iterator[Definition | None]:
@@ -268,14 +265,15 @@ class Table:
             raise MissingTableError(self.table_id)
         return Definition.from_dict(json.loads(self._definition_file.read_text()))
 
-    def _labelled_rows(self) -> DataFrame:
+    def _labelled_rows(self, parts: Collection[str] | None) -> DataFrame:
         unfinished = self._unfinished_rewrite()
         if not unfinished:
-            return self._stored_definition().read(self.data)
+            return self._stored_definition().read(self.data, parts)
+        pending = unfinished.rows(parts)
         if unfinished.replaced is None or unfinished.definition.layout.split_by is None:
-            return unfinished.rows()
-        stored = unfinished.definition.read(self.data)
-        return stored.where(~F.col(PART).isin(unfinished.replaced)).unionByName(unfinished.rows())
+            return pending
+        stored = unfinished.definition.read(self.data, parts)
+        return stored.where(~F.col(PART).isin(unfinished.replaced)).unionByName(pending)
 
     def _check_columns(self, rows: DataFrame, definition: Definition) -> None:
         declared = {field.simpleString() for field in definition.schema}

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from adledger.operators.keyed import last_per_key, look_up
 from adledger.operators.merge import upsert
+from adledger.operators.runs import with_run
 from adledger.queries import analytics, estimates, ingest, reports, tables
+from adledger.schemas import REQUESTS
+from tests.builders import at, frame
 
 
 def plan_of(rows) -> str:
@@ -111,6 +114,13 @@ def test_a_look_up_splits_a_hot_key_even_against_an_aggregate(hot_rows):
     assert "skew=true" in executed_plan(look_up(hot_rows, sizes, ["ad_id"]))
 
 
+def test_a_hot_run_is_split_although_an_aggregate_by_run_follows(spark, hot_rows):
+    records = hot_rows.selectExpr("if(ad_id = 'hot', 0, pmod(clicks, 200)) AS run_id", "clicks")
+    requests = frame(spark, [{"run_id": n, "requested_at": at(1)} for n in range(200)], REQUESTS)
+    per_run = with_run(records, requests).groupBy("run_id").agg(F.max("clicks"))
+    assert "skew=true" in executed_plan(per_run)
+
+
 def test_a_hot_key_is_reduced_before_the_shuffle(hot_rows):
     plan = plan_of(last_per_key(hot_rows, ["ad_id"], ["clicks"]))
     assert plan.index("Exchange") < plan.index("partial_max") and "Window" not in plan

@@ -146,6 +146,24 @@ def test_reading_days_opens_no_other_part(dataset, rows):
     assert bag(dataset.history.read_days(day(2), day(31)), "date") == {(day(2),): 1}
 
 
+@pytest.mark.parametrize("layout", [WHOLE, BY_MONTH, BY_DAY])
+def test_reading_days_gives_the_same_rows_in_every_layout(dataset, rows, layout):
+    table = dataset.table("t", layout)
+    table.create(rows)
+    for first, last, expected in [(2, 40, [2, 40]), (-70, 1, [1]), (99, 200, []), (2, 1, [])]:
+        found = table.read_days(day(first), day(last))
+        assert found.schema == rows.schema
+        assert bag(found, "date") == {(day(n),): 1 for n in expected}
+
+
+def test_a_rewrite_does_not_even_list_other_parts(dataset, rows):
+    table = dataset.history
+    table.create(rows)
+    # Spark refuses to list a table that holds such a stray folder.
+    rows.write.parquet(str(table.data / "stored_part=2030-01-01" / "stray=1"))
+    assert table.rewrite(["2024-01-01"], doubled).rows == 2
+
+
 def test_a_rewrite_never_passes_over_a_broken_file(dataset, rows, configure):
     configure({"spark.sql.files.ignoreCorruptFiles": "true"})
     parts = dataset.history.create(rows).parts
