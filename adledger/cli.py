@@ -54,7 +54,9 @@ def _dataset(spark: SparkSession, args: Namespace) -> Dataset:
 
 
 def _service(args: Namespace) -> LiveService:
-    limits = RequestLimits(args.batch_size, args.days_per_request, args.listing_limit)
+    limits = RequestLimits(
+        args.batch_size, args.days_per_request, args.listing_limit, args.page_size
+    )
     transport = HttpTransport.from_environment()
     return LiveService(transport, args.pause, args.connections, limits, args.retries)
 
@@ -263,6 +265,7 @@ def _parser() -> ArgumentParser:
     option("--connections", type=int, default=DEFAULT_CONNECTIONS, help="tasks that send requests")
     option("--listing-limit", type=int, default=RequestLimits.listing, help="advertisers to list")
     option("--batch-size", type=int, default=RequestLimits.advertisers, help="per bulk request")
+    option("--page-size", type=int, help="follow cursors to the last page, this many records each")
     option("--days-per-request", type=int, help="split the window into requests this long")
 
     command("serve", _serve, data, store)

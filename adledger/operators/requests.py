@@ -19,12 +19,14 @@ class RequestLimits:
     """The most that one request asks for. An answer is one row, so it must fit into a task.
 
     `advertisers` applies to bulk runs, `days` splits a run's window unless it is None, and
-    `listing` is the number of advertisers that a listing is asked for.
+    `listing` is the number of advertisers that a listing is asked for. With `page`, records are
+    asked for that many at a time, and both records and listings are followed to their last page.
     """
 
     advertisers: int = 100
     days: int | None = None
     listing: int = LISTING_LIMIT
+    page: int | None = None
 
     def __post_init__(self):
         if any(limit is not None and limit < 1 for limit in astuple(self)):

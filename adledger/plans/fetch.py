@@ -57,12 +57,16 @@ def _list_advertisers(
     runs = with_defaults(request_rows(landing.spark, requests))
     landing.land("advertiser_listings", service.listings(runs))
     listings = landing.read_runs("advertiser_listings", [run.run_id for run in requests])
-    limit = service.limits.listing
-    if not scan_advertisers(listings).where(F.col("position") >= limit - 1).isEmpty():
-        log.warning("a listing is full at %d advertisers; raise the limit to see them all", limit)
+    if service.limits.page is None:
+        _warn_if_full(listings, service.limits.listing)
     return runs, listings
 
 
+def _warn_if_full(listings: DataFrame, limit: int) -> None:
+    if not scan_advertisers(listings).where(F.col("position") >= limit - 1).isEmpty():
+        log.warning("a listing is full at %d advertisers; fetch in pages to see them all", limit)
+
+
 def _landed_for(request: SyncRequest, landing: DataFolder) -> DataFrame:
     """The responses of any run that were asked about days of this run's window."""
     if not landing.location("insight_responses").exists():

@@ -24,15 +24,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from adledger import schemas
 from adledger.operators.requests import RequestLimits
+from adledger.sources.graphql import INSIGHTS, LISTING, Operation
 
 ENDPOINT_VARIABLE = "ADLEDGER_ENDPOINT"
 API_KEY_VARIABLE = "ADLEDGER_API_KEY"
 
 DEFAULT_CONNECTIONS = 8
 
-# Arguments of nested fields in a request. Only a campaign's first goal is asked for.
-_FIELD_ARGUMENTS = {"goalsConnection": "(first: 1)"}
-
 
 class Service(Protocol):
     """Whatever answers a sync's requests. Both methods are lazy; land their result once."""
@@ -52,6 +50,11 @@ class Answer(NamedTuple):
     http_status: int | None
     body: str | None
 
+    @property
+    def succeeded(self) -> bool:
+        """Whether an answer came, with a status below 400."""
+        return self.http_status is not None and self.http_status < 400
+
     @property
     def is_transient(self) -> bool:
         """Whether asking again may help: no answer, a rate limit, or a fault of the server."""
@@ -59,29 +62,6 @@ class Answer(NamedTuple):
         return status is None or status == HTTPStatus.TOO_MANY_REQUESTS or status >= 500
 
 
-def selection(kind: T.DataType) -> str:
-    """The GraphQL selection that returns a declared schema, so that the two cannot drift apart."""
-    if isinstance(kind, T.ArrayType):
-        return selection(kind.elementType)
-    if not isinstance(kind, T.StructType):
-        return ""
-    members = (f.name + _FIELD_ARGUMENTS.get(f.name, "") + selection(f.dataType) for f in kind)
-    return " { " + " ".join(members) + " }"
-
-
-# The service's operations, arguments and type names.
-LISTING_QUERY = (
-    "query Advertisers($limit: Int!) { advertisers(first: $limit) "
-    f"{{ edges {{ node{selection(schemas.ADVERTISER)} }} }} }}"
-)
-INSIGHTS_QUERY = (
-    "query AdDays($advertisers: [ID!]!, $first: ISO8601Date!, $last: ISO8601Date!) { "
-    "campaignGroupInsight(attributes: [AD, DATE], date: {from: $first, to: $last}, "
-    "filterBy: {advertiserIds: $advertisers}) { ... on CampaignGroupInsightOutcome "
-    f"{{ records {{ edges {{ node{selection(schemas.INSIGHT)} }} }} }} }} }}"
-)
-
-
 @dataclass(frozen=True)
 class HttpTransport:
     """Posts one GraphQL request with a bearer token."""
@@ -121,6 +101,9 @@ class LiveService:
 
     After a transient failure a request is repeated up to `retries` times, each time after twice
     as long a pause. Every attempt becomes a row, so the audits still see the failures.
+
+    With `limits.page` set, answers are followed page by page and each page becomes a row. Only
+    the last one names the advertisers, so an answer that breaks off leaves their days as gaps.
     """
 
     transport: Callable[[str, Mapping[str, Any]], Answer]
@@ -134,21 +117,23 @@ class LiveService:
             raise ValueError("connections must be at least 1, and pause and retries at least 0")
 
     def listings(self, runs: DataFrame) -> DataFrame:
-        """One listing per run and attempt."""
+        """One listing per run, page and attempt."""
         limit = {"limit": self.limits.listing}
-        return self._ask(runs.select("run_id"), LISTING_QUERY, lambda _: limit, schemas.LISTINGS)
+        return self._ask(runs.select("run_id"), LISTING, lambda _: limit, schemas.LISTINGS)
 
     def insights(self, requests: DataFrame) -> DataFrame:
-        """One response per request and attempt."""
+        """One response per request, page and attempt."""
+        limit = {} if self.limits.page is None else {"limit": self.limits.page}
 
         def variables(request: dict) -> dict:
             return {
                 "advertisers": request["advertiser_ids"],
                 "first": request["date_from"].isoformat(),
                 "last": request["date_to"].isoformat(),
+                **limit,
             }
 
-        return self._ask(requests, INSIGHTS_QUERY, variables, schemas.RESPONSES)
+        return self._ask(requests, INSIGHTS, variables, schemas.RESPONSES)
 
     def _send(self, query: str, variables: Mapping[str, Any]) -> Answer:
         try:
@@ -165,10 +150,25 @@ class LiveService:
             if not answer.is_transient:
                 return
 
+    def _pages(self, operation: Operation, variables: dict) -> Iterator[tuple[Answer, bool]]:
+        """Every answer to one request, each with whether it says that another page follows."""
+        if self.limits.page is None:
+            yield from ((answer, False) for answer in self._attempts(operation.whole, variables))
+            return
+        cursors = [None]
+        while True:
+            for answer in self._attempts(operation.paged, variables | {"after": cursors[-1]}):
+                page = operation.page_info(answer.body)
+                yield answer, page.has_next
+            if not (answer.succeeded and page.has_next) or page.end_cursor in cursors:
+                return
+            cursors.append(page.end_cursor)
+            time.sleep(self.pause_seconds * self.connections)
+
     def _ask(
         self,
         requests: DataFrame,
-        query: str,
+        operation: Operation,
         variables: Callable[[dict], dict],
         schema: T.StructType,
     ) -> DataFrame:
@@ -179,9 +179,10 @@ class LiveService:
             turns_to_wait = chain([TaskContext.get().partitionId()], repeat(self.connections))
             for request, turns in zip(queue, turns_to_wait, strict=False):
                 time.sleep(self.pause_seconds * turns)
-                for answer in self._attempts(query, variables(request)):
+                for answer, has_next in self._pages(operation, variables(request)):
                     receipt = {id_column: secrets.randbits(63), "fetched_at": datetime.now(UTC)}
-                    row = request | answer._asdict() | receipt
+                    asked = (request | {"advertiser_ids": []}) if has_next else request
+                    row = asked | answer._asdict() | receipt
                     yield pa.RecordBatch.from_pylist([row], arrow_schema)
 
         return requests.repartition(self.connections).mapInArrow(converse, schema)

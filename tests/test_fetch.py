@@ -11,12 +11,13 @@ from itertools import pairwise
 import pytest
 
 from adledger.operators import requests
+from adledger.operators.gaps import find_gaps
 from adledger.operators.requests import RequestLimits
 from adledger.operators.runs import with_defaults
 from adledger.plans.fetch import fetch_runs
 from adledger.plans.requests import SyncRequest, read_requests, request_rows
 from adledger.plans.sync import sync
-from adledger.sources import service
+from adledger.sources import graphql, service
 from adledger.sources.inputs import DataFolder
 from adledger.sources.recorded import RecordedService
 from adledger.sources.service import Answer, HttpTransport, LiveService
@@ -28,6 +29,7 @@ from tests.builders import (
     dicts,
     fake_transport,
     listing,
+    record,
     response,
     write_folder,
 )
@@ -103,6 +105,45 @@ def test_a_gap_sync_asks_only_for_the_days_that_no_answer_covers(landing, wareho
     }
 
 
+def paging_transport(*advertisers):
+    """A service that answers in pages, and has five ads for each advertiser.
+
+    The second page of the advertiser `cut` is refused, and `stuck` gets one cursor for ever.
+    """
+
+    def transport(_query, variables):
+        asked, start = variables.get("advertisers"), int(variables["after"] or 0)
+        if asked == ["cut"] and start:
+            return Answer(502, "Bad gateway")
+        if asked is None:
+            edges = [{"node": {"id": advertiser}} for advertiser in advertisers]
+        else:
+            edges = [record(f"{a}/{n}", variables["last"], a) for a in asked for n in range(5)]
+        end = start + variables["limit"]
+        cursor = "2" if asked == ["stuck"] else str(end)
+        info = {"hasNextPage": end < len(edges), "endCursor": cursor}
+        page = {"edges": edges[start:end], "pageInfo": info}
+        data = {"campaignGroupInsight": {"records": page}} if asked else {"advertisers": page}
+        return Answer(200, json.dumps({"data": data}))
+
+    return transport
+
+
+def test_paging_reaches_every_record_and_a_broken_off_answer_stays_a_gap(
+    landing, warehouse, dataset, caplog
+):
+    limits = RequestLimits(advertisers=1, listing=2, page=2)
+    live = LiveService(paging_transport("v1", "cut", "stuck", "v2", "v3"), 0, 2, limits)
+    assert sync(REQUEST, landing, warehouse, live).status == "partial"
+
+    fetched = {"v1": 5, "v2": 5, "v3": 5, "cut": 2, "stuck": 4}
+    ads = {(f"{advertiser}/{n}",): 1 for advertiser, count in fetched.items() for n in range(count)}
+    assert bag(dataset.history.read(), "ad_id") == ads
+    gaps = find_gaps(landing.requests(), landing.listings(), landing.responses())
+    assert bag(gaps, "advertiser_id", "gap_days") == {("cut", 4): 1, ("stuck", 4): 1}
+    assert "is full" not in caplog.text
+
+
 def test_no_advertisers_means_no_request(landing):
     fetch_runs(LiveService(fake_transport(), 0), [REQUEST], landing)
     assert landing.listings().count() == 1 and landing.responses().isEmpty()
@@ -162,9 +203,13 @@ def test_a_recorded_answer_lands_once_however_the_requests_are_cut(spark, tmp_pa
 
 
 def test_the_request_selects_what_the_schema_declares():
-    assert service.INSIGHTS_QUERY.count("{") == service.INSIGHTS_QUERY.count("}")
-    assert "goalsConnection(first: 1) { edges { node { goalType } } }" in service.INSIGHTS_QUERY
-    assert service.LISTING_QUERY.endswith("(first: $limit) { edges { node { id name } } } }")
+    for query in (graphql.INSIGHTS.whole, graphql.INSIGHTS.paged):
+        assert query.count("{") == query.count("}")
+        assert "goalsConnection(first: 1) { edges { node { goalType } } }" in query
+    assert graphql.LISTING.whole.endswith("(first: $limit) { edges { node { id name } } } }")
+    for operation in (graphql.LISTING, graphql.INSIGHTS):
+        assert "(first: $limit, after: $after) { edges" in operation.paged
+        assert "pageInfo" in operation.paged and "pageInfo" not in operation.whole
 
 
 def test_the_http_transport_posts_json_and_returns_refusals_as_answers(monkeypatch):
