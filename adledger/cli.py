@@ -15,7 +15,7 @@ from adledger.operators import reports
 from adledger.operators.requests import RequestLimits
 from adledger.plans.backfill import backfill
 from adledger.plans.event_load import load_events
-from adledger.plans.maintenance import refresh_summary, repair_history
+from adledger.plans.maintenance import SUMMARY_TABLE, refresh_stale, repair_history
 from adledger.plans.merge import merge_staging, preview_staging
 from adledger.plans.requests import RunResult, SyncRequest, latest_request, read_requests
 from adledger.plans.stage import stage_run
@@ -146,8 +146,8 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     with dataset.exclusive():
         staged = dataset.table(args.staging).read()
         report = merge_staging(staged, dataset, args.target, args.strict)
-        if args.summary:
-            refresh_summary(dataset.table(args.target), dataset, report.parts, args.summary)
+    if args.summary:
+        refresh_stale(dataset.table(args.target), dataset, args.summary)
     _print_json(asdict(report))
 
 
@@ -178,6 +178,12 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
     _print_json({"removed_rows": repair_history(_dataset(spark, args))})
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Bring a stored campaign summary up to date where its history has changed."""
+    dataset = _dataset(spark, args)
+    _print_json({"parts": refresh_stale(dataset.table(args.table), dataset, args.summary)})
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export the accepted responses as JSON Lines."""
     export = _dataset(spark, args).table(args.table, JSON_LINES)
@@ -299,6 +305,10 @@ def _parser() -> ArgumentParser:
     command("repair", _repair, store)
     command("export", _export, data, store).add_argument("--table", default="accepted_responses")
 
+    option = command("refresh", _refresh, store).add_argument
+    option("--table", default=HISTORY_TABLE, help="the history")
+    option("--summary", default=SUMMARY_TABLE, help="the table that holds its summary")
+
     option = command("stream", _stream, data, store).add_argument
     option("job", choices=_STREAMS)
     option("--interval", help="keep running at this pace, such as '10 minutes'")
@@ -314,8 +324,9 @@ def _parser() -> ArgumentParser:
     option("statement")
     option("--parameter", **assignments, help="the value of :NAME")
 
-    option = command("query", _query, data, result).add_argument
-    option("name", choices=ready_made_queries(), metavar="NAME")
+    names = command("query", _query).add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, query in ready_made_queries().items():
+        names.add_parser(name, parents=[data, result], help=query.__doc__.partition("\n")[0])
     return parser
 
 

@@ -23,10 +23,14 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
+def epoch_hour(instant: Column | str) -> Column:
+    """The whole hours from the start of 1970 to a timestamp."""
+    return F.floor(F.unix_seconds(instant) / _SECONDS_PER_HOUR)
+
+
 def utc_hour(instant: Column | str) -> Column:
     """The start of a timestamp's UTC clock hour."""
-    hours = F.floor(F.unix_seconds(instant) / _SECONDS_PER_HOUR)
-    return F.timestamp_seconds(hours * _SECONDS_PER_HOUR)
+    return F.timestamp_seconds(epoch_hour(instant) * _SECONDS_PER_HOUR)
 
 
 def month_start(day: Column | str) -> Column:

@@ -10,6 +10,7 @@ from adledger.functions.numbers import or_zero, to_amount
 from adledger.operators.documents import keep_paths
 from adledger.operators.keyed import last_per_key, look_up
 from adledger.operators.listings import listed_advertisers
+from adledger.operators.metrics import judge_values
 from adledger.operators.records import (
     FETCH_ORDER,
     is_sound,
@@ -193,6 +194,22 @@ def metric_types(responses: DataFrame) -> DataFrame:
     )
 
 
+def unparsable_values(responses: DataFrame) -> DataFrame:
+    """Per run, metric and `shape`: the records, sound or not, whose value a sync turns into null.
+
+    A shape is the text with `9` for each run of digits, so `1,204` and `87,330` share `9,9`.
+    """
+    texts = decode_responses(responses, keep_paths(schemas.INSIGHT, ["metrics"])).select(
+        "run_id", F.inline("edges.node.metrics")
+    )
+    return (
+        judge_values(texts, by=["run_id"])
+        .where(F.col("fate") == "rejected")
+        .groupBy("run_id", "metric", F.regexp_replace("text", "[0-9]+", "9").alias("shape"))
+        .agg(F.sum("count").alias("records"), F.min("text").alias("example"))
+    )
+
+
 def goal_check(responses: DataFrame) -> DataFrame:
     """Per campaign, from its last record: its advertiser, and whether its two goals agree."""
     shown = ["campaign_id", "advertiser_id", "advertiser_name", "goalType", "first_goal_type"]

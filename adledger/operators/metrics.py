@@ -1,5 +1,7 @@
 """Typing of metrics that were stored as received, and a check of what typing would lose."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,12 +29,12 @@ def type_metrics(facts: DataFrame) -> DataFrame:
     return facts.withColumns({name: typed_metric(name) for name in text_metrics(facts)})
 
 
-def conversion_report(facts: DataFrame) -> DataFrame:
-    """One row per metric: how many of its values are null, numeric, rejected or rounded.
+def judge_values(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per `by`, `metric` and `text`: its `count`, and its `fate` when it is typed.
 
-    The same few texts recur all over a batch, so each is counted first and judged only once.
+    The fate is `null`, `rejected`, `rounded` or `exact`. The same few texts recur all over a
+    batch, so each is counted first and judged only once.
     """
-    texts = facts.select(*(F.col(name).cast("string") for name in METRICS))
     text, is_counter = F.col("text"), F.col("metric").isin(*COUNTERS)
     number = F.when(is_counter, to_counter("text")).otherwise(to_amount("text"))
     fate = (
@@ -41,12 +43,17 @@ def conversion_report(facts: DataFrame) -> DataFrame:
         .when(is_counter & has_fraction("text"), "rounded")
         .otherwise("exact")
     )
-    tallies = (
-        texts.unpivot([], list(METRICS), "metric", "text")
-        .groupBy("metric", "text")
+    return (
+        facts.select(*by, *(F.col(name).cast("string") for name in METRICS))
+        .unpivot(list(by), list(METRICS), "metric", "text")
+        .groupBy(*by, "metric", "text")
         .count()
         .withColumn("fate", fate)
     )
+
+
+def conversion_report(facts: DataFrame) -> DataFrame:
+    """One row per metric: how many of its values are null, numeric, rejected or rounded."""
     every_metric = facts.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(METRICS))).alias("metric")
     )
@@ -55,14 +62,15 @@ def conversion_report(facts: DataFrame) -> DataFrame:
         return or_zero(F.sum(F.when(F.col("fate").isin(*fates), F.col("count"))))
 
     return (
-        tallies.unionByName(every_metric, allowMissingColumns=True)
+        judge_values(facts)
+        .unionByName(every_metric, allowMissingColumns=True)
         .groupBy("metric")
         .agg(
             values("null").alias("null_values"),
             values("exact", "rounded").alias("numeric_values"),
             values("rejected").alias("rejected_values"),
             values("rounded").alias("rounded_values"),
-            F.min(F.when(F.col("fate") == "rejected", text)).alias("least_rejected"),
+            F.min(F.when(F.col("fate") == "rejected", F.col("text"))).alias("least_rejected"),
             (values("rejected") == 0).alias("passes"),
         )
     )

@@ -97,6 +97,25 @@ def refresh_summary(
         summary.overwrite_parts(campaign_summary(facts.read(parts)))
 
 
+def refresh_stale(facts: Table, dataset: Dataset, summary_name: str = SUMMARY_TABLE) -> list[str]:
+    """Refresh the summary's parts that are older than those of the facts, and return them.
+
+    File times decide, so it does not matter which job changed the facts, or where it stopped.
+    """
+    summary = dataset.table(summary_name, facts.layout())
+    with dataset.exclusive():
+        facts.recover()
+        summary.recover()
+        changed_at = facts.written_at()
+        is_alike = summary.exists() and summary.layout() == facts.layout()
+        summed_at = summary.written_at() if is_alike else {}
+        stale = {part for part, at in changed_at.items() if at >= summed_at.get(part, at)}
+        emptied = summed_at.keys() - changed_at.keys()
+        refresh_summary(facts, dataset, stale, summary_name)
+        summary.rewrite(emptied, lambda rows: rows.limit(0))
+    return sorted(stale | emptied)
+
+
 def merge_and_refresh(staged: DataFrame, dataset: Dataset, strict: bool = False) -> MergeReport:
     """Merge a staged batch into the history, then refresh the summary of the parts it touched."""
     with dataset.exclusive():

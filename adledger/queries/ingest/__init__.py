@@ -95,6 +95,11 @@ def metric_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_audit.metric_types(DataFolder(spark, data_dir).responses())
 
 
+def unparsable_metric_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, the kinds of metric values that are no numbers, which a sync stores as null."""
+    return ingest_audit.unparsable_values(DataFolder(spark, data_dir).responses())
+
+
 def campaign_goal_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's latest advertiser, and whether its goal type is also its first goal."""
     return ingest_audit.goal_check(DataFolder(spark, data_dir).responses())

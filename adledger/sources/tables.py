@@ -117,10 +117,10 @@ class Table:
     def statistics(self) -> DataFrame:
         """One row: `table_id`, `created`, `modified`, `num_rows` and `num_bytes`."""
         created = F.timestamp_millis(F.lit(self.definition().created_ms))
-        files = self.spark.read.format("binaryFile").load(str(self.data))
         row_count = self.read().agg(F.count("*").alias("num_rows"))
         return (
-            files.select("length", "modificationTime")
+            self._files()
+            .select("length", "modificationTime")
             .unionByName(row_count, allowMissingColumns=True)
             .select(
                 F.lit(self.table_id).alias("table_id"),
@@ -131,6 +131,12 @@ class Table:
             )
         )
 
+    def written_at(self) -> dict[str, int]:
+        """When each part that has files was last written, in epoch milliseconds."""
+        label = F.regexp_extract("path", f"/{PART}=([^/]+)/[^/]+$", 1)
+        by_part = self._files().groupBy(label if self.layout().split_by else F.lit(ONLY_PART))
+        return dict(by_part.agg(F.unix_millis(F.max("modificationTime"))).collect())
+
     def create(self, rows: DataFrame, regroup: bool = True) -> Written:
         """Create the table from rows; an existing table is refused. See `Layout.regroup`."""
         with self._writing() as definition:
@@ -265,6 +271,9 @@ class Table:
             raise MissingTableError(self.table_id)
         return Definition.from_dict(json.loads(self._definition_file.read_text()))
 
+    def _files(self) -> DataFrame:
+        return self.spark.read.format("binaryFile").load(str(self.data))
+
     def _labelled_rows(self, parts: Collection[str] | None) -> DataFrame:
         unfinished = self._unfinished_rewrite()
         if not unfinished:

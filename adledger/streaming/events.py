@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adledger.functions.dates import DEFAULT_DAYS_BACK, utc_day
+from adledger.functions.dates import DEFAULT_DAYS_BACK, epoch_hour, utc_day
 from adledger.operators.events import additive_metrics, with_day
 from adledger.operators.keyed import has_key
 from adledger.plans.parallel import together
@@ -18,7 +18,7 @@ from adledger.streaming.totals import add_to_totals
 LEDGER_TABLE = "counted_events"
 AD_DAYS_TABLE = "event_ad_days"
 
-_LEDGER_COLUMNS = ("event_id", *KEY, "event_type", "cost", "received_on", "arrival")
+_LEDGER_COLUMNS = ("event_id", *KEY, "event_type", "cost", "received_on", "received_hour")
 
 
 def apply_events(
@@ -53,23 +53,21 @@ def apply_events(
 def _enter(events: DataFrame, batch_id: int, ledger: Table) -> DataFrame:
     """Enter unseen events in the ledger, and return all that it has under this batch.
 
-    An event's copies share their `received_at`, so only that span of the ledger is searched,
-    however far back the events themselves reach.
+    An event's copies share their `received_at`, so only the batch's own hours of the ledger are
+    searched, however far back the events themselves reach.
     """
-    events = events.withColumn("arrival", F.unix_micros("received_at"))
-    parts, first, last = events.select(
-        F.collect_set(ledger.layout().part()), F.min("arrival"), F.max("arrival")
+    events = events.withColumn("received_hour", epoch_hour("received_at"))
+    parts, hours = events.select(
+        F.collect_set(ledger.layout().part()), F.collect_set("received_hour")
     ).first()
-
-    def same_span() -> DataFrame:
-        return ledger.read(parts).where(F.col("arrival").between(first, last))
+    in_same_hours = F.col("received_hour").isin(hours)
 
     unseen = events.select(*_LEDGER_COLUMNS).distinct()
     if ledger.exists():
-        unseen = unseen.join(same_span(), "event_id", "left_anti")
+        unseen = unseen.join(ledger.read(parts).where(in_same_hours), "event_id", "left_anti")
     entries = unseen.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     ledger.append(entries, regroup=len(parts) > FEW_PARTS)
-    return same_span().where(F.col("batch_id") == batch_id)
+    return ledger.read(parts).where(F.col("batch_id") == batch_id)
 
 
 def start_ad_day_rollup(

@@ -14,7 +14,7 @@ from adledger.plans.backfill import backfill, completed_batches
 from adledger.plans.drills import PlannedStop, StoppingTable
 from adledger.plans.event_load import load_events
 from adledger.plans.merge import MergeReport, UnparsableMetricsError, merge_staging
-from adledger.sources.layout import BY_DAY, BY_MONTH
+from adledger.sources.layout import BY_DAY, BY_MONTH, WHOLE
 from adledger.sources.tables import Table
 from adledger.sources.warehouse import Warehouse
 from tests.builders import at, bag, costs, data_files, day, event, fact, frame
@@ -215,6 +215,23 @@ def test_a_refresh_replaces_only_the_summary_parts_that_the_merge_touched(spark,
     assert january and data_files(summary, "2024-01") == january
 
 
+@pytest.mark.parametrize(
+    ("layout", "changed"),
+    [(BY_MONTH, ["2024-02-01", "none"]), (BY_DAY, ["2024-02-09", "none"]), (WHOLE, ["all"])],
+)
+def test_a_refresh_finds_what_any_job_changed_or_emptied(spark, tmp_path, layout, changed):
+    dataset = Warehouse(spark, tmp_path, layout=layout).dataset()
+    history = dataset.history
+    rows = [fact(cost=1), fact(on=None, cost=1), *[fact(on=day(40), cost=2)] * 2]
+    every_part = history.create(frame(spark, rows)).parts
+    assert maintenance.refresh_stale(history, dataset) == every_part
+
+    maintenance.repair_history(dataset)
+    assert [maintenance.refresh_stale(history, dataset) for _ in range(2)] == [changed, []]
+    summary = dataset.table(maintenance.SUMMARY_TABLE).read()
+    assert bag(summary, "date", "total_cost_cents") == {(day(1), 1): 1, (day(40), 2): 1}
+
+
 def test_an_event_load_sets_aside_what_it_cannot_place_and_can_be_repeated(spark, dataset):
     numbered = enumerate(["a1", "a1", "bare", "deleted", None])
     events = frame(spark, [event(n, ad_id=ad, cost=2) for n, ad in numbered], schemas.EVENTS)

@@ -3,7 +3,7 @@
 import pytest
 
 from adledger import schemas
-from adledger.operators import events, reports, trends
+from adledger.operators import events, quality, reports, restatements, trends
 from tests.builders import at, bag, day, event, fact, frame
 
 
@@ -101,3 +101,22 @@ def test_an_anomaly_needs_a_baseline_and_must_exceed_the_factor(spark):
         ("c1", day(16), 91.0, 15, 30.0, "spike"),
         ("c1", day(18), 9.0, 17, 30.0, "drop"),
     }
+
+
+def test_a_load_is_short_only_of_keys_on_its_own_days(spark):
+    batches = {5: [("a1", 1), ("a1", 2), ("a2", 2)], 6: [("a1", 2), ("a1", 3)], 7: [("a2", 2)]}
+    rows = [
+        fact(ad, day(on), cost=10, _loaded_at=at(loaded), archive_id=10 * loaded + place)
+        for loaded, keys in batches.items()
+        for place, (ad, on) in enumerate(keys)
+    ]
+    assert set(bag(restatements.short_loads(frame(spark, rows, schemas.ARCHIVE)))) == {
+        (at(6), at(5), 2, 1, 10.0, 0.5),
+        (at(7), at(6), 1, 1, 10.0, 1.0),
+    }
+
+
+def test_freshness_tells_early_rows_from_those_that_were_passed_over(spark):
+    loaded_on = {"early": 14, "settled": 15, "latest": 20}
+    rows = [fact(ad, day(1), cost=n, _loaded_at=at(n)) for ad, n in loaded_on.items()]
+    assert bag(quality.freshness(frame(spark, rows))) == {(day(1), at(20), 19, 3, 1, 14, 2, 29): 1}
