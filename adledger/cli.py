@@ -23,7 +23,8 @@ from adledger.plans.sync import SyncFailedError, catch_up, load_reports, serve,
 from adledger.queries import ready_made_queries
 from adledger.schemas import DEFAULT_DATASET
 from adledger.session import build_session
-from adledger.sources.export import JSON_LINES, export_accepted
+from adledger.sources.body_files import read_body_files
+from adledger.sources.export import JSON_LINES, export_accepted, read_export
 from adledger.sources.inputs import DataFolder
 from adledger.sources.layout import BY_DAY, BY_MONTH, WHOLE
 from adledger.sources.service import DEFAULT_CONNECTIONS, HttpTransport, LiveService
@@ -35,6 +36,9 @@ log = logging.getLogger(__name__)
 _LAYOUTS = {"month": BY_MONTH, "day": BY_DAY}
 _REQUEST_OPTIONS = ("days_back", "use_bulk", "dataset_id", "project_id")
 
+# Campaign names can fill a screen, so printed reports show this many characters of each.
+_NAME_WIDTH = 48
+
 # Each streaming job, and the input table that it follows.
 _STREAMS = {
     "history": (responses.start_history_sync, "insight_responses"),
@@ -106,8 +110,10 @@ def _sync(spark: SparkSession, args: Namespace) -> int:
         log.exception("run %d failed", request.run_id)
         result = failure.result
     if result.merged:
-        for report in load_reports(warehouse.dataset(request.dataset_id, request.project_id)):
-            report.show(truncate=False)
+        load = load_reports(warehouse.dataset(request.dataset_id, request.project_id))
+        load.statistics.show(truncate=False)
+        load.coverage.show()
+        load.top_campaign_days.show(truncate=_NAME_WIDTH)
     return _announce([result])
 
 
@@ -191,6 +197,18 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     _print_json({"folder": str(export.data), "lines": lines})
 
 
+def _land_export(spark: SparkSession, args: Namespace) -> None:
+    """Land an export's responses in a data folder, to replay them without the service."""
+    export = _dataset(spark, args).table(args.table)
+    DataFolder(spark, args.data).land("insight_responses", read_export(export))
+
+
+def _land_files(spark: SparkSession, args: Namespace) -> None:
+    """Land JSON bodies that something else has fetched as the responses of a run."""
+    bodies = read_body_files(spark, args.path, args.run_id, one_per_line=not args.whole_files)
+    DataFolder(spark, args.data).land("insight_responses", bodies)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over the files that land."""
     start, source = _STREAMS[args.job]
@@ -203,7 +221,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     table = _dataset(spark, args).table(args.table)
     facts = table.read_days(*args.days) if args.days else table.read()
     for report in (reports.load_totals, reports.coverage, reports.top_campaign_days):
-        report(facts).show(truncate=False)
+        report(facts).show(truncate=_NAME_WIDTH)
 
 
 def _tables(spark: SparkSession, args: Namespace) -> None:
@@ -303,7 +321,13 @@ def _parser() -> ArgumentParser:
 
     command("load-events", _load_events, data, store)
     command("repair", _repair, store)
-    command("export", _export, data, store).add_argument("--table", default="accepted_responses")
+    for name, run in (("export", _export), ("land-export", _land_export)):
+        command(name, run, data, store).add_argument("--table", default="accepted_responses")
+
+    option = command("land-files", _land_files, data).add_argument
+    option("path", help="files with one JSON body per line")
+    option("--run-id", type=int, required=True)
+    option("--whole-files", action="store_true", help="each file is one body")
 
     option = command("refresh", _refresh, store).add_argument
     option("--table", default=HISTORY_TABLE, help="the history")

@@ -195,6 +195,6 @@ def _describe(counts: RunCounts) -> str:
     if not counts.usable_listings:
         return "No usable advertiser listing; nothing was synced."
     return (
-        f"Records merged: {counts.staged_records}; quarantined: {counts.unsound_records}. "
+        f"Records synced: {counts.staged_records}; quarantined: {counts.unsound_records}. "
         f"Bad responses: {counts.bad_responses}; unusable listings: {counts.unusable_listings}."
     )

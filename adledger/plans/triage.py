@@ -115,4 +115,6 @@ def triage(requests: Sequence[SyncRequest], landing: DataFolder) -> Iterator[Tri
             .transform(flag_listed, listings)
             .withColumn("in_scope", is_sound() & F.col("listed") & in_window())
         )
-        yield Triage(listings, stash(records, folder / "records", partition_by=["run_id"]))
+        # Partitioning costs a sort, which only pays if runs are read one by one.
+        by_run = ["run_id"] if len(run_ids) > 1 else []
+        yield Triage(listings, stash(records, folder / "records", by_run))

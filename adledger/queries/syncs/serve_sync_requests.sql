@@ -23,7 +23,7 @@ SELECT run_id, project_id, dataset_id, days_back, use_bulk, date_from, date_to,
        coalesce(sum(new_keys) OVER so_far, 0)::BIGINT AS history_keys,
        CASE WHEN usable = 0 THEN 'No usable advertiser listing; nothing was synced.'
             ELSE format(
-                'Records merged: {}; quarantined: {}. Bad responses: {}; unusable listings: {}.',
+                'Records synced: {}; quarantined: {}. Bad responses: {}; unusable listings: {}.',
                 records_synced, coalesce(unsound, 0), bad, all_listings - usable
             ) END AS message
 FROM counted

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from adledger import schemas
 from adledger.sources.files import Location
+from adledger.sources.leases import exclusive
 
 INPUT_SCHEMAS = {
     "sync_requests": schemas.REQUESTS,
@@ -87,10 +88,15 @@ class DataFolder:
         return reader.parquet(str(self.location("{" + name + "}")))
 
     def land(self, name: str, rows: DataFrame) -> None:
-        """Add rows to the table of this name."""
+        """Add rows to the table of this name.
+
+        Jobs take turns, because Spark's appends to one folder remove each other's unfinished files.
+        """
         columns = INPUT_SCHEMAS[name].fieldNames()
         options = _BODY_FILE_OPTIONS if "body" in columns else {}
-        rows.select(*columns).write.options(**options).parquet(str(self.location(name)), "append")
+        with exclusive(self.root / f"{name}.writers"):
+            writer = rows.select(*columns).write.options(**options)
+            writer.parquet(str(self.location(name)), mode="append")
 
     def requests(self) -> DataFrame:
         """One row per sync run."""

@@ -14,6 +14,7 @@ from tests.builders import (
     event,
     fact,
     fake_transport,
+    insights_body,
     listing,
     record,
     response,
@@ -95,6 +96,17 @@ def test_any_files_can_be_loaded_into_a_table(run, tmp_path, dataset):
     assert (table.layout().split_by, table.layout().format) == ("date", "orc")
 
 
+def test_plain_files_and_exports_can_be_replayed(spark, run, tmp_path, dataset):
+    (tmp_path / "bodies.jsonl").write_text(f"{insights_body(record(cost=3))}\nno JSON\n")
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    main(["land-files", str(tmp_path / "bodies.jsonl"), "--run-id", "7", "--data", first], spark)
+    assert json.loads(run("export", "--data", first))["lines"] == 1
+    run("land-export", "--data", second)
+    run("stream", "history", "--data", second)
+    assert costs(dataset.history) == {("a1", day(1), 3): 1}
+    assert json.loads(run("refresh")) == {"parts": ["2024-01-01"]}
+
+
 def test_the_other_jobs_run(spark, run, tmp_path, dataset):
     folder = write_folder(
         spark,

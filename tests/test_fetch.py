@@ -15,6 +15,7 @@ from adledger.operators.gaps import find_gaps
 from adledger.operators.requests import RequestLimits
 from adledger.operators.runs import with_defaults
 from adledger.plans.fetch import fetch_runs
+from adledger.plans.parallel import together
 from adledger.plans.requests import SyncRequest, read_requests, request_rows
 from adledger.plans.sync import sync
 from adledger.sources import graphql, service
@@ -144,6 +145,16 @@ def test_paging_reaches_every_record_and_a_broken_off_answer_stays_a_gap(
     assert "is full" not in caplog.text
 
 
+def test_runs_that_land_in_one_folder_at_once_lose_no_answer(spark, landing):
+    def fetch(run_id, pause_seconds):
+        live = LiveService(fake_transport("v1", "v2", "v3"), pause_seconds, connections=1)
+        fetch_runs(live, [replace(REQUEST, run_id=run_id, use_bulk=False)], landing)
+
+    together(spark, lambda: fetch(1, 0.3), lambda: fetch(2, 1.5))
+    assert bag(landing.responses(), "run_id") == {(1,): 3, (2,): 3}
+    assert bag(landing.requests(), "run_id") == {(1,): 1, (2,): 1}
+
+
 def test_no_advertisers_means_no_request(landing):
     fetch_runs(LiveService(fake_transport(), 0), [REQUEST], landing)
     assert landing.listings().count() == 1 and landing.responses().isEmpty()
