@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 import uuid
 from functools import cached_property
 from os import PathLike
@@ -9,6 +10,14 @@ from os import PathLike
 from pyspark.sql import SparkSession
 
 
+def own_attempt() -> dict[str, int]:
+    """Writer options that give a job its own folder for unfinished files.
+
+    By default all jobs share `_temporary/0`, and an append would commit what a killed one left.
+    """
+    return {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop file system."""
 

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from adledger import schemas
-from adledger.sources.files import Location
+from adledger.sources.files import Location, own_attempt
 from adledger.sources.leases import exclusive
 
 INPUT_SCHEMAS = {
@@ -95,7 +95,7 @@ class DataFolder:
         columns = INPUT_SCHEMAS[name].fieldNames()
         options = _BODY_FILE_OPTIONS if "body" in columns else {}
         with exclusive(self.root / f"{name}.writers"):
-            writer = rows.select(*columns).write.options(**options)
+            writer = rows.select(*columns).write.options(**options, **own_attempt())
             writer.parquet(str(self.location(name)), mode="append")
 
     def requests(self) -> DataFrame:

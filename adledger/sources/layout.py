@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adledger.functions.dates import month_start
-from adledger.sources.files import Location
+from adledger.sources.files import Location, own_attempt
 from adledger.sources.inputs import local_rows
 
 # The hidden partition column, and its value in a table that is not split.
@@ -168,7 +168,7 @@ class Definition:
         (
             rows.observe(observation, *figures)
             .write.format(self.layout.format)
-            .options(**self.layout.file_options())
+            .options(**self.layout.file_options(), **(own_attempt() if mode == "append" else {}))
             .option("partitionOverwriteMode", "dynamic" if mode == "overwrite_parts" else "static")
             .mode("append" if mode == "append" else "overwrite")
             .partitionBy([PART] if split_by else [])

@@ -14,6 +14,7 @@ from adledger.plans.drills import PlannedStop, StoppingTable
 from adledger.plans.parallel import together
 from adledger.sources import leases, scratch
 from adledger.sources.files import Location
+from adledger.sources.inputs import DataFolder
 from adledger.sources.layout import BY_DAY, BY_MONTH, WHOLE, Layout
 from adledger.sources.tables import (
     ForeignFolderError,
@@ -188,6 +189,19 @@ def test_tasks_that_die_half_way_leave_no_extra_rows_or_counts(spark, dataset):
     assert bag(table.read()) == bag(spark.range(1000))
 
 
+def test_an_append_does_not_adopt_what_a_killed_one_left_behind(spark, tmp_path, dataset, rows):
+    table, landing = dataset.table("t"), DataFolder(spark, tmp_path / "landing")
+    table.create(rows)
+    landing.land("ad_history", rows)
+    for folder in (table.data, landing.location("ad_history")):
+        # This is where a finished task's files wait for the end of their job.
+        rows.write.parquet(str(folder / "_temporary/0/task_1_0001_m_000000"))
+
+    table.append(rows)
+    landing.land("ad_history", rows)
+    assert bag(table.read()) == bag(landing.history()) == bag(rows) + bag(rows)
+
+
 def test_odd_names_stay_inside_the_warehouse_and_apart(warehouse, rows):
     names = ["..", "a/b", "a%2Fb", "*", "", "café: [1]"]
     for count, name in enumerate(names):
