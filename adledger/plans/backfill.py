@@ -17,15 +17,19 @@ from adledger.sources.warehouse import Dataset
 
 log = logging.getLogger(__name__)
 
+# Batches steer the job from Python, so an archive with more than this many is refused.
+MAX_BATCHES = 100_000
+
 
 def _journal(dataset: Dataset) -> Location:
-    """One empty file per finished merge, named `<its number>_<its batch>`."""
+    """One empty file per merged batch, named `<a running number>_<the batch>`."""
     return dataset.job_folder("backfill")
 
 
-def _record_complete(dataset: Dataset, batch: int) -> None:
+def _record_complete(dataset: Dataset, batches: list[int]) -> None:
     journal = _journal(dataset)
-    (journal / f"{len(journal.entries()):09}_{batch}").write_text("")
+    for number, batch in enumerate(batches, start=len(journal.entries())):
+        (journal / f"{number:09}_{batch}").write_text("")
 
 
 def completed_batches(dataset: Dataset) -> list[int]:
@@ -57,14 +61,7 @@ def backfill(
         raise ValueError("batches_per_merge must be at least 1")
     history = history or dataset.history
     with dataset.exclusive():
-        # One row per batch, with the labels of its parts.
-        parts_of = dict(
-            archive.select("_loaded_at", "date", has_key().alias("keyed"))
-            .distinct()
-            .groupBy(_batch_id())
-            .agg(F.collect_set(F.when(F.col("keyed"), history.layout().part())))
-            .collect()
-        )
+        parts_of = _parts_by_batch(archive, history)
         missing = parts_of.keys() - completed_batches(dataset)
         if not missing:
             return []
@@ -82,6 +79,20 @@ def _batch_id() -> Column:
     return F.unix_micros("_loaded_at")
 
 
+def _parts_by_batch(archive: DataFrame, history: Table) -> dict[int, list[str]]:
+    """Every batch, with the parts of the history that its rows fall into."""
+    batches = (
+        archive.select("_loaded_at", "date", has_key().alias("keyed"))
+        .distinct()
+        .groupBy(_batch_id())
+        .agg(F.collect_set(F.when(F.col("keyed"), history.layout().part())))
+        .take(MAX_BATCHES + 1)
+    )
+    if len(batches) > MAX_BATCHES:
+        raise ValueError(f"more than {MAX_BATCHES} batches; backfill them in portions")
+    return dict(batches)
+
+
 def _merge(
     archive: DataFrame, batches: list[int], parts: set[str], dataset: Dataset, history: Table
 ) -> None:
@@ -95,6 +106,5 @@ def _merge(
         lambda: merge_batch(history, latest, parts),
         lambda: dataset.quarantine("archive", keyless, _batch_id()),
     )
-    for batch in batches:
-        _record_complete(dataset, batch)
+    _record_complete(dataset, batches)
     log.info("%s: batches %s are complete", history.table_id, batches)

@@ -13,6 +13,7 @@ from adledger.operators.requests import advertiser_outcomes, run_outcomes
 from adledger.operators.responses import classify
 from adledger.operators.runs import with_defaults
 from adledger.plans.fetch import fetch_insights, fetch_runs
+from adledger.plans.parallel import together
 from adledger.plans.requests import latest_request, read_requests, result_rows
 from adledger.plans.stage import stage_run
 from adledger.plans.sync import catch_up, load_reports, serve, sync
@@ -57,7 +58,8 @@ def sync_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     if not dataset.staging.exists():
         return reports.top_campaign_days(local_rows(spark, [], schemas.FACTS))
     report = load_reports(dataset)
-    log.info("tables: %s; staged: %s", report.statistics.collect(), report.coverage.first())
+    statistics, coverage = together(spark, report.statistics.collect, report.coverage.first)
+    log.info("tables: %s; staged: %s", statistics, coverage)
     return report.top_campaign_days
 
 

@@ -11,6 +11,8 @@ DEFAULTS = {
     # Copies of one row shrink a lot in a shuffle, so a hot key looks far smaller than it is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Facts repeat their names, so a file that looks small enough to broadcast may be far from it.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # Spark's default, INT96, has no statistics, so filters on a timestamp could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Bodies reach megabytes, and the default batch of 4,096 rows is held in memory at once.

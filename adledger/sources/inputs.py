@@ -29,8 +29,8 @@ INPUT_SCHEMAS = {
 _BYTES_PER_TASK = 64 * 2**10
 _AMPLE_BYTES_PER_CORE = 8 * 2**20
 
-# A run's rows lie side by side in a few of the splits, so there the table must be far larger.
-_AMPLE_BYTES_PER_CORE_FOR_RUNS = 256 * 2**20
+# One run's rows lie side by side in a few of the splits, so for it the table must be far larger.
+_AMPLE_BYTES_PER_CORE_FOR_A_RUN = 256 * 2**20
 
 # A reader holds up to a whole row group of bodies in memory, at many times its stored size.
 _BODY_FILE_OPTIONS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
@@ -76,7 +76,8 @@ class DataFolder:
 
     def read_runs(self, name: str, run_ids: Collection[int]) -> DataFrame:
         """`read_spread` of what some runs landed. The scan skips the rows of other runs."""
-        rows = self.read_spread(name, _AMPLE_BYTES_PER_CORE_FOR_RUNS)
+        ample = _AMPLE_BYTES_PER_CORE_FOR_A_RUN // max(len(run_ids), 1)
+        rows = self.read_spread(name, max(ample, _AMPLE_BYTES_PER_CORE))
         return rows.where(F.col("run_id").isin(list(run_ids)))
 
     def read_stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:

@@ -155,6 +155,13 @@ def test_merging_several_batches_at_once_gives_the_same_history(
     assert bag(dataset.table("quarantine_archive").read(), "archive_id") == {(6,): 1}
 
 
+def test_an_archive_with_too_many_batches_is_refused_whole(dataset, archive, monkeypatch):
+    monkeypatch.setattr("adledger.plans.backfill.MAX_BATCHES", 2)
+    with pytest.raises(ValueError, match="more than 2 batches"):
+        backfill(archive, dataset)
+    assert not dataset.history.exists()
+
+
 def test_a_batch_that_is_archived_late_does_not_undo_newer_ones(dataset, archive):
     class StopsAtSecondMerge(Table):
         merges = 0
