@@ -1,60 +1,14 @@
 """Families of campaigns that handed ads on to one another.
 
-Families are the connected components of campaigns that share an ad. They are found by
-alternating large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce
-and Beyond", 2014), which needs few passes even for long chains and never adds edges.
+Families are the connected components of campaigns that share an ad.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adledger.operators.components import component_roots
 from adledger.operators.keyed import has_all, look_up
-from adledger.sources.files import Location
-from adledger.sources.scratch import stash, stash_measured, work_folder
-
-
-def _least_parent(edges: DataFrame, of: str) -> DataFrame:
-    """Add `least`, the least parent of the node in column `of`; null if that node has none."""
-    parents = edges.groupBy(F.col("child").alias(of)).agg(F.min("parent").alias("least"))
-    return look_up(edges, parents, [of])
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's children on to its least parent."""
-    return _least_parent(edges, "parent").select(
-        "child",
-        F.coalesce("least", "parent").alias("parent"),
-        F.col("least").isNotNull().alias("moved"),
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Leave each node its least parent, and make its other parents children of that one."""
-    spare = F.col("parent") != F.col("least")
-    return (
-        _least_parent(edges, "child")
-        .groupBy(
-            F.when(spare, F.col("parent")).otherwise(F.col("child")).alias("child"),
-            F.col("least").alias("parent"),
-        )
-        .agg(F.bool_or(F.col("moved") | spare).alias("moved"))
-    )
-
-
-def component_roots(edges: DataFrame, folder: Location) -> DataFrame:
-    """Reduce edges from a `child` to a lesser `parent` until each parent is a component's least.
-
-    Every pass is written to `folder`, which cuts the lineage and outlives any executor.
-    """
-    edges, seen = stash_measured(edges, folder / "links", moved=F.count("*"))
-    for step in count():
-        if not seen["moved"]:
-            return edges.select("child", "parent")
-        edges, seen = stash_measured(
-            _small_star(_large_star(edges)), folder / f"pass-{step}", moved=F.count_if("moved")
-        )
+from adledger.sources.scratch import stash, work_folder
 
 
 def _links(ad_campaigns: DataFrame) -> DataFrame:

@@ -62,14 +62,18 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Write a small UTF-8 file, making its folders as needed."""
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file, making its folders as needed."""
         stream = self._fs.create(self._hadoop_path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        """Write a small UTF-8 file, making its folders as needed."""
+        self.write_bytes(text.encode())
+
     def create_text(self, text: str) -> None:
         """Make a new small file that appears whole or not at all."""
         draft = Location(self.spark, f"{self.path}.draft")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adledger.models import click_rates, forecast, lineage, smoothing
+from adledger.operators.components import component_roots
 from adledger.operators import sketches
 from adledger.sources.files import Location
 from tests.builders import bag, day, dicts, fact, frame
@@ -34,7 +35,7 @@ def test_families_equal_those_of_a_flood_fill(spark):
 def test_a_long_chain_needs_few_passes(spark, tmp_path):
     chain = spark.range(1000).selectExpr("id + 1 AS child", "id AS parent")
     folder = Location(spark, tmp_path)
-    assert bag(lineage.component_roots(chain, folder), "parent") == {(0,): 1000}
+    assert bag(component_roots(chain, folder), "parent") == {(0,): 1000}
     assert len(folder.entries()) <= 13
 
 
