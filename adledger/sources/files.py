@@ -39,6 +39,10 @@ class Location:
     def _fs(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """This path in full, with the scheme of its file system."""
+        return self._fs.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         """Whether something is here. A file system that cannot answer raises."""
         return self._fs.exists(self._hadoop_path)
