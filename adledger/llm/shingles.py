@@ -103,4 +103,5 @@ def jaccard_matrix(shingles: Ragged, left: np.ndarray, right: np.ndarray) -> np.
         rows = owners[ranges(starts[columns], holders[columns])]
         incidence[rows, np.repeat(np.arange(len(columns)), holders[columns])] = 1
         overlaps += (incidence[left] * weights[at : at + len(columns)]) @ incidence[right].T
+    overlaps = np.where(left[:, None] == right, sizes[right], overlaps)
     return overlaps / np.maximum(sizes[left, None] + sizes[right] - overlaps, 1)
