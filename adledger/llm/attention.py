@@ -17,10 +17,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from adledger.llm.arrays import Ragged, ranges
 
 # Windows per matrix operation when scoring, few enough to stay in the processor's cache.
-_WINDOWS_AT_ONCE = 64
+_WINDOWS_AT_ONCE = 160
 
-# Logits are clipped to this, which spares the softmax a search for each row's maximum.
-_GREATEST_LOGIT = 30.0
+# Logits are in bits and clipped to this, which spares the softmax a search for each row's maximum.
+_GREATEST_LOGIT = 40.0
 
 
 @dataclass(frozen=True)
@@ -31,11 +31,11 @@ class Architecture:
     first window sees more than `context - stride` tokens before it.
     """
 
-    width: int = 16
-    context: int = 32
-    stride: int = 24
-    classes: int = 48
-    windows_per_step: int = 64
+    width: int = 12
+    context: int = 16
+    stride: int = 12
+    classes: int = 32
+    windows_per_step: int = 160
     learning_rate: float = 0.1
     seed: int = 0
 
@@ -76,13 +76,14 @@ def windows(texts: Ragged, context: int, stride: int) -> Windows:
 def _exponentials(logits: np.ndarray) -> np.ndarray:
     if logits.max() > _GREATEST_LOGIT or logits.min() < -_GREATEST_LOGIT:
         np.clip(logits, -_GREATEST_LOGIT, _GREATEST_LOGIT, out=logits)
-    return np.exp(logits, out=logits)
+    return np.exp2(logits, out=logits)
 
 
 class _Pass(NamedTuple):
     """What a forward pass computed. `odds` is classes by tokens, and `total` their sums."""
 
     x: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     scale: np.ndarray
@@ -102,6 +103,7 @@ class Network:
         self.weights = 0.1 * random.standard_normal((rows, shape.width), dtype)
         self._squares = np.full(rows, 1e-12, dtype)
         self._causal = np.tri(shape.context, dtype=dtype)
+        self.class_of = np.arange(ids) % shape.classes
 
     def _shared(self) -> tuple[np.ndarray, ...]:
         """Position embeddings, the query-key form, the value projection and the class vectors."""
@@ -115,7 +117,8 @@ class Network:
         x += positions
         flat = x.reshape(-1, self.shape.width)
         queries = (flat @ query_key).reshape(x.shape)
-        attention = _exponentials(queries @ x.transpose(0, 2, 1))
+        keys = np.ascontiguousarray(x.transpose(0, 2, 1))
+        attention = _exponentials(queries @ keys)
         attention *= self._causal
         # Rows are summed by a product, and normalised only after the narrower values are mixed.
         sums = attention.reshape(len(flat), -1) @ np.ones_like(positions)
@@ -125,11 +128,11 @@ class Network:
         hidden = mixed @ value
         hidden += flat
         odds = _exponentials(classes @ hidden.T)
-        return _Pass(x, queries, attention, scale, mixed, hidden, odds, odds.sum(axis=0))
+        return _Pass(x, keys, queries, attention, scale, mixed, hidden, odds, odds.sum(axis=0))
 
     def _spots(self, targets: np.ndarray) -> np.ndarray:
         """Where each token's own class is in the flattened odds."""
-        return (targets % self.shape.classes).ravel() * targets.size + np.arange(targets.size)
+        return self.class_of.take(targets).ravel() * targets.size + np.arange(targets.size)
 
     def class_probabilities(self, batch: Windows) -> np.ndarray:
         """The probability of the class of each counted token, given the tokens before it."""
@@ -142,8 +145,8 @@ class Network:
         return found[batch.counted]
 
     def gradient(self, batch: Windows) -> tuple[np.ndarray, np.ndarray]:
-        """The rows that the counted tokens' cross entropy depends on, and its gradient there."""
-        positions, query_key, value, classes = self._shared()
+        """The rows that the counted tokens' loss in bits depends on, and its gradient there."""
+        _, query_key, value, classes = self._shared()
         done = self._forward(batch.inputs)
         x, counted = done.x, batch.counted.ravel()
         flat = x.reshape(done.hidden.shape)
@@ -152,30 +155,31 @@ class Network:
         d_logits *= counted / done.total
         d_logits.ravel()[self._spots(batch.targets)] -= counted
         d_hidden = d_logits.T @ classes
-        d_mixed = d_hidden @ value.T
+        d_mixed = d_hidden @ value.T.copy()
         d_mixed *= done.scale
-        d_scores = d_mixed.reshape(x.shape) @ x.transpose(0, 2, 1)
-        d_scores -= ((d_mixed * done.mixed) @ np.ones_like(positions).T).reshape(d_scores.shape)
+        d_scores = d_mixed.reshape(x.shape) @ done.keys
+        d_scores -= ((d_mixed * done.mixed) @ np.ones_like(done.keys[0])).reshape(d_scores.shape)
         d_scores *= done.attention
         d_queries = (d_scores @ x).reshape(flat.shape)
         d_x = done.attention.transpose(0, 2, 1) @ d_mixed.reshape(x.shape)
         d_x += d_scores.transpose(0, 2, 1) @ done.queries
         d_flat = d_x.reshape(flat.shape)
         d_flat += d_hidden
-        d_flat += d_queries @ query_key.T
+        d_flat += d_queries @ query_key.T.copy()
 
-        inputs = batch.inputs.astype(np.min_scalar_type(self.ids)).ravel()
-        order = inputs.argsort(kind="stable")
-        inputs = inputs.take(order)
-        firsts = np.append(0, np.flatnonzero(inputs[1:] != inputs[:-1]) + 1)
+        present = np.zeros(self.ids, bool)
+        present[batch.inputs] = True
+        ids, number = np.flatnonzero(present), np.empty(self.ids, np.intp)
+        number[ids] = np.arange(len(ids))
+        numbers = number.take(batch.inputs).ravel()
         parts = [
-            np.add.reduceat(d_flat.take(order, axis=0), firsts),
+            np.array([np.bincount(numbers, column) for column in d_flat.T], flat.dtype).T,
             d_x.sum(axis=0),
             flat.T @ d_queries,
             done.mixed.T @ d_hidden,
             d_logits @ done.hidden,
         ]
-        return np.append(inputs[firsts], np.arange(self.ids, len(self.weights))), np.vstack(parts)
+        return np.append(ids, np.arange(self.ids, len(self.weights))), np.vstack(parts)
 
     def learn(self, texts: Ragged) -> None:
         """Train on every token of some texts once, by Adagrad with one step size per row."""

@@ -12,16 +12,17 @@ from adledger.llm.embedding_dedup import embedding_components
 from adledger.llm.frames import is_finite
 from adledger.llm.jaccard_join import jaccard_classes
 from adledger.llm.language import identify_languages, learn_languages
-from adledger.llm.lm_scoring import count_words, score_texts, train_attention_model
+from adledger.llm.lm_scoring import fit_corpus_models, score_texts
 from adledger.llm.packing import pack_documents
 from adledger.llm.personal_data import CERTAIN_KINDS, find_personal_data
 from adledger.llm.secret_scan import KNOWN_FORMS, find_secrets
 from adledger.llm.segmentation import sample_segmentations
-from adledger.llm.subwords import Vocabulary, vocabulary_path
+from adledger.llm.subwords import RankVocabulary, Vocabulary, vocabulary_path
 from adledger.llm.top_k import top_k_inner_products
 
 # Files in the folder that TOKENIZER_DIR names.
 WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 PACKING_END_ID = 1
@@ -120,8 +121,6 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under models learned from six sevenths of them."""
     docs = read_documents(spark, data_dir)
-    training = docs.where(~_held_out(7))
-    vocabulary = Vocabulary(spark, vocabulary_path(WORD_VOCABULARY))
-    model = train_attention_model(training, vocabulary)
-    scored = score_texts(docs, model, vocabulary, count_words(training))
+    vocabulary = RankVocabulary(spark, vocabulary_path(BYTE_RANKS))
+    scored = score_texts(docs, fit_corpus_models(docs.where(~_held_out(7)), vocabulary))
     return scored.select("doc_id", _held_out(7).alias("held_out"), *scored.columns[1:])

@@ -1,7 +1,8 @@
-"""Subword ids of texts, from a vocabulary file of the `tokenizers` library."""
+"""Subword ids of texts, from the vocabulary files of `tokenizers` and `tiktoken`."""
 
 from __future__ import annotations
 
+import base64
 import os
 from array import array
 from functools import cache
@@ -10,6 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -140,3 +142,42 @@ class Vocabulary:
     def encoder(self) -> SubwordEncoder:
         """This process's encoder, which keeps its words from one task to the next."""
         return _encoder(self._definition.value, self._literal_specials)
+
+
+class WordSpeller:
+    """Spells single words, each after a space, with a byte-level BPE given as `tiktoken` ranks."""
+
+    def __init__(self, definition: str):
+        lines = map(str.split, definition.splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        # A very long word is merged in stretches, since merging takes quadratic time.
+        self._encoding = tiktoken.Encoding(
+            "words", pat_str=" ?[^ ]{1,64}", mergeable_ranks=ranks, special_tokens={}
+        )
+        self.size = max(ranks.values()) + 1
+        self._opens_word = np.zeros(self.size, bool)
+        self._opens_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
+
+    def spell(self, words: pa.Array) -> Ragged:
+        """The ids of words that are not empty and hold no space."""
+        content = to_bytes(words)
+        line = str(np.insert(content.values, content.offsets[:-1], ord(" ")), "utf-8")
+        ids = self._encoding.encode_to_numpy(line, disallowed_special=()).view(np.int32)
+        return Ragged(ids, np.append(np.flatnonzero(self._opens_word.take(ids)), len(ids)))
+
+
+@cache
+def _speller(definition: str) -> WordSpeller:
+    return WordSpeller(definition)
+
+
+class RankVocabulary:
+    """A file of `tiktoken` ranks, sent to the executors so that they need no copy of their own."""
+
+    def __init__(self, spark: SparkSession, path: str | Path):
+        self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="ascii"))
+
+    @property
+    def speller(self) -> WordSpeller:
+        """This process's speller."""
+        return _speller(self._definition.value)
