@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adledger.functions import kpis
-from adledger.functions.dates import month_start, utc_day
+from adledger.functions.dates import month_start
 from adledger.functions.numbers import or_zero
 from adledger.operators.dimensions import current_ads
 from adledger.operators.events import catalog_attributes, roll_up
@@ -74,14 +74,14 @@ def freshness(history: DataFrame, settled_after: int = SETTLED_AFTER_DAYS) -> Da
 
 
 def event_discrepancy(history: DataFrame, events: DataFrame) -> DataFrame:
-    """Per day that both cover: the history's reported delivery next to what the events add up to.
+    """Per day of either: the history's reported delivery next to what the events add up to.
 
+    `missing_side` is `history` or `events` on a day that only the other has.
     `impression_gap` is the share by which the counted impressions exceed the reported ones.
     """
     metrics = list(kpis.TOTALS.values())
-    first, last = (events.select(utc_day(bound("event_ts"))).scalar() for bound in (F.min, F.max))
     reported = (
-        history.where(has_key() & F.col("date").between(first, last))
+        history.where(has_key())
         .groupBy(*KEY)
         .agg(F.struct(*(F.sum(name).alias(name) for name in metrics)).alias("reported"))
     )
@@ -92,6 +92,7 @@ def event_discrepancy(history: DataFrame, events: DataFrame) -> DataFrame:
         for side in ("reported", "counted")
     )
     surplus = F.col("counted_impressions") - F.col("reported_impressions")
+    missing = F.expr("CASE 0 WHEN reported_ads THEN 'history' WHEN counted_ads THEN 'events' END")
     return (
         reported.join(counted, list(KEY), "full")
         .groupBy("date")
@@ -101,8 +102,8 @@ def event_discrepancy(history: DataFrame, events: DataFrame) -> DataFrame:
             F.count_if(F.isnotnull("reported") & F.isnotnull("counted")).alias("ads_in_both"),
             *sums,
         )
-        .where((F.col("reported_ads") > 0) & (F.col("counted_ads") > 0))
         .withColumn("impression_gap", F.try_divide(surplus, "reported_impressions"))
+        .withColumn("missing_side", missing)
     )
 
 

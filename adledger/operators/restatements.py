@@ -95,12 +95,13 @@ def short_loads(archive: DataFrame) -> DataFrame:
     """Per batch: the keys that the batch before had on its days, and how many of them it lacks.
 
     An answer that was cut short raises no error, so a jump in `missing_share` is its only sign.
-    The unpartitioned window holds one row per batch.
+    A batch's days run from its first to that of its load, since the last ones are what a cut
+    takes. The unpartitioned window holds one row per batch.
     """
     batches = (
         archive.where(has_key())
         .groupBy("_loaded_at")
-        .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+        .agg(F.min("date").alias("first_date"))
         .withColumn("previous_loaded_at", F.lag("_loaded_at").over(Window.orderBy("_loaded_at")))
     )
     earlier = metric_versions(archive, ["cost"]).select(
@@ -112,7 +113,7 @@ def short_loads(archive: DataFrame) -> DataFrame:
     is_missing = ~F.equal_null("seen_at", "_loaded_at")
     return (
         look_up(earlier, batches, ["previous_loaded_at"], "inner")
-        .where(F.col("date").between(F.col("first_date"), F.col("last_date")))
+        .where(F.col("date").between(F.col("first_date"), utc_day("_loaded_at")))
         .groupBy("_loaded_at", "previous_loaded_at")
         .agg(
             F.count("*").alias("expected_keys"),

@@ -8,14 +8,15 @@ WITH reported AS (
     FROM event_ad_days GROUP BY date
 )
 SELECT date,
-       len(r.ads) AS reported_ads,
-       len(c.ads) AS counted_ads,
-       len(list_intersect(r.ads, c.ads)) AS ads_in_both,
-       r.impressions::BIGINT AS reported_impressions,
-       c.impressions::BIGINT AS counted_impressions,
-       r.clicks::BIGINT AS reported_clicks,
-       c.clicks::BIGINT AS counted_clicks,
-       r.cost AS reported_cost,
-       c.cost AS counted_cost,
-       (c.impressions - r.impressions) / nullif(r.impressions, 0) AS impression_gap
-FROM reported r JOIN counted c USING (date)
+       coalesce(len(r.ads), 0) AS reported_ads,
+       coalesce(len(c.ads), 0) AS counted_ads,
+       coalesce(len(list_intersect(r.ads, c.ads)), 0) AS ads_in_both,
+       coalesce(r.impressions, 0)::BIGINT AS reported_impressions,
+       coalesce(c.impressions, 0)::BIGINT AS counted_impressions,
+       coalesce(r.clicks, 0)::BIGINT AS reported_clicks,
+       coalesce(c.clicks, 0)::BIGINT AS counted_clicks,
+       coalesce(r.cost, 0) AS reported_cost,
+       coalesce(c.cost, 0) AS counted_cost,
+       (counted_impressions - r.impressions) / nullif(r.impressions, 0) AS impression_gap,
+       CASE WHEN r.ads IS NULL THEN 'history' WHEN c.ads IS NULL THEN 'events' END AS missing_side
+FROM reported r FULL JOIN counted c USING (date)

@@ -1,7 +1,7 @@
 -- uses: versions
 WITH batches AS (
     SELECT _loaded_at, lag(_loaded_at) OVER (ORDER BY _loaded_at) AS previous_loaded_at,
-           min(date) AS first_date, max(date) AS last_date
+           min(date) AS first_date, make_timestamp(epoch_us(_loaded_at))::DATE AS last_date
     FROM versions
     GROUP BY _loaded_at
 )

@@ -34,7 +34,7 @@ def test_the_summary_groups_by_name_and_never_divides_by_zero(facts):
 
 
 @pytest.mark.parametrize("limit", [1, 3, 20, 100, 250])
-def test_skipping_old_days_does_not_change_the_top(spark, limit):
+def test_the_top_goes_by_day_then_cost_then_name_with_undated_rows_last(spark, limit):
     groups_on = {day(4): 2, day(3): 15, day(2): 90, day(1): 90, None: 90}
     rows = [
         fact(on=on, campaign_name=f"n{group:02}", cost=group // 2)
@@ -112,7 +112,25 @@ def test_a_load_is_short_only_of_keys_on_its_own_days(spark):
     ]
     assert set(bag(restatements.short_loads(frame(spark, rows, schemas.ARCHIVE)))) == {
         (at(6), at(5), 2, 1, 10.0, 0.5),
-        (at(7), at(6), 1, 1, 10.0, 1.0),
+        (at(7), at(6), 2, 2, 20.0, 1.0),
+    }
+
+
+def test_a_load_without_its_last_days_is_short_of_them(spark):
+    keys = [(ad, on) for ad in ("a1", "a2", "a3") for on in range(1, 11)]
+    rows = [fact(ad, day(on), cost=2, _loaded_at=at(10), archive_id=1) for ad, on in keys]
+    rows += [fact(ad, day(on), _loaded_at=at(11), archive_id=2) for ad, on in keys if on <= 5]
+    short = restatements.short_loads(frame(spark, rows, schemas.ARCHIVE))
+    assert bag(short) == {(at(11), at(10), 30, 15, 30.0, 0.5): 1}
+
+
+def test_a_day_that_only_the_history_or_only_the_events_have_is_a_discrepancy(spark):
+    history = frame(spark, [fact(on=day(n), impressions=4, clicks=1, cost=9) for n in (1, 2)])
+    happened = frame(spark, [event(n, event_ts=at(n), cost=3) for n in (2, 3)], schemas.EVENTS)
+    assert set(bag(quality.event_discrepancy(history, happened))) == {
+        (day(1), 1, 0, 0, 4, 0, 1, 0, 9.0, 0.0, -1.0, "events"),
+        (day(2), 1, 1, 1, 4, 1, 1, 0, 9.0, 3.0, -0.75, None),
+        (day(3), 0, 1, 0, 0, 1, 0, 0, 0.0, 3.0, None, "history"),
     }
 
 
