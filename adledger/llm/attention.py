@@ -8,6 +8,7 @@ id's share of its class.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -160,6 +161,7 @@ class Network:
         d_scores = d_mixed.reshape(x.shape) @ done.keys
         d_scores -= ((d_mixed * done.mixed) @ np.ones_like(done.keys[0])).reshape(d_scores.shape)
         d_scores *= done.attention
+        d_scores *= math.log(2)
         d_queries = (d_scores @ x).reshape(flat.shape)
         d_x = done.attention.transpose(0, 2, 1) @ d_mixed.reshape(x.shape)
         d_x += d_scores.transpose(0, 2, 1) @ done.queries
