@@ -5,7 +5,7 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
-from datetime import date
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from adledger.plans.event_load import load_events
 from adledger.plans.maintenance import SUMMARY_TABLE, refresh_stale, repair_history
 from adledger.plans.merge import merge_staging, preview_staging
 from adledger.plans.requests import RunResult, SyncRequest, latest_request, read_requests
+from adledger.plans.rollback import roll_back
 from adledger.plans.stage import stage_run
 from adledger.plans.sync import SyncFailedError, catch_up, load_reports, serve, sync, unserved
 from adledger.queries import ready_made_queries
@@ -27,14 +28,15 @@ from adledger.sources.body_files import read_body_files
 from adledger.sources.export import JSON_LINES, export_accepted, read_export
 from adledger.sources.inputs import DataFolder
 from adledger.sources.layout import BY_DAY, BY_MONTH, WHOLE
-from adledger.sources.service import DEFAULT_CONNECTIONS, HttpTransport, LiveService
+from adledger.sources.service import DEFAULT_CONNECTIONS, LiveService
+from adledger.sources.transport import HttpTransport
 from adledger.sources.warehouse import HISTORY_TABLE, STAGING_TABLE, Dataset, Warehouse
 from adledger.streaming import events, responses, summary
 
 log = logging.getLogger(__name__)
 
 _LAYOUTS = {"month": BY_MONTH, "day": BY_DAY}
-_REQUEST_OPTIONS = ("days_back", "use_bulk", "dataset_id", "project_id")
+_REQUEST_OPTIONS = ("days_back", "use_bulk", "dataset_id", "project_id", "first_day", "last_day")
 
 # Campaign names can fill a screen, so printed reports show this many characters of each.
 _NAME_WIDTH = 48
@@ -59,7 +61,7 @@ def _dataset(spark: SparkSession, args: Namespace) -> Dataset:
 
 def _service(args: Namespace) -> LiveService:
     limits = RequestLimits(
-        args.batch_size, args.days_per_request, args.listing_limit, args.page_size
+        args.batch_size, args.days_per_request, args.listing_size, args.page_size
     )
     transport = HttpTransport.from_environment()
     return LiveService(transport, args.pause, args.connections, limits, args.retries)
@@ -105,7 +107,7 @@ def _sync(spark: SparkSession, args: Namespace) -> int:
     else:
         request, service = _with_options(SyncRequest(), args), _service(args)
     try:
-        result = sync(request, landing, warehouse, service, args.gaps_only)
+        result = sync(request, landing, warehouse, service, args.gaps_only, args.advertisers)
     except SyncFailedError as failure:
         log.exception("run %d failed", request.run_id)
         result = failure.result
@@ -184,6 +186,12 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
     _print_json({"removed_rows": repair_history(_dataset(spark, args))})
 
 
+def _roll_back(spark: SparkSession, args: Namespace) -> None:
+    """Undo the loads of a history after an instant, from the archived batches."""
+    archive = DataFolder(spark, args.data).archive()
+    _print_json(roll_back(_dataset(spark, args), archive, args.as_of, args.table)._asdict())
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Bring a stored campaign summary up to date where its history has changed."""
     dataset = _dataset(spark, args)
@@ -256,7 +264,7 @@ def _parser() -> ArgumentParser:
     store.add_argument("--warehouse", required=True, help="the root folder of stored tables")
     store.add_argument("--project", dest="project_id")
     store.add_argument("--dataset", dest="dataset_id", help=f"default: {DEFAULT_DATASET}")
-    store.add_argument("--partition-by", choices=_LAYOUTS, default="month", help="for new tables")
+    store.add_argument("--partition-by", choices=_LAYOUTS, default="day", help="for new tables")
 
     tables = ArgumentParser(add_help=False)
     tables.add_argument("--staging", default=STAGING_TABLE, help="the table to merge from")
@@ -281,15 +289,18 @@ def _parser() -> ArgumentParser:
     source("--landed", action="store_true", help="sync the last landed run and fetch nothing")
     source("--run-id", type=int, help="sync this landed run and fetch nothing")
     source("--gaps-only", action="store_true", help="fetch only days that no answer covers yet")
+    source("--advertisers", nargs="+", metavar="ID", help="fetch only these, without a listing")
     option = syncing.add_argument
+    option("--from", dest="first_day", type=date.fromisoformat, help="in place of --days-back")
+    option("--to", dest="last_day", type=date.fromisoformat, help="default: today")
     option("--days-back", type=int, help="default: 30")
     option("--bulk", dest="use_bulk", action=BooleanOptionalAction, help="default: --bulk")
     option("--retries", type=int, default=0, help="after a timeout, rate limit or server fault")
     option("--pause", type=float, default=1.0, help="seconds between requests")
     option("--connections", type=int, default=DEFAULT_CONNECTIONS, help="tasks that send requests")
-    option("--listing-limit", type=int, default=RequestLimits.listing, help="advertisers to list")
+    option("--listing-size", type=int, default=RequestLimits.listing, help="advertisers per page")
     option("--batch-size", type=int, default=RequestLimits.advertisers, help="per bulk request")
-    option("--page-size", type=int, help="follow cursors to the last page, this many records each")
+    option("--page-size", type=int, default=RequestLimits.page, help="records per page")
     option("--days-per-request", type=int, help="split the window into requests this long")
 
     command("serve", _serve, data, store)
@@ -319,6 +330,10 @@ def _parser() -> ArgumentParser:
     option = command("backfill", _backfill, data, store).add_argument
     option("--batches-per-merge", type=int, default=1, help="more rewrite each day less often")
 
+    option = command("roll-back", _roll_back, data, store).add_argument
+    option("as_of", type=datetime.fromisoformat, help="with its offset, such as 2024-05-19T00:00Z")
+    option("--table", default=HISTORY_TABLE)
+
     command("load-events", _load_events, data, store)
     command("repair", _repair, store)
     for name, run in (("export", _export), ("land-export", _land_export)):

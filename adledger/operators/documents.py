@@ -1,5 +1,6 @@
 """Decoding of JSON bodies that may be broken or of an unexpected shape."""
 
+import secrets
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,9 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "refused",
 }
 
+# The member that opens and closes the frame around a body. No body can know and so forge it.
+_MARK = f"frame_{secrets.token_hex(8)}"
+
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column by way of a generator, which the optimizer does not copy into later filters."""
@@ -28,14 +32,19 @@ def decode_bodies(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
     `from_json` does the work for bodies that fit the schema. It cannot tell a broken body from a
     misshapen one, so the few that it refuses are read again as VARIANT. Both parsers ignore text
-    after the first value; to notice such text the body is framed as `[body, null]`.
+    after the first value; to notice such text the body is framed as `[body, end mark]`.
+
+    Of a repeated member the last counts. VARIANT has only a session setting for that, which this
+    function turns on.
     """
-    framed = F.concat(F.lit('{"frame":['), "body", F.lit(",null]}"))
-    frame_type = T.ArrayType(schema)
-    attempt = F.from_json(framed, struct(frame=frame_type, refused=T.StringType()), _STANDARD_JSON)
-    tolerant = F.try_variant_get(F.try_parse_json(framed), "$.frame", frame_type.simpleString())
-    frame = F.when(F.isnull("attempt.refused"), F.col("attempt.frame")).otherwise(tolerant)
-    intact = F.array_size("frame").eqNullSafe(2) & F.isnull(F.get("frame", 1))
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    framed = F.concat(F.lit(f'{{"{_MARK}":['), "body", F.lit(f',{{"{_MARK}":true}}]}}'))
+    frame_type = T.ArrayType(T.StructType([*schema, T.StructField(_MARK, T.BooleanType())]))
+    outer_type = struct(**{_MARK: frame_type}, refused=T.StringType())
+    attempt = F.from_json(framed, outer_type, _STANDARD_JSON)
+    tolerant = F.try_variant_get(F.try_parse_json(framed), f"$.{_MARK}", frame_type.simpleString())
+    frame = F.when(F.isnull("attempt.refused"), F.col("attempt")[_MARK]).otherwise(tolerant)
+    intact = F.get("frame", 1)[_MARK].isNotNull()
     return (
         rows.transform(with_computed_once, "attempt", attempt)
         .withColumn("frame", frame)

@@ -8,6 +8,7 @@ from adledger.operators.listings import listed_advertisers
 from adledger.operators.requests import RequestLimits, batch_requests
 from adledger.operators.responses import classify, is_answered
 from adledger.operators.runs import with_run
+from adledger.operators.walks import completes_request
 
 
 def _range_steps(ranges: DataFrame, name: str) -> DataFrame:
@@ -26,7 +27,7 @@ def find_gaps(requests: DataFrame, listings: DataFrame, responses: DataFrame) ->
     wanted = with_run(listed_advertisers(listings), requests)
     covered = (
         classify(responses)
-        .where(is_answered())
+        .where(is_answered() & completes_request())
         .select(F.explode("advertiser_ids").alias("advertiser_id"), "date_from", "date_to")
     )
     by_day = Window.partitionBy("advertiser_id").orderBy("day")
@@ -54,10 +55,5 @@ def find_gaps(requests: DataFrame, listings: DataFrame, responses: DataFrame) ->
 
 def gap_requests(gaps: DataFrame, limits: RequestLimits, use_bulk: bool = True) -> DataFrame:
     """Requests for exactly the days of `find_gaps`. Advertisers with the same gap share them."""
-    wanted = gaps.select(
-        "advertiser_id",
-        F.col("gap_start").alias("date_from"),
-        F.col("gap_end").alias("date_to"),
-        F.lit(use_bulk).alias("use_bulk"),
-    )
-    return batch_requests(wanted, limits)
+    wanted = gaps.withColumnsRenamed({"gap_start": "date_from", "gap_end": "date_to"})
+    return batch_requests(wanted.drop("gap_days").withColumn("use_bulk", F.lit(use_bulk)), limits)

@@ -28,7 +28,7 @@ def run_counts(requests: DataFrame, listings: DataFrame, responses: DataFrame) -
         listed_advertisers(listings).groupBy("run_id").agg(F.count("*").alias("advertisers"))
     )
     landed = (
-        unnest_records(responses, schemas.KEY)
+        unnest_records(responses, schemas.KEY, with_content=False)
         .groupBy("run_id")
         .agg(
             *status_counts(opens_response()),

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from adledger.schemas import KEY
 
+# A hidden column that spreads the rows of one key over tasks, up to and including their write.
+SHARE = "share_of_key"
+ROWS_PER_SHARE = 10_000
+
 
 def has_all(*names: str) -> Column:
     """Whether none of these columns is null. Unlike `dropna`, this reaches the Parquet scan."""
@@ -59,3 +63,19 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     renamed = {key: f"{key}_looked_up" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def deal(rows: DataFrame, *by: str) -> DataFrame:
+    """Shuffle rows to all shuffle partitions, which adaptive execution then does not join again."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
+def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row so many times, at least once. Very many are made by several tasks, in `SHARE`s."""
+    shares = F.sequence(F.lit(0), F.ceil(times / ROWS_PER_SHARE) - 1)
+    in_share = F.least(times - F.col(SHARE) * ROWS_PER_SHARE, F.lit(ROWS_PER_SHARE)).cast("int")
+    return (
+        deal(rows.withColumn(SHARE, F.explode(shares)))
+        .withColumn(SHARE, F.explode(F.array_repeat(SHARE, in_share)))
+        .withColumn(SHARE, F.when(times > ROWS_PER_SHARE, F.col(SHARE)))
+    )

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from adledger import schemas
 from adledger.operators.documents import decode_bodies
 from adledger.operators.responses import http_succeeded
+from adledger.operators.walks import breaks_off
 
-# How many advertisers the service is asked for in one listing.
+# How many advertisers the service is asked for in one page of a listing.
 LISTING_LIMIT = 100
 
 
@@ -18,6 +19,8 @@ def unnest_listings(listings: DataFrame) -> DataFrame:
         "listing_id",
         "run_id",
         "fetched_at",
+        "account_id",
+        "walk",
         edges.isNotNull().alias("usable"),
         F.posexplode_outer(edges["node"]["id"]).alias("position", "advertiser_id"),
     )
@@ -32,7 +35,7 @@ def tally_listings(listings: DataFrame) -> DataFrame:
     """One row per run and `advertiser_id`, null included, with a share of the listing counts.
 
     Each listing is counted on the row of its first entry, so summed per run `usable_listings`
-    and `unusable_listings` are exact. One parse thus gives both the advertisers and the counts.
+    and the other counts are exact. One parse thus gives both the advertisers and the counts.
     """
     opens_listing = F.coalesce("position", F.lit(0)) == 0
     return (
@@ -41,6 +44,7 @@ def tally_listings(listings: DataFrame) -> DataFrame:
         .agg(
             F.count_if(opens_listing & F.col("usable")).alias("usable_listings"),
             F.count_if(~F.col("usable")).alias("unusable_listings"),
+            F.count_if(opens_listing & breaks_off()).alias("unfinished_listings"),
         )
     )
 
@@ -50,6 +54,19 @@ def listed_advertisers(listings: DataFrame) -> DataFrame:
     return unnest_listings(listings).select("run_id", "advertiser_id").dropna().distinct()
 
 
+def account_advertisers(listings: DataFrame) -> DataFrame:
+    """Like `listed_advertisers`, with each `account_id` through which one was found."""
+    found = unnest_listings(listings).where(F.col("advertiser_id").isNotNull())
+    return found.select("run_id", "account_id", "advertiser_id").distinct()
+
+
+def listing_sizes(listings: DataFrame) -> DataFrame:
+    """Replace `body` with `elements`: the listing's number of entries, or null if it is unusable."""
+    edges = F.when(http_succeeded(), F.col("document.data.advertisers.edges"))
+    decoded = decode_bodies(listings, schemas.LISTING_DOCUMENT)
+    return decoded.withColumn("elements", F.array_size(edges)).drop("well_formed", "document")
+
+
 def cap_advertisers(listings: DataFrame, limit: int = LISTING_LIMIT) -> DataFrame:
     """Each run's first `limit` entries with an id, and in `left_out` how many come after them.
 

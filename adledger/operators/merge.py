@@ -1,32 +1,65 @@
 """The keyed upsert, and the validation of a batch's keys that precedes it."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adledger.operators.keyed import has_key, look_up
+from adledger.functions.numbers import or_zero
+from adledger.operators.keyed import ROWS_PER_SHARE, SHARE, has_all, has_key, look_up, repeat_rows
 from adledger.schemas import KEY
 
+# So many of the largest keys are salted at most, which bounds their broadcast. Any other key
+# then holds less than this part of all rows.
+_SALTED_KEYS = 100_000
+
+_SCAN_TASK = "scanned_by_task"
+
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """`target` after merging `source`, which must have one row per key and no null keys.
 
     Every target row with a source key takes all the source's values, nulls included. Keys that
     the target lacks are added. Other rows stay, and so do repeats within the target.
+    """
+    return beside_source(target, source, keys).drop(SHARE).unionByName(source)
 
-    A full outer join would say the same, but Spark can neither broadcast a small batch into one
-    nor split its hot keys. So new keys, found from the key columns alone, first join the target
-    as blank rows, and a single left join then fills in all values.
+
+def beside_source(target: DataFrame, source: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+    """What the `upsert` holds besides the source's own rows, with a `SHARE` for their write.
+
+    That is the target's rows whose key the source lacks, and further copies of a source row
+    where the target repeats its key. Null keys match nothing and go around the join. Repeated
+    keys are found by counting and are salted, because identical rows compress so well that
+    adaptive execution does not notice them. Other rows share a write if they shared a scan task.
     """
-    values = [f"`{name}`" for name in target.columns if name not in keys]
-    new_keys = source.select(*keys).exceptAll(target.select(*keys))
-    incoming = source.selectExpr(*keys, f"struct({', '.join(values)}) AS incoming")
-    return (
-        look_up(target.unionByName(new_keys, allowMissingColumns=True), incoming, keys)
-        .selectExpr(*keys, *(f"nvl2(incoming, incoming.{v}, {v}) AS {v}" for v in values))
-        .select(*target.columns)
+
+    def with_task(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_SCAN_TASK, F.spark_partition_id())
+
+    columns = [f"`{name}`" for name in target.columns]
+    keyed = with_task(target.where(has_all(*keys)))
+    repeated = (
+        keyed.groupBy(*keys)
+        .agg(F.count("*").alias("stored"), F.min(_SCAN_TASK).alias(_SCAN_TASK))
+        .where(F.col("stored") > 1)
     )
+    shares = F.coalesce(F.ceil(F.col("stored") / ROWS_PER_SHARE), F.lit(1))
+    every_share = F.explode(F.sequence(F.lit(0), shares - 1)).alias(SHARE)
+    large = repeated.where(shares > 1).orderBy(F.desc("stored"), *keys).limit(_SALTED_KEYS)
+
+    def sized(rows: DataFrame) -> DataFrame:
+        return look_up(rows, F.broadcast(large.drop(_SCAN_TASK)), keys)
+
+    salted = sized(keyed).withColumn(SHARE, F.monotonically_increasing_id() % shares)
+    restated = sized(source.select(*keys)).select(*keys, every_share)
+    untouched = look_up(salted, restated, [*keys, SHARE], "left_anti")
+
+    copies = repeat_rows(look_up(source, repeated, keys, "inner"), F.col("stored") - 1)
+    keyless = with_task(target.where(~has_all(*keys))).withColumn(SHARE, F.lit(0))
+    share = (or_zero(_SCAN_TASK) + or_zero(SHARE)).alias(SHARE)
+    return reduce(DataFrame.union, (r.select(*columns, share) for r in (keyless, untouched, copies)))
 
 
 def collapse_keys(batch: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ A record is sound if it can become a fact row. Otherwise it has a `reason`:
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from adledger import schemas
 from adledger.functions.dates import written_day
 from adledger.operators.documents import keep_paths, with_computed_once
 from adledger.operators.metrics import type_metrics
-from adledger.operators.responses import decode_responses
+from adledger.operators.responses import EDGES_PATH, decode_responses
 
 # Which of two records of one key was fetched later.
 FETCH_ORDER = ("fetched_at", "response_id", "position")
@@ -48,45 +49,78 @@ _PATHS = {
 _ALWAYS_PARSED = ("ad_id", "date", "campaign_group_id", "cost")
 
 
+# A bare decimal of 16 digits or more, which `from_json` would round to a double, as a counter's
+# value. In valid JSON a name with its closing quote and a colon cannot be inside a string.
+_LONG_COUNTER = (
+    rf'(:(?=\s*+-?[0-9.]{{16}})(?<="(?:{"|".join(schemas.COUNTERS)})"\s{{0,64}}:)\s*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)"
+)
+
+
+def _member(edge: Column, path: str) -> Column:
+    return reduce(Column.getField, path.split("."), edge["node"])
+
+
 def _leaf(name: str) -> str:
     path = f"edge.node.{_PATHS[name]}"
     return f"get({path}, 0).node.goalType" if name == "first_goal_type" else path
 
 
-def _reason() -> Column:
+def _reason(edge: Column, day: Column | None = None) -> Column:
+    """Why a record is unsound, if it is. `day` saves reading its date again."""
+    date = _member(edge, _PATHS["date"])
     return (
-        F.when(F.isnull("position"), None)
-        .when(F.isnull(f"edge.node.{_GROUP}") | F.isnull("edge.node.metrics"), "missing_parent")
-        .when(F.isnull(_leaf("ad_id")) | F.isnull(_leaf("date")), "null_key")
-        .when(F.isnull("day"), "bad_date")
+        F.when(_member(edge, _GROUP).isNull() | _member(edge, "metrics").isNull(), "missing_parent")
+        .when(_member(edge, _PATHS["ad_id"]).isNull() | date.isNull(), "null_key")
+        .when((written_day(date) if day is None else day).isNull(), "bad_date")
     )
 
 
+def _unsound_as_received() -> Column:
+    """Beside each unsound one of `edges`, its JSON. A body without any is not read again."""
+    received = F.try_variant_get(F.try_parse_json("received"), f"$.{EDGES_PATH}", "array<variant>")
+    return F.when(
+        F.exists("edges", lambda edge: _reason(edge).isNotNull()),
+        F.zip_with(
+            "edges", received, lambda edge, own: F.when(_reason(edge).isNotNull(), F.to_json(own))
+        ),
+    ).otherwise(F.array().cast("array<string>"))
+
+
 def unnest_records(
-    responses: DataFrame, columns: Sequence[str] = schemas.DATA_COLUMNS
+    responses: DataFrame, columns: Sequence[str] = schemas.DATA_COLUMNS, with_content: bool = True
 ) -> DataFrame:
     """One row per record, and one with a null `position` per response that is not ok.
 
-    Rows carry `run_id`, `status`, the fetch order, the key and the flat `columns`, and for
-    unsound records `reason`, `date_text` and `content`. One parse thus serves loading,
-    quarantine and counting. Fields that `columns` does not ask for are skipped by the parser.
+    Rows carry `run_id`, `status`, `walk`, the fetch order, the key and the flat `columns`. Unsound
+    records also have `reason`, `date_text` and, `with_content`, their JSON as it was received.
+    One pass thus serves loading, quarantine and counting. Fields that `columns` does not ask for
+    are skipped by the parser.
     """
     node = keep_paths(schemas.INSIGHT, {_PATHS[name] for name in (*_ALWAYS_PARSED, *columns)})
     flat = {name: _leaf(name) for name in (*columns, *schemas.KEY)} | {"date": "day"}
+    responses = responses.withColumn("received", F.col("body"))
+    if not set(columns).isdisjoint(schemas.COUNTERS):
+        responses = responses.withColumn("body", F.regexp_replace("body", _LONG_COUNTER, '$1"$2"'))
+    contents = _unsound_as_received() if with_content else F.array().cast("array<string>")
+    pairs = F.arrays_zip(F.col("edges").alias("edge"), contents.alias("content"))
     return (
         decode_responses(responses, node)
-        .selectExpr("*", "posexplode_outer(edges) AS (position, edge)")
+        .select("*", F.posexplode_outer(pairs).alias("position", "pair"))
+        .select("*", "pair.*")
         .transform(with_computed_once, "day", written_day(F.col(_leaf("date"))))
-        .withColumn("reason", _reason())
+        .withColumn("reason", F.when(F.isnotnull("position"), _reason(F.col("edge"), F.col("day"))))
         .selectExpr(
             "run_id",
             "status",
+            "walk",
             *FETCH_ORDER,
             *(f"{value} AS {name}" for name, value in flat.items()),
             "reason",
             f"nvl2(reason, {_leaf('date')}, NULL) AS date_text",
-            "nvl2(reason, coalesce(to_json(edge), 'null'), NULL) AS content",
+            "nvl2(reason, coalesce(content, 'null'), NULL) AS content",
         )
+        .drop(*([] if with_content else ["content"]))
         .transform(type_metrics)
     )
 
@@ -108,7 +142,7 @@ def opens_response() -> Column:
 
 def sound_records(responses: DataFrame, columns: Sequence[str] = schemas.DATA_COLUMNS) -> DataFrame:
     """`run_id`, the fetch order and the flat `columns` of every sound record."""
-    records = unnest_records(responses, columns)
+    records = unnest_records(responses, columns, with_content=False)
     return records.where(is_sound()).select("run_id", *FETCH_ORDER, *columns)
 
 

@@ -1,5 +1,6 @@
 """Planning the metrics requests of runs, and accounting for what came back."""
 
+import math
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -16,17 +17,18 @@ SHARD_SIZE = 100_000
 
 @dataclass(frozen=True)
 class RequestLimits:
-    """The most that one request asks for. An answer is one row, so it must fit into a task.
+    """How a fetch is cut into requests and pages. No limit leaves anything out.
 
-    `advertisers` applies to bulk runs, `days` splits a run's window unless it is None, and
-    `listing` is the number of advertisers that a listing is asked for. With `page`, records are
-    asked for that many at a time, and both records and listings are followed to their last page.
+    A bulk request names so many `advertisers` and spans so many `days`; None means all. A page
+    holds `listing` advertisers or `page` records; it is one row, so it must fit into a task.
+    The answers to about `delivery` requests are landed together, and a stop loses no more.
     """
 
-    advertisers: int = 100
+    advertisers: int | None = 100
     days: int | None = None
     listing: int = LISTING_LIMIT
-    page: int | None = None
+    page: int = 1000
+    delivery: int = 500
 
     def __post_init__(self):
         if any(limit is not None and limit < 1 for limit in astuple(self)):
@@ -34,13 +36,13 @@ class RequestLimits:
 
 
 def plan_requests(runs: DataFrame, listed: DataFrame, limits: RequestLimits) -> DataFrame:
-    """One row per request: `run_id`, `date_from`, `date_to` and `advertiser_ids`.
+    """One row per request: `run_id`, `use_bulk`, `date_from`, `date_to` and `advertiser_ids`.
 
-    `runs` have their defaults filled in, and `listed` holds distinct pairs of run and advertiser.
+    `runs` have their defaults filled in. `listed` holds distinct rows of `run_id` and
+    `advertiser_id`; if it also has an `account_id`, each account gets requests of its own.
     """
     options = runs.select("run_id", "use_bulk", "date_from", "date_to")
-    pairs = listed.select("run_id", "advertiser_id")
-    return batch_requests(look_up(pairs, options, ["run_id"], "inner"), limits)
+    return batch_requests(look_up(listed, options, ["run_id"], "inner"), limits)
 
 
 def batch_requests(wanted: DataFrame, limits: RequestLimits) -> DataFrame:
@@ -50,16 +52,19 @@ def batch_requests(wanted: DataFrame, limits: RequestLimits) -> DataFrame:
     advertiser gets a request of its own.
     """
     shared = [name for name in wanted.columns if name != "advertiser_id"]
-    shards = wanted.groupBy(*shared).agg(F.ceil(F.count("*") / SHARD_SIZE).alias("shards"))
+    all_at_once = F.col("use_bulk") & F.lit(limits.advertisers is None)
+    shards = wanted.groupBy(*shared).agg(
+        F.when(all_at_once, 1).otherwise(F.ceil(F.count("*") / SHARD_SIZE)).alias("shards")
+    )
     in_shard = Window.partitionBy(*shared, "shard").orderBy("advertiser_id")
-    per_request = F.when(F.col("use_bulk"), limits.advertisers).otherwise(1)
+    per_request = F.when(F.col("use_bulk"), limits.advertisers or math.inf).otherwise(1)
     requests = (
         look_up(wanted, shards, shared, "inner")
         .withColumn("shard", F.pmod(F.xxhash64("advertiser_id"), "shards"))
         .withColumn("request_no", F.ceil(F.row_number().over(in_shard) / per_request))
         .groupBy(*shared, "shard", "request_no")
         .agg(F.sort_array(F.collect_list("advertiser_id")).alias("advertiser_ids"))
-        .drop("use_bulk", "shard", "request_no")
+        .drop("shard", "request_no")
     )
     return requests if limits.days is None else _in_spans(requests, limits.days)
 

@@ -13,7 +13,7 @@ from adledger.operators.documents import decode_bodies
 
 OK, EMPTY, INVALID, FAILED = STATUSES = ("ok", "empty", "invalid", "failed")
 
-_EDGES = "document.data.campaignGroupInsight.records.edges"
+EDGES_PATH = "data.campaignGroupInsight.records.edges"
 _NO_FIELDS = schemas.struct()
 
 
@@ -32,7 +32,7 @@ def decode_responses(responses: DataFrame, node: T.StructType = _NO_FIELDS) -> D
 
     `edges` holds the records of ok responses only, each read as far as `node` declares.
     """
-    edges = F.when(http_succeeded(), F.col(_EDGES))
+    edges = F.when(http_succeeded(), F.col(f"document.{EDGES_PATH}"))
     status = (
         F.when(~http_succeeded() | ~F.col("well_formed"), FAILED)
         .when(edges.isNull(), INVALID)

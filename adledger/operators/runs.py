@@ -9,6 +9,9 @@ from adledger.schemas import DEFAULT_DATASET
 
 RUN_ORDER = ("requested_at", "run_id")
 
+# The tasks over which the records of one run and advertiser are spread.
+_SALTS = 16
+
 
 def with_defaults(requests: DataFrame) -> DataFrame:
     """Sync requests with their open options filled in, and their `date_from` and `date_to`."""
@@ -19,8 +22,8 @@ def with_defaults(requests: DataFrame) -> DataFrame:
             "dataset_id": F.coalesce("dataset_id", F.lit(DEFAULT_DATASET)),
         }
     )
-    first, last = lookback(utc_day("requested_at"), F.col("days_back"))
-    return filled.withColumns({"date_from": first, "date_to": last})
+    first, last = lookback(F.coalesce("last_day", utc_day("requested_at")), F.col("days_back"))
+    return filled.withColumns({"date_from": F.coalesce("first_day", first), "date_to": last})
 
 
 def with_run(rows: DataFrame, requests: DataFrame) -> DataFrame:
@@ -34,9 +37,17 @@ def in_window() -> Column:
 
 
 def flag_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
-    """Add `listed`: whether the row's run lists its advertiser, according to distinct pairs."""
+    """Add `listed`: whether the row's run lists its advertiser, according to distinct pairs.
+
+    Records are salted by their response, since one advertiser may own a large share of them.
+    """
     keys = ["run_id", "advertiser_id"]
     marked = listed.where(F.col("advertiser_id").isNotNull()).select(
         *keys, F.lit(True).alias("listed")
     )
-    return look_up(rows, marked, keys).withColumn("listed", F.col("listed").isNotNull())
+    if "response_id" in rows.columns:
+        rows = rows.withColumn("salt", F.pmod(F.hash("response_id"), F.lit(_SALTS)))
+        marked = marked.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        keys.append("salt")
+    flagged = look_up(rows, marked, keys).drop("salt")
+    return flagged.withColumn("listed", F.col("listed").isNotNull())

@@ -1,5 +1,7 @@
 """A recovery drill: stop a job at its worst moment, to prove that starting it again is enough."""
 
+from typing import NoReturn
+
 from pyspark.sql import functions as F
 
 from adledger.sources.tables import Rewrite, Table
@@ -15,9 +17,9 @@ class StoppingTable(Table):
     def __init__(self, table: Table):
         super().__init__(table.root, table.table_id, table.layout())
 
-    def publish(self, rewrite: Rewrite) -> None:
+    def publish(self, rewrite: Rewrite) -> NoReturn:
         """Overwrite the part of the rewrite's first day with that day alone, then stop."""
         rows = rewrite.rows()
         first_day = rows.where(F.col("date") == rows.select(F.min("date")).scalar())
-        rewrite.definition.write(first_day, self.data, "overwrite_parts", regroup=False)
+        rewrite.definition.write(first_day, self.data, "overwrite_parts")
         raise PlannedStop(self.table_id)

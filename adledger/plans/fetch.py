@@ -1,41 +1,71 @@
 """Fetching from a service. Every answer is landed, failures too, before anything reads it.
 
-A run's request lands last, so a run that is found in the landing folder is there in full.
+Answers land in deliveries that each commit on their own, and no lock is held meanwhile. A run's
+request lands last, so a run that is found in the landing folder is there in full.
 """
 
-import logging
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adledger import schemas
 from adledger.operators.gaps import find_gaps, gap_requests
-from adledger.operators.listings import listed_advertisers, scan_advertisers
+from adledger.operators.listings import account_advertisers
 from adledger.operators.requests import plan_requests
 from adledger.operators.runs import with_defaults
 from adledger.plans.requests import SyncRequest, request_rows
 from adledger.sources.inputs import DataFolder, local_rows
-from adledger.sources.scratch import stash, temporary_folder
+from adledger.sources.scratch import stash, stash_measured, temporary_folder
 from adledger.sources.service import Service
 
-log = logging.getLogger(__name__)
+# Advertiser ids, or a DataFrame that has them in `advertiser_id`.
+Advertisers = Iterable[str] | DataFrame
+
+
+def send_requests(service: Service, requests: DataFrame, landing: DataFolder) -> None:
+    """Send planned requests, and land the responses a delivery at a time."""
+    with temporary_folder(landing.spark, "requests") as folder:
+        requests, seen = stash_measured(requests, folder, requests=F.count("*"))
+        deliveries = max(math.ceil(seen["requests"] / service.limits.delivery), 1)
+        delivery = F.pmod(F.xxhash64(*requests.columns), F.lit(deliveries))
+        for number in range(deliveries):
+            landing.land("insight_responses", service.insights(requests.where(delivery == number)))
 
 
 def fetch_insights(
     service: Service, runs: DataFrame, listed: DataFrame, landing: DataFolder
 ) -> None:
     """Ask for the `listed` advertisers of each run over its window, and land the responses."""
-    landing.land("insight_responses", service.insights(plan_requests(runs, listed, service.limits)))
+    send_requests(service, plan_requests(runs, listed, service.limits), landing)
 
 
 def fetch_runs(service: Service, requests: Sequence[SyncRequest], landing: DataFolder) -> None:
     """List the advertisers of each run, then fetch their insights."""
     runs, listings = _list_advertisers(service, requests, landing)
-    fetch_insights(service, runs, listed_advertisers(listings), landing)
+    fetch_insights(service, runs, account_advertisers(listings), landing)
     landing.land("sync_requests", runs)
 
 
+def fetch_named(
+    service: Service, request: SyncRequest, advertisers: Advertisers, landing: DataFolder
+) -> None:
+    """Fetch a run for these advertisers only. They are landed in place of a listing."""
+    if isinstance(advertisers, str):
+        raise TypeError("advertisers must be several ids or a DataFrame, not one string")
+    if not isinstance(advertisers, DataFrame):
+        rows = [{"advertiser_id": advertiser} for advertiser in advertisers]
+        advertisers = local_rows(landing.spark, rows, schemas.NAMED_ADVERTISERS)
+    run_id = F.lit(request.run_id).cast("bigint").alias("run_id")
+    landing.land("named_advertisers", advertisers.select(run_id, "advertiser_id").distinct())
+    named = landing.read_runs("named_advertisers", [request.run_id]).dropna().distinct()
+    run = with_defaults(request_rows(landing.spark, [request]))
+    fetch_insights(service, run, named, landing)
+    landing.location("advertiser_listings").make_folder()
+    landing.land("sync_requests", run)
+
+
 def fetch_gaps(service: Service, request: SyncRequest, landing: DataFolder) -> None:
     """Fetch a run, but only the advertiser days of its window that no landed answer covers.
 
@@ -43,10 +73,9 @@ def fetch_gaps(service: Service, request: SyncRequest, landing: DataFolder) -> N
     """
     run, listings = _list_advertisers(service, [request], landing)
     with temporary_folder(landing.spark, "gaps") as folder:
-        gaps = stash(find_gaps(run, listings, _landed_for(request, landing)), folder)
-        planned = gap_requests(gaps, service.limits, request.use_bulk)
-        answers = service.insights(planned.withColumn("run_id", F.lit(request.run_id)))
-        landing.land("insight_responses", answers)
+        gaps = find_gaps(run, listings, _landed_for(request, landing))
+        gaps = stash(gaps.join(account_advertisers(listings), "advertiser_id"), folder)
+        send_requests(service, gap_requests(gaps, service.limits, request.use_bulk), landing)
     landing.land("sync_requests", run)
 
 
@@ -56,15 +85,7 @@ def _list_advertisers(
     """Land the listings of these runs, and return the runs and their listings."""
     runs = with_defaults(request_rows(landing.spark, requests))
     landing.land("advertiser_listings", service.listings(runs))
-    listings = landing.read_runs("advertiser_listings", [run.run_id for run in requests])
-    if service.limits.page is None:
-        _warn_if_full(listings, service.limits.listing)
-    return runs, listings
-
-
-def _warn_if_full(listings: DataFrame, limit: int) -> None:
-    if not scan_advertisers(listings).where(F.col("position") >= limit - 1).isEmpty():
-        log.warning("a listing is full at %d advertisers; fetch in pages to see them all", limit)
+    return runs, landing.read_runs("advertiser_listings", [run.run_id for run in requests])
 
 
 def _landed_for(request: SyncRequest, landing: DataFolder) -> DataFrame:

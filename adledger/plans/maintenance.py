@@ -19,9 +19,6 @@ log = logging.getLogger(__name__)
 
 SUMMARY_TABLE = "campaign_summary"
 
-# Spark broadcasts this few faulty keys, so the other rows stay grouped as they are stored.
-_FEW_KEYS = 100_000
-
 
 def check_keys(facts: DataFrame) -> DataFrame:
     """One row per null or repeated key, with its problem and its numbers of rows and variants."""
@@ -43,7 +40,6 @@ def repair_history(dataset: Dataset) -> int:
             problem_keys(history.read()),
             folder / "keys",
             parts=F.collect_set(history.layout().part()),
-            keys=F.count("*"),
             surplus_rows=F.sum("num_rows") - F.count_if(has_key()),
         )
         if not faulty["parts"]:
@@ -61,7 +57,6 @@ def repair_history(dataset: Dataset) -> int:
         history.rewrite(
             faulty["parts"],
             lambda stored: look_up(stored, keys, KEY, "left_anti").unionByName(winners),
-            regroup=faulty["keys"] > _FEW_KEYS,
         )
     log.info("%s: the repair removed %d rows", history.table_id, faulty["surplus_rows"])
     return faulty["surplus_rows"]

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from adledger.functions.numbers import or_zero
 from adledger.operators.keyed import has_key, last_per_key, look_up
-from adledger.operators.merge import accepted_rows, collapse_keys, rejected_rows, upsert
+from adledger.operators.merge import accepted_rows, beside_source, collapse_keys, rejected_rows
 from adledger.operators.merge_audit import is_problem, key_sizes, preview_merge
 from adledger.operators.metrics import conversion_report, type_metrics
 from adledger.plans.parallel import together
 from adledger.schemas import FACT_COLUMNS, KEY
 from adledger.sources.files import Location
-from adledger.sources.layout import FEW_PARTS
+from adledger.sources.layout import Written
 from adledger.sources.scratch import measured, stash, stash_measured, temporary_folder
-from adledger.sources.tables import Table
+from adledger.sources.tables import LatestRows, Table
 from adledger.sources.warehouse import HISTORY_TABLE, Dataset
 
 log = logging.getLogger(__name__)
@@ -47,11 +47,19 @@ def merge_batch(target: Table, batch: DataFrame, parts: Collection[str]) -> None
 
     The batch has one row per key and no null keys, and falls into these `parts` of the target.
     """
-    regroup = len(parts) > FEW_PARTS
     if target.exists():
-        target.rewrite(parts, lambda stored: upsert(stored, batch), regroup)
+        target.rewrite(parts, lambda stored: beside_source(stored, batch).unionByName(batch, True))
     elif parts:
-        target.create(batch, regroup)
+        target.create(batch)
+
+
+def merge_stored(target: Table, staging: Table, parts: Collection[str]) -> Written:
+    """`merge_latest` of a stored table. Its rows need no safety copy, and so are written once."""
+    latest = LatestRows(staging.root.uri(), KEY, [PRECEDENCE])
+    batch = latest.read(target.spark)
+    if not target.exists():
+        return target.create(batch)
+    return target.rewrite(parts, lambda stored: beside_source(stored, batch), latest)
 
 
 def merge_latest(target: Table, rows: DataFrame, parts: Collection[str]) -> None:

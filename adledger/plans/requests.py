@@ -32,7 +32,11 @@ _RESULTS = """
 
 @dataclass(frozen=True)
 class SyncRequest:
-    """What to sync and where to. By default: now, 30 days back, in bulk, into `raw_ads`."""
+    """What to sync and where to. By default: now, 30 days back, in bulk, into `raw_ads`.
+
+    `first_day` and `last_day` fix either end of the window. The load time is `requested_at`
+    whatever they are.
+    """
 
     days_back: int = DEFAULT_DAYS_BACK
     use_bulk: bool = True
@@ -40,6 +44,8 @@ class SyncRequest:
     project_id: str | None = None
     requested_at: datetime = field(default_factory=lambda: datetime.now(UTC))
     run_id: int = field(default_factory=time.time_ns)
+    first_day: date | None = None
+    last_day: date | None = None
 
     def __post_init__(self):
         if self.requested_at.tzinfo is None:
@@ -48,13 +54,13 @@ class SyncRequest:
     @property
     def date_to(self) -> date:
         """The last day of the run's window."""
-        return self.requested_at.astimezone(UTC).date()
+        return self.last_day or self.requested_at.astimezone(UTC).date()
 
     @property
     def date_from(self) -> date:
         """The first day of the run's window; after the last if `days_back` is negative."""
         ordinal = self.date_to.toordinal() - self.days_back
-        return date.fromordinal(min(max(ordinal, 1), date.max.toordinal()))
+        return self.first_day or date.fromordinal(min(max(ordinal, 1), date.max.toordinal()))
 
 
 @dataclass(frozen=True)
@@ -62,6 +68,7 @@ class RunResult:
     """How a run ended. `status` is `success`, `partial` or `error`.
 
     `staging_rows` and `history_rows` are the tables' sizes after the run, or None if it failed.
+    The history's is also None unless it was asked for.
     """
 
     run_id: int
@@ -84,7 +91,7 @@ class RunResult:
     def of(cls, request: SyncRequest, started_at: datetime, **outcome) -> RunResult:
         """The result of a request that ends now."""
         now = datetime.now(UTC)
-        options = {name: value for name, value in asdict(request).items() if name != "requested_at"}
+        options = {name: v for name, v in asdict(request).items() if name in cls.__annotations__}
         return cls(
             **options,
             date_from=request.date_from,

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adledger.operators.reports import coverage, top_campaign_days
-from adledger.plans.fetch import fetch_gaps, fetch_runs
-from adledger.plans.merge import merge_latest
+from adledger.plans.fetch import Advertisers, fetch_gaps, fetch_named, fetch_runs
+from adledger.plans.merge import merge_latest, merge_stored
 from adledger.plans.parallel import together
 from adledger.plans.requests import RunResult, SyncRequest, result_rows
 from adledger.plans.stage import quarantine_unsound, stage_triaged
@@ -50,44 +50,60 @@ def sync(
     warehouse: Warehouse,
     service: Service | None = None,
     gaps_only: bool = False,
+    advertisers: Advertisers | None = None,
+    count_history: bool = False,
 ) -> RunResult:
     """Sync one run into the dataset that it names.
 
-    With a `service`, the run is first fetched into `landing`, in full or `gaps_only`; without,
-    it has landed already. Of several records with one key the last fetched counts. Repeating a
-    run changes nothing.
+    With a `service`, the run is first fetched into `landing`: in full, `gaps_only`, or just for
+    some `advertisers`, which are then not listed. Without, it has landed already. Of several
+    records with one key the last fetched counts. Repeating a run changes nothing.
+
+    Only the history's days that get records are opened, unless `count_history` asks for its size.
     """
+    if advertisers is not None and (service is None or gaps_only):
+        raise ValueError("advertisers can be named only for a fetch, and not for one of gaps")
     dataset = _dataset_of(request, warehouse)
     with _recording_failure(request, dataset) as started_at:
-        if service is not None and gaps_only:
+        if advertisers is not None:
+            fetch_named(service, request, advertisers, landing)
+        elif service is not None and gaps_only:
             fetch_gaps(service, request, landing)
         elif service is not None:
             fetch_runs(service, [request], landing)
-        with triage([request], landing) as run:
-            return _load(request, run, run.counts()[request.run_id], dataset, started_at)
+        with triage([request], landing) as run, dataset.exclusive():
+            size = _size(dataset.history) if count_history else None
+            return _load(request, run, run.counts()[request.run_id], dataset, started_at, size)
 
 
 def serve(
-    requests: Sequence[SyncRequest], landing: DataFolder, warehouse: Warehouse
+    requests: Sequence[SyncRequest],
+    landing: DataFolder,
+    warehouse: Warehouse,
+    count_history: bool = False,
 ) -> list[RunResult]:
     """Sync landed runs, each into its own dataset. A failed run does not stop later ones.
 
     The runs of one dataset take turns in the order given; different datasets go side by side.
+    With `count_history` each history is counted once, and its size carried from run to run.
     """
     with triage(requests, landing) as runs:
         counts = runs.counts()
         results = {}
 
         def work_off(queue: list[SyncRequest]) -> None:
-            dataset = _dataset_of(queue[0], warehouse)
+            dataset, size = _dataset_of(queue[0], warehouse), None
             for request in queue:
                 run, landed = runs.of_run(request.run_id), counts[request.run_id]
                 try:
-                    with _recording_failure(request, dataset) as started_at:
-                        results[request] = _load(request, run, landed, dataset, started_at)
+                    with _recording_failure(request, dataset) as started_at, dataset.exclusive():
+                        if count_history and size is None:
+                            size = _size(dataset.history)
+                        results[request] = _load(request, run, landed, dataset, started_at, size)
                 except SyncFailedError as failure:
                     log.exception("run %d failed", request.run_id)
                     results[request] = failure.result
+                size = results[request].history_rows
 
         queues = _queues(requests, warehouse)
         together(warehouse.spark, *(partial(work_off, queue) for queue in queues))
@@ -143,7 +159,7 @@ def _worked_off(requests: Sequence[SyncRequest], dataset: Dataset) -> set[int]:
     if not results.exists():
         return set()
     asked = F.col("run_id").isin([request.run_id for request in requests])
-    ended = results.read().where(asked & F.isnotnull("history_rows"))
+    ended = results.read().where(asked & F.isnotnull("staging_rows"))
     return {row.run_id for row in ended.select("run_id").distinct().collect()}
 
 
@@ -163,23 +179,31 @@ def _recording_failure(request: SyncRequest, dataset: Dataset) -> Iterator[datet
 
 
 def _load(
-    request: SyncRequest, run: Triage, counts: RunCounts, dataset: Dataset, started_at: datetime
+    request: SyncRequest,
+    run: Triage,
+    counts: RunCounts,
+    dataset: Dataset,
+    started_at: datetime,
+    history_rows: int | None,
 ) -> RunResult:
-    with dataset.exclusive():
-        staged = stage_triaged(run, counts, dataset)
-        if staged.rows:
-            merge_latest(dataset.history, dataset.staging.read(), staged.parts)
-        result = RunResult.of(
-            request,
-            started_at,
-            status=counts.status,
-            message=_describe(counts),
-            records_synced=staged.rows,
-            merged=staged.rows > 0,
-            staging_rows=staged.rows or _size(dataset.staging),
-            history_rows=_size(dataset.history),
-        )
-        _record(result, dataset)
+    """Stage, merge and record a run. The history's size, if given, is carried forward."""
+    staged = stage_triaged(run, counts, dataset)
+    if staged.rows:
+        replaced = 0 if history_rows is None else _size(dataset.history, staged.parts)
+        written = merge_stored(dataset.history, dataset.staging, staged.parts)
+        if history_rows is not None:
+            history_rows += written.rows - replaced
+    result = RunResult.of(
+        request,
+        started_at,
+        status=counts.status,
+        message=_describe(counts),
+        records_synced=staged.rows,
+        merged=staged.rows > 0,
+        staging_rows=staged.rows or _size(dataset.staging),
+        history_rows=history_rows,
+    )
+    _record(result, dataset)
     return result
 
 
@@ -187,14 +211,15 @@ def _record(result: RunResult, dataset: Dataset) -> None:
     dataset.table(RESULTS_TABLE).append(result_rows(dataset.spark, [result]))
 
 
-def _size(table: Table) -> int:
-    return table.read().count() if table.exists() else 0
+def _size(table: Table, parts: list[str] | None = None) -> int:
+    return table.read(parts).count() if table.exists() else 0
 
 
 def _describe(counts: RunCounts) -> str:
-    if not counts.usable_listings:
+    if not counts.knows_advertisers:
         return "No usable advertiser listing; nothing was synced."
     return (
         f"Records synced: {counts.staged_records}; quarantined: {counts.unsound_records}. "
-        f"Bad responses: {counts.bad_responses}; unusable listings: {counts.unusable_listings}."
+        f"Bad responses: {counts.bad_responses}; unusable listings: {counts.unusable_listings}; "
+        f"requests that broke off: {counts.unfinished_requests}."
     )

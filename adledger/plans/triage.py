@@ -27,6 +27,7 @@ from adledger.operators.records import (
 )
 from adledger.operators.responses import status_counts
 from adledger.operators.runs import RUN_ORDER, flag_listed, in_window, with_defaults
+from adledger.operators.walks import breaks_off
 from adledger.plans.merge import PRECEDENCE
 from adledger.plans.requests import SyncRequest, request_rows
 from adledger.schemas import DATA_COLUMNS, FACT_COLUMNS
@@ -46,6 +47,13 @@ class RunCounts:
     failed_responses: int = 0
     staged_records: int = 0
     unsound_records: int = 0
+    named_advertisers: int = 0
+    unfinished_requests: int = 0
+
+    @property
+    def knows_advertisers(self) -> bool:
+        """Whether the run had a usable listing, or was told its advertisers."""
+        return bool(self.usable_listings or self.named_advertisers)
 
     @property
     def bad_responses(self) -> int:
@@ -54,11 +62,12 @@ class RunCounts:
 
     @property
     def status(self) -> str:
-        """`error` if no listing or no response was of use, `partial` if some were not."""
+        """`error` if no listing or no response was of use; `partial` if any failed or broke off."""
         answered = self.ok_responses + self.empty_responses
-        if not self.usable_listings or (self.bad_responses and not answered):
+        if not self.knows_advertisers or (self.bad_responses and not answered):
             return "error"
-        return "partial" if self.unusable_listings or self.bad_responses else "success"
+        faults = self.unusable_listings + self.bad_responses + self.unfinished_requests
+        return "partial" if faults else "success"
 
 
 @dataclass(frozen=True)
@@ -85,18 +94,35 @@ class Triage:
 
     def counts(self) -> Mapping[int, RunCounts]:
         """The counts of each run by `run_id`; all are 0 for a run that landed nothing."""
+        unfinished = F.count_if(opens_response() & breaks_off())
         figures = F.struct(
             or_zero(F.sum("usable_listings")).alias("usable_listings"),
             or_zero(F.sum("unusable_listings")).alias("unusable_listings"),
             *status_counts(opens_response()),
             F.count_if("in_scope").alias("staged_records"),
             F.count_if(is_unsound()).alias("unsound_records"),
+            or_zero(F.sum("named_advertisers")).alias("named_advertisers"),
+            (or_zero(F.sum("unfinished_listings")) + unfinished).alias("unfinished_requests"),
         )
         both = self.records.unionByName(self.listings, allowMissingColumns=True)
         per_run = both.groupBy("run_id").agg(figures).collect()
         return defaultdict(RunCounts, {run: RunCounts(**row.asDict()) for run, row in per_run})
 
 
+def _advertisers(landing: DataFolder, run_ids: list[int]) -> DataFrame:
+    """`tally_listings`, together with the advertisers that runs were given in place of one."""
+    listed = tally_listings(landing.read_runs("advertiser_listings", run_ids))
+    listed = listed.withColumn("named_advertisers", F.lit(0))
+    if not landing.location("named_advertisers").exists():
+        return listed
+    named = landing.read_runs("named_advertisers", run_ids)
+    return (
+        listed.unionByName(named.withColumn("named_advertisers", F.lit(1)), True)
+        .groupBy(*named.columns)
+        .agg(*(F.max(name).alias(name) for name in listed.columns if name not in named.columns))
+    )
+
+
 @contextmanager
 def triage(requests: Sequence[SyncRequest], landing: DataFolder) -> Iterator[Triage]:
     """Parse what these runs landed. The outcome can be read until the block ends."""
@@ -107,8 +133,7 @@ def triage(requests: Sequence[SyncRequest], landing: DataFolder) -> Iterator[Tri
     runs = F.broadcast(windows.select(*RUN_ORDER, "date_from", "date_to"))
     responses = landing.read_runs("insight_responses", run_ids)
     with temporary_folder(spark, "triage") as folder:
-        listings = tally_listings(landing.read_runs("advertiser_listings", run_ids))
-        listings = stash(listings, folder / "listings")
+        listings = stash(_advertisers(landing, run_ids), folder / "listings")
         records = (
             unnest_records(responses, [*DATA_COLUMNS, "advertiser_id"])
             .join(runs, "run_id")

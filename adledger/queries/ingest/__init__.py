@@ -8,7 +8,7 @@ from adledger.operators.requests import RequestLimits
 from adledger.operators.responses import classify
 from adledger.plans.listings import cap_with_warning, scan_with_warning
 from adledger.queries.shared import trial_warehouse
-from adledger.schemas import DATA_COLUMNS
+from adledger.schemas import DATA_COLUMNS, KEY
 from adledger.sources.export import JSON_LINES, export_accepted, read_export
 from adledger.sources.inputs import DataFolder
 from adledger.sources.scratch import stash, work_folder
@@ -47,7 +47,7 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every unsound record in a quarantine table, and list them with their reasons."""
     dataset = trial_warehouse(spark).dataset()
     landed = DataFolder(spark, data_dir).responses()
-    unnested = records.unnest_records(landed, [*DATA_COLUMNS, *records.EXTRA_COLUMNS])
+    unnested = records.unnest_records(landed, KEY)
     dataset.quarantine("records", records.unsound_records(unnested), F.col("run_id"))
     return dataset.table("quarantine_records").read().drop("content", "load_id")
 

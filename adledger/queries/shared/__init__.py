@@ -17,8 +17,8 @@ def trial_warehouse(spark: SparkSession, default_project: str = DEFAULT_PROJECT)
 
 
 def copy_history(data: DataFolder, dataset: Dataset) -> Dataset:
-    """Give a dataset the folder's history. Large splits fill monthly files without a shuffle."""
-    dataset.history.create(data.history(), regroup=data.has_few_splits("ad_history"))
+    """Give a dataset the folder's history."""
+    dataset.history.create(data.history())
     return dataset
 
 

@@ -1,27 +1,34 @@
 """The sync and its parts, from fetching to the merged history."""
 
 import logging
-import os
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger import schemas
 from adledger.operators import reports
+from adledger.operators.fetch_audit import broken_walks, paged_run_outcomes
 from adledger.operators.listings import listed_advertisers
-from adledger.operators.requests import advertiser_outcomes, run_outcomes
+from adledger.operators.requests import RequestLimits, advertiser_outcomes, run_outcomes
 from adledger.operators.responses import classify
 from adledger.operators.runs import with_defaults
-from adledger.plans.fetch import fetch_insights, fetch_runs
+from adledger.plans.fetch import fetch_insights, fetch_runs, send_requests
 from adledger.plans.parallel import together
-from adledger.plans.requests import latest_request, read_requests, result_rows
+from adledger.plans.requests import SyncRequest, latest_request, read_requests, result_rows
 from adledger.plans.stage import stage_run
 from adledger.plans.sync import catch_up, load_reports, serve, sync
 from adledger.queries.shared import copy_history, dataset_with_history, trial_warehouse
 from adledger.sources.inputs import DataFolder, local_rows
-from adledger.sources.recorded import RecordedService
+from adledger.sources.recorded import (
+    RECORDED_DELIVERY,
+    RecordedPages,
+    RecordedService,
+    recorded_requests,
+)
 from adledger.sources.scratch import stash, work_folder
-from adledger.sources.service import ENDPOINT_VARIABLE, HttpTransport, LiveService
+from adledger.sources.service import Accounts, LiveService
+from adledger.sources.transport import Transport
 from adledger.sources.warehouse import Dataset
 
 log = logging.getLogger(__name__)
@@ -66,7 +73,8 @@ def sync_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_sync_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of every request, served in run order into datasets that start out empty."""
     data = DataFolder(spark, data_dir)
-    results = serve(read_requests(data.requests()), data, trial_warehouse(spark))
+    requests = read_requests(data.requests())
+    results = serve(requests, data, trial_warehouse(spark), count_history=True)
     # A history that only syncs have written has exactly one row per key.
     return (
         result_rows(spark, results)
@@ -110,17 +118,63 @@ def fetch_per_advertiser_insights(spark: SparkSession, data_dir: str) -> DataFra
     return advertiser_outcomes(*_rehearse_fetch(data, runs))
 
 
-def fetch_live_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List, fetch and land every requested run, and account per run for what came back.
+def _page_rehearsal(spark: SparkSession, data_dir: str) -> LiveService:
+    """The live fetch, asking the recorded pages: without pauses, and each account in one bulk."""
+    limits = RequestLimits(advertisers=None, delivery=RECORDED_DELIVERY)
+    return LiveService(RecordedPages(data_dir), 0, spark.sparkContext.defaultParallelism, limits)
 
-    The service at `ADLEDGER_ENDPOINT` is asked. If that is not set, this is a dry run against
-    the recorded answers; `answered_by` says which it was.
+
+def fetch_live_insights(
+    spark: SparkSession,
+    data_dir: str,
+    transport: Transport | Accounts | None = None,
+    pause_seconds: float = 1.0,
+) -> DataFrame:
+    """List and fetch every requested run page by page, and account per run for what came back.
+
+    The pages come through `transport`, such as `HttpTransport.from_environment()`. Without one,
+    the same fetch asks the folder's recorded pages and makes no pauses.
     """
-    data = DataFolder(spark, data_dir)
-    is_live = bool(os.getenv(ENDPOINT_VARIABLE))
-    service = LiveService(HttpTransport.from_environment()) if is_live else RecordedService(data)
+    if transport is None:
+        service = _page_rehearsal(spark, data_dir)
+    else:
+        service = LiveService(transport, pause_seconds)
     landing = DataFolder(spark, work_folder(spark, "landing"))
-    fetch_runs(service, read_requests(data.requests()), landing)
-    asked = listed_advertisers(landing.listings())
-    outcomes = run_outcomes(landing.requests(), asked, _classified(landing))
-    return outcomes.withColumn("answered_by", F.lit("service" if is_live else "recording"))
+    fetch_runs(service, read_requests(DataFolder(spark, data_dir).requests()), landing)
+    outcomes = paged_run_outcomes(landing.requests(), landing.listings(), landing.responses())
+    return outcomes.withColumn("answered_by", F.lit(type(service.transport).__name__))
+
+
+def fetch_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every recorded listing or answer that breaks off: how far it got, and why."""
+    data, service = DataFolder(spark, data_dir), _page_rehearsal(spark, data_dir)
+    landing = DataFolder(spark, work_folder(spark, "landing"))
+    runs = data.read("listing_pages").select("run_id").distinct()
+    together(
+        spark,
+        lambda: landing.land("advertiser_listings", service.listings(runs)),
+        lambda: send_requests(service, recorded_requests(data.read("insight_pages")), landing),
+    )
+    return broken_walks(landing.listings(), landing.responses())
+
+
+def refetch_advertiser_range(
+    spark: SparkSession,
+    data_dir: str,
+    goal_type: str = "CPC",
+    first_day: date = date(2024, 5, 28),
+    last_day: date = date(2024, 6, 3),
+    loaded_at: datetime = datetime(2024, 6, 21, 9, tzinfo=UTC),
+) -> DataFrame:
+    """The whole history after a past week is refetched for the advertisers with a goal type."""
+    data, warehouse = DataFolder(spark, data_dir), trial_warehouse(spark)
+    dataset = copy_history(data, warehouse.dataset())
+    ads = data.catalog().where(F.col("campaign.goalType") == goal_type)
+    sync(
+        SyncRequest(requested_at=loaded_at, first_day=first_day, last_day=last_day),
+        DataFolder(spark, work_folder(spark, "landing")),
+        warehouse,
+        RecordedService(data, any_run=True),
+        advertisers=ads.selectExpr("campaign.campaignGroup.advertiser.id AS advertiser_id"),
+    )
+    return dataset.history.read()

@@ -1,6 +1,7 @@
 """Stored tables: loading, merging, repairing, describing and querying them."""
 
 from contextlib import suppress
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from adledger.plans.drills import PlannedStop, StoppingTable
 from adledger.plans.event_load import load_events
 from adledger.plans.merge import merge_staging
 from adledger.plans.parallel import together
+from adledger.plans.rollback import roll_back
 from adledger.queries.shared import dataset_with_history, trial_warehouse
 from adledger.schemas import API_SOURCE, FACTS
 from adledger.sources.inputs import DataFolder, local_rows
@@ -71,6 +73,16 @@ def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.history.read()
 
 
+def roll_back_history(
+    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 5, 19, tzinfo=UTC)
+) -> DataFrame:
+    """The whole history after all loads later than `as_of` are undone from the archive."""
+    data = DataFolder(spark, data_dir)
+    dataset = dataset_with_history(data)
+    roll_back(dataset, data.archive(), as_of)
+    return dataset.history.read()
+
+
 def refresh_summary_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored campaign summary after a merge, refreshed only where the merge wrote."""
     data = DataFolder(spark, data_dir)

@@ -101,8 +101,23 @@ REQUESTS = struct(
     use_bulk=T.BooleanType(),
     dataset_id=_TEXT,
     project_id=_TEXT,
+    first_day=_DATE,
+    last_day=_DATE,
+)
+NAMED_ADVERTISERS = struct(run_id=_LONG, advertiser_id=_TEXT)
+
+# What a fetch notes about each page that it lands. In answers landed otherwise these are null.
+# `walk` says how the request went on from this page; see `adledger.sources.graphql`.
+PAGING = {
+    "account_id": _LONG,
+    "request_id": _LONG,
+    "after_cursor": _TEXT,
+    "error": _TEXT,
+    "walk": _TEXT,
+}
+LISTINGS = struct(
+    listing_id=_LONG, run_id=_LONG, fetched_at=_INSTANT, http_status=_INT, body=_TEXT, **PAGING
 )
-LISTINGS = struct(listing_id=_LONG, run_id=_LONG, fetched_at=_INSTANT, http_status=_INT, body=_TEXT)
 RESPONSES = struct(
     response_id=_LONG,
     run_id=_LONG,
@@ -112,6 +127,14 @@ RESPONSES = struct(
     date_to=_DATE,
     http_status=_INT,
     body=_TEXT,
+    **PAGING,
+)
+
+# Recordings of what the service answers to each cursor of a request.
+_RECORDED_PAGE = {"after_cursor": _TEXT, "http_status": _INT, "error": _TEXT, "body": _TEXT}
+LISTING_PAGES = struct(page_id=_LONG, run_id=_LONG, account_id=_LONG, **_RECORDED_PAGE)
+INSIGHT_PAGES = struct(
+    page_id=_LONG, run_id=_LONG, account_id=_LONG, advertiser_id=_TEXT, **_RECORDED_PAGE
 )
 CATALOG = struct(ad_id=_TEXT, ad_name=_TEXT, campaign=CAMPAIGN)
 EVENTS = struct(

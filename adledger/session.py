@@ -13,6 +13,10 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Facts repeat their names, so a file that looks small enough to broadcast may be far from it.
     "spark.sql.sources.fileCompressionFactor": "10",
+    # JSON shrinks up to twentyfold on disk, so even a few row groups are worth a task.
+    "spark.sql.files.openCostInBytes": "256k",
+    # A history has a folder per day, and listing a few years of them needs no Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     # Spark's default, INT96, has no statistics, so filters on a timestamp could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Bodies reach megabytes, and the default batch of 4,096 rows is held in memory at once.

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from adledger import schemas
 from adledger.operators.responses import OK, classify
 from adledger.sources.layout import EXACT_TIMES, Layout
-from adledger.sources.tables import Table
+from adledger.sources.tables import MissingTableError, Table
 
 JSON_LINES = Layout(format="text")
 
@@ -33,6 +33,8 @@ def export_accepted(responses: DataFrame, export: Table) -> int:
 
 def read_export(export: Table) -> DataFrame:
     """The exported responses in the shape of landed ones, so that any job can read them."""
+    if not export.exists():
+        raise MissingTableError(export.table_id)
     schema = T.StructType([*_ENVELOPE, T.StructField("document", T.StringType())])
     reader = export.spark.read.schema(schema).options(mode="FAILFAST", **EXACT_TIMES)
     return reader.json(str(export.data)).withColumnRenamed("document", "body")

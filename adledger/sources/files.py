@@ -54,9 +54,9 @@ class Location:
         listed = self._fs.listStatus(self._hadoop_path)
         return {entry.getPath().getName(): entry.getModificationTime() for entry in listed}
 
-    def size(self) -> int:
-        """The bytes stored here and below."""
-        return self._fs.getContentSummary(self._hadoop_path).getLength()
+    def make_folder(self) -> None:
+        """Make this folder and those above it, unless they are there."""
+        self._fs.mkdirs(self._hadoop_path)
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

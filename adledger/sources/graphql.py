@@ -1,9 +1,16 @@
-"""The two GraphQL queries of a sync, each for a whole answer and for one page of it.
+"""The two GraphQL queries of a sync, and how an answer leads from one page to the next.
 
-Pages follow the GraphQL Cursor Connections convention: `first`, `after` and `pageInfo`.
+Pages follow the GraphQL Cursor Connections convention: `first`, `after` and `pageInfo`. The walk
+of a request is `finished` only by a good page that says that none follows. It ends unfinished on:
+
+- `no_answer`, `http_error`: the request failed, or was refused;
+- `bad_json`, `invalid`: the body is no JSON, or has no array of edges;
+- `no_cursor`: the page does not say whether another follows, or how to ask for it;
+- `repeated_cursor`: it leads to a page that was asked for before.
 """
 
 import json
+from collections.abc import Container
 from functools import reduce
 from operator import getitem
 from typing import NamedTuple
@@ -12,31 +19,42 @@ from pyspark.sql import types as T
 
 from adledger import schemas
 
+# How a walk went on from a page at which it did not break off.
+FINISHED, CONTINUED, RETRIED = UNBROKEN = ("finished", "continued", "retried")
+
 # Arguments of nested fields in a request. Only a campaign's first goal is asked for.
 _FIELD_ARGUMENTS = {"goalsConnection": "(first: 1)"}
 
 
-class PageInfo(NamedTuple):
-    """Whether another page follows an answer, and the cursor that asks for it."""
-
-    has_next: bool = False
-    end_cursor: str | None = None
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
 
 
 class Operation(NamedTuple):
-    """A query's text, its text for one page, and the members that lead to an answer's edges."""
+    """A query's text, and the members that lead from an answer to its `edges` and `pageInfo`."""
 
-    whole: str
-    paged: str
+    query: str
     path: tuple[str, ...]
 
-    def page_info(self, body: str | None) -> PageInfo:
-        """What a body says about further pages. After a broken one, none can be asked for."""
+    def next_step(self, body: str | None, sent: Container[str | None]) -> tuple[str, str | None]:
+        """How a walk goes on from an accepted body and, if it is `continued`, with which cursor."""
         try:
-            info = reduce(getitem, self.path, json.loads(body))["pageInfo"]
-            return PageInfo(info["hasNextPage"] is True, info.get("endCursor"))
-        except (LookupError, TypeError, ValueError):
-            return PageInfo()
+            document = json.loads(body, parse_constant=_refuse, parse_int=float)
+        except (RecursionError, TypeError, ValueError):
+            return "bad_json", None
+        try:
+            page = reduce(getitem, self.path, document)
+            edges = page["edges"]
+        except (LookupError, TypeError):
+            return "invalid", None
+        if not isinstance(edges, list):
+            return "invalid", None
+        match page.get("pageInfo"):
+            case {"hasNextPage": False}:
+                return FINISHED, None
+            case {"hasNextPage": True, "endCursor": str(cursor)}:
+                return ("repeated_cursor", None) if cursor in sent else (CONTINUED, cursor)
+        return "no_cursor", None
 
 
 def selection(kind: T.DataType) -> str:
@@ -49,32 +67,22 @@ def selection(kind: T.DataType) -> str:
     return " { " + " ".join(members) + " }"
 
 
-def _edges(node: T.StructType, paged: bool) -> str:
-    page_info = " pageInfo { hasNextPage endCursor }" if paged else ""
-    return f"{{ edges {{ node{selection(node)} }}{page_info} }}"
-
-
-def _listing_query(paged: bool) -> str:
-    declared, passed = (", $after: String", ", after: $after") if paged else ("", "")
+def _page(node: T.StructType) -> str:
     return (
-        f"query Advertisers($limit: Int!{declared}) "
-        f"{{ advertisers(first: $limit{passed}) {_edges(schemas.ADVERTISER, paged)} }}"
+        "(first: $limit, after: $after) "
+        f"{{ edges {{ node{selection(node)} }} pageInfo {{ hasNextPage endCursor }} }}"
     )
 
 
-def _insights_query(paged: bool) -> str:
-    declared = ", $limit: Int!, $after: String" if paged else ""
-    passed = "(first: $limit, after: $after)" if paged else ""
-    # The operation, its arguments and the type names are the service's own.
-    return (
-        f"query AdDays($advertisers: [ID!]!, $first: ISO8601Date!, $last: ISO8601Date!{declared}) "
-        "{ campaignGroupInsight(attributes: [AD, DATE], date: {from: $first, to: $last}, "
-        "filterBy: {advertiserIds: $advertisers}) { ... on CampaignGroupInsightOutcome "
-        f"{{ records{passed} {_edges(schemas.INSIGHT, paged)} }} }} }}"
-    )
-
-
-LISTING = Operation(_listing_query(False), _listing_query(True), ("data", "advertisers"))
+# The operations, their arguments and the type names are the service's own.
+LISTING = Operation(
+    f"query Advertisers($limit: Int!, $after: String) {{ advertisers{_page(schemas.ADVERTISER)} }}",
+    ("data", "advertisers"),
+)
 INSIGHTS = Operation(
-    _insights_query(False), _insights_query(True), ("data", "campaignGroupInsight", "records")
+    "query AdDays($advertisers: [ID!]!, $first: ISO8601Date!, $last: ISO8601Date!, $limit: Int!, "
+    "$after: String) { campaignGroupInsight(attributes: [AD, DATE], "
+    "date: {from: $first, to: $last}, filterBy: {advertiserIds: $advertisers}) "
+    f"{{ ... on CampaignGroupInsightOutcome {{ records{_page(schemas.INSIGHT)} }} }} }}",
+    ("data", "campaignGroupInsight", "records"),
 )

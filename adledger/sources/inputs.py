@@ -1,6 +1,5 @@
 """A folder of input tables: what syncs have landed, and extracts of the tables they feed."""
 
-import math
 from collections.abc import Collection
 from os import PathLike
 
@@ -11,13 +10,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from adledger import schemas
-from adledger.sources.files import Location, own_attempt
-from adledger.sources.leases import exclusive
+from adledger.sources.files import Location
 
 INPUT_SCHEMAS = {
     "sync_requests": schemas.REQUESTS,
     "advertiser_listings": schemas.LISTINGS,
     "insight_responses": schemas.RESPONSES,
+    "named_advertisers": schemas.NAMED_ADVERTISERS,
+    "listing_pages": schemas.LISTING_PAGES,
+    "insight_pages": schemas.INSIGHT_PAGES,
     "ad_history": schemas.FACTS,
     "ad_staging": schemas.TEXT_FACTS,
     "load_archive": schemas.ARCHIVE,
@@ -25,12 +26,9 @@ INPUT_SCHEMAS = {
     "delivery_events": schemas.EVENTS,
 }
 
-# Compressed text worth a task of its own, and the size per core from which splits suffice.
-_BYTES_PER_TASK = 64 * 2**10
-_AMPLE_BYTES_PER_CORE = 8 * 2**20
-
-# One run's rows lie side by side in a few of the splits, so for it the table must be far larger.
-_AMPLE_BYTES_PER_CORE_FOR_A_RUN = 256 * 2**20
+# The tables that are landed in a folder per run, and the name of those folders.
+_LANDED_BY_RUN = ("advertiser_listings", "insight_responses", "named_advertisers")
+_RUN = "run"
 
 # A reader holds up to a whole row group of bodies in memory, at many times its stored size.
 _BODY_FILE_OPTIONS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
@@ -54,31 +52,21 @@ class DataFolder:
 
     def read(self, name: str) -> DataFrame:
         """The table of this name, under its declared schema."""
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(str(self.location(name)))
-
-    def has_few_splits(self, name: str, ample_per_core: int = _AMPLE_BYTES_PER_CORE) -> bool:
-        """Whether a table is too small for its scan to keep every core busy."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return self.location(name).size() < cores * ample_per_core
-
-    def read_spread(self, name: str, ample_per_core: int = _AMPLE_BYTES_PER_CORE) -> DataFrame:
-        """Like `read`, for a table whose text is about to be parsed.
-
-        Such text shrinks up to twentyfold on disk, so a table too small to give every core a
-        split can still hold much work. Only then are its rows dealt out over the cores first.
-        """
-        rows = self.read(name)
-        if not self.has_few_splits(name, ample_per_core):
-            return rows
-        worthwhile = math.ceil(self.location(name).size() / _BYTES_PER_TASK)
-        tasks = min(worthwhile, self.spark.sparkContext.defaultParallelism)
-        return rows.repartition(tasks, rows.columns[0]) if tasks > 1 else rows
+        return self._read_files(name, [self.location(name)])
 
     def read_runs(self, name: str, run_ids: Collection[int]) -> DataFrame:
-        """`read_spread` of what some runs landed. The scan skips the rows of other runs."""
-        ample = _AMPLE_BYTES_PER_CORE_FOR_A_RUN // max(len(run_ids), 1)
-        rows = self.read_spread(name, max(ample, _AMPLE_BYTES_PER_CORE))
-        return rows.where(F.col("run_id").isin(list(run_ids)))
+        """What some runs landed. The files in the folders of other runs are not even listed."""
+        table, wanted = self.location(name), {f"{_RUN}={run_id}" for run_id in run_ids}
+        entries = [entry for entry in table.entries() if not entry.startswith(("_", "."))]
+        own = [entry for entry in entries if entry in wanted or not entry.startswith(f"{_RUN}=")]
+        paths = [table] if own == entries else [table / entry for entry in own]
+        return self._read_files(name, paths).where(F.col("run_id").isin(list(run_ids)))
+
+    def _read_files(self, name: str, paths: list[Location]) -> DataFrame:
+        if not paths:
+            return local_rows(self.spark, [], INPUT_SCHEMAS[name])
+        reader = self.spark.read.schema(INPUT_SCHEMAS[name])
+        return reader.parquet(*map(str, paths), recursiveFileLookup=True)
 
     def read_stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The table of this name as a stream of the files that appear in its folder."""
@@ -86,18 +74,30 @@ class DataFolder:
         if max_bytes_per_batch is not None:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         # A plain path would have to be a folder, while a pattern may also match a single file.
-        return reader.parquet(str(self.location("{" + name + "}")))
+        return reader.parquet(str(self.location("{" + name + "}")), recursiveFileLookup=True)
 
     def land(self, name: str, rows: DataFrame) -> None:
-        """Add rows to the table of this name.
+        """Add rows to the table of this name, which is created if it is missing.
 
-        Jobs take turns, because Spark's appends to one folder remove each other's unfinished files.
+        They are written to a hidden folder and then renamed into the table, so readers never see
+        part of a run's delivery, and any number of jobs can land at once without a lock.
         """
-        columns = INPUT_SCHEMAS[name].fieldNames()
+        table, columns = self.location(name), INPUT_SCHEMAS[name].fieldNames()
+        incoming = table.fresh("_delivery")
+        delivery = incoming.name.removeprefix("_")
         options = _BODY_FILE_OPTIONS if "body" in columns else {}
-        with exclusive(self.root / f"{name}.writers"):
-            writer = rows.select(*columns).write.options(**options, **own_attempt())
-            writer.parquet(str(self.location(name)), mode="append")
+        try:
+            if name in _LANDED_BY_RUN:
+                writer = rows.select(*columns, F.col("run_id").alias(_RUN)).write.partitionBy(_RUN)
+                writer.options(**options).parquet(str(incoming))
+                for run in (entry for entry in incoming.entries() if entry.startswith(_RUN)):
+                    (table / run).make_folder()
+                    (incoming / run).rename(table / run / delivery)
+            else:
+                rows.select(*columns).write.options(**options).parquet(str(incoming))
+                incoming.rename(table / delivery)
+        finally:
+            incoming.remove()
 
     def requests(self) -> DataFrame:
         """One row per sync run."""
@@ -105,11 +105,11 @@ class DataFolder:
 
     def listings(self) -> DataFrame:
         """Raw answers to the request for advertisers."""
-        return self.read_spread("advertiser_listings")
+        return self.read("advertiser_listings")
 
     def responses(self) -> DataFrame:
         """Raw answers to metrics requests."""
-        return self.read_spread("insight_responses")
+        return self.read("insight_responses")
 
     def history(self) -> DataFrame:
         """Typed ad-day facts."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adledger.functions.dates import month_start
+from adledger.operators.keyed import SHARE, deal
 from adledger.sources.files import Location, own_attempt
 from adledger.sources.inputs import local_rows
 
@@ -19,9 +20,6 @@ from adledger.sources.inputs import local_rows
 PART = "stored_part"
 ONLY_PART = "all"
 
-# Rows that fall into no more parts than this are not worth the shuffle of `Layout.regroup`.
-FEW_PARTS = 3
-
 WriteMode = Literal["append", "overwrite", "overwrite_parts"]
 
 # What text formats need in order to give back microseconds, outer spaces and line breaks.
@@ -91,14 +89,13 @@ class Layout:
     def regroup(self, labelled: DataFrame) -> DataFrame:
         """Gather rows by part, so that not every task writes a small file to every part.
 
-        Adaptive execution spreads a large part over many tasks. A month is also gathered in four
-        spans of days, which lets a date filter skip files and even a small month use four cores.
+        Adaptive execution spreads a large part over many tasks, but goes by bytes. Rows that have
+        a `SHARE` are therefore dealt out by that, however few bytes they take.
         """
-        if self.grain != "month":
+        if SHARE not in labelled.columns:
             return labelled.hint("rebalance", PART)
-        span = f"{PART}_span"
-        spans = labelled.withColumn(span, F.floor(F.dayofmonth(self.split_by) / 8))
-        return spans.hint("rebalance", PART, span).drop(span)
+        shared = deal(labelled.where(F.isnotnull(SHARE)), PART, SHARE).drop(SHARE)
+        return self.regroup(labelled.where(F.isnull(SHARE)).drop(SHARE)).union(shared)
 
 
 WHOLE = Layout()
@@ -115,8 +112,8 @@ class Definition:
     created_ms: int
 
     def __post_init__(self):
-        if PART in self.schema.fieldNames():
-            raise ValueError(f"the column name {PART} is reserved")
+        if not {PART, SHARE}.isdisjoint(self.schema.fieldNames()):
+            raise ValueError(f"the column names {PART} and {SHARE} are reserved")
         split_by = self.layout.split_by
         if split_by and not isinstance(self.schema[split_by].dataType, T.DateType | T.IntegralType):
             raise ValueError(f"cannot split by {split_by}: it is neither a date nor an integer")
@@ -151,16 +148,19 @@ class Definition:
             return local_rows(folder.spark, [], labelled)
         return reader.schema(labelled).option("basePath", str(folder)).load(paths)
 
-    def write(
-        self, rows: DataFrame, folder: Location, mode: WriteMode, regroup: bool = True
-    ) -> Written:
-        """Write rows to a folder and count them on the way. See `Layout.regroup`."""
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Rows under the declared columns, with their part label and gathered by part."""
+        shares = [field for field in rows.schema if field.name == SHARE]
+        rows = rows.to(T.StructType([*self.schema, *shares])).withColumn(PART, self.layout.part())
+        return self.layout.regroup(rows) if self.layout.split_by else rows.drop(SHARE)
+
+    def write(self, rows: DataFrame, folder: Location, mode: WriteMode) -> Written:
+        """Write rows that come from `arrange` or `read` to a folder, and count them on the way."""
         split_by = self.layout.split_by
-        rows = rows.to(self.schema)
         figures = [F.count("*").alias("rows")]
-        if split_by:
-            rows = rows.withColumn(PART, self.layout.part())
-            rows = self.layout.regroup(rows) if regroup else rows
+        if not split_by:
+            rows = rows.drop(PART)
+        else:
             rows = rows.sortWithinPartitions(PART, split_by)
             figures.append(F.collect_set(PART).alias("parts"))
 

@@ -22,23 +22,46 @@ class BusyError(RuntimeError):
     """Another job kept writing to the same table or dataset for too long."""
 
 
+class LeaseLostError(RuntimeError):
+    """A job could not renew its claim in time, so another may have taken its turn."""
+
+
+class Lease:
+    """A claim that this job holds. Once it has lapsed, renewing does not bring it back."""
+
+    def __init__(self, claim: OwnLocation):
+        self._claim, self._renewed_at = claim, time.time()
+
+    def confirm(self) -> None:
+        """Raise `LeaseLostError` unless the claim has been held without a break."""
+        if time.time() - self._renewed_at >= LEASE_SECONDS:
+            raise LeaseLostError(f"{self._claim} has lapsed")
+
+    def renew(self) -> None:
+        """Show other jobs that this one is alive."""
+        started_at = time.time()
+        self._claim.write_text("")
+        self.confirm()
+        self._renewed_at = started_at
+
+
 @contextmanager
-def exclusive(claims: Location) -> Iterator[None]:
+def exclusive(claims: Location) -> Iterator[Lease]:
     """Wait until no other job holds the `claims` folder, and hold it until the block ends."""
     claim = _acquire(claims)
-    released = threading.Event()
+    lease, released = Lease(claim), threading.Event()
 
     def keep_renewing() -> None:
         while not released.wait(LEASE_SECONDS / 4):
             try:
-                claim.write_text("")
+                lease.renew()
             except Exception:
-                log.exception("could not renew %s; trying again", claim)
+                log.exception("could not renew %s", claim)
 
     renewal = threading.Thread(target=keep_renewing, daemon=True)
     renewal.start()
     try:
-        yield
+        yield lease
     finally:
         released.set()
         renewal.join()

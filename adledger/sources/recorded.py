@@ -1,4 +1,4 @@
-"""A stand-in for the reporting service that answers from what earlier runs landed."""
+"""Stand-ins for the reporting service, to rehearse a fetch against what it once answered."""
 
 from dataclasses import dataclass
 
@@ -7,28 +7,93 @@ from pyspark.sql import functions as F
 
 from adledger.operators.keyed import look_up
 from adledger.operators.requests import RequestLimits
+from adledger.sources.graphql import LISTING, Operation
 from adledger.sources.inputs import DataFolder
+from adledger.sources.transport import Answer, Transport
+
+# A recording answers at once, so a stop costs little and deliveries can be large.
+RECORDED_DELIVERY = 1_000_000
 
 
 @dataclass(frozen=True)
 class RecordedService:
-    """Answers requests by joining them to a recording, to rehearse a fetch without the service."""
+    """Answers requests by joining them to the responses that earlier runs landed.
+
+    A request gets those of its own run that name any of its advertisers. With `any_run` it gets
+    those of all runs that also asked for one of its days, as the service would answer anyone.
+    """
 
     recording: DataFolder
-    limits: RequestLimits = RequestLimits()
+    limits: RequestLimits = RequestLimits(delivery=RECORDED_DELIVERY)
+    any_run: bool = False
 
     def listings(self, runs: DataFrame) -> DataFrame:
         """The recorded listings of these runs."""
         return look_up(self.recording.listings(), runs, ["run_id"], "left_semi")
 
     def insights(self, requests: DataFrame) -> DataFrame:
-        """Once each, the responses of a request's run that name any of its advertisers."""
-        advertiser = F.explode("advertiser_ids").alias("advertiser_id")
+        """The responses that match any request, once each for the run that asks."""
+
+        def by_advertiser(rows: DataFrame, *more: str) -> DataFrame:
+            advertiser = F.explode("advertiser_ids").alias("advertiser_id")
+            return rows.select("run_id", "date_from", "date_to", advertiser, *more)
+
+        overlap = "greatest(had.date_from, asks.date_from) <= least(had.date_to, asks.date_to)"
+        matches = F.expr(overlap if self.any_run else "had.run_id = asks.run_id")
+        same_advertiser = F.col("had.advertiser_id") == F.col("asks.advertiser_id")
+        responses = self.recording.responses()
         wanted = (
-            self.recording.read("insight_responses")
-            .select("response_id", "run_id", advertiser)
-            .join(requests.select("run_id", advertiser), ["run_id", "advertiser_id"], "left_semi")
-            .select("response_id")
+            by_advertiser(responses, "response_id")
+            .alias("had")
+            .join(by_advertiser(requests).alias("asks"), same_advertiser & matches)
+            .select("response_id", "asks.run_id")
             .distinct()
         )
-        return self.recording.responses().join(wanted, "response_id", "left_semi")
+        return responses.drop("run_id").join(wanted, "response_id")
+
+
+@dataclass(frozen=True)
+class RecordedPages:
+    """Accounts whose transports answer from a data folder's `listing_pages` and `insight_pages`.
+
+    Spark joins each request to its own pages, so a task holds those of one request at a time.
+    Of a page that was recorded twice the first counts, and one that is missing gets no answer.
+    """
+
+    data_dir: str
+
+    def of_runs(self, runs: DataFrame) -> DataFrame:
+        """The accounts that have a recorded listing page in each run."""
+        pages = DataFolder(runs.sparkSession, self.data_dir).read("listing_pages")
+        return pages.select("run_id", "account_id").distinct().join(runs, "run_id", "left_semi")
+
+    def equip(self, requests: DataFrame, operation: Operation) -> DataFrame:
+        """Add the recorded `pages`. Those of a bulk request have no `advertiser_id`."""
+        name, keys = "listing_pages", ["run_id", "account_id"]
+        if operation != LISTING:
+            name, keys = "insight_pages", [*keys, "advertiser_id"]
+            single = F.when(~F.col("use_bulk"), F.get("advertiser_ids", 0))
+            requests = requests.withColumn("advertiser_id", single)
+        page = F.struct("page_id", "after_cursor", "http_status", "body", "error")
+        recorded = DataFolder(requests.sparkSession, self.data_dir).read(name).groupBy(*keys)
+        pages = recorded.agg(F.sort_array(F.collect_list(page), asc=False).alias("pages"))
+        return look_up(requests, pages, keys)
+
+    def transport(self, request: dict) -> Transport:
+        """Answers each cursor with its page."""
+        answers = {
+            page["after_cursor"]: Answer(page["http_status"], page["body"], page["error"])
+            for page in request["pages"] or ()
+        }
+        return lambda _query, variables: answers.get(variables["after"], Answer(None, None))
+
+
+def recorded_requests(insight_pages: DataFrame) -> DataFrame:
+    """Every request that has a recorded page. Its days and a bulk one's advertisers are unknown."""
+    return insight_pages.select(
+        "run_id",
+        "account_id",
+        F.isnull("advertiser_id").alias("use_bulk"),
+        F.array_compact(F.array("advertiser_id")).alias("advertiser_ids"),
+        *(F.lit(None).cast("date").alias(name) for name in ("date_from", "date_to")),
+    ).distinct()

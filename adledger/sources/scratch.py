@@ -5,6 +5,7 @@ Spark knows their true size when it chooses between a broadcast and a shuffle.
 """
 
 import atexit
+import logging
 import shutil
 import tempfile
 from collections.abc import Iterator, Sequence
@@ -15,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from adledger.sources.files import Location, OwnLocation
 
+log = logging.getLogger(__name__)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -30,14 +33,26 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> OwnLocation:
-    """A new folder under `spark.checkpoint.dir`, for results that are read after the job."""
-    return Location(spark, _shared_folder(spark)).fresh(purpose)
+    """A new folder under `spark.checkpoint.dir`, for results that are read after the job.
+
+    It is removed when this process ends, since no other knows of it.
+    """
+    folder = Location(spark, _shared_folder(spark)).fresh(purpose)
+    atexit.register(_remove_at_exit, folder)
+    return folder
+
+
+def _remove_at_exit(folder: OwnLocation) -> None:
+    try:
+        folder.remove()
+    except Exception as error:
+        log.debug("%s is left behind: %s", folder, error)
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
-    """A `work_folder` that is removed when the block ends."""
-    folder = work_folder(spark, purpose)
+    """Like `work_folder`, but removed when the block ends."""
+    folder = Location(spark, _shared_folder(spark)).fresh(purpose)
     try:
         yield folder
     finally:

@@ -1,36 +1,35 @@
-"""The reporting service, asked over HTTP from the executors."""
+"""The reporting service, asked page by page from the executors."""
 
 from __future__ import annotations
 
-import http.client
-import json
-import os
 import secrets
 import time
-import urllib.error
-import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from http import HTTPStatus
 from itertools import chain, repeat
-from typing import Any, NamedTuple, Protocol
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from adledger import schemas
 from adledger.operators.requests import RequestLimits
-from adledger.sources.graphql import INSIGHTS, LISTING, Operation
-
-ENDPOINT_VARIABLE = "ADLEDGER_ENDPOINT"
-API_KEY_VARIABLE = "ADLEDGER_API_KEY"
+from adledger.sources.graphql import CONTINUED, INSIGHTS, LISTING, RETRIED, Operation
+from adledger.sources.shipping import ship_library
+from adledger.sources.transport import Answer, Transport
 
 DEFAULT_CONNECTIONS = 8
 
+# A task hands on its pages once their bodies hold this many characters, or they are this many.
+_BATCH_CHARACTERS = 4 * 2**20
+_BATCH_PAGES = 256
+
 
 class Service(Protocol):
     """Whatever answers a sync's requests. Both methods are lazy; land their result once."""
@@ -44,69 +43,54 @@ class Service(Protocol):
         """The answers to the rows of `plan_requests`, in the shape of `schemas.RESPONSES`."""
 
 
-class Answer(NamedTuple):
-    """An HTTP status and body. Both are None if no answer came."""
+class Accounts(Protocol):
+    """The accounts as which a fetch asks, and the transport that carries each request."""
 
-    http_status: int | None
-    body: str | None
+    def of_runs(self, runs: DataFrame) -> DataFrame:
+        """The pairs of `run_id` and `account_id` whose advertisers are to be listed."""
 
-    @property
-    def succeeded(self) -> bool:
-        """Whether an answer came, with a status below 400."""
-        return self.http_status is not None and self.http_status < 400
+    def equip(self, requests: DataFrame, operation: Operation) -> DataFrame:
+        """The requests, with any further columns that `transport` needs."""
 
-    @property
-    def is_transient(self) -> bool:
-        """Whether asking again may help: no answer, a rate limit, or a fault of the server."""
-        status = self.http_status
-        return status is None or status == HTTPStatus.TOO_MANY_REQUESTS or status >= 500
+    def transport(self, request: dict) -> Transport:
+        """On an executor: the transport for one row of `equip`."""
 
 
 @dataclass(frozen=True)
-class HttpTransport:
-    """Posts one GraphQL request with a bearer token."""
-
-    endpoint: str
-    api_key: str = field(repr=False)
-    timeout_seconds: float = 30
-
-    @classmethod
-    def from_environment(cls) -> HttpTransport:
-        """The transport that `ADLEDGER_ENDPOINT` and `ADLEDGER_API_KEY` describe."""
-        unset = [name for name in (ENDPOINT_VARIABLE, API_KEY_VARIABLE) if not os.getenv(name)]
-        if unset:
-            raise ValueError(f"set {' and '.join(unset)} to reach the reporting service")
-        return cls(os.environ[ENDPOINT_VARIABLE], os.environ[API_KEY_VARIABLE])
-
-    def __call__(self, query: str, variables: Mapping[str, Any]) -> Answer:
-        payload = json.dumps({"query": query, "variables": variables}).encode()
-        headers = {"Content-Type": "application/json", "Accept": "application/json"}
-        request = urllib.request.Request(self.endpoint, payload, headers)
-        request.add_unredirected_header("Authorization", f"Bearer {self.api_key}")
-        try:
-            reply = urllib.request.urlopen(request, timeout=self.timeout_seconds)
-        except urllib.error.HTTPError as refusal:
-            reply = refusal
-        with reply:
-            return Answer(reply.status, reply.read().decode(errors="replace"))
+class Logins:
+    """A transport per account id. A request that names no account goes through the first."""
+
+    transports: Mapping[int, Transport]
+
+    def of_runs(self, runs: DataFrame) -> DataFrame:
+        """Every run asks as every account."""
+        accounts = F.lit(list(self.transports)).cast("array<bigint>")
+        return runs.select("run_id", F.explode(accounts).alias("account_id"))
+
+    def equip(self, requests: DataFrame, operation: Operation) -> DataFrame:
+        """The requests as they are."""
+        return requests
+
+    def transport(self, request: dict) -> Transport:
+        """That of the request's account."""
+        account = request.get("account_id")
+        return self.transports[next(iter(self.transports)) if account is None else account]
 
 
 @dataclass(frozen=True)
 class LiveService:
-    """Sends requests through a transport from `connections` tasks at once.
+    """Follows every request to its last page, from `connections` tasks at once.
 
-    The tasks take turns, so together they start one request per `pause_seconds` at most, on
-    average. A request that gets no answer becomes a row without status and costs no other request
-    its answer. If a task is lost its requests are sent again, which is harmless as they only read.
+    The tasks take turns, so together they ask for one page per `pause_seconds` at most, on
+    average. Each page becomes a row, whose `walk` says how the request went on from it. Whatever
+    a transport raises becomes a row with an `error`, and costs no other request its answer. If a
+    task is lost its requests are sent again, which is harmless as they only read.
 
-    After a transient failure a request is repeated up to `retries` times, each time after twice
+    After a transient failure a page is asked for up to `retries` times more, each time after twice
     as long a pause. Every attempt becomes a row, so the audits still see the failures.
-
-    With `limits.page` set, answers are followed page by page and each page becomes a row. Only
-    the last one names the advertisers, so an answer that breaks off leaves their days as gaps.
     """
 
-    transport: Callable[[str, Mapping[str, Any]], Answer]
+    transport: Transport | Accounts
     pause_seconds: float = 1.0
     connections: int = DEFAULT_CONNECTIONS
     limits: RequestLimits = RequestLimits()
@@ -116,54 +100,47 @@ class LiveService:
         if self.connections < 1 or self.pause_seconds < 0 or self.retries < 0:
             raise ValueError("connections must be at least 1, and pause and retries at least 0")
 
+    @property
+    def _accounts(self) -> Accounts:
+        return Logins({0: self.transport}) if callable(self.transport) else self.transport
+
     def listings(self, runs: DataFrame) -> DataFrame:
-        """One listing per run, page and attempt."""
+        """One listing per run, account, page and attempt."""
         limit = {"limit": self.limits.listing}
-        return self._ask(runs.select("run_id"), LISTING, lambda _: limit, schemas.LISTINGS)
+        return self._ask(self._accounts.of_runs(runs), LISTING, lambda _: limit, schemas.LISTINGS)
 
     def insights(self, requests: DataFrame) -> DataFrame:
         """One response per request, page and attempt."""
-        limit = {} if self.limits.page is None else {"limit": self.limits.page}
 
         def variables(request: dict) -> dict:
             return {
                 "advertisers": request["advertiser_ids"],
-                "first": request["date_from"].isoformat(),
-                "last": request["date_to"].isoformat(),
-                **limit,
+                "first": str(request["date_from"]),
+                "last": str(request["date_to"]),
+                "limit": self.limits.page,
             }
 
         return self._ask(requests, INSIGHTS, variables, schemas.RESPONSES)
 
-    def _send(self, query: str, variables: Mapping[str, Any]) -> Answer:
-        try:
-            return self.transport(query, variables)
-        except (OSError, http.client.HTTPException):
-            return Answer(None, None)
-
-    def _attempts(self, query: str, variables: Mapping[str, Any]) -> Iterator[Answer]:
-        for attempt in range(self.retries + 1):
-            if attempt:
-                time.sleep(self.pause_seconds * self.connections * 2**attempt)
-            answer = self._send(query, variables)
-            yield answer
-            if not answer.is_transient:
-                return
-
-    def _pages(self, operation: Operation, variables: dict) -> Iterator[tuple[Answer, bool]]:
-        """Every answer to one request, each with whether it says that another page follows."""
-        if self.limits.page is None:
-            yield from ((answer, False) for answer in self._attempts(operation.whole, variables))
-            return
-        cursors = [None]
+    def _walk(self, transport: Transport, operation: Operation, variables: dict) -> Iterator[dict]:
+        """Every answer to one request, with the cursor that was sent and the `walk` from it."""
+        cursor, sent, attempt = None, {None}, 0
         while True:
-            for answer in self._attempts(operation.paged, variables | {"after": cursors[-1]}):
-                page = operation.page_info(answer.body)
-                yield answer, page.has_next
-            if not (answer.succeeded and page.has_next) or page.end_cursor in cursors:
+            answer = _send(transport, operation.query, variables | {"after": cursor})
+            if answer.is_transient and attempt < self.retries:
+                walk, following = RETRIED, cursor
+            elif answer.http_status is None:
+                walk, following = "no_answer", None
+            elif answer.http_status >= HTTPStatus.BAD_REQUEST:
+                walk, following = "http_error", None
+            else:
+                walk, following = operation.next_step(answer.body, sent)
+            yield answer._asdict() | {"after_cursor": _storable(cursor), "walk": walk}
+            if walk not in (RETRIED, CONTINUED):
                 return
-            cursors.append(page.end_cursor)
-            time.sleep(self.pause_seconds * self.connections)
+            cursor, attempt = following, attempt + 1 if walk == RETRIED else 0
+            sent.add(cursor)
+            time.sleep(self.pause_seconds * self.connections * 2**attempt)
 
     def _ask(
         self,
@@ -172,17 +149,42 @@ class LiveService:
         variables: Callable[[dict], dict],
         schema: T.StructType,
     ) -> DataFrame:
-        arrow_schema, id_column = to_arrow_schema(schema), schema.names[0]
+        ship_library(requests.sparkSession)
+        arrow_schema, id_column, accounts = to_arrow_schema(schema), schema.names[0], self._accounts
 
-        def converse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def converse(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             queue = (request for batch in batches for request in batch.to_pylist())
             turns_to_wait = chain([TaskContext.get().partitionId()], repeat(self.connections))
             for request, turns in zip(queue, turns_to_wait, strict=False):
                 time.sleep(self.pause_seconds * turns)
-                for answer, has_next in self._pages(operation, variables(request)):
+                request["request_id"] = secrets.randbits(63)
+                for page in self._walk(accounts.transport(request), operation, variables(request)):
                     receipt = {id_column: secrets.randbits(63), "fetched_at": datetime.now(UTC)}
-                    asked = (request | {"advertiser_ids": []}) if has_next else request
-                    row = asked | answer._asdict() | receipt
-                    yield pa.RecordBatch.from_pylist([row], arrow_schema)
+                    yield request | page | receipt
+
+        dealt = accounts.equip(requests, operation).repartition(self.connections)
+        return dealt.mapInArrow(lambda batches: _in_batches(converse(batches), arrow_schema), schema)
+
+
+def _storable(text: str | None) -> str | None:
+    """The text without lone surrogates, which UTF-8 cannot hold."""
+    return None if text is None else text.encode(errors="replace").decode()
+
+
+def _send(transport: Transport, query: str, variables: dict) -> Answer:
+    try:
+        status, body, error = Answer(*transport(query, variables))
+        return Answer(None if status is None else int(status), _storable(body), _storable(error))
+    except Exception as error:
+        return Answer(None, None, _storable(f"{type(error).__name__}: {error}"))
+
 
-        return requests.repartition(self.connections).mapInArrow(converse, schema)
+def _in_batches(pages: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    held, characters = [], 0
+    for page in pages:
+        held.append(page)
+        characters += len(page["body"] or "")
+        if characters >= _BATCH_CHARACTERS or len(held) == _BATCH_PAGES:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, characters = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)

@@ -1,13 +1,15 @@
 """Stored tables: folders of partitioned files that can be rewritten without risking their rows.
 
-    <table>/table.json   the definition; called creating.json until the first rows are complete
+    <table>/table.json   the definition; called creating.json while the rows are incomplete
     <table>/data/        the rows, as Spark writes them
     <table>/pending/     rewritten parts on their way into data/
     <table>/writers/     the claim of the one job that is writing
+    <table>/lent/        the tables whose pending rewrites need this one's rows
 
 Spark's overwrite deletes before it renames, so a crash in between would lose rows that exist
-nowhere else. A rewrite therefore goes to `pending/` in full and is published from there. If the
-publishing stops, readers see the pending rows and the next writer publishes them again.
+nowhere else. A rewrite therefore first saves those to `pending/`. Rows that it adds from another
+table, such as a staged batch, are safe there and so are written only once. If the publishing
+stops, readers see the rows as they will be, and the next writer publishes them again.
 """
 
 from __future__ import annotations
@@ -15,18 +17,18 @@ from __future__ import annotations
 import json
 import logging
 import time
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.functions.numbers import or_zero
+from adledger.operators.keyed import SHARE, last_per_key
 from adledger.sources.files import Location
 from adledger.sources.layout import (
-    FEW_PARTS,
     ONLY_PART,
     PART,
     WHOLE,
@@ -36,13 +38,14 @@ from adledger.sources.layout import (
     Written,
     part_folder,
 )
-from adledger.sources.leases import exclusive
+from adledger.sources.leases import Lease, exclusive
+from adledger.sources.scratch import stash_measured, temporary_folder
 
 log = logging.getLogger(__name__)
 
 
 class MissingTableError(LookupError):
-    """The table has never been created."""
+    """The table has never been created, or the write that was to fill it did not end."""
 
 
 class TableExistsError(RuntimeError):
@@ -57,17 +60,34 @@ class SchemaMismatchError(ValueError):
     """The rows have other columns or types than the table."""
 
 
+class LatestRows(NamedTuple):
+    """Of the rows of the table at `root`, each key's one with the greatest `order` columns."""
+
+    root: str
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """These rows, without the `order` columns."""
+        table = Table(Location(spark, self.root), self.root)
+        return last_per_key(table.read(), self.keys, self.order).drop(*self.order)
+
+
 class Rewrite(NamedTuple):
     """Rows that are to replace the parts `replaced` of a table, or all of it if that is None."""
 
     folder: Location
     definition: Definition
     replaced: list[str] | None
-    filled: list[str]
+    adding: LatestRows | None
 
     def rows(self, parts: Collection[str] | None = None) -> DataFrame:
         """The new rows, or those of some parts, with their part label."""
-        return self.definition.read(self.folder / "rows", parts)
+        saved = self.definition.read(self.folder / "rows", parts)
+        if self.adding is None:
+            return saved
+        added = self.definition.arrange(self.adding.read(self.folder.spark))
+        return saved.unionByName(added if parts is None else added.where(F.col(PART).isin(*parts)))
 
 
 class Table:
@@ -80,6 +100,8 @@ class Table:
         self._new_layout = layout
         self.data = root / "data"
         self._definition_file = root / "table.json"
+        self._announcement = root / "creating.json"
+        self._lent = root / "lent"
 
     def exists(self) -> bool:
         """Whether the table is complete. Anything but its plain absence raises."""
@@ -137,16 +159,16 @@ class Table:
         by_part = self._files().groupBy(label if self.layout().split_by else F.lit(ONLY_PART))
         return dict(by_part.agg(F.unix_millis(F.max("modificationTime"))).collect())
 
-    def create(self, rows: DataFrame, regroup: bool = True) -> Written:
-        """Create the table from rows; an existing table is refused. See `Layout.regroup`."""
-        with self._writing() as definition:
+    def create(self, rows: DataFrame) -> Written:
+        """Create the table from rows; an existing table is refused."""
+        with self._writing() as (definition, _):
             if definition:
                 raise TableExistsError(self.table_id)
-            return self._create(rows, regroup)
+            return self._create(rows)
 
-    def append(self, rows: DataFrame, regroup: bool = True) -> Written:
+    def append(self, rows: DataFrame) -> Written:
         """Add rows, matching columns by name. A missing table is created."""
-        return self._write_in_place(rows, "append", regroup)
+        return self._write_in_place(rows, "append")
 
     def overwrite_parts(self, rows: DataFrame) -> Written:
         """Replace the parts that rows fall into, in place. A missing table is created.
@@ -158,104 +180,134 @@ class Table:
     def replace(self, rows: DataFrame, in_place: bool = False) -> Written:
         """Replace all rows, and the columns and layout with them. A missing table is created.
 
-        `in_place` writes once instead of twice but gives up the old rows first. It suits tables
-        that a repeated job rebuilds, and rows that are not read from the table itself.
+        `in_place` writes once instead of twice, but the table counts as missing until the write
+        is complete, and stays so if it fails. That suits tables which a repeated job rebuilds,
+        and rows that are not read from the table itself.
         """
-        with self._writing() as old:
+        with self._writing() as (old, lease):
             if not old:
                 return self._create(rows)
-            new = Definition(rows.schema.toNullable(), self._new_layout, old.created_ms)
-            if in_place and new == old:
-                return new.write(rows, self.data, "overwrite")
-            return self._swap_in(rows, new, None)
+            if in_place:
+                self._definition_file.rename(self._announcement)
+                return self._create(rows, old.created_ms)
+            return self._swap_in(rows, self._define(rows, old.created_ms), None, None, lease)
 
     def rewrite(
-        self, parts: Collection[str], change: Callable[[DataFrame], DataFrame], regroup: bool = True
+        self,
+        parts: Collection[str],
+        change: Callable[[DataFrame], DataFrame],
+        adding: LatestRows | None = None,
     ) -> Written:
         """Replace some parts with `change` of their rows, and leave all other files untouched.
 
-        A change that shuffles nothing leaves rows grouped by part and needs no `regroup`.
+        The rows of `adding`, which must fall into these parts, are put there as well.
         """
-        with self._writing() as definition:
+        with self._writing() as (definition, lease):
             if not definition:
                 raise MissingTableError(self.table_id)
             if not parts:
                 return Written(0, [])
             rows = change(self.read(parts))
-            self._check_columns(rows, definition)
-            return self._swap_in(rows, definition, sorted(parts), regroup)
+            self._check_columns(rows.drop(SHARE), definition)
+            return self._swap_in(rows, definition, sorted(parts), adding, lease)
+
+    def absorb(
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> Written:
+        """Replace the parts that `rows` fall into with `combine` of their stored rows and these.
 
-    def absorb(self, rows: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Written:
-        """`rewrite` the parts that `rows` fall into, taking a missing table for an empty one."""
+        The rows are computed once, and a missing table is taken for an empty one.
+        """
         if not self.exists():
-            return self.create(change(rows.limit(0)))
-        parts = self.parts_of(rows)
-        return self.rewrite(parts, change, regroup=len(parts) > FEW_PARTS)
+            return self.create(combine(rows.limit(0), rows))
+        with temporary_folder(self.spark, "arrived") as folder:
+            rows, seen = stash_measured(rows, folder, parts=F.collect_set(self.layout().part()))
+            return self.rewrite(seen["parts"], lambda stored: combine(stored, rows))
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped, if there is one. Every write does this first."""
         with self._writing():
             pass
 
-    def publish(self, rewrite: Rewrite) -> None:
-        """Copy a pending rewrite into the data folder. Doing so twice equals doing it once."""
+    def publish(self, rewrite: Rewrite) -> Written:
+        """Write a pending rewrite to the data folder. Doing so twice equals doing it once."""
         definition, rows = rewrite.definition, rewrite.rows()
         if rewrite.replaced is None or definition.layout.split_by is None:
-            definition.write(rows, self.data, "overwrite", regroup=False)
+            written = definition.write(rows, self.data, "overwrite")
             self._definition_file.write_text(json.dumps(definition.to_dict()))
-            return
-        definition.write(rows, self.data, "overwrite_parts", regroup=False)
-        for emptied in set(rewrite.replaced) - set(rewrite.filled):
-            definition.write(rows.limit(0), part_folder(self.data, emptied), "overwrite", False)
+            return written
+        written = definition.write(rows, self.data, "overwrite_parts")
+        for emptied in set(rewrite.replaced) - set(written.parts):
+            definition.write(rows.limit(0), part_folder(self.data, emptied), "overwrite")
+        return written
 
     @contextmanager
-    def _writing(self) -> Iterator[Definition | None]:
-        """Hold the table, finish what an earlier writer left, and yield its definition if any."""
+    def _writing(self) -> Iterator[tuple[Definition | None, Lease]]:
+        """Hold the table, finish what earlier writers left, and yield its definition if any."""
         # Raises for a foreign folder before a claim is left in it.
         self.exists()
-        with exclusive(self.root / "writers"):
+        with exclusive(self.root / "writers") as lease:
+            for note in self._lent.entries():
+                borrower = Table(Location(self.spark, (self._lent / note).read_text()), note)
+                if borrower._unfinished_rewrite():
+                    borrower.recover()
             unfinished = self._unfinished_rewrite()
             if unfinished:
                 self._finish(unfinished)
                 log.warning("finished an interrupted rewrite; %s can go", unfinished.folder)
-            yield self._stored_definition() if self.exists() else None
-
-    def _create(self, rows: DataFrame, regroup: bool = True) -> Written:
-        now_ms = time.time_ns() // 1_000_000
-        definition = Definition(rows.schema.toNullable(), self._new_layout, now_ms)
-        announcement = self.root / "creating.json"
-        announcement.write_text(json.dumps(definition.to_dict()))
-        written = definition.write(rows, self.data, "overwrite", regroup)
-        announcement.rename(self._definition_file)
+            yield self._stored_definition() if self.exists() else None, lease
+
+    def _define(self, rows: DataFrame, created_ms: int | None) -> Definition:
+        created_ms = created_ms or time.time_ns() // 1_000_000
+        return Definition(rows.schema.toNullable(), self._new_layout, created_ms)
+
+    def _create(self, rows: DataFrame, created_ms: int | None = None) -> Written:
+        definition = self._define(rows, created_ms)
+        self._announcement.write_text(json.dumps(definition.to_dict()))
+        written = definition.write(definition.arrange(rows), self.data, "overwrite")
+        self._announcement.rename(self._definition_file)
         return written
 
-    def _write_in_place(self, rows: DataFrame, mode: WriteMode, regroup: bool = True) -> Written:
-        with self._writing() as definition:
+    def _write_in_place(self, rows: DataFrame, mode: WriteMode) -> Written:
+        with self._writing() as (definition, _):
             if not definition:
-                return self._create(rows, regroup)
+                return self._create(rows)
             self._check_columns(rows, definition)
-            return definition.write(rows, self.data, mode, regroup)
+            return definition.write(definition.arrange(rows), self.data, mode)
 
     def _swap_in(
-        self, rows: DataFrame, definition: Definition, parts: list[str] | None, regroup: bool = True
+        self,
+        rows: DataFrame,
+        definition: Definition,
+        parts: list[str] | None,
+        adding: LatestRows | None,
+        lease: Lease,
     ) -> Written:
         folder = (self.root / "pending").fresh("rewrite")
         try:
-            written = definition.write(rows, folder / "rows", "append", regroup)
-            if parts is not None and not set(written.parts) <= set(parts):
-                raise ValueError(f"a rewrite of {parts} produced rows in {written.parts}")
+            saved = definition.write(definition.arrange(rows), folder / "rows", "append")
+            if parts is not None and not set(saved.parts) <= set(parts):
+                raise ValueError(f"a rewrite of {parts} produced rows in {saved.parts}")
+            lease.confirm()
         except Exception:
             folder.remove()
             raise
-        plan = {"definition": definition.to_dict(), "replaced": parts, "filled": written.parts}
+        own = [folder]
+        if adding:
+            own.append((Location(self.spark, adding.root) / "lent").fresh("borrower"))
+            own[-1].write_text(self.root.uri())
+        plan = {"definition": definition.to_dict(), "replaced": parts, "adding": adding}
         (folder / "ready.json").create_text(json.dumps(plan))
-        self._finish(Rewrite(folder, definition, parts, written.parts))
-        folder.remove()
+        written = self._finish(Rewrite(folder, definition, parts, adding))
+        for location in own:
+            location.remove()
+        log.info("%s: saved %d rows and published %d", self.table_id, saved.rows, written.rows)
         return written
 
-    def _finish(self, rewrite: Rewrite) -> None:
-        self.publish(rewrite)
+    def _finish(self, rewrite: Rewrite) -> Written:
+        written = self.publish(rewrite)
         (rewrite.folder / "ready.json").rename(rewrite.folder / "published.json")
+        return written
 
     def _unfinished_rewrite(self) -> Rewrite | None:
         for name in (self.root / "pending").entries():
@@ -263,7 +315,8 @@ class Table:
             if (folder / "ready.json").exists():
                 plan = json.loads((folder / "ready.json").read_text())
                 definition = Definition.from_dict(plan["definition"])
-                return Rewrite(folder, definition, plan["replaced"], plan["filled"])
+                adding = LatestRows(*plan["adding"]) if plan.get("adding") else None
+                return Rewrite(folder, definition, plan["replaced"], adding)
         return None
 
     def _stored_definition(self) -> Definition:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from adledger.schemas import DEFAULT_DATASET
 from adledger.sources.files import Location
-from adledger.sources.layout import BY_MONTH, WHOLE, Layout
+from adledger.sources.layout import BY_DAY, WHOLE, Layout
 from adledger.sources.leases import exclusive
 from adledger.sources.tables import Table
 
@@ -48,7 +48,7 @@ class Warehouse:
         spark: SparkSession,
         root: str | PathLike | Location,
         default_project: str = DEFAULT_PROJECT,
-        layout: Layout = BY_MONTH,
+        layout: Layout = BY_DAY,
     ):
         self.spark = spark
         self.root = Location(spark, root)

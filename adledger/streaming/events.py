@@ -9,7 +9,7 @@ from adledger.operators.events import additive_metrics, with_day
 from adledger.operators.keyed import has_key
 from adledger.plans.parallel import together
 from adledger.schemas import KEY
-from adledger.sources.layout import FEW_PARTS, Layout
+from adledger.sources.layout import Layout
 from adledger.sources.tables import Table
 from adledger.sources.warehouse import Dataset
 from adledger.streaming.launch import job_writer
@@ -66,7 +66,7 @@ def _enter(events: DataFrame, batch_id: int, ledger: Table) -> DataFrame:
     if ledger.exists():
         unseen = unseen.join(ledger.read(parts).where(in_same_hours), "event_id", "left_anti")
     entries = unseen.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    ledger.append(entries, regroup=len(parts) > FEW_PARTS)
+    ledger.append(entries)
     return ledger.read(parts).where(F.col("batch_id") == batch_id)
 
 

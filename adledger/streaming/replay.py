@@ -29,9 +29,9 @@ def replay(
     The earlier half lands and is worked off, and the job stops. Then the later half lands, and
     the job is started again from its saved progress.
     """
-    rows = recording.responses() if name == "insight_responses" else recording.read(name)
+    rows = recording.read(name)
     arrival = F.col(_ARRIVAL[name])
-    [middle] = recording.read(name).select(F.percentile_approx(arrival, 0.5, 100)).first()
+    [middle] = rows.select(F.percentile_approx(arrival, 0.5, 100)).first()
     with temporary_folder(recording.spark, "landing") as folder:
         landing = DataFolder(recording.spark, folder)
         for half in (arrival <= F.lit(middle), arrival > F.lit(middle)):

@@ -21,12 +21,11 @@ _VERSION_COLUMNS = ("ad_id", *SUMMARY_KEYS, *TOTALS.values(), *VERSION_ORDER)
 def apply_loaded_rows(rows: DataFrame, dataset: Dataset) -> None:
     """Fold archive rows into `latest_versions`, then recompute the summary of their parts."""
     versions = dataset.table(VERSIONS_TABLE, dataset.layout)
-    arrived = rows.where(has_key()).select(*_VERSION_COLUMNS)
 
-    def latest(stored: DataFrame) -> DataFrame:
+    def latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return last_per_key(stored.unionByName(arrived), KEY, VERSION_ORDER)
 
-    written = versions.absorb(arrived, latest)
+    written = versions.absorb(rows.where(has_key()).select(*_VERSION_COLUMNS), latest)
     refresh_summary(versions, dataset, written.parts, LIVE_SUMMARY_TABLE)
 
 

@@ -15,9 +15,8 @@ def add_to_totals(totals: Table, gains: DataFrame, keys: Sequence[str], batch_id
     sums. A batch that is handled again therefore adds nothing.
     """
     sums = [F.sum(name).alias(name) for name in gains.columns if name not in keys]
-    stamped = gains.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
-    def added(stored: DataFrame) -> DataFrame:
+    def added(stored: DataFrame, stamped: DataFrame) -> DataFrame:
         up_to_date = stored.where(F.col("batch_id") >= batch_id)
         return (
             stored.unionByName(stamped.join(up_to_date, list(keys), "left_anti"))
@@ -25,4 +24,4 @@ def add_to_totals(totals: Table, gains: DataFrame, keys: Sequence[str], batch_id
             .agg(*sums, F.max("batch_id").alias("batch_id"))
         )
 
-    totals.absorb(stamped, added)
+    totals.absorb(gains.withColumn("batch_id", F.lit(batch_id).cast("bigint")), added)

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from adledger import schemas
 from adledger.sources.inputs import INPUT_SCHEMAS, DataFolder, local_rows
-from adledger.sources.service import Answer
+from adledger.sources.transport import Answer
 
 
 def day(number: int) -> date:
@@ -98,22 +98,34 @@ def event(event_id, event_type="impression", **values) -> dict:
     } | values
 
 
+def page_body(edges, listing=False, **page_info) -> str:
+    page = {"edges": edges, "pageInfo": page_info}
+    data = {"advertisers": page} if listing else {"campaignGroupInsight": {"records": page}}
+    return json.dumps({"data": data})
+
+
 def fake_transport(*advertisers):
-    """A service in which each advertiser has one ad with a record on the first and the last day.
+    """A paging service in which each advertiser's ad has a record on the first and the last day.
 
-    The advertiser `idle` has none; asking for `refused` or `timeout` makes the request fail.
+    The advertiser `idle` has none. Asking for `refused`, `timeout` or `broken` makes the request
+    fail, as does the second page of `cut`, and `stuck` gets the same cursor for ever.
     """
 
     def transport(_query, variables):
-        if "limit" in variables:
-            return Answer(200, listing_body(*advertisers[: variables["limit"]]))
-        asked, days = variables["advertisers"], (variables["first"], variables["last"])
+        asked, start = variables.get("advertisers", []), int(variables["after"] or 0)
         if "timeout" in asked:
-            raise TimeoutError
-        if "refused" in asked:
+            raise TimeoutError("timed out")
+        if "broken" in asked:
+            raise RuntimeError("session closed")
+        if "refused" in asked or ("cut" in asked and start):
             return Answer(429, "Too many requests")
-        records = (record(f"ad of {a}", on, a, cost=5) for a in asked if a != "idle" for on in days)
-        return Answer(200, insights_body(*records))
+        edges = [{"node": {"id": advertiser}} for advertiser in advertisers]
+        if asked:
+            days = variables["first"], variables["last"]
+            edges = [record(f"ad of {a}", on, a, cost=5) for a in asked if a != "idle" for on in days]
+        end = 1 if "stuck" in asked else start + variables["limit"]
+        info = {"hasNextPage": end < len(edges), "endCursor": str(end)}
+        return Answer(200, page_body(edges[start:end], listing=not asked, **info))
 
     return transport
 

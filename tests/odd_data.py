@@ -9,12 +9,13 @@ from random import Random
 
 from adledger.operators.events import EVENT_TYPES
 from adledger.schemas import COUNTERS, METRICS
-from tests.builders import at, day, insights_body, listing_body
+from tests.builders import at, day, insights_body, listing_body, page_body
 
 ADS = ["a1", "a1", "a1", "a1", "a2", "A2", "a2 ", "10", "9", "", "￿", "\U0001f600", None]
 CAMPAIGNS = ["c1", "c1", "c2", "C2", "", "￿", "\U0001f600", None]
 NAMES = ["Spring", "spring", " Spring", "é", "é", 'a,"b"\r\nc', "", None]
 ADVERTISERS = ["v1", "v1", "v2", "V2", "v3", ""]
+CURSORS = ["k", "K ", ""]
 GOALS = ["CPC", "cpc", "CTR", "", None]
 NUMBERS = ["12", "12.0", " 12 ", "12.5", "-2.5", "+7", "1.2E1", ".5", "0", None]
 NO_NUMBERS = ["n/a", "", "NaN", "Infinity", "1,204", "5d", "0x1F", "\t3", "3\n", "٣"]
@@ -37,6 +38,8 @@ class OddData(Random):
             "load_archive": [self.archived(n) for n in range(400)],
             "ad_catalog": [self.catalog_entry(ad) for ad in ("a1", "a2", "10", "9", "", "new")],
             "delivery_events": self.with_copies([self.event(n) for n in range(400)]),
+            "listing_pages": [self.page(n, listing=True) for n in range(50)],
+            "insight_pages": [self.page(n, listing=False) for n in range(260)],
         }
 
     def often(self, value, *otherwise):
@@ -97,6 +100,20 @@ class OddData(Random):
         advertisers = self.choices([*ADVERTISERS, None], k=self.choice([0, 2, 3, 70]))
         return {"listing_id": listing_id} | self.answer(listing_body(*advertisers))
 
+    def page(self, page_id, listing):
+        edges = [{"node": {"id": self.choice([*ADVERTISERS, None])}}, None] * self.randrange(3)
+        info = {
+            "hasNextPage": self.often(self.random() < 0.6, None, "true", 1, 0),
+            "endCursor": self.often(self.choice(CURSORS), None, 7),
+        }
+        return self.answer(page_body(edges, listing, **self.often(info, {}))) | {
+            "page_id": page_id * 7 % 1000,
+            "account_id": self.randrange(2),
+            "advertiser_id": self.choice([*ADVERTISERS, None, None]),
+            "after_cursor": self.choice([*CURSORS, None, None]),
+            "error": self.often(None, "timed out"),
+        }
+
     def campaign(self):
         goals = [{"node": {"goalType": self.choice(GOALS)}} for _ in range(self.randrange(3))]
         advertiser = {"id": self.often(self.choice(ADVERTISERS)), "name": self.choice(NAMES)}

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from adledger.cli import main
-from adledger.sources.service import HttpTransport
+from adledger.sources.transport import HttpTransport
 from tests.builders import (
     at,
     bag,

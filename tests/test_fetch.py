@@ -1,12 +1,12 @@
 """Fetching through a transport. No test uses the network; hosts and keys are made up."""
 
-import io
+import http.client
 import json
-import logging
-import urllib.error
-import urllib.request
+import time
 from dataclasses import replace
 from itertools import pairwise
+from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -18,19 +18,23 @@ from adledger.plans.fetch import fetch_runs
 from adledger.plans.parallel import together
 from adledger.plans.requests import SyncRequest, read_requests, request_rows
 from adledger.plans.sync import sync
-from adledger.sources import graphql, service
+from adledger.queries.syncs import fetch_live_insights
+from adledger.sources import graphql
 from adledger.sources.inputs import DataFolder
 from adledger.sources.recorded import RecordedService
-from adledger.sources.service import Answer, HttpTransport, LiveService
+from adledger.sources.service import LiveService
+from adledger.sources.transport import API_KEY_VARIABLE, Answer, HttpTransport
 from tests.builders import (
     at,
     bag,
     costs,
     day,
     dicts,
+    fact,
     fake_transport,
+    frame,
     listing,
-    record,
+    listing_body,
     response,
     write_folder,
 )
@@ -106,53 +110,119 @@ def test_a_gap_sync_asks_only_for_the_days_that_no_answer_covers(landing, wareho
     }
 
 
-def paging_transport(*advertisers):
-    """A service that answers in pages, and has five ads for each advertiser.
+def test_one_raising_request_of_six_lands_five_answers_and_its_reason(landing, warehouse):
+    live = LiveService(fake_transport("v1", "v2", "broken", "v3", "v4", "v5"), 0, connections=2)
+    result = sync(replace(REQUEST, use_bulk=False), landing, warehouse, live)
+    assert (result.status, result.records_synced) == ("partial", 10)
+    assert bag(landing.responses(), "walk", "error") == {
+        ("finished", None): 5,
+        ("no_answer", "RuntimeError: session closed"): 1,
+    }
+
 
-    The second page of the advertiser `cut` is refused, and `stuck` gets one cursor for ever.
-    """
+def test_default_limits_reach_every_advertiser_and_record(landing, warehouse, dataset):
+    advertisers = [f"v{n}" for n in range(250)]
+    service = fake_transport(*advertisers)
 
-    def transport(_query, variables):
-        asked, start = variables.get("advertisers"), int(variables["after"] or 0)
-        if asked == ["cut"] and start:
-            return Answer(502, "Bad gateway")
-        if asked is None:
-            edges = [{"node": {"id": advertiser}} for advertiser in advertisers]
-        else:
-            edges = [record(f"{a}/{n}", variables["last"], a) for a in asked for n in range(5)]
-        end = start + variables["limit"]
-        cursor = "2" if asked == ["stuck"] else str(end)
-        info = {"hasNextPage": end < len(edges), "endCursor": cursor}
-        page = {"edges": edges[start:end], "pageInfo": info}
-        data = {"campaignGroupInsight": {"records": page}} if asked else {"advertisers": page}
-        return Answer(200, json.dumps({"data": data}))
+    def small_pages(query, variables):
+        return service(query, variables | {"limit": min(variables["limit"], 30)})
 
-    return transport
+    assert sync(REQUEST, landing, warehouse, LiveService(small_pages, 0)).status == "success"
+    assert bag(dataset.history.read(), "ad_id") == {(f"ad of {a}",): 2 for a in advertisers}
 
 
-def test_paging_reaches_every_record_and_a_broken_off_answer_stays_a_gap(
-    landing, warehouse, dataset, caplog
+@pytest.mark.parametrize("faulty", ["cut", "stuck"])
+def test_an_answer_that_breaks_off_makes_the_run_partial_and_stays_a_gap(
+    landing, warehouse, dataset, faulty
 ):
-    limits = RequestLimits(advertisers=1, listing=2, page=2)
-    live = LiveService(paging_transport("v1", "cut", "stuck", "v2", "v3"), 0, 2, limits)
+    limits = RequestLimits(advertisers=1, listing=2, page=1)
+    live = LiveService(fake_transport("v1", faulty, "v2"), 0, 2, limits)
     assert sync(REQUEST, landing, warehouse, live).status == "partial"
 
-    fetched = {"v1": 5, "v2": 5, "v3": 5, "cut": 2, "stuck": 4}
-    ads = {(f"{advertiser}/{n}",): 1 for advertiser, count in fetched.items() for n in range(count)}
-    assert bag(dataset.history.read(), "ad_id") == ads
+    fetched = {("ad of v1",): 2, ("ad of v2",): 2, (f"ad of {faulty}",): 1}
+    assert bag(dataset.history.read(), "ad_id") == fetched
     gaps = find_gaps(landing.requests(), landing.listings(), landing.responses())
-    assert bag(gaps, "advertiser_id", "gap_days") == {("cut", 4): 1, ("stuck", 4): 1}
-    assert "is full" not in caplog.text
+    assert bag(gaps, "advertiser_id", "gap_days") == {(faulty, 4): 1}
+
+
+def test_a_listing_that_does_not_say_it_is_complete_makes_the_run_partial(landing, warehouse):
+    healthy = fake_transport()
+
+    def transport(query, variables):
+        is_listing = "advertisers" not in variables
+        return Answer(200, listing_body("v1")) if is_listing else healthy(query, variables)
+
+    result = sync(REQUEST, landing, warehouse, LiveService(transport, 0, connections=1))
+    assert (result.status, result.records_synced) == ("partial", 2)
+
+
+def test_a_past_week_of_two_advertisers_changes_only_their_keys(spark, landing, warehouse, dataset):
+    stored = [(f"ad of {a}", day(n)) for a in ("v1", "v2", "v3") for n in (1, 2, 8)]
+    dataset.history.create(frame(spark, [fact(*key, cost=1) for key in stored]))
+    request = SyncRequest(first_day=day(2), last_day=day(8))
+    live = LiveService(fake_transport("never listed"), 0, connections=1)
+    result = sync(request, landing, warehouse, live, advertisers=["v1", "v2", "v1"])
+
+    assert (result.status, result.date_from, result.date_to) == ("success", day(2), day(8))
+    assert abs(request.requested_at.timestamp() - time.time()) < 600
+    expected = {
+        (ad, on, *((5, request.requested_at) if ad < "ad of v3" and on > day(1) else (1, at(0)))): 1
+        for ad, on in stored
+    }
+    assert bag(dataset.history.read(), "ad_id", "date", "cost", "_loaded_at") == expected
+    assert landing.listings().isEmpty() and read_requests(landing.requests()) == [request]
+    assert sync(request, landing, warehouse).records_synced == 4
+
+
+def test_the_live_query_asks_the_transport_that_it_is_given(spark, tmp_path):
+    write_folder(spark, tmp_path, sync_requests=[{"run_id": 1, "requested_at": at(10)}])
+    outcome = fetch_live_insights(spark, str(tmp_path), fake_transport("v1", "v2", "idle"), 0)
+    assert bag(outcome.drop("answered_by")) == {(1, 3, 1, 1, 4, 0, 0, "success"): 1}
 
 
-def test_runs_that_land_in_one_folder_at_once_lose_no_answer(spark, landing):
-    def fetch(run_id, pause_seconds):
-        live = LiveService(fake_transport("v1", "v2", "v3"), pause_seconds, connections=1)
-        fetch_runs(live, [replace(REQUEST, run_id=run_id, use_bulk=False)], landing)
+def test_a_slow_fetch_does_not_block_another(spark, landing, tmp_path):
+    healthy, waiting, done = fake_transport("v1"), tmp_path / "waiting", tmp_path / "done"
 
-    together(spark, lambda: fetch(1, 0.3), lambda: fetch(2, 1.5))
-    assert bag(landing.responses(), "run_id") == {(1,): 3, (2,): 3}
+    def wait_for(signal):
+        give_up_at = time.monotonic() + 120
+        while not signal.exists():
+            assert time.monotonic() < give_up_at
+            time.sleep(0.05)
+
+    def slow_transport(query, variables):
+        if "advertisers" in variables:
+            waiting.touch()
+            wait_for(done)
+        return healthy(query, variables)
+
+    def overtake():
+        wait_for(waiting)
+        fetch_runs(LiveService(healthy, 0, 1), [replace(REQUEST, run_id=2)], landing)
+        done.touch()
+
+    slow = LiveService(slow_transport, 0, 1)
+    together(spark, lambda: fetch_runs(slow, [REQUEST], landing), overtake)
+    assert bag(landing.responses(), "run_id", "walk") == {(1, "finished"): 1, (2, "finished"): 1}
     assert bag(landing.requests(), "run_id") == {(1,): 1, (2,): 1}
+    listed = landing.read_runs("insight_responses", [2]).inputFiles()
+    assert {Path(file).parents[1].name for file in listed} == {"run=2"}
+
+
+def test_a_fetch_that_dies_keeps_its_earlier_deliveries(landing):
+    transport = fake_transport(*(f"v{n}" for n in range(20)))
+    live, deliveries = LiveService(transport, 0, 1, RequestLimits(1, delivery=10)), []
+
+    def insights(requests):
+        if deliveries:
+            raise ConnectionAbortedError
+        deliveries.append(requests.count())
+        return live.insights(requests)
+
+    dying = SimpleNamespace(limits=live.limits, listings=live.listings, insights=insights)
+    with pytest.raises(ConnectionAbortedError):
+        fetch_runs(dying, [REQUEST], landing)
+    assert 0 < deliveries[0] == landing.responses().count() < 20
+    assert not landing.location("sync_requests").exists()
 
 
 def test_no_advertisers_means_no_request(landing):
@@ -160,14 +230,11 @@ def test_no_advertisers_means_no_request(landing):
     assert landing.listings().count() == 1 and landing.responses().isEmpty()
 
 
-def test_requests_are_paced_and_a_full_listing_is_reported(landing, caplog):
-    transport = fake_transport("v1", "v2", "v3", "v4")
-    live = LiveService(transport, pause_seconds=0.3, connections=1, limits=RequestLimits(listing=3))
-    with caplog.at_level(logging.WARNING, "adledger"):
-        fetch_runs(live, [replace(REQUEST, use_bulk=False)], landing)
+def test_requests_are_paced(landing):
+    live = LiveService(fake_transport("v1", "v2", "v3"), pause_seconds=0.3, connections=1)
+    fetch_runs(live, [replace(REQUEST, use_bulk=False)], landing)
     times = sorted(fetched for [fetched] in bag(landing.responses(), "fetched_at"))
     assert [(b - a).total_seconds() >= 0.3 for a, b in pairwise(times)] == [True, True]
-    assert "full at 3 advertisers" in caplog.text
 
 
 def test_more_connections_do_not_raise_the_overall_rate(landing):
@@ -214,31 +281,47 @@ def test_a_recorded_answer_lands_once_however_the_requests_are_cut(spark, tmp_pa
 
 
 def test_the_request_selects_what_the_schema_declares():
-    for query in (graphql.INSIGHTS.whole, graphql.INSIGHTS.paged):
+    assert "goalsConnection(first: 1) { edges { node { goalType } } }" in graphql.INSIGHTS.query
+    assert "{ edges { node { id name } } pageInfo {" in graphql.LISTING.query
+    for query in (graphql.LISTING.query, graphql.INSIGHTS.query):
         assert query.count("{") == query.count("}")
-        assert "goalsConnection(first: 1) { edges { node { goalType } } }" in query
-    assert graphql.LISTING.whole.endswith("(first: $limit) { edges { node { id name } } } }")
-    for operation in (graphql.LISTING, graphql.INSIGHTS):
-        assert "(first: $limit, after: $after) { edges" in operation.paged
-        assert "pageInfo" in operation.paged and "pageInfo" not in operation.whole
+        assert "(first: $limit, after: $after) { edges" in query and "pageInfo" in query
+
+
+def test_the_http_transport_posts_json_over_one_connection_and_reopens_it(monkeypatch):
+    made, sent = [], []
+
+    class Connection:
+        """Refuses every request, and is closed by the server before the third."""
+
+        sock = None
+
+        def __init__(self, host, port, timeout):
+            made.append((host, port, timeout))
 
+        def request(self, method, target, payload, headers):
+            sent.append((method, target, json.loads(payload), headers["Authorization"]))
+            self.sock = "open"
 
-def test_the_http_transport_posts_json_and_returns_refusals_as_answers(monkeypatch):
-    sent = []
+        def getresponse(self):
+            if len(sent) == 3:
+                raise http.client.RemoteDisconnected
+            return SimpleNamespace(status=503, read=lambda: b"later")
 
-    def refuse(request, timeout):
-        sent.append((json.loads(request.data), request.get_header("Authorization"), timeout))
-        raise urllib.error.HTTPError(request.full_url, 503, "busy", {}, io.BytesIO(b"later"))
+        def close(self):
+            self.sock = None
 
-    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+    monkeypatch.setattr(http.client, "HTTPSConnection", Connection)
+    monkeypatch.setenv("no_proxy", "*")
     # This endpoint and key are made up for the test.
-    transport = HttpTransport("https://service.invalid/graphql", "made-up-key")
-    assert transport("{ a }", {"b": 1}) == Answer(503, "later")
-    assert sent == [({"query": "{ a }", "variables": {"b": 1}}, "Bearer made-up-key", 30)]
-    assert "made-up-key" not in repr(transport)
+    transport = HttpTransport("https://service.invalid/graphql?v=1", "made-up-key")
+    assert [transport("{ a }", {"b": 1}) for _ in range(3)] == [Answer(503, "later")] * 3
+    payload = {"query": "{ a }", "variables": {"b": 1}}
+    assert sent == [("POST", "/graphql?v=1", payload, "Bearer made-up-key")] * 4
+    assert made == [("service.invalid", None, 30)] and "made-up-key" not in repr(transport)
 
 
 def test_a_missing_key_is_an_error(monkeypatch):
-    monkeypatch.delenv(service.API_KEY_VARIABLE, raising=False)
-    with pytest.raises(ValueError, match=service.API_KEY_VARIABLE):
+    monkeypatch.delenv(API_KEY_VARIABLE, raising=False)
+    with pytest.raises(ValueError, match=API_KEY_VARIABLE):
         HttpTransport.from_environment()

@@ -7,6 +7,7 @@ from datetime import date
 from functools import reduce
 from pathlib import Path
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -14,9 +15,23 @@ from adledger import schemas
 from adledger.operators import ingest_audit, records
 from adledger.operators.responses import classify
 from adledger.plans.listings import cap_with_warning, scan_with_warning
+from adledger.plans.requests import SyncRequest
+from adledger.plans.sync import sync
 from adledger.sources.body_files import read_body_files
 from adledger.sources.export import JSON_LINES, export_accepted, read_export
-from tests.builders import at, bag, day, dicts, frame, insights_body, listing, record, response
+from adledger.streaming.responses import apply_responses
+from tests.builders import (
+    at,
+    bag,
+    day,
+    dicts,
+    frame,
+    insights_body,
+    listing,
+    record,
+    response,
+    write_folder,
+)
 
 GOOD = insights_body(record(clicks=1))
 ALL_COLUMNS = [*schemas.DATA_COLUMNS, *records.EXTRA_COLUMNS]
@@ -45,6 +60,8 @@ def test_status_of_each_kind_of_body(spark):
         insights_body(record(), errors=[{"message": "slow"}], refused="x", frame=1): ("ok", 1),
         insights_body(record(), errors="not a list"): ("ok", 1),
         '{"data":null,' + GOOD[1:]: ("ok", 1),
+        '{"more":1,"more":2,' + with_edges('[{"node": 1}]')[1:]: ("ok", 1),
+        **dict.fromkeys([GOOD + ",null]}<html>", GOOD + ",null", GOOD + ",{}]}"], ("failed", 0)),
         with_edges("[ ]"): ("empty", 0),
         **dict.fromkeys(map(with_edges, ["null", "{}", '""', '"[1]"']), ("invalid", 0)),
         **dict.fromkeys(['{"data":null}', "{}", "null", "12", f"[{GOOD}]"], ("invalid", 0)),
@@ -95,7 +112,9 @@ def test_each_record_is_sound_or_has_a_reason_and_its_content(spark):
     campaign = "node.attributes.ad.campaign"
     cases = [
         (None, "missing_parent"),
+        *((edge, "missing_parent") for edge in ("garbage", 7, 1.5, True, [1], {"node": "oops"})),
         (changed("node", None), "missing_parent"),
+        (record(on=7, clicks=7, viewability={"share": 0.5}) | {"cursor": None}, "bad_date"),
         (changed("node.metrics", None), "missing_parent"),
         (changed("node.metrics", [1]), "missing_parent"),
         (changed(campaign, None), "missing_parent"),
@@ -114,7 +133,48 @@ def test_each_record_is_sound_or_has_a_reason_and_its_content(spark):
     for columns in (schemas.KEY, ALL_COLUMNS):
         rows = dicts(records.unnest_records(landed, columns))
         assert [row["reason"] for row in rows] == [reason for _, reason in cases]
-    assert json.loads(rows[-1]["content"]) == cases[-1][0]
+        contents = [row["content"] and json.loads(row["content"]) for row in rows]
+        assert contents == [edge if reason else None for edge, reason in cases]
+
+
+@pytest.mark.parametrize("job", ["sync", "stream"])
+def test_jobs_quarantine_records_as_they_were_received(spark, tmp_path, warehouse, dataset, job):
+    unsound = ["garbage", {"node": "oops"}, record(on="soon", clicks=7, viewability=[1, 2])]
+    landing = write_folder(
+        spark,
+        tmp_path / "landing",
+        advertiser_listings=[listing(1, "v1")],
+        insight_responses=[response(1, *unsound[:2], record()), response(2, record(), unsound[2])],
+    )
+    if job == "sync":
+        sync(SyncRequest(requested_at=at(10), run_id=1), landing, warehouse)
+    else:
+        apply_responses(landing.responses(), 0, dataset)
+    table = dataset.table("quarantine_records" if job == "sync" else "quarantine_streamed_records")
+    stored = table.read().orderBy("response_id", "position").collect()
+    assert [json.loads(row.content) for row in stored] == unsound
+
+
+def test_a_number_is_the_same_bare_or_quoted_and_beside_any_neighbour(spark):
+    numbers = {
+        "9007199254740993.0": 9007199254740993,
+        "-9.007199254740993E15": -9007199254740993,
+        "2.49999999999999999999": 2,
+        "0.4" + "9" * 60: 0,
+        "9223372036854775807": 2**63 - 1,
+        "12.5": 13,
+    }
+    name = 'looks like "clicks": 2.49999999999999999999'
+    bodies = [
+        insights_body(record(name, clicks="?", cost=at_index), *neighbours).replace('"?"', written)
+        for at_index, text in enumerate(numbers)
+        for written in (text, f'"{text}"')
+        for neighbours in ([], ["misshapen"])
+    ]
+    landed = responses(spark, *(response(1, body=body) for body in bodies))
+    assert bag(records.sound_records(landed), "ad_id", "cost", "clicks") == {
+        (name, *numbered): 4 for numbered in enumerate(numbers.values())
+    }
 
 
 @settings(max_examples=6, deadline=None, database=None)

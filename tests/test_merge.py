@@ -14,6 +14,7 @@ from adledger.plans.backfill import backfill, completed_batches
 from adledger.plans.drills import PlannedStop, StoppingTable
 from adledger.plans.event_load import load_events
 from adledger.plans.merge import MergeReport, UnparsableMetricsError, merge_staging
+from adledger.plans.rollback import roll_back
 from adledger.sources.layout import BY_DAY, BY_MONTH, WHOLE
 from adledger.sources.tables import Table
 from adledger.sources.warehouse import Warehouse
@@ -99,7 +100,7 @@ def test_a_part_is_rewritten_for_identical_copies_but_not_for_rejected_keys(spar
     january = data_files(dataset.history, "2024-01")
     conflicting, copies = [fact(cost="2"), fact(cost="3")], [fact(on=day(40), cost="4")] * 3
     report = merge_staging(staged(spark, *conflicting, *copies), dataset)
-    assert report == MergeReport(False, 1, 2, 0, 2, ["2024-02-01"])
+    assert report == MergeReport(False, 1, 2, 0, 2, ["2024-02-09"])
     assert costs(dataset.history) == {("a1", day(1), 1): 1, ("a1", day(40), 4): 1}
     assert january and data_files(dataset.history, "2024-01") == january
 
@@ -251,3 +252,32 @@ def test_an_event_load_sets_aside_what_it_cannot_place_and_can_be_repeated(spark
         ("bare", "missing_campaign"): 1,
         ("deleted", "unknown_ad"): 1,
     }
+
+
+def test_a_rollback_restores_removes_and_survives_a_stop(spark, dataset, archive, monkeypatch):
+    rows = [
+        *[fact("a1", day(1), cost=8, _loaded_at=at(9))] * 2,
+        fact("a3", day(3), cost=8, _loaded_at=at(9)),
+        fact("A3", day(4), cost=8, _loaded_at=at(9)),
+        fact(None, day(3), cost=8, _loaded_at=at(9)),
+        *[fact(None, day(40), cost=4, _loaded_at=at(6))] * 2,
+    ]
+    dataset.history.create(frame(spark, rows))
+    february = data_files(dataset.history, "2024-02")
+    with monkeypatch.context() as patch, pytest.raises(PlannedStop):
+        patch.setattr(Table, "publish", StoppingTable.publish)
+        roll_back(dataset, archive, at(6))
+    assert roll_back(dataset, archive, at(6)) == (0, 0, [])
+
+    assert bag(dataset.history.read(), "ad_id", "date", "cost", "_loaded_at") == {
+        ("a1", day(1), 2, at(6)): 2,
+        ("a3", day(3), 2, at(6)): 1,
+        (None, day(40), 4, at(6)): 2,
+    }
+    assert bag(dataset.table("quarantine_ads_undone").read(), "ad_id", "outcome", "copies") == {
+        ("a1", "restored", 2): 1,
+        ("a3", "restored", 1): 1,
+        ("A3", "removed", 1): 1,
+        (None, "removed", 1): 1,
+    }
+    assert february and data_files(dataset.history, "2024-02") == february

@@ -1,16 +1,19 @@
 """What Spark plans for the operators: the properties that decide whether they scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from adledger.operators.keyed import last_per_key, look_up
-from adledger.operators.merge import upsert
+from adledger.operators.merge import beside_source, upsert
 from adledger.operators.runs import with_run
+from adledger.plans.merge import merge_batch
 from adledger.queries import analytics, estimates, ingest, reports, tables
 from adledger.schemas import REQUESTS
-from tests.builders import at, frame
+from adledger.sources.inputs import DataFolder, local_rows
+from tests.builders import at, bag, fact, frame
 
 
 def plan_of(rows) -> str:
@@ -95,17 +98,33 @@ def executed_plan(rows) -> str:
     return plan_of(rows)
 
 
-def test_the_upsert_splits_a_hot_key_and_shuffles_the_batch_once(hot_rows):
-    batch = hot_rows.where("ad_id <> 'hot'")
-    plan = executed_plan(upsert(hot_rows, batch))
-    assert re.search(r"Join\(skew=true\).*LeftOuter", plan)
-    # One shuffle for each side of the only join, and one of bare keys.
-    assert (plan.count("Join"), plan.count("Exchange ")) == (1, 3)
-
-
-def test_the_upsert_splits_a_hot_key_of_the_target_if_the_batch_is_an_aggregate(hot_rows):
-    batch = last_per_key(hot_rows, ["ad_id", "date"], ["clicks"])
-    assert "skew=true" in executed_plan(upsert(hot_rows, batch))
+@pytest.mark.parametrize("restated", ["hot", "other"])
+def test_many_copies_of_one_row_are_merged_by_several_tasks(spark, hot_rows, dataset, restated):
+    copies = spark.range(195_000, numPartitions=1).selectExpr(
+        "'hot' AS ad_id", "DATE '2024-01-01' AS date", "1L AS clicks"
+    )
+    parts = dataset.history.create(copies).parts
+    batch = copies.limit(1).withColumns({"ad_id": F.lit(restated), "clicks": F.col("clicks") + 1})
+    merged = beside_source(dataset.history.read(), batch)
+    arranged = dataset.history.definition().arrange(merged)
+    tasks = Counter(arranged.select("*", F.spark_partition_id()).toArrow()[-1].to_pylist())
+    assert max(tasks.values()) <= 60_000
+
+    merge_batch(dataset.history, batch, parts)
+    expected = {(2, 195_000): 1} if restated == "hot" else {(1, 195_000): 1, (2, 1): 1}
+    assert bag(dataset.history.read().groupBy("clicks").count()) == expected
+
+
+def test_the_upsert_keeps_null_keys_out_of_its_joins_and_bounds_its_broadcast(planned):
+    def merged(spark, data_dir):
+        history = DataFolder(spark, data_dir).history()
+        return upsert(history, local_rows(spark, [fact()], history.schema))
+
+    plan = planned(merged)
+    keyless, *joined = re.findall(r"PushedFilters: \[(.*?)\]", plan)
+    assert keyless == "Or(IsNull(ad_id),IsNull(date))"
+    assert set(joined) == {"IsNotNull(ad_id), IsNotNull(date)"}
+    assert plan.count("BroadcastExchange") == plan.count("TakeOrderedAndProject(limit=100000")
 
 
 def test_a_look_up_splits_a_hot_key_even_against_an_aggregate(hot_rows):

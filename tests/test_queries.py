@@ -10,9 +10,9 @@ import pytest
 from adledger.queries import ready_made_queries
 from adledger.queries.shared import equivalent_sql
 from adledger.sources.inputs import INPUT_SCHEMAS
-from adledger.sources.service import ENDPOINT_VARIABLE
 from tests.builders import write_folder
 from tests.odd_data import OddData
+from tests.plain_fetch import plain_fetch
 
 QUERIES = ready_made_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
@@ -30,8 +30,7 @@ def folder(request, spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(spark, folder):
     """All queries at once: on tables this small each one keeps hardly one core busy."""
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
-        patch.delenv(ENDPOINT_VARIABLE, raising=False)
+    with ThreadPoolExecutor(6) as pool:
         yield {
             name: pool.submit(lambda query=query: query(spark, str(folder)).toArrow())
             for name, query in QUERIES.items()
@@ -79,11 +78,11 @@ def test_table_statistics_describe_the_stored_tables(results, database):
         assert row["created"].microsecond % 1000 == row["modified"].microsecond % 1000 == 0
 
 
-def test_a_dry_run_of_the_live_fetch_agrees_with_the_bulk_fetch(results, database):
-    dry_run = results["fetch_live_insights"].result()
-    assert dry_run["answered_by"].to_pylist() == ["recording"] * len(database.view("sync_requests"))
-    bulk = comparable(results["fetch_bulk_insights"].result())
-    assert bulk <= comparable(dry_run.drop_columns("answered_by"))
+def test_the_paged_fetch_equals_a_plain_walk_of_the_recorded_pages(results, database):
+    tables = ("sync_requests", "listing_pages", "insight_pages")
+    expected = plain_fetch(*(database.view(name).to_arrow_table().to_pylist() for name in tables))
+    fetched = results["fetch_live_insights"].result()
+    assert comparable(fetched) == Counter((*row, "RecordedPages") for row in expected)
 
 
 def test_approximate_coverage_is_close_to_the_exact_one(results, database):

@@ -9,7 +9,7 @@ from adledger.plans.drills import StoppingTable
 from adledger.sources.inputs import INPUT_SCHEMAS, DataFolder
 from adledger.sources.tables import Table
 from adledger.streaming import events, responses, summary
-from tests.builders import at, bag, costs, day, event, fact, frame, record, response
+from tests.builders import at, bag, costs, data_files, day, event, fact, frame, record, response
 
 
 class Feed:
@@ -112,3 +112,28 @@ def test_events_count_once_across_batches_and_crashes(dataset, monkeypatch):
     }
     set_aside = dataset.table("quarantine_streamed_events").read()
     assert bag(set_aside, "event_id", "reason") == {(3, "too_late"): 1}
+
+
+@pytest.mark.parametrize(
+    ("name", "start", "row_of_day"),
+    [
+        ("insight_responses", responses.start_history_sync, lambda n, d: response(n, record(on=day(d)))),
+        ("load_archive", summary.start_campaign_summary, lambda n, d: fact(on=day(d), archive_id=n)),
+        (
+            "delivery_events",
+            events.start_ad_day_rollup,
+            lambda n, d: event(n, event_ts=at(d), received_at=at(d)),
+        ),
+    ],
+)
+def test_a_batch_of_one_row_touches_one_day_of_each_table(dataset, name, start, row_of_day):
+    def files():
+        tables = (dataset.table(name) for name in dataset.table_names())
+        return {item for table in tables for item in data_files(table).items()}
+
+    feed = Feed(dataset, name, start)
+    feed.deliver(*(row_of_day(n, n) for n in (1, 2, 3)))
+    before = files()
+    feed.deliver(row_of_day(4, 2))
+    changed = {path.parent for path, _ in before ^ files()}
+    assert [folder.name for folder in changed] == [f"stored_part={day(2)}"] * 2

@@ -1,5 +1,6 @@
 """The sync from end to end: landed runs in, history, staging and run results out."""
 
+import logging
 from dataclasses import replace
 
 import pytest
@@ -60,7 +61,9 @@ def landing(spark, tmp_path_factory):
         (RunCounts(usable_listings=1, invalid_responses=1, failed_responses=1), "error"),
         (RunCounts(usable_listings=1, empty_responses=1, failed_responses=1), "partial"),
         (RunCounts(usable_listings=1, unusable_listings=1), "partial"),
+        (RunCounts(usable_listings=1, ok_responses=1, unfinished_requests=1), "partial"),
         (RunCounts(usable_listings=1, empty_responses=1), "success"),
+        (RunCounts(named_advertisers=1, ok_responses=1), "success"),
         (RunCounts(usable_listings=1), "success"),
     ],
 )
@@ -84,7 +87,7 @@ def test_staging_reports_on_its_rows_and_can_be_merged_later(landing, dataset):
 
 
 def test_overlapping_runs_restate_only_their_own_window(landing, warehouse, dataset):
-    results = [sync(request, landing, warehouse) for request in (FIRST, FIRST, SECOND)]
+    results = [sync(run, landing, warehouse, count_history=True) for run in (FIRST, FIRST, SECOND)]
     assert [(r.status, r.records_synced, r.history_rows) for r in results] == [
         ("partial", 3, 2),
         ("partial", 3, 2),
@@ -127,3 +130,30 @@ def test_a_failed_run_does_not_stop_later_ones(landing, warehouse, monkeypatch):
     results = serve([FIRST, SECOND, BARREN], landing, warehouse)
     assert [result.status for result in results] == ["partial", "error", "success"]
     assert unserved([FIRST, SECOND, BARREN], warehouse) == []
+
+
+def test_a_sync_opens_no_other_day_and_writes_its_own_rows_once(
+    spark, landing, warehouse, dataset, caplog
+):
+    stored = [fact(on=day(9)), fact(on=day(10)), fact("untouched", day(10), cost=7)]
+    dataset.history.create(frame(spark, stored))
+    [other_day] = data_files(dataset.history, str(day(9)))
+    other_day.write_text("corrupted on purpose for this test")
+    with caplog.at_level(logging.INFO, "adledger"):
+        assert sync(SECOND, landing, warehouse).status == "success"
+    assert "default.raw_ads.ads: saved 1 rows and published 3" in caplog.messages
+    assert set(bag(dataset.history.read_days(day(10), day(11)), "cost")) == {(7,), (30,), (40,)}
+
+
+def test_staging_is_not_replaced_while_a_stopped_merge_still_needs_it(
+    spark, landing, warehouse, dataset, monkeypatch
+):
+    sync(FIRST, landing, warehouse)
+    with monkeypatch.context() as patch, pytest.raises(SyncFailedError):
+        patch.setattr(Table, "publish", StoppingTable.publish)
+        sync(SECOND, landing, warehouse)
+    assert costs(dataset.history) == AFTER_BOTH
+
+    dataset.staging.replace(frame(spark, [fact("unrelated")]), in_place=True)
+    published = spark.read.parquet(str(dataset.history.data))
+    assert costs(dataset.history) == bag(published, "ad_id", "date", "cost") == AFTER_BOTH

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from adledger.plans.drills import PlannedStop, StoppingTable
 from adledger.plans.parallel import together
 from adledger.sources import leases, scratch
+from adledger.sources.export import JSON_LINES, read_export
 from adledger.sources.files import Location
 from adledger.sources.inputs import DataFolder
 from adledger.sources.layout import BY_DAY, BY_MONTH, WHOLE, Layout
@@ -22,9 +23,16 @@ from adledger.sources.tables import (
     SchemaMismatchError,
     TableExistsError,
 )
+from adledger.sources.warehouse import Warehouse
 from tests.builders import at, bag, costs, data_files, day, dicts, fact, frame
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    """Split by month, so that a part holds several days."""
+    return Warehouse(spark, tmp_path / "warehouse", layout=BY_MONTH)
+
+
 @pytest.fixture(scope="module")
 def rows(spark):
     days = [day(1), day(2), day(40), None]
@@ -95,6 +103,37 @@ def test_an_interrupted_creation_leaves_no_table(dataset, rows):
     assert dataset.history.create(rows) == (4, ["2024-01-01", "2024-02-01", "none"])
 
 
+def test_a_replacement_in_place_that_fails_leaves_nothing_to_be_read(dataset, rows):
+    dataset.staging.create(rows)
+    with pytest.raises(Exception, match="stopped"):
+        dataset.staging.replace(failing(rows), in_place=True)
+    with pytest.raises(MissingTableError):
+        dataset.staging.read()
+    assert dataset.staging.replace(rows, in_place=True).rows == dataset.staging.read().count() == 4
+
+
+def test_an_export_that_fails_refuses_to_be_read(dataset, rows):
+    export = dataset.table("export", JSON_LINES)
+    export.create(rows.select("ad_id"))
+    with pytest.raises(Exception, match="stopped"):
+        export.replace(failing(rows).selectExpr("string(cost)"), in_place=True)
+    with pytest.raises(MissingTableError):
+        read_export(export)
+
+
+def test_a_writer_whose_lease_has_lapsed_publishes_nothing(dataset, rows, monkeypatch):
+    parts = dataset.history.create(rows).parts
+
+    def after_a_long_freeze(stored):
+        woken_at = time.time() + leases.LEASE_SECONDS
+        monkeypatch.setattr(leases, "time", SimpleNamespace(time=lambda: woken_at))
+        return doubled(stored)
+
+    with pytest.raises(leases.LeaseLostError):
+        dataset.history.rewrite(parts, after_a_long_freeze)
+    assert bag(dataset.history.read()) == bag(rows)
+
+
 def test_a_rewrite_touches_only_its_parts_and_keeps_the_creation_time(dataset, rows):
     table = dataset.history
     table.create(rows)
