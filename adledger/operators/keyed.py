@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adledger.functions.numbers import bit_at
 from adledger.schemas import KEY
 
 # A hidden column that spreads the rows of one key over tasks, up to and including their write.
@@ -65,6 +66,29 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def _salt(spread_by: str) -> Column:
+    return F.pmod(F.hash(spread_by), F.lit(64))
+
+
+def salts_of(spread_by: str) -> Column:
+    """The aggregate `salts`: a bit for each of the 64 salts that a key's rows have."""
+    return F.bit_or(bit_at(_salt(spread_by))).alias("salts")
+
+
+def look_up_salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """A `look_up` that spreads a key's rows over up to 64 tasks by their column `spread_by`.
+
+    The table has a column `salts` from `salts_of`, so its rows are repeated only for the salts
+    that occur, and never more often than their key.
+    """
+    every_salt = F.sequence(F.lit(0), F.lit(63))
+    occurring = F.filter(every_salt, lambda salt: F.getbit("salts", salt) == 1)
+    table = table.withColumn("salt", F.explode(occurring)).drop("salts")
+    return look_up(rows.withColumn("salt", _salt(spread_by)), table, [*keys, "salt"], how).drop("salt")
+
+
 def deal(rows: DataFrame, *by: str) -> DataFrame:
     """Shuffle rows to all shuffle partitions, which adaptive execution then does not join again."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from adledger.operators.keyed import last_per_key, look_up
+from adledger.operators.keyed import last_per_key, look_up, look_up_salted, salts_of
 from adledger.operators.merge import beside_source, upsert
 from adledger.operators.runs import with_run
 from adledger.plans.merge import merge_batch
@@ -133,6 +133,15 @@ def test_a_look_up_splits_a_hot_key_even_against_an_aggregate(hot_rows):
     assert "skew=true" in executed_plan(look_up(hot_rows, sizes, ["ad_id"]))
 
 
+def test_a_salted_look_up_spreads_a_hot_key_without_adaptive_execution(hot_rows, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    sizes = hot_rows.groupBy("ad_id").agg(F.count("*").alias("size"), salts_of("clicks"))
+    joined = look_up_salted(hot_rows, sizes, ["ad_id"], "clicks")
+    found = joined.select("size", F.spark_partition_id()).toArrow()
+    assert Counter(found[0].to_pylist()) == {20_000: 20_000, 1: 40_000}
+    assert max(Counter(found[1].to_pylist()).values()) < 3000
+
+
 def test_a_hot_run_is_split_although_an_aggregate_by_run_follows(spark, hot_rows):
     records = hot_rows.selectExpr("if(ad_id = 'hot', 0, pmod(clicks, 200)) AS run_id", "clicks")
     requests = frame(spark, [{"run_id": n, "requested_at": at(1)} for n in range(200)], REQUESTS)

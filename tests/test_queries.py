@@ -9,7 +9,6 @@ import pytest
 
 from adledger.queries import ready_made_queries
 from adledger.queries.shared import equivalent_sql
-from adledger.sources.inputs import INPUT_SCHEMAS
 from tests.builders import write_folder
 from tests.odd_data import OddData
 from tests.plain_fetch import plain_fetch
@@ -41,8 +40,8 @@ def results(spark, folder):
 def database(folder):
     with duckdb.connect() as connection:
         connection.sql("SET timezone = 'UTC'")
-        for name in INPUT_SCHEMAS:
-            connection.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
+        for path in folder.glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         yield connection
 
 
