@@ -25,10 +25,11 @@ from adledger.llm.frames import Columns, annotate, map_texts, whole_text
 from adledger.llm.randomness import MIXED, infer_encoding, randomness
 
 # The known forms: a value assigned to a telling name, a cloud access key, and a long hex string.
+# Each is the pattern of its start, the characters of its value, and the value's least length.
 KNOWN_FORMS = {
-    "assign": r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?[\w+/.=-]{6,}""",
-    "access": "AKIA[A-Z0-9]{16,}",
-    "hex": "[0-9a-f]{24,}",
+    "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?""", r"\w+/.=-", 6),
+    "access": ("AKIA", "A-Z0-9", 16),
+    "hex": ("", "0-9a-f", 24),
 }
 RANDOM = "random"
 
@@ -52,9 +53,9 @@ class _Tested(NamedTuple):
     step: int
 
 
-def _matches(texts: pa.Array, pattern: str, hint: str = "") -> Iterator[tuple[int, re.Match]]:
-    """A pattern's matches with their rows. Arrow's faster matcher picks the texts that have any."""
-    for row in np.flatnonzero(to_numpy(pc.match_substring_regex(texts, hint or pattern))).tolist():
+def _matches(texts: pa.Array, pattern: str, hint: str) -> Iterator[tuple[int, re.Match]]:
+    """A pattern's matches with their rows, in the texts where Arrow's fast matcher finds `hint`."""
+    for row in np.flatnonzero(to_numpy(pc.match_substring_regex(texts, hint))).tolist():
         for match in re.finditer(pattern, texts[row].as_py(), re.ASCII):
             yield row, match
 
@@ -104,9 +105,10 @@ def _clearing_steps(docs: DataFrame, text: str, false_discovery_rate: float) ->
 
 def _spans(texts: pa.Array, clearing_steps: Mapping[int, int]) -> list[list[tuple[str, int, int]]]:
     found = [[] for _ in range(len(texts))]
-    for kind, pattern in KNOWN_FORMS.items():
-        for row, match in _matches(texts, pattern):
-            found[row].append((kind, *match.span()))
+    for kind, (start, symbols, least) in KNOWN_FORMS.items():
+        for row, match in _matches(texts, f"{start}([{symbols}]+)", f"{start}[{symbols}]{{{least}}}"):
+            if len(match[1]) >= least:
+                found[row].append((kind, *match.span()))
     for token in _tested_tokens(texts):
         if token.step < clearing_steps.get(token.length_class, _LAST_STEP + 1):
             found[token.row].append((RANDOM, *token.match.span()))

@@ -70,6 +70,7 @@ def test_known_forms_are_found_at_their_code_points(spark):
         '😀 API_KEY": "abc.def" é',
         "token=short secret : 'sixsix'",
         "toKen=token=abcdef ſecret=abcdef",
+        "secret=token: abcdefg",
         "AKIA" + "A" * 15 + " AKIA" + "B" * 16,
         "0" * 23 + " x" + "0" * 24,
     ]
@@ -77,6 +78,7 @@ def test_known_forms_are_found_at_their_code_points(spark):
         [("assign", 'API_KEY": "abc.def')],
         [("assign", "secret : 'sixsix")],
         [("assign", "toKen=token=abcdef")],
+        [],
         [("access", "AKIA" + "B" * 16)],
         [("hex", "0" * 24)],
     ]
