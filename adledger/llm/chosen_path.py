@@ -25,7 +25,7 @@ from adledger.llm.arrays import to_matrix, to_numpy
 from adledger.llm.frames import Columns, map_partitions, share_of, sieve
 from adledger.llm.links import LinkTally, forest
 from adledger.llm.shingles import SKETCH_BITS, TOKENS
-from adledger.operators.keyed import look_up
+from adledger.operators.keyed import look_up_salted, salts_of
 from adledger.sources.files import Location
 from adledger.sources.scratch import stash, stash_measured
 
@@ -115,9 +115,9 @@ class ChosenPaths:
         members = sets.select("node", F.explode(self._children(seeds)).alias("bucket"))
         is_large, depth = F.col("count") > self.leaf_size, 1
         while True:
-            sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
+            sizes = members.groupBy("bucket").agg(F.count("*").alias("count"), salts_of("node"))
             members, seen = stash_measured(
-                look_up(members, sizes, ["bucket"], "inner"),
+                look_up_salted(members, sizes.where("count > 1"), ["bucket"], "node", "inner"),
                 folder.fresh("buckets"),
                 large=F.count_if(is_large),
             )
@@ -153,8 +153,9 @@ class ChosenPaths:
         buckets = members.groupBy("bucket").agg(
             F.min("node").alias("root"),
             (mean_similarity >= _DENSE_SHARE * self.threshold).alias("dense"),
+            salts_of("node"),
         )
-        return look_up(members, buckets, ["bucket"], "inner").drop("bucket", "bits")
+        return look_up_salted(members, buckets, ["bucket"], "node", "inner").drop("bucket", "bits")
 
     def _brute_force(self, sets: DataFrame, leaves: list[DataFrame]) -> DataFrame:
         """Compare all sketches of each small bucket, and connect those that may be similar."""

@@ -30,7 +30,7 @@ from adledger.llm.frames import (
     map_partitions,
     share_of,
 )
-from adledger.operators.keyed import look_up
+from adledger.operators.keyed import look_up_salted, salts_of
 from adledger.sources.scratch import stash, temporary_folder, work_folder
 
 # The axes are a square matrix that is collected and broadcast, so their number is checked.
@@ -67,18 +67,15 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
         for batch in batches:
             units = _rotated(to_matrix(batch["vector"]))
             total += units.T @ units
-        if total.any():
-            yield {"row": np.arange(size), "moments": list(total)}
+        cells = np.flatnonzero(np.tril(total))
+        yield {"cell": cells, "moment": total.take(cells)}
 
-    def summed(parts: pa.Table) -> Columns:
-        return {"row": parts["row"][:1], "moments": [to_matrix(parts["moments"]).sum(axis=0)]}
-
-    schema = "row int, moments array<double>"
     common = vectors.where(F.size("vector") == size).select("vector")
-    rows = map_groups(map_partitions(common, second_moments, schema), ["row"], summed, schema)
-    if not size:
-        return np.zeros((0, 0))
-    return np.linalg.eigh(to_matrix(rows.toArrow().sort_by("row")["moments"]))[1][:, ::-1].copy()
+    parts = map_partitions(common, second_moments, "cell long, moment double")
+    cells, sums = parts.groupBy("cell").sum("moment").toArrow().columns
+    lower_triangle = np.zeros(size * size)
+    lower_triangle[to_numpy(cells)] = to_numpy(sums)
+    return np.linalg.eigh(lower_triangle.reshape(size, size))[1][:, ::-1].copy()
 
 
 def _tiled(vectors: DataFrame, tile_rows: int) -> DataFrame:
@@ -88,13 +85,14 @@ def _tiled(vectors: DataFrame, tile_rows: int) -> DataFrame:
     near = along.rangeBetween(-1, 1)
     slabs = (
         vectors.groupBy(*keys)
-        .agg(ceil_div(F.count("*"), tile_rows).alias("tiles"))
+        .agg(ceil_div(F.count("*"), tile_rows).alias("tiles"), salts_of("node"))
         .withColumn("end", F.sum("tiles").over(along))
         .withColumn("first_tile", F.min(F.col("end") - F.col("tiles")).over(near))
         .withColumn("last_tile", F.max("end").over(near) - 1)
     )
     tile = F.col("end") - 1 - share_of(F.col("node"), F.col("tiles"))
-    return look_up(vectors, slabs, keys, "inner").withColumn("tile", tile).drop("tiles", "end")
+    placed = look_up_salted(vectors, slabs, keys, "node", "inner")
+    return placed.withColumn("tile", tile).drop("tiles", "end")
 
 
 class OrderedVectors:
@@ -160,7 +158,7 @@ def embedding_components(
     vector: str = "embedding",
     label: str | None = "label",
 ) -> DataFrame:
-    """One row per `vec_id` with `n_links`, `component_id`, `kept` and `n_rows`.
+    """One row per integer `vec_id` with `n_links`, `component_id`, `kept` and `n_rows`.
 
     Two vectors are linked if they have the same length and the same label, and their cosine in
     double precision is at least `threshold`; with `label=None` labels play no part. Every such

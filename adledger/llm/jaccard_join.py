@@ -25,7 +25,7 @@ from adledger.llm.frames import (
     whole_text,
 )
 from adledger.operators.components import component_roots
-from adledger.operators.keyed import look_up
+from adledger.operators.keyed import look_up_salted, salts_of
 from adledger.sources.scratch import stash, temporary_folder, work_folder
 
 # A tile holds about this many shingles at most, unless one text alone has more.
@@ -61,7 +61,8 @@ def _tiled(sets: DataFrame, roots: DataFrame, tile_rows: int) -> DataFrame:
         ceil_div(F.count("*"), tile_rows),
         F.least(ceil_div(F.sum("shingles"), _TILE_SHINGLES), F.count("*")),
     )
-    sized = look_up(members, members.groupBy("cluster").agg(tiles.alias("tiles")), ["cluster"])
+    clusters = members.groupBy("cluster").agg(tiles.alias("tiles"), salts_of("node"))
+    sized = look_up_salted(members, clusters, ["cluster"], "node")
     return sized.withColumn("tile", share_of(F.col("node"), F.col("tiles"))).drop("shingles")
 
 
@@ -90,7 +91,7 @@ def jaccard_classes(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """One row per document id with its number of links and its class of near duplicates.
+    """One row per integer document id with its number of links and its class of near duplicates.
 
     Two documents are linked if the Jaccard similarity of their sets of shingles reaches the
     threshold of `search`, by default 0.8. Words are lower-cased and end at ASCII white space.

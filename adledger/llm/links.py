@@ -8,12 +8,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adledger.llm.frames import Columns
+from adledger.llm.frames import Columns, ceil_div, share_of
 from adledger.operators.components import component_roots
-from adledger.operators.keyed import look_up
+from adledger.operators.keyed import ROWS_PER_SHARE, look_up, look_up_salted, salts_of
 from adledger.sources.files import Location
 
-TALLY = "node long, links long, root long"
+TALLY = "node long, copies long, links long, root long"
 
 
 class LinkTally:
@@ -41,6 +41,7 @@ class LinkTally:
         linked = self._links > 0
         return {
             "node": self._nodes[linked],
+            "copies": self._copies[linked],
             "links": self._links[linked],
             "root": least[self._root[linked]],
         }
@@ -57,10 +58,10 @@ def copy_classes(rows: DataFrame) -> DataFrame:
     classes = (
         ids.where(F.col("fingerprint").isNotNull())
         .groupBy("fingerprint")
-        .agg(F.min("id").alias("node"), F.count("*").alias("copies"))
+        .agg(F.min("id").alias("node"), F.count("*").alias("copies"), salts_of("id"))
         .where(F.col("copies") > 1)
     )
-    return look_up(ids, classes, ["fingerprint"]).withColumns(
+    return look_up_salted(ids, classes, ["fingerprint"], "id").withColumns(
         {"node": F.coalesce("node", "id"), "copies": F.coalesce("copies", F.lit(1))}
     )
 
@@ -91,9 +92,18 @@ def forest(tallies: DataFrame) -> DataFrame:
 def link_summary(classes: DataFrame, tallies: DataFrame, folder: Location) -> DataFrame:
     """Per `id`: `n_links`, copies included, `component_id`, `kept` and `n_rows`."""
     roots = component_roots(forest(tallies), folder).withColumnRenamed("child", "node")
-    linked = tallies.groupBy("node").agg(F.sum("links").alias("links")).join(roots, "node", "left")
+    # A large class of copies is joined in shares, each of which gets its representative's result.
+    shares = ceil_div(F.col("copies"), ROWS_PER_SHARE)
+    linked = (
+        tallies.groupBy("node")
+        .agg(F.sum("links").alias("links"), F.max("copies").alias("copies"))
+        .join(roots, "node", "left")
+        .withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+        .drop("copies")
+    )
+    classes = classes.withColumn("share", share_of(F.col("id"), shares))
     component = F.coalesce("parent", "node")
-    return look_up(classes, linked, ["node"]).select(
+    return look_up(classes, linked, ["node", "share"]).select(
         "id",
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         component.alias("component_id"),
