@@ -40,6 +40,11 @@ def share_of(key: Column, shares: Column | int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(shares))
 
 
+def declared(rows: DataFrame, name: str) -> str:
+    """A column's name and type, for the schema of a result that passes it through."""
+    return f"{name} {rows.schema[name].dataType.simpleString()}"
+
+
 def _batch_builder(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     fields = to_arrow_schema(StructType.fromDDL(schema))
 

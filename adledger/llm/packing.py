@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adledger.llm.arrays import Ragged, offsets_of, ranges
-from adledger.llm.frames import Columns, map_texts, share_of, whole_text
+from adledger.llm.frames import Columns, declared, map_texts, share_of, whole_text
 from adledger.llm.packing_plan import SLOTS, plan_patterns, slots
 from adledger.llm.subwords import Vocabulary
 from adledger.sources.inputs import local_rows
 from adledger.sources.scratch import stash, work_folder
 
-_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
 def _cut(batch: pa.RecordBatch, vocabulary: Vocabulary, end_id: int, capacity: int) -> Columns:
@@ -83,8 +83,8 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     spark = docs.sparkSession
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), whole_text(text).alias("text"))
-    schema = f"{_PIECES}, ids array<int>" if with_ids else _PIECES
+    texts = docs.select(F.col(doc_id).alias("doc_id"), whole_text(text).alias("text"))
+    schema = f"{declared(texts, 'doc_id')}, {_PIECES}{', ids array<int>' if with_ids else ''}"
     pieces = stash(
         map_texts(texts, lambda batch: _cut(batch, vocabulary, end_id, capacity), schema),
         work_folder(spark, "pieces"),

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adledger.llm.arrays import Ragged, from_bytes, offsets_of, ranges, to_numpy
-from adledger.llm.frames import Columns, annotate, map_texts, whole_text
+from adledger.llm.frames import Columns, annotate, declared, map_texts, whole_text
 from adledger.llm.lattice import Lattice, Pieces
 
 _SLICE_BYTES = 2**20
@@ -188,7 +188,7 @@ def sample_segmentations(
     return map_texts(
         rows,
         lambda batch: _sample(batch, _pieces(model.value), samples, alpha),
-        f"key {rows.schema['key'].dataType.simpleString()}, {_SAMPLES}",
+        f"{declared(rows, 'key')}, {_SAMPLES}",
         _SLICE_BYTES,
     ).withColumnRenamed("key", key)
 

@@ -31,7 +31,8 @@ def _scan(block: dict, separator: int, dtype: np.dtype, block_tokens: int) -> Co
     """A row of `_BLOCKS`, where `ends` are the positions that follow the block's separators."""
     start = block["block"] * block_tokens
     end = min(start + block_tokens, block["file_end"])
-    files, path = FileSystem.from_uri(quote(block["path"], safe=":/@"))
+    path = block["path"]
+    files, path = FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
     with files.open_input_file(path) as file:
         content = file.read_at((end - start) * dtype.itemsize, start * dtype.itemsize)
     tokens = np.frombuffer(content, dtype, end - start)
