@@ -2,8 +2,7 @@
 
 One attention layer with a residual connection runs over token and position embeddings. A softmax
 over a whole vocabulary would cost a thousand times the rest, so it is factored: the network gives
-the probability of the next id's class, the id modulo the number of classes, and counts give the
-id's share of its class.
+the probability of the next id's class, and counts give the id's share of its class.
 """
 
 from __future__ import annotations
@@ -41,8 +40,8 @@ class Architecture:
     seed: int = 0
 
     def __post_init__(self):
-        if not 0 < self.stride <= self.context or min(self.width, self.classes) < 1:
-            raise ValueError("need 0 < stride <= context, and a width and classes of at least 1")
+        if not 0 < self.stride <= self.context or self.width < 1 or self.classes < 8:
+            raise ValueError("need 0 < stride <= context, width >= 1 and classes >= 8")
 
 
 class Windows(NamedTuple):
@@ -97,14 +96,14 @@ class _Pass(NamedTuple):
 class Network:
     """The weights as one matrix: a row per id, followed by the rows that all ids share."""
 
-    def __init__(self, shape: Architecture, ids: int, dtype: type = np.float32):
-        self.shape, self.ids = shape, ids
-        rows = ids + shape.context + 2 * shape.width + shape.classes
+    def __init__(self, shape: Architecture, class_of: np.ndarray, dtype: type = np.float32):
+        self.shape, self.class_of, self.ids = shape, class_of, len(class_of)
+        rows = self.ids + shape.context + 2 * shape.width + shape.classes
         random = np.random.default_rng(shape.seed)
-        self.weights = 0.1 * random.standard_normal((rows, shape.width), dtype)
+        # A start that is large beside the first steps keeps copies alike enough to be averaged.
+        self.weights = 0.3 * random.standard_normal((rows, shape.width), dtype)
         self._squares = np.full(rows, 1e-12, dtype)
         self._causal = np.tri(shape.context, dtype=dtype)
-        self.class_of = np.arange(ids) % shape.classes
 
     def _shared(self) -> tuple[np.ndarray, ...]:
         """Position embeddings, the query-key form, the value projection and the class vectors."""

@@ -155,15 +155,16 @@ class WordSpeller:
             "words", pat_str=" ?[^ ]{1,64}", mergeable_ranks=ranks, special_tokens={}
         )
         self.size = max(ranks.values()) + 1
-        self._opens_word = np.zeros(self.size, bool)
-        self._opens_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
+        self.first_bytes = np.zeros(self.size, np.uint8)
+        self.first_bytes[list(ranks.values())] = [token[0] for token in ranks]
 
     def spell(self, words: pa.Array) -> Ragged:
         """The ids of words that are not empty and hold no space."""
         content = to_bytes(words)
         line = str(np.insert(content.values, content.offsets[:-1], ord(" ")), "utf-8")
         ids = self._encoding.encode_to_numpy(line, disallowed_special=()).view(np.int32)
-        return Ragged(ids, np.append(np.flatnonzero(self._opens_word.take(ids)), len(ids)))
+        starts = np.flatnonzero(self.first_bytes.take(ids) == ord(" "))
+        return Ragged(ids, np.append(starts, len(ids)))
 
 
 @cache
