@@ -40,8 +40,8 @@ class Architecture:
     seed: int = 0
 
     def __post_init__(self):
-        if not 0 < self.stride <= self.context or self.width < 1 or self.classes < 8:
-            raise ValueError("need 0 < stride <= context, width >= 1 and classes >= 8")
+        if not 0 < self.stride <= self.context or self.width < 1 or self.classes < 2:
+            raise ValueError("need 0 < stride <= context, width >= 1 and classes >= 2")
 
 
 class Windows(NamedTuple):
@@ -70,7 +70,8 @@ def windows(texts: Ragged, context: int, stride: int) -> Windows:
     places = np.arange(context, dtype=np.int32)
     first = np.where(shifts > 0, context - stride, 0).astype(np.int32)
     end = np.minimum(np.repeat(lengths, counts) - shifts, context).astype(np.int32)
-    return Windows(spans[:, :-1], spans[:, 1:], (places >= first[:, None]) & (places < end[:, None]))
+    counted = (places >= first[:, None]) & (places < end[:, None])
+    return Windows(spans[:, :-1], spans[:, 1:], counted)
 
 
 def _exponentials(logits: np.ndarray) -> np.ndarray:

@@ -118,9 +118,8 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
     rows = to_numpy(pc.index_in(learned["lang"], languages))
     counts[rows, to_numpy(learned["feature"])] = to_numpy(learned["uses"])
 
-    grams, scripts = (
-        part / np.maximum(part.sum(axis=1, keepdims=True), 1) for part in np.hsplit(counts, [_GRAMS])
-    )
+    parts = np.hsplit(counts, [_GRAMS])
+    grams, scripts = (part / np.maximum(part.sum(axis=1, keepdims=True), 1) for part in parts)
     # Smoothing towards a common background keeps unseen n-grams from favouring small languages.
     background = (grams.sum(axis=0) + 1 / _GRAMS) / (len(languages) + 1)
     gram_scores = np.log(0.99 * grams + 0.01 * background).astype(np.float32)

@@ -144,7 +144,8 @@ class Lattice:
         onward = np.zeros(levels[-1])
         for low, high in pairwise(levels[1:].tolist()):
             bounds = self.first_arc[low : high + 1]
-            arcs, firsts, fan = slice(bounds[0], bounds[-1]), bounds[:-1] - bounds[0], np.diff(bounds)
+            arcs = slice(bounds[0], bounds[-1])
+            firsts, fan = bounds[:-1] - bounds[0], np.diff(bounds)
             through = weights.take(self.piece[arcs]) + onward.take(self.target[arcs])
             peaks = np.maximum.reduceat(through, firsts)
             sums = np.add.reduceat(np.exp(through - peaks.repeat(fan)), firsts)

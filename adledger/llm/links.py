@@ -48,7 +48,7 @@ class LinkTally:
 
 
 def copy_classes(rows: DataFrame) -> DataFrame:
-    """Per `id`: its `fingerprint`, the least id with that (`node`), and how many have it (`copies`).
+    """Per `id`: its `fingerprint`, the least id with that (`node`), and their number (`copies`).
 
     An id that has several rows (`n_rows`) counts once, with its least fingerprint.
     """

@@ -44,9 +44,12 @@ IMPERSONAL_NUMBERS = """
     tracking version
 """
 
+# Words that announce a phone number, a mail address, a card or account, and a name.
 _PHONE_CUES = "appeler call cell fax handy llamar mobile móvil phone tel telefon teléfono téléphone"
 _MAIL_CUES = "contact correo courriel e-mail email kontakt mail reach write"
-_CARD_CUES = "account amex card carte compte credit cuenta debit karte konto mastercard tarjeta visa"
+_CARD_CUES = "account amex card carte compte cuenta debit karte konto mastercard tarjeta visa"
+_NAME_CUES = "dear dr frau herr madame monsieur mr mrs ms name señor señora signed sincerely"
+
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _DIGIT_RUN = "[0-9](?:[ -]?[0-9])++"
 _CARD_LAYOUT = r"^(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})$"
@@ -215,6 +218,6 @@ KINDS = (
         None,
         form=(None, r"^(\S++) \1\b|\p{L}{20}"),
         gazetteer=(any_word(PERSON_NAMES), any_word(IMPERSONAL_NAMES)),
-        cues=("dear dr frau herr madame monsieur mr mrs ms name señor señora signed sincerely", None),
+        cues=(_NAME_CUES, None),
     ),
 )

@@ -106,7 +106,8 @@ def _clearing_steps(docs: DataFrame, text: str, false_discovery_rate: float) ->
 def _spans(texts: pa.Array, clearing_steps: Mapping[int, int]) -> list[list[tuple[str, int, int]]]:
     found = [[] for _ in range(len(texts))]
     for kind, (start, symbols, least) in KNOWN_FORMS.items():
-        for row, match in _matches(texts, f"{start}([{symbols}]+)", f"{start}[{symbols}]{{{least}}}"):
+        long_enough = f"{start}[{symbols}]{{{least}}}"
+        for row, match in _matches(texts, f"{start}([{symbols}]+)", hint=long_enough):
             if len(match[1]) >= least:
                 found[row].append((kind, *match.span()))
     for token in _tested_tokens(texts):

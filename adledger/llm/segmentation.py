@@ -32,6 +32,9 @@ _SAMPLES = (
     "sample int, ids array<int>, log_probability double, log_inclusion double, lossless boolean"
 )
 
+# A random path through a text: the byte at which each arc starts, and the arcs.
+_Dive = tuple[np.ndarray, np.ndarray]
+
 
 @cache
 def _pieces(model: bytes) -> Pieces:
@@ -59,7 +62,7 @@ class _Search:
         self._frontier, self._ties, self._settled = [], count(), 0
         self.value = random.gumbel()
 
-    def paths(self, dives: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, float]]:
+    def paths(self, dives: list[_Dive]) -> Iterator[tuple[np.ndarray, float]]:
         """The best paths with their log probabilities; then `value` is that of the next best.
 
         The best path of a set is distributed like any random path of the set. So each popped set
@@ -89,7 +92,7 @@ class _Search:
         heapq.heappush(self._frontier, (np.logaddexp(-self.value, -free), next(self._ties), paths))
 
     def _pop(self) -> list[int]:
-        """Take the best set, and return its best path as far as the end of the chunk it turns in."""
+        """Take the best set, and return its best path up to the end of the chunk it turns in."""
         negated, _, paths = heapq.heappop(self._frontier)
         self.value = -negated
         if paths.turn is None:
@@ -117,7 +120,7 @@ class _Search:
 
 
 def _log_inclusion(margins: np.ndarray) -> np.ndarray:
-    """The log probability that Gumbel noise lifts a score over a cutoff that it has this lead on."""
+    """The log probability that Gumbel noise leaves a score above a cutoff, given its lead."""
     odds = np.exp(np.clip(margins, -30, 30))
     return np.where(margins < -30, margins, np.log(-np.expm1(-odds)))
 

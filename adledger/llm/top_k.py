@@ -111,7 +111,8 @@ def _search_block(block: pa.Table, k: int, exclude_own: bool) -> Columns:
 
 def _usable(rows: DataFrame, vec_id: str, vector: str, number: str) -> DataFrame:
     rows = rows.select(
-        F.col(vec_id).cast("long").alias("id"), F.col(vector).cast(f"array<{number}>").alias("vector")
+        F.col(vec_id).cast("long").alias("id"),
+        F.col(vector).cast(f"array<{number}>").alias("vector"),
     )
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     fits = is_finite(F.col("vector")) & (square < _GREATEST_SQUARE[number])

@@ -12,7 +12,8 @@ from tests.llm.corpus import SYLLABLES, by_key, documents, prose, with_clashes
 def profiles(spark):
     langs = [lang for lang in SYLLABLES for _ in range(10)]
     texts = [prose(seed, 100, lang) for seed, lang in enumerate(langs)]
-    return learn_languages(documents(spark, [*texts, None, "123", "abc"], [*langs, "xx", "yy", None]))
+    docs = documents(spark, [*texts, None, "123", "abc"], [*langs, "xx", "yy", None])
+    return learn_languages(docs)
 
 
 def identified(spark, profiles, texts):

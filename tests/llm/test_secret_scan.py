@@ -1,6 +1,7 @@
 """All keys, tokens and passwords here are made up for the tests."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -44,7 +45,8 @@ def test_words_numbers_and_mixed_alphabets_have_no_encoding(token):
 
 @pytest.mark.parametrize(("encoding", "length"), [("hex", 32), ("base62", 20), ("base64", 200)])
 def test_random_keys_are_rejected_no_more_often_than_the_level(encoding, length):
-    values = np.array([randomness.randomness(key(n, encoding, length), encoding) for n in range(2000)])
+    keys = (key(seed, encoding, length) for seed in range(2000))
+    values = np.array([randomness.randomness(token, encoding) for token in keys])
     assert (values < 0.05).mean() < 0.065 and (values < 0.005).mean() < 0.012
 
 
@@ -85,7 +87,7 @@ def test_known_forms_are_found_at_their_code_points(spark):
 
 
 def test_random_keys_are_reported_and_identifiers_are_not(spark):
-    keys = [key(n, e, size) for e in ("base62", "base64", "base32") for size in (32, 64) for n in range(30)]
+    keys = [key(*form) for form in product(range(30), ("base62", "base64", "base32"), (32, 64))]
     spans = found(spark, [f"é use {token} here" for token in keys + STRUCTURED])
     caught = sum(own == [("random", token)] for own, token in zip(spans, keys, strict=False))
     assert caught >= 0.97 * len(keys)

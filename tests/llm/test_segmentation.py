@@ -90,7 +90,8 @@ def test_the_draw_depends_on_key_and_seed_and_not_on_neighbours(spark, model):
     among = sampled(documents(spark, [prose(2, 9), *[text] * 4], ids=[1, 7, 7, 8, None]), model)
     assert among[7] == alone[7] * 2
     other_seed = sampled(documents(spark, [text], ids=[7]), model, seed=1)
-    assert len({tuple(own[0]["ids"]) for own in (alone[7], among[8], among[None], other_seed[7])}) == 4
+    draws = alone[7], among[8], among[None], other_seed[7]
+    assert len({tuple(own[0]["ids"]) for own in draws}) == 4
 
 
 def test_decoding_odd_ids(spark, model, library):
