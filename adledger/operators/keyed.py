@@ -86,7 +86,8 @@ def look_up_salted(
     every_salt = F.sequence(F.lit(0), F.lit(63))
     occurring = F.filter(every_salt, lambda salt: F.getbit("salts", salt) == 1)
     table = table.withColumn("salt", F.explode(occurring)).drop("salts")
-    return look_up(rows.withColumn("salt", _salt(spread_by)), table, [*keys, "salt"], how).drop("salt")
+    rows = rows.withColumn("salt", _salt(spread_by))
+    return look_up(rows, table, [*keys, "salt"], how).drop("salt")
 
 
 def deal(rows: DataFrame, *by: str) -> DataFrame:

@@ -61,7 +61,7 @@ def account_advertisers(listings: DataFrame) -> DataFrame:
 
 
 def listing_sizes(listings: DataFrame) -> DataFrame:
-    """Replace `body` with `elements`: the listing's number of entries, or null if it is unusable."""
+    """Replace `body` with `elements`: the number of entries, or null for an unusable listing."""
     edges = F.when(http_succeeded(), F.col("document.data.advertisers.edges"))
     decoded = decode_bodies(listings, schemas.LISTING_DOCUMENT)
     return decoded.withColumn("elements", F.array_size(edges)).drop("well_formed", "document")

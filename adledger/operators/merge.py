@@ -59,7 +59,8 @@ def beside_source(target: DataFrame, source: DataFrame, keys: Sequence[str] = KE
     copies = repeat_rows(look_up(source, repeated, keys, "inner"), F.col("stored") - 1)
     keyless = with_task(target.where(~has_all(*keys))).withColumn(SHARE, F.lit(0))
     share = (or_zero(_SCAN_TASK) + or_zero(SHARE)).alias(SHARE)
-    return reduce(DataFrame.union, (r.select(*columns, share) for r in (keyless, untouched, copies)))
+    branches = (rows.select(*columns, share) for rows in (keyless, untouched, copies))
+    return reduce(DataFrame.union, branches)
 
 
 def collapse_keys(batch: DataFrame) -> DataFrame:

@@ -59,7 +59,8 @@ def roll_back(
             marked = undone.withColumn("outcome", outcome).drop("old")
             # Repeated after a stop, this meets the same rows and so replaces its own entry.
             dataset.quarantine(f"{table_name}_undone", marked, seen["fingerprint"])
-            restored = repeat_rows(undone.where(is_restored), F.col("copies")).select("old.*", SHARE)
+            restored = repeat_rows(undone.where(is_restored), F.col("copies"))
+            restored = restored.select("old.*", SHARE)
             history.rewrite(
                 report.parts,
                 lambda stored: stored.where(~is_later.eqNullSafe(True)).unionByName(restored, True),

@@ -163,7 +163,7 @@ class LiveService:
                     yield request | page | receipt
 
         dealt = accounts.equip(requests, operation).repartition(self.connections)
-        return dealt.mapInArrow(lambda batches: _in_batches(converse(batches), arrow_schema), schema)
+        return dealt.mapInArrow(lambda queue: _in_batches(converse(queue), arrow_schema), schema)
 
 
 def _storable(text: str | None) -> str | None:

@@ -122,7 +122,8 @@ def fake_transport(*advertisers):
         edges = [{"node": {"id": advertiser}} for advertiser in advertisers]
         if asked:
             days = variables["first"], variables["last"]
-            edges = [record(f"ad of {a}", on, a, cost=5) for a in asked if a != "idle" for on in days]
+            active = [advertiser for advertiser in asked if advertiser != "idle"]
+            edges = [record(f"ad of {a}", on, a, cost=5) for a in active for on in days]
         end = 1 if "stuck" in asked else start + variables["limit"]
         info = {"hasNextPage": end < len(edges), "endCursor": str(end)}
         return Answer(200, page_body(edges[start:end], listing=not asked, **info))

@@ -17,8 +17,8 @@ def _walker(rows, *path):
 
     def read(key):
         try:
-            row = pages[key]
-            return _member(json.loads(row["body"]), "data", *path) if row["http_status"] < 400 else None
+            document = json.loads(pages[key]["body"])
+            return _member(document, "data", *path) if pages[key]["http_status"] < 400 else None
         except (KeyError, TypeError, ValueError):
             return None
 
@@ -29,7 +29,8 @@ def _walker(rows, *path):
             if not isinstance(_member(page, "edges"), list):
                 return [*found, None], False
             found.append(page["edges"])
-            more, cursor = (_member(page, "pageInfo", name) for name in ("hasNextPage", "endCursor"))
+            more = _member(page, "pageInfo", "hasNextPage")
+            cursor = _member(page, "pageInfo", "endCursor")
             if more is not True or not isinstance(cursor, str) or cursor in sent:
                 return found, more is False
             sent.append(cursor)
@@ -49,8 +50,8 @@ def plain_fetch(runs, listing_pages, insight_pages):
             listings += pages
             unfinished += not finished
             advertisers += len(found)
-            bulk = {None: len(found)} if found else {}
-            for advertiser, size in (dict.fromkeys(found, 1) if run["use_bulk"] is False else bulk).items():
+            in_bulk = found and run["use_bulk"] is not False
+            for advertiser, size in [(None, len(found))] if in_bulk else [(a, 1) for a in found]:
                 pages, finished = ask(run_id, account, advertiser)
                 responses += pages
                 lost += size * (not finished)

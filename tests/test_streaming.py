@@ -117,8 +117,16 @@ def test_events_count_once_across_batches_and_crashes(dataset, monkeypatch):
 @pytest.mark.parametrize(
     ("name", "start", "row_of_day"),
     [
-        ("insight_responses", responses.start_history_sync, lambda n, d: response(n, record(on=day(d)))),
-        ("load_archive", summary.start_campaign_summary, lambda n, d: fact(on=day(d), archive_id=n)),
+        (
+            "insight_responses",
+            responses.start_history_sync,
+            lambda n, d: response(n, record(on=day(d))),
+        ),
+        (
+            "load_archive",
+            summary.start_campaign_summary,
+            lambda n, d: fact(on=day(d), archive_id=n),
+        ),
         (
             "delivery_events",
             events.start_ad_day_rollup,

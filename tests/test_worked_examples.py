@@ -113,7 +113,8 @@ EXAMPLES = {
     "campaign_goal_check": (
         {
             "insight_responses": [
-                response(2, in_campaign("c1"), in_campaign("c1", goalType="CTR"), in_campaign("c2")),
+                response(2, in_campaign("c1"), in_campaign("c1", goalType="CTR")),
+                response(3, in_campaign("c2")),
                 response(1, in_campaign("c1"), in_campaign(None), in_campaign("c3")),
                 response(0, in_campaign("c3", campaignGoal=None), fetched_at=at(11)),
             ]
@@ -138,7 +139,8 @@ EXAMPLES = {
     "strict_metric_check": (
         {
             "ad_staging": [
-                fact(clicks=text, cost="0.5") for text in (" 12 ", "1.2E1", "2.5", "2.5", "NaN", "5d")
+                fact(clicks=text, cost="0.5")
+                for text in (" 12 ", "1.2E1", "2.5", "2.5", "NaN", "5d")
             ]
         },
         [("clicks", 0, 4, 2, 2, "5d", False), ("cost", 0, 6, 0, 0, None, True)]
@@ -213,7 +215,8 @@ EXAMPLES = {
     "campaign_name_periods": (
         {
             "ad_history": [
-                *(version("a", n, 5, campaign_name=name) for n, name in [(1, "A"), (4, "A"), (4, None)]),
+                *(version("a", n, 5, campaign_name="A") for n in (1, 4)),
+                version("a", 4, 5, campaign_name=None),
                 version("a", 5, 6, campaign_name=None),
                 version("a", 5, 5, campaign_name="Z"),
                 version(None, 6, 5, campaign_name="A"),
@@ -341,7 +344,8 @@ EXAMPLES = {
     "unparsable_metric_values": (
         {
             "insight_responses": [
-                response(1, *(record(None, cost=v) for v in ("87,330", "1,204", "1,204", "", 1, None)))
+                response(n, record(None, cost=value))
+                for n, value in enumerate(["87,330", "1,204", "1,204", "", 1, None])
             ]
         },
         [(1, "cost", "9,9", 3, "1,204"), (1, "cost", "", 1, "")],
@@ -362,7 +366,7 @@ EXAMPLES = {
     "catalog_drift": (
         {
             "ad_history": [fact("same"), fact("same"), fact("renamed", day(2)), fact("gone")],
-            "ad_catalog": [catalogued("same"), catalogued("renamed", None, None), catalogued("new")],
+            "ad_catalog": [*map(catalogued, ["same", "new"]), catalogued("renamed", None, None)],
         },
         [
             ("renamed", "stale", "campaign_name", day(2)),
