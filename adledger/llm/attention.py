@@ -103,6 +103,7 @@ class Network:
         random = np.random.default_rng(shape.seed)
         # A start that is large beside the first steps keeps copies alike enough to be averaged.
         self.weights = 0.3 * random.standard_normal((rows, shape.width), dtype)
+        self.weights[-shape.classes :] = 0
         self._squares = np.full(rows, 1e-12, dtype)
         self._causal = np.tri(shape.context, dtype=dtype)
 
