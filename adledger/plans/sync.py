@@ -218,8 +218,8 @@ def _size(table: Table, parts: list[str] | None = None) -> int:
 def _describe(counts: RunCounts) -> str:
     if not counts.knows_advertisers:
         return "No usable advertiser listing; nothing was synced."
+    broken = counts.unfinished_requests
     return (
         f"Records synced: {counts.staged_records}; quarantined: {counts.unsound_records}. "
-        f"Bad responses: {counts.bad_responses}; unusable listings: {counts.unusable_listings}; "
-        f"requests that broke off: {counts.unfinished_requests}."
-    )
+        f"Bad responses: {counts.bad_responses}; unusable listings: {counts.unusable_listings}."
+    ) + (f" Requests that broke off: {broken}." if broken else "")

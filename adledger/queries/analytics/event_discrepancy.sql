@@ -2,7 +2,7 @@
 WITH reported AS (
     SELECT date, list(DISTINCT ad_id) AS ads,
            coalesce(sum(COLUMNS('^(impressions|clicks|cost)$')), 0) AS "\0"
-    FROM ad_history WHERE ad_id IS NOT NULL GROUP BY date
+    FROM ad_history WHERE ad_id IS NOT NULL AND date IS NOT NULL GROUP BY date
 ), counted AS (
     SELECT date, list(ad_id) AS ads, sum(COLUMNS('^(impressions|clicks|cost)$')) AS "\0"
     FROM event_ad_days GROUP BY date
