@@ -36,7 +36,7 @@ class Architecture:
     stride: int = 12
     classes: int = 32
     windows_per_step: int = 160
-    learning_rate: float = 0.1
+    learning_rate: float = 0.2
     seed: int = 0
 
     def __post_init__(self):
@@ -101,8 +101,7 @@ class Network:
         self.shape, self.class_of, self.ids = shape, class_of, len(class_of)
         rows = self.ids + shape.context + 2 * shape.width + shape.classes
         random = np.random.default_rng(shape.seed)
-        # A start that is large beside the first steps keeps copies alike enough to be averaged.
-        self.weights = 0.3 * random.standard_normal((rows, shape.width), dtype)
+        self.weights = 0.12 * random.standard_normal((rows, shape.width), dtype)
         self.weights[-shape.classes :] = 0
         self._squares = np.full(rows, 1e-12, dtype)
         self._causal = np.tri(shape.context, dtype=dtype)
