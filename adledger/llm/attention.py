@@ -65,7 +65,7 @@ def windows(texts: Ragged, context: int, stride: int) -> Windows:
     counts = 1 - (-np.maximum(lengths - context, 0) // stride)
     shifts = ranges(np.zeros_like(counts), counts) * stride
     starts = np.repeat(texts.offsets[:-1], counts) + shifts
-    stream = np.concatenate([texts.values[-1:], texts.values, np.zeros(context, np.int32)])
+    stream = np.concatenate([texts.values[-1:], texts.values, np.zeros(context + 1, np.int32)])
     spans = sliding_window_view(stream, context + 1)[starts]
     places = np.arange(context, dtype=np.int32)
     first = np.where(shifts > 0, context - stride, 0).astype(np.int32)
