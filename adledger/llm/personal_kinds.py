@@ -159,7 +159,7 @@ KINDS = (
         _DIGIT_RUN,
         "digit",
         admits=lambda value: ~_passes_luhn(value),
-        form=(_CARD_LAYOUT, _FILLER_DIGITS),
+        form=(r"^\d{4}([ -])\d{4}\1\d{4}\1\d{4}$", _FILLER_DIGITS),
         cues=(_CARD_CUES, IMPERSONAL_NUMBERS),
     ),
     Kind(

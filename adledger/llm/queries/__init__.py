@@ -43,7 +43,7 @@ def _held_out(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 2, F.lit(False))
 
 
-def _span_report(docs: DataFrame, spans: str, base_kinds: Sequence[str]) -> DataFrame:
+def _span_report(docs: DataFrame, spans: str, base_kinds: Sequence[str], *more: str) -> DataFrame:
     """Per document: the number and a digest of the spans of the base kinds, and all spans."""
 
     def of(*kinds: str) -> Column:
@@ -54,11 +54,12 @@ def _span_report(docs: DataFrame, spans: str, base_kinds: Sequence[str]) -> Data
             F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
         )
 
-    return docs.select("doc_id", F.col(spans).alias("found")).select(
+    return docs.select("doc_id", F.col(spans).alias("found"), *more).select(
         "doc_id",
         *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of(*base_kinds)), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
+        *more,
     )
 
 
@@ -84,7 +85,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: the certain kinds, and what the span classifier accepts."""
     found = find_personal_data(read_documents(spark, data_dir))
-    return _span_report(found, "personal_data", CERTAIN_KINDS)
+    found = found.withColumn("top_probability", F.array_max("personal_data.probability"))
+    return _span_report(found, "personal_data", CERTAIN_KINDS, "top_probability")
 
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:

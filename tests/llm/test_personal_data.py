@@ -15,7 +15,8 @@ CASES = {
     "from 203.0.113.7.9 not 256.1.1.1.1": [("ip", "203.0.113.7")],
     "pay 4111 1111-1111 1111 now": [("card", "4111 1111-1111 1111")],
     "ring +1 (017) 555-7713. or +1 234": [("phone", "+1 (017) 555-7713")],
-    "it is 7417225527243821 indeed": [("account", "7417225527243821")],
+    "my account is 7417225527243821": [("account", "7417225527243821")],
+    "it is 7417225527243821 indeed": [],
     "IBAN DE89 3704 0044 0532 0130 00.": [("iban", "DE89 3704 0044 0532 0130 00")],
     "Phone: (212) 555-0142": [("local_phone", "(212) 555-0142")],
     "my SSN is 219099998": [("national_id", "219099998")],
