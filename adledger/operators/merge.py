@@ -33,6 +33,9 @@ def beside_source(target: DataFrame, source: DataFrame, keys: Sequence[str] = KE
     where the target repeats its key. Null keys match nothing and go around the join. Repeated
     keys are found by counting and are salted, because identical rows compress so well that
     adaptive execution does not notice them. Other rows share a write if they shared a scan task.
+
+    Identical rows can be told apart only by their place, so `target` must be read from files,
+    where a repeated task finds them in the same order.
     """
 
     def with_task(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adledger.operators.events import describe_ads, roll_up
 from adledger.operators.keyed import has_all
 from adledger.operators.records import stamp
-from adledger.plans.merge import merge_batch
+from adledger.plans.merge import merge_stored
 from adledger.plans.parallel import together
 from adledger.schemas import EVENT_SOURCE, FACT_COLUMNS
 from adledger.sources.scratch import stash_measured, temporary_folder
@@ -39,7 +39,7 @@ def load_events(events: DataFrame, catalog: DataFrame, dataset: Dataset) -> int:
         def stage_and_merge() -> None:
             if seen["rows"]:
                 dataset.staging.replace(facts.where(placed).select(*FACT_COLUMNS), in_place=True)
-                merge_batch(dataset.history, dataset.staging.read(), seen["parts"])
+                merge_stored(dataset.history, dataset.staging, seen["parts"])
 
         together(
             spark,

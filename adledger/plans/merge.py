@@ -1,7 +1,7 @@
 """Merging batches into a stored history. Only the parts that a batch touches are rewritten."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -53,10 +53,16 @@ def merge_batch(target: Table, batch: DataFrame, parts: Collection[str]) -> None
         target.create(batch)
 
 
-def merge_stored(target: Table, staging: Table, parts: Collection[str]) -> Written:
-    """`merge_latest` of a stored table. Its rows need no safety copy, and so are written once."""
-    latest = LatestRows(staging.root.uri(), KEY, [PRECEDENCE])
-    batch = latest.read(target.spark)
+def merge_stored(
+    target: Table, staging: Table, parts: Collection[str], columns: Sequence[str] = FACT_COLUMNS
+) -> Written:
+    """Merge a stored batch. Its rows need no safety copy, and so are written only once.
+
+    The batch is not empty and has no null keys. Unless it has a `PRECEDENCE`, no key repeats.
+    """
+    order = [name for name in staging.definition().schema.names if name == PRECEDENCE]
+    latest = LatestRows(staging.root.uri(), KEY, order)
+    batch = latest.read(target.spark).select(*columns)
     if not target.exists():
         return target.create(batch)
     return target.rewrite(parts, lambda stored: beside_source(stored, batch), latest)

@@ -61,7 +61,10 @@ class SchemaMismatchError(ValueError):
 
 
 class LatestRows(NamedTuple):
-    """Of the rows of the table at `root`, each key's one with the greatest `order` columns."""
+    """Of the rows of the table at `root`, each key's one with the greatest `order` columns.
+
+    Without any such columns, the table must have one row per key already.
+    """
 
     root: str
     keys: Sequence[str]
@@ -69,8 +72,8 @@ class LatestRows(NamedTuple):
 
     def read(self, spark: SparkSession) -> DataFrame:
         """These rows, without the `order` columns."""
-        table = Table(Location(spark, self.root), self.root)
-        return last_per_key(table.read(), self.keys, self.order).drop(*self.order)
+        rows = Table(Location(spark, self.root), self.root).read()
+        return last_per_key(rows, self.keys, self.order).drop(*self.order) if self.order else rows
 
 
 class Rewrite(NamedTuple):

@@ -15,16 +15,17 @@ from adledger.operators.records import (
     unsound_records,
 )
 from adledger.operators.responses import EMPTY
-from adledger.plans.merge import merge_batch
+from adledger.plans.merge import merge_stored
 from adledger.plans.parallel import together
-from adledger.schemas import DATA_COLUMNS, FACT_COLUMNS, KEY
+from adledger.schemas import DATA_COLUMNS, KEY
 from adledger.sources.inputs import local_rows
-from adledger.sources.scratch import stash_measured, temporary_folder
+from adledger.sources.scratch import measured, stash_measured, temporary_folder
 from adledger.sources.warehouse import Dataset
 from adledger.streaming.launch import job_writer
 from adledger.streaming.totals import add_to_totals
 
 APPLIED_TABLE = "ads_applied_fetches"
+BATCH_TABLE = "ads_streamed_batch"
 RECORD_LOG_TABLE = "record_log"
 HEALTH_TABLE = "response_health"
 
@@ -33,9 +34,10 @@ def apply_responses(responses: DataFrame, batch_id: int, dataset: Dataset) -> No
     """Upsert a batch's sound records into the history, unless a later fetch was applied before.
 
     `ads_applied_fetches` remembers, per key, where the applied record stands in fetch order.
+    Both tables are merged from `ads_streamed_batch`, which holds the records that count.
     """
     layout = dataset.history.layout()
-    applied = dataset.table(APPLIED_TABLE, layout)
+    applied, batch = dataset.table(APPLIED_TABLE, layout), dataset.table(BATCH_TABLE)
     with dataset.exclusive(), temporary_folder(dataset.spark, "responses") as folder:
         records, seen = stash_measured(
             unnest_records(responses),
@@ -48,13 +50,15 @@ def apply_responses(responses: DataFrame, batch_id: int, dataset: Dataset) -> No
             newest = last_per_key(sound, KEY, FETCH_ORDER)
             if applied.exists():
                 newest = _not_superseded(newest, applied.read(seen["parts"]))
-            rows, new = stash_measured(newest, folder / "new", parts=F.collect_set(layout.part()))
-            facts = stamp(rows, F.col("fetched_at")).select(*FACT_COLUMNS)
-            together(
-                dataset.spark,
-                lambda: merge_batch(dataset.history, facts, new["parts"]),
-                lambda: merge_batch(applied, rows.select(*KEY, *FETCH_ORDER), new["parts"]),
-            )
+            facts = stamp(newest, F.col("fetched_at"))
+            facts, observation = measured(facts, parts=F.collect_set(layout.part()))
+            batch.replace(facts, in_place=True)
+            if parts := observation.get["parts"]:
+                together(
+                    dataset.spark,
+                    lambda: merge_stored(dataset.history, batch, parts),
+                    lambda: merge_stored(applied, batch, parts, [*KEY, *FETCH_ORDER]),
+                )
 
         together(
             dataset.spark,

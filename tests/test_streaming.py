@@ -136,7 +136,7 @@ def test_events_count_once_across_batches_and_crashes(dataset, monkeypatch):
 )
 def test_a_batch_of_one_row_touches_one_day_of_each_table(dataset, name, start, row_of_day):
     def files():
-        tables = (dataset.table(name) for name in dataset.table_names())
+        tables = map(dataset.table, set(dataset.table_names()) - {responses.BATCH_TABLE})
         return {item for table in tables for item in data_files(table).items()}
 
     feed = Feed(dataset, name, start)
