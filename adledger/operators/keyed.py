@@ -14,6 +14,9 @@ from adledger.schemas import KEY
 SHARE = "share_of_key"
 ROWS_PER_SHARE = 10_000
 
+# The 64-bit words in the bitmap of `sieve`, and so the most rows that it broadcasts.
+_SIEVE_WORDS = 2**20
+
 
 def has_all(*names: str) -> Column:
     """Whether none of these columns is null. Unlike `dropna`, this reaches the Parquet scan."""
@@ -90,6 +93,20 @@ def look_up_salted(
     return look_up(rows, table, [*keys, "salt"], how).drop("salt")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, *keys: str, how: str = "left_semi") -> DataFrame:
+    """The rows whose key may be among the `wanted`, or with `left_anti` those whose key cannot be.
+
+    Rows are held against a bitmap of fixed size, so they pass no shuffle. Put before an exact
+    join, this keeps most wide rows out of it. The more keys are wanted, the fewer it keeps out.
+    """
+    spot = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(spot, 6), F.lit(_SIEVE_WORDS))
+    bit = bit_at(F.pmod(spot, F.lit(64)).cast("int"))
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).alias("bitmap")
+    is_set = (word == F.col("bitmap.word")) & (F.col("bitmap.bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, how)
+
+
 def deal(rows: DataFrame, *by: str) -> DataFrame:
     """Shuffle rows to all shuffle partitions, which adaptive execution then does not join again."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)

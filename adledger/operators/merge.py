@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adledger.functions.numbers import or_zero
-from adledger.operators.keyed import ROWS_PER_SHARE, SHARE, has_all, has_key, look_up, repeat_rows
+from adledger.operators.keyed import (
+    ROWS_PER_SHARE,
+    SHARE,
+    has_all,
+    has_key,
+    look_up,
+    repeat_rows,
+    sieve,
+)
 from adledger.schemas import KEY
 
 # So many of the largest keys are salted at most, which bounds their broadcast. Any other key
@@ -59,7 +67,8 @@ def beside_source(target: DataFrame, source: DataFrame, keys: Sequence[str] = KE
     restated = sized(source.select(*keys)).select(*keys, every_share)
     untouched = look_up(salted, restated, [*keys, SHARE], "left_anti")
 
-    copies = repeat_rows(look_up(source, repeated, keys, "inner"), F.col("stored") - 1)
+    to_repeat = look_up(sieve(source, repeated, *keys), repeated, keys, "inner")
+    copies = repeat_rows(to_repeat, F.col("stored") - 1)
     keyless = with_task(target.where(~has_all(*keys))).withColumn(SHARE, F.lit(0))
     share = (or_zero(_SCAN_TASK) + or_zero(SHARE)).alias(SHARE)
     branches = (rows.select(*columns, share) for rows in (keyless, untouched, copies))

@@ -138,7 +138,7 @@ def fetch_live_insights(
     if transport is None:
         service = _page_rehearsal(spark, data_dir)
     else:
-        service = LiveService(transport, pause_seconds)
+        service = LiveService(transport, pause_seconds, limits=RequestLimits(advertisers=None))
     landing = DataFolder(spark, work_folder(spark, "landing"))
     fetch_runs(service, read_requests(DataFolder(spark, data_dir).requests()), landing)
     outcomes = paged_run_outcomes(landing.requests(), landing.listings(), landing.responses())

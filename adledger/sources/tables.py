@@ -250,8 +250,9 @@ class Table:
         # Raises for a foreign folder before a claim is left in it.
         self.exists()
         with exclusive(self.root / "writers") as lease:
-            for note in self._lent.entries():
-                borrower = Table(Location(self.spark, (self._lent / note).read_text()), note)
+            notes = {(self._lent / name).read_text() for name in self._lent.entries()}
+            for root in notes - {""}:
+                borrower = Table(Location(self.spark, root), root)
                 if borrower._unfinished_rewrite():
                     borrower.recover()
             unfinished = self._unfinished_rewrite()

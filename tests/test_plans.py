@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from adledger.operators.keyed import last_per_key, look_up, look_up_salted, salts_of
+from adledger.operators.keyed import last_per_key, look_up, look_up_salted, salts_of, sieve
 from adledger.operators.merge import beside_source, upsert
 from adledger.operators.runs import with_run
 from adledger.plans.merge import merge_batch
@@ -124,7 +124,20 @@ def test_the_upsert_keeps_null_keys_out_of_its_joins_and_bounds_its_broadcast(pl
     keyless, *joined = re.findall(r"PushedFilters: \[(.*?)\]", plan)
     assert keyless == "Or(IsNull(ad_id),IsNull(date))"
     assert set(joined) == {"IsNotNull(ad_id), IsNotNull(date)"}
-    assert plan.count("BroadcastExchange") == plan.count("TakeOrderedAndProject(limit=100000")
+    bounded = r"TakeOrderedAndProject\(limit=100000|HashAggregate.*functions=\[bit_or"
+    assert plan.count("BroadcastExchange") == len(re.findall(bounded, plan)) == 3
+
+
+@pytest.mark.parametrize("words", [2, 2**20])
+def test_a_sieve_splits_the_rows_and_never_misses_a_key(spark, monkeypatch, words):
+    monkeypatch.setattr("adledger.operators.keyed._SIEVE_WORDS", words)
+    rows = spark.range(2000).selectExpr("id", "'extra' AS word", "'extra' AS bits")
+    maybe, never = (
+        {row.id for row in sieve(rows, rows.where("id % 50 = 0"), "id", how=how).collect()}
+        for how in ("left_semi", "left_anti")
+    )
+    assert set(range(0, 2000, 50)) <= maybe and len(maybe) < 1000
+    assert sorted([*maybe, *never]) == list(range(2000))
 
 
 def test_a_look_up_splits_a_hot_key_even_against_an_aggregate(hot_rows):
