@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adledger.llm.arrays import to_matrix, to_numpy
-from adledger.llm.frames import Columns, map_partitions, share_of, sieve
+from adledger.llm.frames import Columns, map_partitions, share_of
 from adledger.llm.links import LinkTally, forest
 from adledger.llm.shingles import SKETCH_BITS, TOKENS
-from adledger.operators.keyed import look_up_salted, salts_of
+from adledger.operators.keyed import look_up_salted, salts_of, sieve
 from adledger.sources.files import Location
 from adledger.sources.scratch import stash, stash_measured
 

@@ -15,9 +15,6 @@ from adledger.sources.shipping import ship_library
 # What a task makes of a batch: the values of each result column, as a list or an array.
 Columns = Mapping[str, Any]
 
-# The 64-bit words in the bitmap of `sieve`, and so the most rows that it broadcasts.
-_SIEVE_WORDS = 2**20
-
 
 def whole_text(name: str) -> Column:
     """A text column as operators read it: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -115,17 +112,3 @@ def annotate(
     kept = [f"`{name.replace('`', '``')}`" for name in rows.columns if name.lower() not in replaced]
     # No filter is pushed through a generator, so none makes Spark run the function twice.
     return rows.select(*kept, F.inline(F.array(compute(*inputs.values()))))
-
-
-def sieve(rows: DataFrame, keys: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
-    """The rows whose `key` may be among `keys`, or with `left_anti` those whose key cannot be.
-
-    Rows are held against a bitmap of fixed size, so they pass no shuffle. Put before an exact
-    join, this keeps most wide rows out of it. The more keys there are, the fewer it keeps out.
-    """
-    spot = F.xxhash64(key)
-    word = F.pmod(F.shiftright(spot, 6), F.lit(_SIEVE_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(spot, F.lit(64)).cast("int"))
-    bitmap = keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).alias("bitmap")
-    is_set = (word == F.col("bitmap.word")) & (F.col("bitmap.bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, how)

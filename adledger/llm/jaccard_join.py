@@ -15,17 +15,9 @@ from pyspark.sql import functions as F
 from adledger.llm import links, shingles
 from adledger.llm.arrays import Ragged, to_numpy
 from adledger.llm.chosen_path import ChosenPaths
-from adledger.llm.frames import (
-    Columns,
-    ceil_div,
-    map_groups,
-    map_texts,
-    share_of,
-    sieve,
-    whole_text,
-)
+from adledger.llm.frames import Columns, ceil_div, map_groups, map_texts, share_of, whole_text
 from adledger.operators.components import component_roots
-from adledger.operators.keyed import look_up_salted, salts_of
+from adledger.operators.keyed import look_up_salted, salts_of, sieve
 from adledger.sources.scratch import stash, temporary_folder, work_folder
 
 # A tile holds about this many shingles at most, unless one text alone has more.
@@ -139,4 +131,5 @@ def drop_near_duplicates(docs: DataFrame, classes: DataFrame, doc_id: str = "doc
     doubtful = decided.where(~F.col("kept") | (F.col("n_rows") > 1))
     docs = docs.where(F.col(doc_id).isNotNull())
     checked = sieve(docs, doubtful, doc_id).join(doubtful.where("NOT kept"), doc_id, "left_anti")
-    return sieve(docs, doubtful, doc_id, "left_anti").unionByName(checked.dropDuplicates([doc_id]))
+    certain = sieve(docs, doubtful, doc_id, how="left_anti")
+    return certain.unionByName(checked.dropDuplicates([doc_id]))

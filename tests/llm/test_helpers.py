@@ -8,11 +8,11 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from adledger.llm import frames, subwords
+from adledger.llm import subwords
 from adledger.llm.arrays import slices, split_words
 from adledger.llm.links import LinkTally
 from adledger.llm.subwords import SubwordEncoder, vocabulary_path
-from tests.llm.corpus import components, prose, with_clashes
+from tests.llm.corpus import components, prose
 
 FRAGMENTS = [*"aZéİΣß'.,!*)\"7 \t\n\x0b\x1c\x85\xa0́\x00中😀", "'s", "<|endoftext|>", "Word"]
 TEXTS = st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1)
@@ -67,16 +67,3 @@ def test_a_tally_has_the_links_and_components_of_its_pairs(pairs):
     expected = components(nodes, [nodes[list(pair)] for pair in pairs])
     found = dict(zip(rows["node"], zip(rows["links"], rows["root"], strict=True), strict=True))
     assert found == {node: outcome for node, outcome in expected.items() if outcome[0]}
-
-
-@pytest.mark.parametrize("words", [2, 2**20])
-def test_a_sieve_splits_the_rows_and_never_misses_a_key(spark, monkeypatch, words):
-    monkeypatch.setattr(frames, "_SIEVE_WORDS", words)
-    rows = with_clashes(spark.range(2000).toDF("doc_id"))
-    keys = rows.where("doc_id % 50 = 0")
-    maybe, never = (
-        {row.doc_id for row in frames.sieve(rows, keys, "doc_id", how).collect()}
-        for how in ("left_semi", "left_anti")
-    )
-    assert set(range(0, 2000, 50)) <= maybe and len(maybe) < 1000
-    assert sorted([*maybe, *never]) == list(range(2000))
