@@ -9,6 +9,7 @@ sentence while a quoted paragraph becomes a span of its own.
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -148,14 +149,14 @@ def viterbi(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> list[lis
         before = start
 
     behind = behind.take(spots, axis=1)
+    lost_at = cache(lambda label: np.flatnonzero(np.append(True, behind[label] < -penalty)))
     labellings = []
     for first, end in pairwise(offsets.tolist()):
         runs = []
         while end > first:
             label = int(behind[:, end - 1].argmax())
             # The run began after the last word at which this label was more than a switch behind.
-            lost = np.flatnonzero(behind[label, first:end] < -penalty)
-            start = first + int(lost[-1]) + 1 if len(lost) else first
+            start = max(first, int(lost_at(label)[lost_at(label).searchsorted(end) - 1]))
             runs.append((label, start, end))
             end = start
         labellings.append(runs[::-1])
