@@ -5,6 +5,8 @@ folder. All but the last return the columns of `documents` and drop any others.
 no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from adledger.llm.packing import pack_documents
 from adledger.llm.queries import PACKING_END_ID, WORD_VOCABULARY, read_documents
 from adledger.llm.secret_scan import redact_secrets
 from adledger.llm.subwords import Vocabulary, vocabulary_path
+from adledger.session import build_session
 from adledger.sources.scratch import stash, temporary_folder, work_folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -74,3 +77,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in filters:
             docs = stash(stage(spark, docs, sf_dir), folder / name)
         return stash(last_stage(spark, docs, sf_dir), work_folder(spark, last_name))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
