@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,9 @@ from adledger.sources.shipping import ship_library
 # What a task makes of a batch: the values of each result column, as a list or an array.
 Columns = Mapping[str, Any]
 
+# The JVM and the Python worker each hold several copies of a batch, by default of 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6_000_000
+
 
 def whole_text(name: str) -> Column:
     """A text column as operators read it: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -42,6 +45,23 @@ def declared(rows: DataFrame, name: str) -> str:
     return f"{name} {rows.schema[name].dataType.simpleString()}"
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Send them the library, and have batches kept small unless the session has its own size."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _then_release(results: Iterable) -> Iterator:
+    """A task's results, after which its worker hands freed memory back to the system.
+
+    Workers outlive their tasks, so idle ones would otherwise each keep their greatest size.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield from results
+    pa.default_memory_pool().release_unused()
+
+
 def _batch_builder(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -57,9 +77,9 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that `work` makes of the Arrow batches of each partition."""
-    ship_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     build = _batch_builder(schema)
-    return rows.mapInArrow(lambda batches: map(build, work(batches)), schema)
+    return rows.mapInArrow(lambda batches: _then_release(map(build, work(batches))), schema)
 
 
 def map_texts(
@@ -78,7 +98,7 @@ def map_groups(
     rows: DataFrame, keys: list[str], work: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """The rows that `work` makes of each group. The caller must have bounded the groups' size."""
-    ship_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     build = _batch_builder(schema)
 
     def apply(group: pa.Table) -> pa.Table:
@@ -98,17 +118,20 @@ def annotate(
 
     Only the inputs travel to Python. If one is called `text`, they come a slice at a time.
     """
-    ship_library(rows.sparkSession)
-    build, names = _batch_builder(schema), list(inputs)
-    result = StructType.fromDDL(schema)
+    _prepare_workers(rows.sparkSession)
+    build, result = _batch_builder(schema), StructType.fromDDL(schema)
 
-    @F.arrow_udf(result)
-    def compute(*arrays: pa.Array) -> pa.Array:
-        batch = pa.record_batch(list(arrays), names)
-        parts = slices(batch, slice_bytes) if "text" in names else [batch]
+    def of_batch(packed: pa.StructArray) -> pa.Array:
+        batch = pa.RecordBatch.from_struct_array(packed)
+        parts = slices(batch, slice_bytes) if "text" in batch.column_names else [batch]
         return pa.concat_arrays([build(work(part)).to_struct_array() for part in parts])
 
+    @F.arrow_udf(result)
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _then_release(map(of_batch, batches))
+
+    arguments = F.struct(*(value.alias(name) for name, value in inputs.items()))
     replaced = {name.lower() for name in result.names}
     kept = [f"`{name.replace('`', '``')}`" for name in rows.columns if name.lower() not in replaced]
     # No filter is pushed through a generator, so none makes Spark run the function twice.
-    return rows.select(*kept, F.inline(F.array(compute(*inputs.values()))))
+    return rows.select(*kept, F.inline(F.array(compute(arguments))))

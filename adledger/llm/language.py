@@ -38,7 +38,7 @@ _WORD_EVIDENCE = 5.0
 _RULED_OUT = -1e4
 
 # A slice of text takes memory for every language, so their number divides this.
-_SLICE_BYTES = 16 * 2**20
+_SLICE_BYTES = 12 * 2**20
 
 _RESULT = (
     "lang_pred string, lang_score double, "

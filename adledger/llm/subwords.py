@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from adledger.llm.arrays import Ragged, from_bytes, offsets_of, split_words, to_bytes, to_numpy
 
 # The words whose ids a worker remembers, at about 150 bytes each, and the longest that it does.
-_REMEMBERED_WORDS = 690_000
+_REMEMBERED_WORDS = 500_000
 _REMEMBERED_LETTERS = 64
 
 # Latin-1 letters, which no Unicode normal form joins with the punctuation that follows them.
@@ -75,9 +75,9 @@ class SubwordEncoder:
 
     def _recall(self, words: pa.Array) -> Ragged:
         """The ids of distinct words, encoding only those that this worker has not met."""
-        if len(self._known) > _REMEMBERED_WORDS - len(words):
-            # Frequent words turn up early, so the older half is the half to keep.
-            self._known = dict(list(self._known.items())[: len(self._known) // 2])
+        # Frequent words turn up early, so the newest are the ones to forget.
+        while len(self._known) > _REMEMBERED_WORDS:
+            self._known.popitem()
         strings = to_numpy(words)
         ids = np.array(list(map(self._known.get, strings.tolist())), object)
         new = np.flatnonzero(np.equal(ids, None))
