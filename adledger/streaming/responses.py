@@ -113,6 +113,8 @@ def start_health_watch(
     def count(rows: DataFrame, batch_id: int) -> None:
         add_to_totals(dataset.table(HEALTH_TABLE), hourly_counts(rows), ["hour_start"], batch_id)
 
+    if not dataset.table(HEALTH_TABLE).exists():
+        count(local_rows(dataset.spark, [], responses.schema), batch_id=-1)
     return job_writer(responses, dataset, "health_watch", interval).foreachBatch(count).start()
 
 

@@ -145,3 +145,8 @@ def test_a_batch_of_one_row_touches_one_day_of_each_table(dataset, name, start,
     feed.deliver(row_of_day(4, 2))
     changed = {path.parent for path, _ in before ^ files()}
     assert [folder.name for folder in changed] == [f"stored_part={day(2)}"] * 2
+
+
+def test_health_can_be_read_before_any_response_has_landed(dataset):
+    Feed(dataset, "insight_responses", responses.start_health_watch).deliver()
+    assert responses.read_health(dataset).isEmpty()
