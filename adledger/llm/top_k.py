@@ -148,7 +148,8 @@ def top_k_inner_products(
     whole = all(isinstance(s.schema[vector].dataType.elementType, IntegralType) for s in sides)
     number = "long" if whole else "double"
     queries, candidates = (_usable(side, vec_id, vector, number) for side in sides)
-    sample = candidates.orderBy(F.xxhash64("id")).limit(pivot_sample).collect()
+    one_in = max(candidates.count() // pivot_sample, 1)
+    sample = candidates.where(share_of(F.col("id"), one_in) == 0).take(pivot_sample)
     chosen = choose_pivots([row.vector for row in sample], pivots)
 
     def measure(batch: pa.RecordBatch) -> Columns:
