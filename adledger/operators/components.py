@@ -2,26 +2,23 @@
 
 They are found by alternating large-star and small-star steps (Kiveris et al., "Connected
 Components in MapReduce and Beyond", 2014), which needs few passes even for long chains, never
-adds edges, and gathers no node's neighbours in one task.
+adds edges, and gathers no node's neighbours in one task. A hub's edges are salted by their other
+end, so even a component that holds most of the graph is spread over many tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adledger.operators.keyed import look_up
+from adledger.operators.keyed import look_up_salted, salts_of
 from adledger.sources.files import Location
 from adledger.sources.scratch import stash_measured
 
 
-def _least_parent(edges: DataFrame, of: str) -> DataFrame:
-    """Add `least`, the least parent of the node in column `of`; null if that node has none."""
-    parents = edges.groupBy(F.col("child").alias(of)).agg(F.min("parent").alias("least"))
-    return look_up(edges, parents, [of])
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's children on to its least parent."""
-    return _least_parent(edges, "parent").select(
+    as_parent = edges.groupBy("parent").agg(salts_of("child"))
+    as_child = edges.groupBy(F.col("child").alias("parent")).agg(F.min("parent").alias("least"))
+    return look_up_salted(edges, as_parent.join(as_child, "parent"), ["parent"], "child").select(
         "child",
         F.coalesce("least", "parent").alias("parent"),
         F.col("least").isNotNull().alias("moved"),
@@ -31,8 +28,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node its least parent, and make its other parents children of that one."""
     spare = F.col("parent") != F.col("least")
+    least = edges.groupBy("child").agg(F.min("parent").alias("least"), salts_of("parent"))
     return (
-        _least_parent(edges, "child")
+        look_up_salted(edges, least, ["child"], "parent")
         .groupBy(
             F.when(spare, F.col("parent")).otherwise(F.col("child")).alias("child"),
             F.col("least").alias("parent"),

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from adledger.models import click_rates, forecast, lineage, smoothing
-from adledger.operators.components import component_roots
 from adledger.operators import sketches
+from adledger.operators.components import _large_star, component_roots
 from adledger.sources.files import Location
 from tests.builders import bag, day, dicts, fact, frame
 
@@ -39,6 +39,16 @@ def test_a_long_chain_needs_few_passes(spark, tmp_path):
     assert len(folder.entries()) <= 13
 
 
+@pytest.mark.parametrize("hub", [0, 15_000, 30_000])
+def test_a_hub_is_spread_over_tasks_without_adaptive_execution(spark, tmp_path, configure, hub):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1})
+    spokes = spark.range(30_001).where(f"id != {hub}")
+    star = spokes.selectExpr(f"greatest(id, {hub}) AS child", f"least(id, {hub}) AS parent")
+    tasks = _large_star(star).select("*", F.spark_partition_id()).toArrow()[-1]
+    assert max(Counter(tasks.to_pylist()).values()) < 10_000
+    assert bag(component_roots(star, Location(spark, tmp_path)), "parent") == {(0,): 30_000}
+
+
 def ad_totals(kind):
     random = np.random.default_rng(2)
     impressions = np.exp(random.uniform(0, 20 if kind == "huge" else 10, 150)).astype(int)
