@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adledger.functions.numbers import or_zero
+from adledger.operators.keyed import deal
 from adledger.operators.listings import tally_listings
 from adledger.operators.records import (
     FETCH_ORDER,
@@ -131,7 +132,8 @@ def triage(requests: Sequence[SyncRequest], landing: DataFolder) -> Iterator[Tri
     windows = with_defaults(request_rows(spark, requests))
     # Four numbers for each of at most `MAX_REQUESTS` runs.
     runs = F.broadcast(windows.select(*RUN_ORDER, "date_from", "date_to"))
-    responses = landing.read_runs("insight_responses", run_ids)
+    # A run's bodies lie together in few splits, and moving one costs far less than parsing it.
+    responses = deal(landing.read_runs("insight_responses", run_ids), "response_id")
     with temporary_folder(spark, "triage") as folder:
         listings = stash(_advertisers(landing, run_ids), folder / "listings")
         records = (
