@@ -152,8 +152,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge a staging table into a history table."""
     dataset = _dataset(spark, args)
     with dataset.exclusive():
-        staged = dataset.table(args.staging).read()
-        report = merge_staging(staged, dataset, args.target, args.strict)
+        report = merge_staging(dataset.table(args.staging), dataset, args.target, args.strict)
     if args.summary:
         refresh_stale(dataset.table(args.target), dataset, args.summary)
     _print_json(asdict(report))

@@ -34,7 +34,26 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = KEY) -> D
     return beside_source(target, source, keys).drop(SHARE).unionByName(source)
 
 
-def beside_source(target: DataFrame, source: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+def _with_task(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_SCAN_TASK, F.spark_partition_id())
+
+
+def repeated_keys(target: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+    """The non-null keys that are `stored` more than once, and the first task that scans each."""
+    return (
+        _with_task(target.where(has_all(*keys)))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("stored"), F.min(_SCAN_TASK).alias(_SCAN_TASK))
+        .where(F.col("stored") > 1)
+    )
+
+
+def beside_source(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str] = KEY,
+    repeated: DataFrame | None = None,
+) -> DataFrame:
     """What the `upsert` holds besides the source's own rows, with a `SHARE` for their write.
 
     That is the target's rows whose key the source lacks, and further copies of a source row
@@ -44,18 +63,12 @@ def beside_source(target: DataFrame, source: DataFrame, keys: Sequence[str] = KE
 
     Identical rows can be told apart only by their place, so `target` must be read from files,
     where a repeated task finds them in the same order.
-    """
-
-    def with_task(rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_SCAN_TASK, F.spark_partition_id())
 
+    The target's `repeated_keys` are needed three times. Pass them stored to count them only once.
+    """
     columns = [f"`{name}`" for name in target.columns]
-    keyed = with_task(target.where(has_all(*keys)))
-    repeated = (
-        keyed.groupBy(*keys)
-        .agg(F.count("*").alias("stored"), F.min(_SCAN_TASK).alias(_SCAN_TASK))
-        .where(F.col("stored") > 1)
-    )
+    keyed = _with_task(target.where(has_all(*keys)))
+    repeated = repeated_keys(target, keys) if repeated is None else repeated
     shares = F.coalesce(F.ceil(F.col("stored") / ROWS_PER_SHARE), F.lit(1))
     every_share = F.explode(F.sequence(F.lit(0), shares - 1)).alias(SHARE)
     large = repeated.where(shares > 1).orderBy(F.desc("stored"), *keys).limit(_SALTED_KEYS)
@@ -69,7 +82,7 @@ def beside_source(target: DataFrame, source: DataFrame, keys: Sequence[str] = KE
 
     to_repeat = look_up(sieve(source, repeated, *keys), repeated, keys, "inner")
     copies = repeat_rows(to_repeat, F.col("stored") - 1)
-    keyless = with_task(target.where(~has_all(*keys))).withColumn(SHARE, F.lit(0))
+    keyless = _with_task(target.where(~has_all(*keys))).withColumn(SHARE, F.lit(0))
     share = (or_zero(_SCAN_TASK) + or_zero(SHARE)).alias(SHARE)
     branches = (rows.select(*columns, share) for rows in (keyless, untouched, copies))
     return reduce(DataFrame.union, branches)

@@ -111,9 +111,11 @@ def refresh_stale(facts: Table, dataset: Dataset, summary_name: str = SUMMARY_TA
     return sorted(stale | emptied)
 
 
-def merge_and_refresh(staged: DataFrame, dataset: Dataset, strict: bool = False) -> MergeReport:
+def merge_and_refresh(
+    staging: Table | DataFrame, dataset: Dataset, strict: bool = False
+) -> MergeReport:
     """Merge a staged batch into the history, then refresh the summary of the parts it touched."""
     with dataset.exclusive():
-        report = merge_staging(staged, dataset, strict=strict)
+        report = merge_staging(staging, dataset, strict=strict)
         refresh_summary(dataset.history, dataset, report.parts)
     return report

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from adledger.functions.numbers import or_zero
 from adledger.operators.keyed import has_key, last_per_key, look_up
-from adledger.operators.merge import accepted_rows, beside_source, collapse_keys, rejected_rows
+from adledger.operators.merge import (
+    accepted_rows,
+    beside_source,
+    collapse_keys,
+    rejected_rows,
+    repeated_keys,
+)
 from adledger.operators.merge_audit import is_problem, key_sizes, preview_merge
 from adledger.operators.metrics import conversion_report, type_metrics
 from adledger.plans.parallel import together
@@ -42,13 +48,31 @@ class MergeReport:
     parts: list[str]
 
 
+def _rewrite_with(
+    target: Table,
+    batch: DataFrame,
+    parts: Collection[str],
+    unstored: DataFrame | None,
+    adding: LatestRows | None = None,
+    withheld: DataFrame | None = None,
+) -> Written:
+    """Upsert a batch that consists of its `unstored` rows and of `adding` less the `withheld`."""
+    with temporary_folder(target.spark, "repeats") as folder:
+
+        def to_save(stored: DataFrame) -> DataFrame:
+            others = beside_source(stored, batch, repeated=stash(repeated_keys(stored), folder))
+            return others if unstored is None else others.unionByName(unstored, True)
+
+        return target.rewrite(parts, to_save, adding, withheld)
+
+
 def merge_batch(target: Table, batch: DataFrame, parts: Collection[str]) -> None:
     """Upsert a batch, or create the target from it. An empty batch does neither.
 
     The batch has one row per key and no null keys, and falls into these `parts` of the target.
     """
     if target.exists():
-        target.rewrite(parts, lambda stored: beside_source(stored, batch).unionByName(batch, True))
+        _rewrite_with(target, batch, parts, unstored=batch)
     elif parts:
         target.create(batch)
 
@@ -60,12 +84,11 @@ def merge_stored(
 
     The batch is not empty and has no null keys. Unless it has a `PRECEDENCE`, no key repeats.
     """
-    order = [name for name in staging.definition().schema.names if name == PRECEDENCE]
-    latest = LatestRows(staging.root.uri(), KEY, order)
+    latest = _latest_rows(staging)
     batch = latest.read(target.spark).select(*columns)
     if not target.exists():
         return target.create(batch)
-    return target.rewrite(parts, lambda stored: beside_source(stored, batch), latest)
+    return _rewrite_with(target, batch, parts, unstored=None, adding=latest)
 
 
 def merge_latest(target: Table, rows: DataFrame, parts: Collection[str]) -> None:
@@ -82,7 +105,10 @@ def require_numeric_metrics(staged: DataFrame) -> None:
 
 
 def merge_staging(
-    staged: DataFrame, dataset: Dataset, target_name: str = HISTORY_TABLE, strict: bool = False
+    staging: Table | DataFrame,
+    dataset: Dataset,
+    target_name: str = HISTORY_TABLE,
+    strict: bool = False,
 ) -> MergeReport:
     """Type a staged batch and merge it into a history table of the dataset.
 
@@ -90,14 +116,22 @@ def merge_staging(
     are checked before anything is written: rows with a null key, and all rows of a key whose rows
     differ, go to `quarantine_<target>_staged`. With `strict`, a metric that is no number refuses
     the batch; without, it becomes null.
+
+    The rows of a staging table are written to the history once, and a merge that stops is
+    finished from that table. A DataFrame may be gone by then, so its rows are first saved.
     """
+    staged = staging.read() if isinstance(staging, Table) else staging
     if strict:
         require_numeric_metrics(staged)
     staged = _counting_rows(staged)
     target = dataset.table(target_name, dataset.layout)
     if target.exists():
+        quarantine_name = f"{target_name}_staged"
+        changing = {target.root.uri(), dataset.quarantine_table(quarantine_name).root.uri()}
+        is_safe = isinstance(staging, Table) and staging.root.uri() not in changing
+        stored = _latest_rows(staging) if is_safe else None
         with temporary_folder(dataset.spark, "merge") as folder:
-            report = _upsert_checked(staged, target, dataset, f"{target_name}_staged", folder)
+            report = _upsert_checked(staged, stored, target, dataset, quarantine_name, folder)
     else:
         report = _create_as_copy(staged, target)
     log.info("%s: %s", target.table_id, report)
@@ -109,6 +143,11 @@ def preview_staging(staged: DataFrame, target: Table) -> DataFrame:
     return preview_merge(target.read(target.parts_of(staged)), _counting_rows(staged))
 
 
+def _latest_rows(staging: Table) -> LatestRows:
+    order = [name for name in staging.definition().schema.names if name == PRECEDENCE]
+    return LatestRows(staging.root.uri(), KEY, order)
+
+
 def _counting_rows(staged: DataFrame) -> DataFrame:
     """The fact columns of a batch; if it has a `PRECEDENCE`, only of each key's last row."""
     if PRECEDENCE not in staged.columns:
@@ -139,7 +178,12 @@ def _create_as_copy(staged: DataFrame, target: Table) -> MergeReport:
 
 
 def _upsert_checked(
-    staged: DataFrame, target: Table, dataset: Dataset, quarantine_name: str, folder: Location
+    staged: DataFrame,
+    stored: LatestRows | None,
+    target: Table,
+    dataset: Dataset,
+    quarantine_name: str,
+    folder: Location,
 ) -> MergeReport:
     """Keys are counted alone first, so only null and repeated ones are compared at full width."""
     keys, seen = measured(
@@ -147,8 +191,14 @@ def _upsert_checked(
     )
     suspects = stash(keys.where(is_problem()).select(*KEY), folder / "suspects")
     report = MergeReport(created=False, rejected_rows=0, **seen.get)
+
+    def merge(unique: DataFrame, settled: DataFrame, parts: list[str]) -> None:
+        batch = unique.unionByName(settled)
+        _rewrite_with(target, batch, parts, settled if stored else batch, stored, suspects)
+
     if not (report.null_key_rows or report.repeated_keys):
-        merge_batch(target, type_metrics(staged), report.parts)
+        typed = type_metrics(staged)
+        merge(typed, typed.limit(0), report.parts)
         return report
 
     is_cleared = F.isnull("reason")
@@ -166,7 +216,7 @@ def _upsert_checked(
         parts=sorted({*report.parts, *cleared["parts"]}),
     )
     unique = type_metrics(look_up(staged, suspects, KEY, "left_anti"))
-    steps = [lambda: merge_batch(target, unique.unionByName(accepted_rows(judged)), report.parts)]
+    steps = [lambda: merge(unique, accepted_rows(judged), report.parts)]
     if report.rejected_rows:
         rejected = type_metrics(rejected_rows(staged, judged))
         steps.append(lambda: dataset.quarantine(quarantine_name, rejected, cleared["load_id"]))

@@ -16,7 +16,7 @@ from adledger.plans.event_load import load_events
 from adledger.plans.merge import merge_staging
 from adledger.plans.parallel import together
 from adledger.plans.rollback import roll_back
-from adledger.queries.shared import dataset_with_history, trial_warehouse
+from adledger.queries.shared import copy_history, dataset_with_history, trial_warehouse
 from adledger.schemas import API_SOURCE, FACTS
 from adledger.sources.inputs import DataFolder, local_rows
 from adledger.sources.warehouse import HISTORY_TABLE, STAGING_TABLE, Dataset
@@ -41,11 +41,20 @@ DAILY_COMPARISON = """
 """
 
 
+def _dataset_before_merge(data: DataFolder) -> Dataset:
+    dataset = trial_warehouse(data.spark).dataset()
+    together(
+        data.spark,
+        lambda: copy_history(data, dataset),
+        lambda: dataset.staging.create(data.staging()),
+    )
+    return dataset
+
+
 def merge_staging_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history after the staged batch is checked and upserted into it."""
-    data = DataFolder(spark, data_dir)
-    dataset = dataset_with_history(data)
-    merge_staging(data.staging(), dataset)
+    dataset = _dataset_before_merge(DataFolder(spark, data_dir))
+    merge_staging(dataset.staging, dataset)
     return dataset.history.read()
 
 
@@ -85,10 +94,9 @@ def roll_back_history(
 
 def refresh_summary_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored campaign summary after a merge, refreshed only where the merge wrote."""
-    data = DataFolder(spark, data_dir)
-    dataset = dataset_with_history(data)
+    dataset = _dataset_before_merge(DataFolder(spark, data_dir))
     maintenance.refresh_summary(dataset.history, dataset)
-    maintenance.merge_and_refresh(data.staging(), dataset)
+    maintenance.merge_and_refresh(dataset.staging, dataset)
     return dataset.table(maintenance.SUMMARY_TABLE).read().select(*SUMMARY_KEYS, "num_ads", *TOTALS)
 
 

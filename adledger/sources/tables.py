@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.functions.numbers import or_zero
-from adledger.operators.keyed import SHARE, last_per_key
+from adledger.operators.keyed import SHARE, last_per_key, look_up
+from adledger.operators.metrics import type_metrics
 from adledger.sources.files import Location
 from adledger.sources.layout import (
     ONLY_PART,
@@ -39,7 +40,7 @@ from adledger.sources.layout import (
     part_folder,
 )
 from adledger.sources.leases import Lease, exclusive
-from adledger.sources.scratch import stash_measured, temporary_folder
+from adledger.sources.scratch import stash, stash_measured, temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +64,7 @@ class SchemaMismatchError(ValueError):
 class LatestRows(NamedTuple):
     """Of the rows of the table at `root`, each key's one with the greatest `order` columns.
 
-    Without any such columns, the table must have one row per key already.
+    Without any such columns, these are all its rows.
     """
 
     root: str
@@ -71,9 +72,11 @@ class LatestRows(NamedTuple):
     order: Sequence[str]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """These rows, without the `order` columns."""
+        """These rows with typed metrics, and without the `order` columns."""
         rows = Table(Location(spark, self.root), self.root).read()
-        return last_per_key(rows, self.keys, self.order).drop(*self.order) if self.order else rows
+        if self.order:
+            rows = last_per_key(rows, self.keys, self.order).drop(*self.order)
+        return type_metrics(rows)
 
 
 class Rewrite(NamedTuple):
@@ -89,7 +92,12 @@ class Rewrite(NamedTuple):
         saved = self.definition.read(self.folder / "rows", parts)
         if self.adding is None:
             return saved
-        added = self.definition.arrange(self.adding.read(self.folder.spark))
+        spark, keys, withheld = self.folder.spark, self.adding.keys, self.folder / "withheld"
+        added = self.adding.read(spark)
+        if withheld.exists():
+            reader = spark.read.schema(added.select(*keys).schema)
+            added = look_up(added, reader.parquet(str(withheld)), keys, "left_anti")
+        added = self.definition.arrange(added)
         return saved.unionByName(added if parts is None else added.where(F.col(PART).isin(*parts)))
 
 
@@ -193,17 +201,19 @@ class Table:
             if in_place:
                 self._definition_file.rename(self._announcement)
                 return self._create(rows, old.created_ms)
-            return self._swap_in(rows, self._define(rows, old.created_ms), None, None, lease)
+            return self._swap_in(rows, self._define(rows, old.created_ms), None, lease)
 
     def rewrite(
         self,
         parts: Collection[str],
         change: Callable[[DataFrame], DataFrame],
         adding: LatestRows | None = None,
+        withheld: DataFrame | None = None,
     ) -> Written:
         """Replace some parts with `change` of their rows, and leave all other files untouched.
 
-        The rows of `adding`, which must fall into these parts, are put there as well.
+        The rows of `adding` are put there as well, except those whose key is among the `withheld`.
+        They must fall into these parts.
         """
         with self._writing() as (definition, lease):
             if not definition:
@@ -212,7 +222,7 @@ class Table:
                 return Written(0, [])
             rows = change(self.read(parts))
             self._check_columns(rows.drop(SHARE), definition)
-            return self._swap_in(rows, definition, sorted(parts), adding, lease)
+            return self._swap_in(rows, definition, sorted(parts), lease, adding, withheld)
 
     def absorb(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -284,14 +294,17 @@ class Table:
         rows: DataFrame,
         definition: Definition,
         parts: list[str] | None,
-        adding: LatestRows | None,
         lease: Lease,
+        adding: LatestRows | None = None,
+        withheld: DataFrame | None = None,
     ) -> Written:
         folder = (self.root / "pending").fresh("rewrite")
         try:
             saved = definition.write(definition.arrange(rows), folder / "rows", "append")
             if parts is not None and not set(saved.parts) <= set(parts):
                 raise ValueError(f"a rewrite of {parts} produced rows in {saved.parts}")
+            if adding and withheld is not None:
+                stash(withheld, folder / "withheld")
             lease.confirm()
         except Exception:
             folder.remove()

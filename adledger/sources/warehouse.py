@@ -89,12 +89,16 @@ class Dataset:
         """The table of this name. If it does not exist yet, it will get `layout`."""
         return Table(self.root / _folder_name(name), f"{self.qualified_name}.{name}", layout)
 
+    def quarantine_table(self, name: str) -> Table:
+        """The table `quarantine_<name>`, which has a part per load."""
+        return self.table(f"quarantine_{name}", Layout("load_id"))
+
     def quarantine(self, name: str, rows: DataFrame, load_id: Column | int) -> int:
-        """Set rows aside in the table `quarantine_<name>`, and return how many they are.
+        """Set rows aside in a `quarantine_table`, and return how many they are.
 
         They replace what is there under the same `load_id`, so a repeated load adds nothing.
         """
-        table = self.table(f"quarantine_{name}", Layout("load_id"))
+        table = self.quarantine_table(name)
         written = table.overwrite_parts(rows.withColumn("load_id", F.lit(load_id).cast("bigint")))
         log.info("%s: set aside %d rows", table.table_id, written.rows)
         return written.rows

@@ -95,6 +95,45 @@ def test_later_loads_quarantine_faulty_keys_once(spark, dataset, faulty_batch):
     assert bag(quarantine, "reason") == {("conflicting_key",): 3, ("null_key",): 2}
 
 
+@pytest.fixture
+def stored_batch(spark, dataset, faulty_batch):
+    """Stores a history and a staged batch, and returns the costs that their merge must give."""
+    stored = [("differs", 9), ("kept", 8), ("twice", 7), ("twice", 6)]
+    dataset.history.create(frame(spark, [fact(ad, cost=cents) for ad, cents in stored]))
+    sound = [fact("twice", cost="5"), *(fact(f"new{n}", day(2), cost=f"{n}") for n in range(50))]
+    dataset.staging.create(faulty_batch.union(staged(spark, *sound)))
+    first_day = [("differs", 9), ("kept", 8), ("twice", 5), ("twice", 5), ("same", 12)]
+    second_day = [(f"new{n}", day(2), n) for n in range(50)]
+    return Counter([(ad, day(1), cents) for ad, cents in first_day] + second_day)
+
+
+def test_only_what_the_staging_table_cannot_restore_is_saved(dataset, stored_batch, caplog):
+    with caplog.at_level("INFO", "adledger"):
+        report = merge_staging(dataset.staging, dataset)
+    assert report == MergeReport(False, 52, 5, 2, 2, ["2024-01-01", "2024-01-02"])
+    assert costs(dataset.history) == stored_batch
+    assert "saved 4 rows and published 55" in caplog.text
+
+
+def test_a_stopped_merge_is_finished_before_its_staging_table_changes(
+    spark, dataset, stored_batch, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(PlannedStop):
+        patch.setattr(Table, "publish", StoppingTable.publish)
+        merge_staging(dataset.staging, dataset)
+    assert costs(dataset.history) == stored_batch
+    dataset.staging.replace(staged(spark, fact("later", cost="1")), in_place=True)
+    assert costs(dataset.history) == stored_batch
+    merge_staging(dataset.staging, dataset)
+    assert costs(dataset.history) == stored_batch + Counter([("later", day(1), 1)])
+
+
+def test_a_table_can_be_merged_into_itself(spark, dataset):
+    dataset.history.create(frame(spark, [fact(cost=1)]))
+    assert merge_staging(dataset.history, dataset).merged_rows == 1
+    assert costs(dataset.history) == {("a1", day(1), 1): 1}
+
+
 def test_a_part_is_rewritten_for_identical_copies_but_not_for_rejected_keys(spark, dataset):
     dataset.history.create(frame(spark, [fact(cost=1), fact(on=day(40), cost=1)]))
     january = data_files(dataset.history, "2024-01")
