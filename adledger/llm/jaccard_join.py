@@ -3,13 +3,17 @@
 Copies are reduced to one representative. `chosen_path` gathers the representatives that may be
 similar into clusters. Within a cluster, tiles of bounded size are then compared on their whole
 shingle sets, so every link is exact and is counted once, in however many buckets it was found.
-Only the texts of cluster members are shuffled. The exact step grows with the square of a
-cluster's size, in tasks that each stay small.
+Only the texts of cluster members are shuffled.
+
+Jaccard distance is a metric, so sets within half of a link's distance of one centre are all linked
+with each other. In a cluster of several tiles the links of this core are counted and not compared,
+and a flood of near copies costs in proportion to its size. Only the members outside the core meet
+every tile, in tasks that each stay small.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adledger.llm import links, shingles
@@ -18,12 +22,18 @@ from adledger.llm.chosen_path import ChosenPaths
 from adledger.llm.frames import Columns, ceil_div, map_groups, map_texts, share_of, whole_text
 from adledger.operators.components import component_roots
 from adledger.operators.keyed import look_up_salted, salts_of, sieve
-from adledger.sources.scratch import stash, temporary_folder, work_folder
+from adledger.sources.files import Location
+from adledger.sources.scratch import stash, stash_measured, temporary_folder, work_folder
 
 # A tile holds about this many shingles at most, unless one text alone has more.
 _TILE_SHINGLES = 750_000
 
+# Keeps sets at the very edge of a core out of it, where rounding could decide a link.
+_SLACK = 1e-9
+
 _SETS = "id long, fingerprint binary, shingles long, tokens array<int>, sketch array<long>"
+_CENTRES = "cluster long, outer_tiles long, centre binary"
+_MEMBER = ("cluster", "node", "fingerprint", "copies", "shingles")
 
 
 def _matrix_rows(matrix: np.ndarray) -> pa.Array:
@@ -42,30 +52,79 @@ def _describe(batch: pa.RecordBatch, words_per_shingle: int) -> Columns:
     }
 
 
-def _tiled(sets: DataFrame, roots: DataFrame, tile_rows: int) -> DataFrame:
-    """The sets that are in a `cluster`, each in one `tile` of the cluster's `tiles`."""
-    members = (
+def _members(sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """The sets that are in a `cluster`, none of them yet known to be in its `core`."""
+    return (
         roots.select(F.col("child").alias("node"), F.col("parent").alias("cluster"))
         .union(roots.select("parent", "parent").distinct())
-        .join(sets.select("node", "fingerprint", "copies", "shingles"), "node")
+        .join(sets, "node")
+        .select(*_MEMBER, F.lit(False).alias("core"))
     )
-    tiles = F.greatest(
-        ceil_div(F.count("*"), tile_rows),
-        F.least(ceil_div(F.sum("shingles"), _TILE_SHINGLES), F.count("*")),
+
+
+def _tiled(members: DataFrame, tile_rows: int) -> DataFrame:
+    """Give each member a `tile` of its cluster. The `outer_tiles` come before the `core_tiles`."""
+    core, node = F.col("core"), F.col("node")
+
+    def tiles(holds: Column) -> Column:
+        rows, size = F.count_if(holds), F.sum(F.when(holds, F.col("shingles")).otherwise(0))
+        return F.greatest(ceil_div(rows, tile_rows), F.least(ceil_div(size, _TILE_SHINGLES), rows))
+
+    clusters = members.groupBy("cluster").agg(
+        tiles(~core).alias("outer_tiles"),
+        tiles(core).alias("core_tiles"),
+        F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
+        F.min(F.when(core, node)).alias("core_root"),
+        salts_of("node"),
     )
-    clusters = members.groupBy("cluster").agg(tiles.alias("tiles"), salts_of("node"))
+    outer_tile = share_of(node, F.col("outer_tiles"))
+    core_tile = F.col("outer_tiles") + share_of(node, F.col("core_tiles"))
     sized = look_up_salted(members, clusters, ["cluster"], "node")
-    return sized.withColumn("tile", share_of(F.col("node"), F.col("tiles"))).drop("shingles")
+    return sized.withColumn("tile", F.when(core, core_tile).otherwise(outer_tile))
+
+
+def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return sieve(texts.withColumnRenamed("id", "node"), members, "node").join(members, "node")
+
+
+def _shingled(members: pa.Table, words_per_shingle: int) -> tuple[Ragged, np.ndarray]:
+    """All rows' shingles, and the rows that count: for each id, one that has its fingerprint."""
+    hashes = shingles.shingle_hashes(members["text"].combine_chunks(), words_per_shingle)
+    digests = np.array(shingles.fingerprints(hashes), object)
+    rows = np.flatnonzero(digests == to_numpy(members["fingerprint"]))
+    return hashes, rows[np.unique(to_numpy(members["node"])[rows], return_index=True)[1]]
+
+
+def _core_nodes(members: DataFrame, words_per_shingle: int, threshold: float) -> DataFrame:
+    """The members that are within half of a link's distance of their cluster's centre.
+
+    Any set would be a valid centre. The majority of the first tile is one that is near to many.
+    """
+
+    def centre(tile: pa.Table) -> Columns:
+        common = shingles.majority(_shingled(tile, words_per_shingle)[0])
+        cluster = {name: tile[name][:1] for name in ("cluster", "outer_tiles")}
+        return cluster | {"centre": [common.tobytes()]}
+
+    def near_centre(group: pa.Table) -> Columns:
+        centres, tile = group["centre"].drop_null(), group.filter(group["centre"].is_null())
+        if not (len(centres) and len(tile)):
+            return {"node": []}
+        hashes, rows = _shingled(tile, words_per_shingle)
+        similarity = shingles.jaccard_to(hashes, np.frombuffer(centres[0].as_py(), np.uint64))
+        return {"node": tile["node"].take(rows[similarity[rows] > (1 + threshold) / 2 + _SLACK])}
+
+    first_tiles = members.where("tile = 0")
+    centres = map_groups(first_tiles, ["cluster"], centre, _CENTRES)
+    sent = centres.selectExpr("cluster", "centre", "explode(sequence(0, outer_tiles - 1)) AS tile")
+    groups = members.unionByName(sent, allowMissingColumns=True)
+    return map_groups(groups, ["cluster", "tile"], near_centre, "node long")
 
 
 def _compare(meeting: pa.Table, words_per_shingle: int, threshold: float) -> Columns:
-    hashes = shingles.shingle_hashes(meeting["text"].combine_chunks(), words_per_shingle)
+    hashes, rows = _shingled(meeting, words_per_shingle)
     nodes, tiles = to_numpy(meeting["node"]), to_numpy(meeting["tile"])
     low, high = meeting["low_tile"][0].as_py(), meeting["high_tile"][0].as_py()
-    # Of several rows with one id, only one that has the id's fingerprint counts.
-    digests = np.array(shingles.fingerprints(hashes), object)
-    rows = np.flatnonzero(digests == to_numpy(meeting["fingerprint"]))
-    rows = rows[np.unique(nodes[rows], return_index=True)[1]]
     left, right = rows[tiles[rows] == low], rows[tiles[rows] == high]
 
     similar = shingles.jaccard_matrix(hashes, left, right) >= threshold
@@ -75,6 +134,38 @@ def _compare(meeting: pa.Table, words_per_shingle: int, threshold: float) -> Col
     return tally.rows()
 
 
+def _tally_links(
+    members: DataFrame,
+    texts: DataFrame,
+    words_per_shingle: int,
+    threshold: float,
+    tile_rows: int,
+    folder: Location,
+) -> DataFrame:
+    """Rows of `links.TALLY` that hold every link within a cluster once."""
+    is_split = F.col("outer_tiles") > 1
+    members, seen = stash_measured(
+        _tiled(members, tile_rows), folder / "members", split=F.count_if(is_split)
+    )
+    if seen["split"]:
+        split = stash(_with_texts(members.where(is_split), texts), folder / "split")
+        core = stash(_core_nodes(split, words_per_shingle, threshold), folder / "core")
+        marked = members.select(*_MEMBER).join(core.withColumn("core", F.lit(True)), "node", "left")
+        members = stash(_tiled(marked.fillna({"core": False}), tile_rows), folder / "marked")
+
+    counted = members.where("core").selectExpr(
+        "node", "copies", "core_copies - copies AS links", "core_root AS root"
+    )
+    last_tile = F.expr("outer_tiles + if(core, 0, core_tiles) - 1")
+    compared = map_groups(
+        links.meetings(_with_texts(members.where("outer_tiles > 0"), texts), F.lit(0), last_tile),
+        ["cluster", "low_tile", "high_tile"],
+        lambda meeting: _compare(meeting, words_per_shingle, threshold),
+        links.TALLY,
+    )
+    return compared.unionByName(counted)
+
+
 def jaccard_classes(
     docs: DataFrame,
     search: ChosenPaths | None = None,
@@ -106,14 +197,8 @@ def jaccard_classes(
         classes = stash(links.copy_classes(described), folder / "classes")
         sets = stash(links.representatives(described, classes), folder / "sets")
         roots = component_roots(search.candidate_edges(sets, folder), folder)
-        members = stash(_tiled(sets, roots, tile_rows), folder / "members")
-
-        candidates = sieve(texts.withColumnRenamed("id", "node"), members, "node")
-        tallies = map_groups(
-            links.meetings(candidates.join(members, "node"), F.lit(0), F.col("tiles") - 1),
-            ["cluster", "low_tile", "high_tile"],
-            lambda meeting: _compare(meeting, words_per_shingle, search.threshold),
-            links.TALLY,
+        tallies = _tally_links(
+            _members(sets, roots), texts, words_per_shingle, search.threshold, tile_rows, folder
         )
         summary = links.link_summary(classes, stash(tallies, folder / "tallies"), folder)
         summary = summary.withColumnsRenamed({"component_id": "class_id", "id": "doc_id"})

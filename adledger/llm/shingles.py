@@ -69,6 +69,23 @@ def sketches(tokens: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.int64)
 
 
+def majority(shingles: Ragged) -> np.ndarray:
+    """The distinct shingles that more than half of the texts have."""
+    sets = np.concatenate([np.unique(row) for row in shingles.rows()])
+    values, holders = np.unique(sets, return_counts=True)
+    return values[2 * holders > len(shingles.lengths)]
+
+
+def jaccard_to(shingles: Ragged, other: np.ndarray) -> np.ndarray:
+    """The exact Jaccard similarity of each text's set to one set of distinct shingles."""
+
+    def similarity(own: np.ndarray) -> float:
+        shared = len(np.intersect1d(own, other, assume_unique=True))
+        return shared / max(len(own) + len(other) - shared, 1)
+
+    return np.array([similarity(np.unique(row)) for row in shingles.rows()])
+
+
 def _first_of_each(*sorted_keys: np.ndarray) -> np.ndarray:
     changes = np.zeros(len(sorted_keys[0]), bool)
     changes[:1] = True

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from adledger.llm import shingles
+from adledger.llm import links, shingles
 from adledger.llm.chosen_path import ChosenPaths
 from adledger.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from tests.llm.corpus import ODD_TEXTS, by_key, components, documents, prose, with_clashes
@@ -45,6 +45,7 @@ def test_exact_similarities_and_their_estimates():
     hashes, every = shingles.shingle_hashes(pa.array(texts), 5), np.arange(len(texts))
     exact = np.array([[similarity(shingle_set(a), shingle_set(b)) for b in texts] for a in texts])
     assert (shingles.jaccard_matrix(hashes, every, every) == exact).all()
+    assert (shingles.jaccard_to(hashes, np.unique(next(iter(hashes.rows())))) == exact[0]).all()
     tokens = shingles.sample_tokens(hashes)
     assert np.abs((tokens[:, None] == tokens).mean(axis=2) - exact).max() < 0.16
 
@@ -64,8 +65,8 @@ def test_pairs_just_at_the_threshold_are_found_and_those_just_below_are_not(spar
     for pair in range(600):
         words = [f"w{pair}x{n}" for n in range(104)]
         texts += [" ".join(words), " ".join(words[: 84 - pair % 2])]
-    links = [count for _, (count, _) in sorted(outcome(documents(spark, texts)).items())]
-    assert sum(links[0::4]) >= 299 and sum(links[2::4]) == 0
+    counts = [count for _, (count, _) in sorted(outcome(documents(spark, texts)).items())]
+    assert sum(counts[0::4]) >= 299 and sum(counts[2::4]) == 0
 
 
 def test_hot_groups_passages_and_chains_equal_brute_force(spark, caplog):
@@ -86,6 +87,24 @@ def test_hot_groups_passages_and_chains_equal_brute_force(spark, caplog):
     assert depth > 1
 
 
+@pytest.mark.parametrize("strays", [0, 12])
+def test_a_flood_of_near_copies_is_counted_without_comparing_it(spark, monkeypatch, strays):
+    sent, meetings = [], links.meetings
+
+    def counted_meetings(*arguments):
+        rows = meetings(*arguments)
+        sent.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(links, "meetings", counted_meetings)
+    flood = [edited(prose(6, 250), n, 1 + n % 2) for n in range(400)]
+    texts = [*flood, *flood[:30], *(edited(prose(6, 250), -n, 3 + n % 3) for n in range(strays))]
+    found = outcome(documents(spark, texts), ChosenPaths(recall=0.9999), tile_rows=16)
+    assert found == brute_force(texts, range(len(texts)))
+    # Without the core, every text would be sent to each of some 25 tiles.
+    assert sent[0] <= (2 * len(texts) if strays else 0)
+
+
 def test_odd_long_and_repeated_rows(spark):
     long = prose(5, 120_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, long, edited(long, 1, 50), "once", "once", "x", "p", "q"]
