@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 from adledger.llm.frames import Columns, ceil_div, map_partitions
 from adledger.sources.scratch import stash, work_folder
 
-_BLOCKS = "path string, block long, block_end long, file_end long, ends array<long>"
+# A stretch of a block, with the positions that follow its separators (`ends`), and the number
+# and the last of those that the block had before it (`passed`, `passed_end`).
+_STRETCHES = (
+    "path string, block long, file_end long, stretch_end long, "
+    "passed long, passed_end long, ends array<long>"
+)
+
+# Padding is nothing but separators, and Spark's Parquet reader holds thousands of rows at once.
+_ENDS_PER_STRETCH = 1024
 
 
 def list_token_files(spark: SparkSession, folder: str, pattern: str = "*.bin") -> DataFrame:
@@ -27,8 +35,8 @@ def list_token_files(spark: SparkSession, folder: str, pattern: str = "*.bin") -
     return reader.option("recursiveFileLookup", True).load(folder).select("path", "length")
 
 
-def _scan(block: dict, separator: int, dtype: np.dtype, block_tokens: int) -> Columns:
-    """A row of `_BLOCKS`, where `ends` are the positions that follow the block's separators."""
+def _scan(block: dict, separator: int, dtype: np.dtype, block_tokens: int) -> Iterator[Columns]:
+    """A block's rows of `_STRETCHES`, at least one."""
     start = block["block"] * block_tokens
     end = min(start + block_tokens, block["file_end"])
     path = block["path"]
@@ -36,8 +44,16 @@ def _scan(block: dict, separator: int, dtype: np.dtype, block_tokens: int) -> Co
     with files.open_input_file(path) as file:
         content = file.read_at((end - start) * dtype.itemsize, start * dtype.itemsize)
     tokens = np.frombuffer(content, dtype, end - start)
-    row = block | {"block_end": end, "ends": np.flatnonzero(tokens == separator) + start + 1}
-    return {name: [value] for name, value in row.items()}
+    ends = np.flatnonzero(tokens == separator) + (start + 1)
+    for passed in range(0, max(len(ends), 1), _ENDS_PER_STRETCH):
+        own = ends[passed : passed + _ENDS_PER_STRETCH]
+        row = block | {
+            "stretch_end": own[-1] if passed + len(own) < len(ends) else end,
+            "passed": passed,
+            "passed_end": ends[passed - 1] if passed else None,
+            "ends": own,
+        }
+        yield {name: [value] for name, value in row.items()}
 
 
 def document_token_counts(
@@ -67,35 +83,37 @@ def document_token_counts(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for block in batch.to_pylist():
-                yield _scan(block, separator, dtype, block_tokens)
+                yield from _scan(block, separator, dtype, block_tokens)
 
     # Spark sees only these small rows and not the bytes behind them, so it is told the tasks.
     dealt = blocks.repartition(max(blocks.count() // 2, 1), "path", "block")
-    scanned = stash(map_partitions(dealt, scan, _BLOCKS), work_folder(spark, "separators"))
+    scanned = stash(map_partitions(dealt, scan, _STRETCHES), work_folder(spark, "separators"))
 
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = scanned.select(
-        "path", "block", F.size("ends").alias("found"), F.array_max("ends").alias("last_end")
-    ).select(
+    summaries = scanned.groupBy("path", "block").agg(
+        F.sum(F.size("ends")).alias("found"), F.max(F.array_max("ends")).alias("last_end")
+    )
+    carried = summaries.select(
         "path",
         "block",
         F.coalesce(F.sum("found").over(earlier), F.lit(0)).alias("before"),
         F.coalesce(F.max("last_end").over(earlier), F.lit(0)).alias("open_since"),
     )
 
+    open_since = F.coalesce("passed_end", "open_since")
     # The end of a file closes the document that is still open, as if a separator followed.
-    left_open = (F.col("block_end") == F.col("file_end")) & (
-        F.greatest("open_since", F.array_max("ends")) < F.col("file_end")
+    left_open = (F.col("stretch_end") == F.col("file_end")) & (
+        F.greatest(open_since, F.array_max("ends")) < F.col("file_end")
     )
     ends = F.when(left_open, F.array_append("ends", F.col("file_end") + 1)).otherwise(F.col("ends"))
-    starts = F.slice(F.array_prepend("ends", F.col("open_since")), 1, F.size("ends"))
+    starts = F.slice(F.array_prepend("ends", open_since), 1, F.size("ends"))
     return (
         scanned.join(carried, ["path", "block"])
         .withColumn("ends", ends)
         .select("*", F.posexplode(F.arrays_zip(starts.alias("start"), F.col("ends").alias("end"))))
         .select(
             "path",
-            (F.col("before") + F.col("pos")).alias("document"),
+            (F.col("before") + F.col("passed") + F.col("pos")).alias("document"),
             F.col("col.start").alias("start"),
             (F.col("col.end") - F.col("col.start") - 1).alias("n_tokens"),
             (F.col("col.end") <= F.col("file_end")).alias("terminated"),

@@ -38,6 +38,19 @@ def test_any_block_size_gives_the_documents_of_a_plain_scan(spark, tmp_path, dty
     assert sorted(found) == sorted(row for file in FILES.items() for row in plain_scan(*file))
 
 
+def test_blocks_that_are_crowded_with_separators(spark, tmp_path):
+    crowded = {
+        "padded.bin": [5, 6, *[END] * 7000, 7],
+        "two whole stretches.bin": [END] * 2048,
+        "short documents.bin": np.random.default_rng(0).choice([1, END], 12_000).tolist(),
+    }
+    for name, tokens in crowded.items():
+        np.array(tokens, "<u2").tofile(tmp_path / name)
+    counts = document_token_counts(list_token_files(spark, str(tmp_path)), END, block_bytes=10_000)
+    found = [(row.path.rpartition("/")[2], *row[1:]) for row in counts.collect()]
+    assert sorted(found) == sorted(row for file in crowded.items() for row in plain_scan(*file))
+
+
 def test_repeated_null_and_no_files(spark, tmp_path):
     path = tmp_path / "tokens.bin"
     np.array([1, 2, END, 3, END], "<u2").tofile(path)
