@@ -102,8 +102,8 @@ def sieve(rows: DataFrame, wanted: DataFrame, *keys: str, how: str = "left_semi"
     spot = F.xxhash64(*keys)
     word = F.pmod(F.shiftright(spot, 6), F.lit(_SIEVE_WORDS))
     bit = bit_at(F.pmod(spot, F.lit(64)).cast("int"))
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).alias("bitmap")
-    is_set = (word == F.col("bitmap.word")) & (F.col("bitmap.bits").bitwiseAND(bit) != 0)
+    bitmap = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits"))
+    is_set = (word == bitmap["sieve_word"]) & (bitmap["sieve_bits"].bitwiseAND(bit) != 0)
     return rows.join(F.broadcast(bitmap), is_set, how)
 
 

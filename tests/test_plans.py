@@ -140,6 +140,11 @@ def test_a_sieve_splits_the_rows_and_never_misses_a_key(spark, monkeypatch, word
     assert sorted([*maybe, *never]) == list(range(2000))
 
 
+def test_a_sieve_takes_keys_of_everyday_names(spark):
+    rows = spark.range(100).selectExpr("string(id) AS word", "id AS bits")
+    assert sieve(rows, rows.where("bits = 7"), "word", "bits").collect() == [("7", 7)]
+
+
 def test_a_look_up_splits_a_hot_key_even_against_an_aggregate(hot_rows):
     sizes = hot_rows.groupBy("ad_id").agg(F.count("*").alias("size"))
     assert "skew=true" not in executed_plan(hot_rows.join(sizes, "ad_id", "left"))
