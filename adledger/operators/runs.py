@@ -40,6 +40,8 @@ def flag_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
     """Add `listed`: whether the row's run lists its advertiser, according to distinct pairs.
 
     Records are salted by their response, since one advertiser may own a large share of them.
+    The pairs are never broadcast: Spark takes them for as small as the files that they come from,
+    although unnesting and salting make them hundreds of times larger.
     """
     keys = ["run_id", "advertiser_id"]
     marked = listed.where(F.col("advertiser_id").isNotNull()).select(
@@ -49,5 +51,5 @@ def flag_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
         rows = rows.withColumn("salt", F.pmod(F.hash("response_id"), F.lit(_SALTS)))
         marked = marked.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         keys.append("salt")
-    flagged = look_up(rows, marked, keys).drop("salt")
+    flagged = look_up(rows, marked.hint("merge"), keys).drop("salt")
     return flagged.withColumn("listed", F.col("listed").isNotNull())

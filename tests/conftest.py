@@ -1,4 +1,5 @@
 import os
+from itertools import takewhile
 from pathlib import Path
 
 import pytest
@@ -55,3 +56,21 @@ def configure(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def executed_plans(spark):
+    """Runs some work, and returns the final plans of the Spark queries that it made."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        found = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return (found.apply(at) for at in reversed(range(found.size())))
+
+    def run(work):
+        last = next((execution.executionId() for execution in executions()), -1)
+        work()
+        new = takewhile(lambda execution: execution.executionId() > last, executions())
+        return [execution.physicalPlanDescription() for execution in new]
+
+    return run
