@@ -78,7 +78,8 @@ def beside_source(
 
     salted = sized(keyed).withColumn(SHARE, F.monotonically_increasing_id() % shares)
     restated = sized(source.select(*keys)).select(*keys, every_share)
-    untouched = look_up(salted, restated, [*keys, SHARE], "left_anti")
+    # Keys shrink so much on disk that Spark would take millions of them for a small table.
+    untouched = look_up(salted, restated.hint("merge"), [*keys, SHARE], "left_anti")
 
     to_repeat = look_up(sieve(source, repeated, *keys), repeated, keys, "inner")
     copies = repeat_rows(to_repeat, F.col("stored") - 1)

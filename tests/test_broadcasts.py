@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from adledger.queries import ingest
+from adledger.queries import ingest, syncs
 from tests.builders import at, fact, listing, record, response, write_folder
 
 
@@ -30,3 +30,8 @@ def joins(spark, tmp_path, executed_plans):
 
 def test_run_changes_shuffle_the_listed_advertisers(joins):
     assert joins(ingest.sync_run_changes)("salt") == {"SortMergeJoin"}
+
+
+def test_serving_shuffles_the_listed_advertisers_and_the_merged_keys(joins):
+    kinds = joins(syncs.serve_sync_requests)
+    assert kinds("salt") == kinds("share_of_key") == {"SortMergeJoin"}
