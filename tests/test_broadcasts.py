@@ -35,3 +35,8 @@ def test_run_changes_shuffle_the_listed_advertisers(joins):
 def test_serving_shuffles_the_listed_advertisers_and_the_merged_keys(joins):
     kinds = joins(syncs.serve_sync_requests)
     assert kinds("salt") == kinds("share_of_key") == {"SortMergeJoin"}
+
+
+def test_catching_up_shuffles_the_listed_advertisers_and_the_merged_keys(joins):
+    kinds = joins(syncs.replay_sync_runs)
+    assert kinds("salt") == kinds("share_of_key") == {"SortMergeJoin"}
