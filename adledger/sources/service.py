@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from adledger import schemas
 from adledger.operators.requests import RequestLimits
 from adledger.sources.graphql import CONTINUED, INSIGHTS, LISTING, RETRIED, Operation
-from adledger.sources.shipping import ship_library
+from adledger.sources.shipping import prepare_workers
 from adledger.sources.transport import Answer, Transport
 
 DEFAULT_CONNECTIONS = 8
@@ -149,23 +149,29 @@ class LiveService:
         variables: Callable[[dict], dict],
         schema: T.StructType,
     ) -> DataFrame:
-        ship_library(requests.sparkSession)
+        prepare_workers(requests.sparkSession)
         arrow_schema, id_column, accounts = to_arrow_schema(schema), schema.names[0], self._accounts
 
         def converse(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-            queue = (request for batch in batches for request in batch.to_pylist())
             turns_to_wait = chain([TaskContext.get().partitionId()], repeat(self.connections))
-            for request, turns in zip(queue, turns_to_wait, strict=False):
+            for request, turns in zip(_one_by_one(batches), turns_to_wait, strict=False):
                 time.sleep(self.pause_seconds * turns)
                 request["request_id"] = secrets.randbits(63)
+                landed = {name: request.get(name) for name in schema.names}
                 for page in self._walk(accounts.transport(request), operation, variables(request)):
                     receipt = {id_column: secrets.randbits(63), "fetched_at": datetime.now(UTC)}
-                    yield request | page | receipt
+                    yield landed | page | receipt
 
         dealt = accounts.equip(requests, operation).repartition(self.connections)
         return dealt.mapInArrow(lambda queue: _in_batches(converse(queue), arrow_schema), schema)
 
 
+def _one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Each row, unpacked only when its turn comes, since it may carry much for its transport."""
+    for batch in batches:
+        yield from (row.as_py() for row in batch.to_struct_array())
+
+
 def _storable(text: str | None) -> str | None:
     """The text without lone surrogates, which UTF-8 cannot hold."""
     return None if text is None else text.encode(errors="replace").decode()
