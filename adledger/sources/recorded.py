@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adledger.operators.keyed import look_up
+from adledger.operators.keyed import deal, look_up
 from adledger.operators.requests import RequestLimits
 from adledger.sources.graphql import LISTING, Operation
 from adledger.sources.inputs import DataFolder
@@ -14,6 +14,9 @@ from adledger.sources.transport import Answer, Transport
 # A recording answers at once, so a stop costs little and deliveries can be large.
 RECORDED_DELIVERY = 1_000_000
 
+# The stored responses that one task answers from. In memory they take some twenty times as much.
+_STORED_BYTES_PER_TASK = 4 * 2**20
+
 
 @dataclass(frozen=True)
 class RecordedService:
@@ -32,7 +35,10 @@ class RecordedService:
         return look_up(self.recording.listings(), runs, ["run_id"], "left_semi")
 
     def insights(self, requests: DataFrame) -> DataFrame:
-        """The responses that match any request, once each for the run that asks."""
+        """The responses that match any request, once each for the run that asks.
+
+        Bodies stream through the join unsorted, in more tasks the larger the recording is.
+        """
 
         def by_advertiser(rows: DataFrame, *more: str) -> DataFrame:
             advertiser = F.explode("advertiser_ids").alias("advertiser_id")
@@ -45,11 +51,16 @@ class RecordedService:
         wanted = (
             by_advertiser(responses, "response_id")
             .alias("had")
-            .join(by_advertiser(requests).alias("asks"), same_advertiser & matches)
+            .join(by_advertiser(requests).alias("asks").hint("merge"), same_advertiser & matches)
             .select("response_id", "asks.run_id")
             .distinct()
         )
-        return responses.drop("run_id").join(wanted, "response_id")
+        if not self.any_run:
+            asking = F.broadcast(requests.select("run_id").distinct())
+            responses = responses.join(asking, "run_id", "left_semi")
+        tasks = self.recording.location("insight_responses").size() // _STORED_BYTES_PER_TASK
+        dealt = deal(responses.drop("run_id"), "response_id", at_least=tasks)
+        return dealt.join(wanted.hint("shuffle_hash"), "response_id")
 
 
 @dataclass(frozen=True)

@@ -3,8 +3,12 @@
 import importlib
 import tracemalloc
 
+from pyspark.sql import functions as F
+
+from adledger.sources.recorded import RecordedService
 from adledger.sources.service import LiveService, Logins
 from adledger.sources.transport import Answer
+from tests.builders import bag, record, response, write_folder
 
 
 def test_a_worker_unpacks_one_request_at_a_time_and_then_lets_it_go(spark):
@@ -27,3 +31,14 @@ def test_a_worker_unpacks_one_request_at_a_time_and_then_lets_it_go(spark):
     live = LiveService(Laden({0: report_memory}), 0, connections=1)
     answers = live.listings(spark.range(400).toDF("run_id")).collect()
     assert len(answers) == 400 and max(int(row.body) for row in answers) < 20 * 2**20
+
+
+def test_a_larger_recording_answers_from_more_tasks(spark, tmp_path, monkeypatch):
+    rows = [response(n, record(f"a{n}"), advertiser_ids=[f"v{n}"]) for n in range(800)]
+    recording = write_folder(spark, tmp_path, insight_responses=rows)
+    share = (tmp_path / "insight_responses.parquet").stat().st_size // 40
+    monkeypatch.setattr("adledger.sources.recorded._STORED_BYTES_PER_TASK", share, raising=False)
+    asks = recording.responses().select("run_id", "date_from", "date_to", "advertiser_ids")
+    answers = RecordedService(recording).insights(asks)
+    assert bag(answers, "response_id") == {(n,): 1 for n in range(800)}
+    assert max(bag(answers, F.spark_partition_id()).values()) < 50
