@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from adledger.plans.parallel import together
 from adledger.sources.inputs import DataFolder
 from adledger.sources.scratch import temporary_folder
 from adledger.sources.warehouse import Dataset
@@ -27,13 +28,23 @@ def replay(
     """Stream all rows of the recorded table `name` into a dataset, through the job `start`.
 
     The earlier half lands and is worked off, and the job stops. Then the later half lands, and
-    the job is started again from its saved progress.
+    the job is started again from its saved progress. A half may lie in only some of the
+    table's files and so leave cores idle; these write the later half aside in the meantime.
     """
     rows = recording.read(name)
     arrival = F.col(_ARRIVAL[name])
     [middle] = rows.select(F.percentile_approx(arrival, 0.5, 100)).first()
     with temporary_folder(recording.spark, "landing") as folder:
-        landing = DataFolder(recording.spark, folder)
-        for half in (arrival <= F.lit(middle), arrival > F.lit(middle)):
-            landing.land(name, rows.where(half))
+        landing, aside = (DataFolder(recording.spark, folder / own) for own in ("landed", "aside"))
+
+        def work_off() -> None:
             start(landing.read_stream(name), dataset).awaitTermination()
+
+        def earlier_half() -> None:
+            landing.land(name, rows.where(arrival <= F.lit(middle)))
+            work_off()
+
+        later = rows.where(arrival > F.lit(middle))
+        together(recording.spark, earlier_half, lambda: aside.land(name, later))
+        aside.location(name).rename(landing.location(name) / "later")
+        work_off()

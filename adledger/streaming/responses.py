@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adledger.operators.ingest_audit import hourly_counts
-from adledger.operators.keyed import last_per_key
+from adledger.operators.keyed import deal, last_per_key
 from adledger.operators.records import (
     FETCH_ORDER,
     is_sound,
@@ -40,7 +40,8 @@ def apply_responses(responses: DataFrame, batch_id: int, dataset: Dataset) -> No
     applied, batch = dataset.table(APPLIED_TABLE, layout), dataset.table(BATCH_TABLE)
     with dataset.exclusive(), temporary_folder(dataset.spark, "responses") as folder:
         records, seen = stash_measured(
-            unnest_records(responses),
+            # A batch lies in few and uneven files, and moving a body costs less than parsing it.
+            unnest_records(deal(responses, "response_id")),
             folder / "records",
             parts=F.collect_set(F.when(is_sound(), layout.part())),
         )
@@ -70,7 +71,7 @@ def apply_responses(responses: DataFrame, batch_id: int, dataset: Dataset) -> No
 def _not_superseded(records: DataFrame, applied: DataFrame) -> DataFrame:
     """A record that is itself the applied one passes, so a half-done batch can be repeated."""
     position = F.struct(*FETCH_ORDER)
-    marks = applied.select(*KEY, position.alias("applied"))
+    marks = applied.select(*KEY, position.alias("applied")).hint("merge")
     current = F.col("applied").isNull() | (position >= F.col("applied"))
     return records.join(marks, list(KEY), "left").where(current).drop("applied")
 

@@ -56,6 +56,22 @@ def test_a_late_older_fetch_does_not_undo_a_restatement(spark, dataset):
     assert bag(quarantine, "reason") == {("missing_parent",): 1, ("bad_date",): 1}
 
 
+def test_a_batch_from_one_file_is_parsed_by_all_tasks(dataset, monkeypatch):
+    tasks, stash = [], responses.stash_measured
+
+    def count_tasks(rows, folder, **figures):
+        stored, seen = stash(rows, folder, **figures)
+        tasks.append(len(stored.inputFiles()))
+        return stored, seen
+
+    monkeypatch.setattr(responses, "stash_measured", count_tasks)
+    rows = [response(n, record(f"a{n}", cost=n)) for n in range(100)]
+    batch = frame(dataset.spark, rows, INPUT_SCHEMAS["insight_responses"]).coalesce(1)
+    responses.apply_responses(batch, 0, dataset)
+    assert tasks == [int(dataset.spark.conf.get("spark.sql.shuffle.partitions"))]
+    assert costs(dataset.history) == {(f"a{n}", day(1), n): 1 for n in range(100)}
+
+
 def test_the_record_log_holds_every_record_once(dataset):
     feed = Feed(dataset, "insight_responses", responses.start_record_log)
     feed.deliver(response(1, record(), record(), None))
