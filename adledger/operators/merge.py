@@ -81,7 +81,8 @@ def beside_source(
     # Keys shrink so much on disk that Spark would take millions of them for a small table.
     untouched = look_up(salted, restated.hint("merge"), [*keys, SHARE], "left_anti")
 
-    to_repeat = look_up(sieve(source, repeated, *keys), repeated, keys, "inner")
+    # After a load that was made twice, the repeated keys are just as many.
+    to_repeat = look_up(sieve(source, repeated, *keys), repeated.hint("merge"), keys, "inner")
     copies = repeat_rows(to_repeat, F.col("stored") - 1)
     keyless = _with_task(target.where(~has_all(*keys))).withColumn(SHARE, F.lit(0))
     share = (or_zero(_SCAN_TASK) + or_zero(SHARE)).alias(SHARE)

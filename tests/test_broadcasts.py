@@ -40,3 +40,21 @@ def test_serving_shuffles_the_listed_advertisers_and_the_merged_keys(joins):
 def test_catching_up_shuffles_the_listed_advertisers_and_the_merged_keys(joins):
     kinds = joins(syncs.replay_sync_runs)
     assert kinds("salt") == kinds("share_of_key") == {"SortMergeJoin"}
+
+
+def test_catching_up_shuffles_the_keys_that_the_history_repeats(spark, tmp_path, executed_plans):
+    write_folder(
+        spark,
+        tmp_path,
+        sync_requests=[{"run_id": 1, "requested_at": at(10, 1)}],
+        advertiser_listings=[listing(1, "v1", run_id=1)],
+        insight_responses=[response(1, record(cost=7), run_id=1)],
+        ad_history=[fact(), fact()],
+    )
+    rows = []
+    plans = executed_plans(
+        lambda: rows.extend(syncs.replay_sync_runs(spark, str(tmp_path)).collect())
+    )
+    by_key = r"(\w+Join)\b.*\nLeft keys.*isnull\(ad_id#.*\nRight keys.*\nJoin type: Inner"
+    assert [row.cost for row in rows] == [7, 7]
+    assert set(re.findall(by_key, "".join(plans))) == {"SortMergeJoin"}
